@@ -1,0 +1,38 @@
+"""Aligned blocks of whole numbers, which turn a range condition into an equality.
+
+A block is a run of 2^k numbers that starts at a multiple of 2^k. A number lies in one block of
+each size, and a range is the disjoint union of at most two blocks of each size. So a number is
+in a range exactly when one of its blocks is among those of the range, and then only one is.
+
+Numbers from 0 up are shifted by one. No range then uses a block that starts at 0, and a small
+number is listed under few blocks however large the others are.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _block_id(position: str) -> str:
+    return f"({position}) * 64 + bits"
+
+
+def _sizes(largest: int) -> str:
+    return f"sequence(0, {(largest + 1).bit_length() - 1})"
+
+
+def blocks_holding(number: str, largest: int) -> Column:
+    """Ids of the blocks in which a number from 0 to ``largest`` lies."""
+    position = f"shiftright(bigint({number}) + 1, bits)"
+    return F.expr(f"transform(filter({_sizes(largest)}, bits -> {position} > 0), bits -> {_block_id(position)})")
+
+
+def blocks_covering(low: str, high: str | None, largest: int) -> Column:
+    """Ids of the blocks that make up the range ``low`` to ``high``, ends included; open-ended without ``high``."""
+    ceiling = 1 << (largest + 1).bit_length()
+    end = f"{ceiling}L" if high is None else f"least(bigint({high}) + 2, {ceiling}L)"
+    first = f"(shiftright(bigint({low}), bits) + 1)"
+    last = f"(shiftright({end}, bits) - 1)"
+    # Of the blocks of one size that fit in the range, only those at the ends can lack their sibling.
+    left = f"filter({_sizes(largest)}, bits -> {first} % 2 = 1 AND {first} <= {last})"
+    right = f"filter({_sizes(largest)}, bits -> {last} % 2 = 0 AND {first} <= {last})"
+    return F.expr(f"transform({left}, bits -> {_block_id(first)}) || transform({right}, bits -> {_block_id(last)})")
