@@ -21,13 +21,13 @@ def census_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_care_deserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Childcare and elder care within 1 km of every tract, flagging those with high demand and none."""
     study = Study.open(spark, data_dir)
-    return tracts.care_deserts(study.tracts, study.centres, study.facilities)
+    return tracts.care_deserts(*study.together("tracts", "centres", "support_grid"))
 
 
 def tract_support_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support within 1 km of every analysed tract, flagging those where women carry a high load without any."""
     study = Study.open(spark, data_dir)
-    return tracts.support_access(study.care_load("tract"), study.centres, study.facilities)
+    return tracts.support_access(*study.together("tract_loads", "centres", "support_grid"))
 
 
 def desert_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Facilities count by their coordinates, across any border. Tract centres are appr
 results point to places worth a visit and prove nothing about a single tract.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,47 +12,43 @@ from pyspark.sql import functions as F
 from areastat.census.areas import analysed
 from areastat.directory.listings import IS_CHILDCARE, IS_ELDER_CARE
 from areastat.operators.quantiles import Quantile, exact_quantiles
-from areastat.operators.radius import with_counts_nearby
+from areastat.operators.radius import SiteGrid
 from areastat.workspace import materialize
 
 WALKING_DISTANCE_KM = 1.0
 HIGH_NEED_QUANTILE = 0.75
 
 
-def care_deserts(
-    tracts: DataFrame, centres: DataFrame, facilities: DataFrame, radius_km: float = WALKING_DISTANCE_KM
-) -> DataFrame:
+def support_grid(facilities: DataFrame) -> SiteGrid:
+    """The support facilities, ready to be counted within walking distance of any place."""
+    kinds = {"childcare_1km": IS_CHILDCARE, "elder_care_1km": IS_ELDER_CARE, "support_1km": "is_support"}
+    return SiteGrid(facilities, kinds, WALKING_DISTANCE_KM)
+
+
+def care_deserts(tracts: DataFrame, centres: DataFrame, support: SiteGrid) -> DataFrame:
     """Childcare and elder care near every located tract, flagging those with many children or elders and none."""
     people = tracts.select("tract_key", "state_key", "municipality_key", "children_0_5", "elders_60")
-    counts = {"childcare_1km": IS_CHILDCARE, "elder_care_1km": IS_ELDER_CARE}
     needs = {"many_children": "children_0_5", "many_elders": "elders_60"}
-    flagged = _need_and_supply(people, centres, facilities, needs, counts, radius_km).selectExpr(
+    flagged = _need_and_supply(people, centres, needs, support, ["childcare_1km", "elder_care_1km"]).selectExpr(
         "*", "many_children AND childcare_1km = 0 AS child_desert", "many_elders AND elder_care_1km = 0 AS elder_desert"
     )
     return flagged.drop(*needs)
 
 
-def support_access(
-    tract_loads: DataFrame, centres: DataFrame, facilities: DataFrame, radius_km: float = WALKING_DISTANCE_KM
-) -> DataFrame:
+def support_access(tract_loads: DataFrame, centres: DataFrame, support: SiteGrid) -> DataFrame:
     """Support near every analysed and located tract, flagging those where women carry a high load without any."""
     loads = analysed(tract_loads).select(
         *("tract_key", "state_key", "municipality_key", "women_15_59", "dependants"),
         *("care_load", "pct_female_headed", "pct_women_inactive"),
     )
-    counts = {"childcare_1km": IS_CHILDCARE, "support_1km": "is_support"}
-    return _need_and_supply(loads, centres, facilities, {"high_load": "care_load"}, counts, radius_km).selectExpr(
+    flagged = _need_and_supply(loads, centres, {"high_load": "care_load"}, support, ["childcare_1km", "support_1km"])
+    return flagged.selectExpr(
         "*", "high_load AND childcare_1km = 0 AS no_childcare", "high_load AND support_1km = 0 AS unsupported"
     )
 
 
 def _need_and_supply(
-    tracts: DataFrame,
-    centres: DataFrame,
-    facilities: DataFrame,
-    needs: Mapping[str, str],
-    counts: Mapping[str, str],
-    radius_km: float,
+    tracts: DataFrame, centres: DataFrame, needs: Mapping[str, str], support: SiteGrid, counts: Sequence[str]
 ) -> DataFrame:
     """Place the tracts, count the facilities near them, and add a flag per measure of need that is high."""
     located = materialize(tracts.join(centres.select("tract_key", "lat", "lon"), "tract_key"))
@@ -60,7 +56,7 @@ def _need_and_supply(
     # One row per state, and a state key has two digits.
     thresholds = F.broadcast(exact_quantiles(located, ["state_key"], quantiles))
     return (
-        with_counts_nearby(located, facilities, counts, radius_km)
+        support.with_counts_nearby(located, counts)
         .join(thresholds, "state_key")
         .selectExpr(
             *located.columns,

@@ -23,4 +23,4 @@ def census_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched percentiles of tract care load, the high-load threshold among them, per state and for the nation."""
-    return areas.sketched_load_percentiles(Study.open(spark, data_dir).care_load("tract"))
+    return areas.sketched_load_percentiles(Study.open(spark, data_dir).tract_loads)

@@ -8,30 +8,32 @@ from pyspark.sql import functions as F
 
 from areastat.functions.expressions import exprs
 from areastat.operators.quantiles import Quantile, exact_quantiles
-from areastat.workspace import materialize
 
 # A sketched median is off by at most one in this many ranks.
 SKETCH_ACCURACY = 1000
 
-_PLACED = "tract_key IS NOT NULL AND lat IS NOT NULL"
+_AXES = ("lat", "lon")
+_POINTS = "count(lat) AS points"
 
 
-def _points(edition_listings: DataFrame) -> DataFrame:
-    return edition_listings.where(_PLACED).select("id", "tract_key", "lat", "lon").distinct().drop("id")
-
-
-def located_tracts(edition_listings: DataFrame) -> DataFrame:
-    """The keys of the tracts that have a centre, without the cost of finding it."""
-    return edition_listings.where(_PLACED).select("tract_key").distinct()
+def _positions(edition_listings: DataFrame) -> DataFrame:
+    """Rows without a position stay for now: aggregates skip them, and a filter would parse every position twice."""
+    return edition_listings.where("tract_key IS NOT NULL").select("id", "tract_key", *_AXES)
 
 
 def median_centres(edition_listings: DataFrame) -> DataFrame:
     """Per tract, the number of located establishments and their exact median latitude and longitude."""
-    medians = {"lat": Quantile("lat"), "lon": Quantile("lon")}
-    return exact_quantiles(materialize(_points(edition_listings)), ["tract_key"], medians, F.expr("count(*) AS points"))
+    medians = {axis: Quantile(axis) for axis in _AXES}
+    tracts = exact_quantiles(_positions(edition_listings), ["tract_key"], medians, F.expr(_POINTS), distinct_rows=True)
+    return tracts.where("points > 0")
 
 
 def sketched_centres(edition_listings: DataFrame) -> DataFrame:
     """As ``median_centres``, but from mergeable sketches in a single pass."""
-    medians = (f"approx_percentile({axis}, 0.5D, {SKETCH_ACCURACY}) AS {axis}" for axis in ("lat", "lon"))
-    return _points(edition_listings).groupBy("tract_key").agg(*exprs("count(*) AS points", *medians))
+    medians = (f"approx_percentile({axis}, 0.5D, {SKETCH_ACCURACY}) AS {axis}" for axis in _AXES)
+    return _positions(edition_listings).distinct().groupBy("tract_key").agg(*exprs(_POINTS, *medians)).where("points > 0")
+
+
+def located_tracts(edition_listings: DataFrame) -> DataFrame:
+    """The keys of the tracts that have a centre, without the cost of finding it."""
+    return _positions(edition_listings).groupBy("tract_key").agg(F.expr(_POINTS)).where("points > 0").drop("points")

@@ -43,12 +43,13 @@ def listings(establishments: DataFrame) -> DataFrame:
     parsed = establishments.withColumns(
         {
             **{name: clean(name) for name in ("nom_estab", "codigo_act", "per_ocu", "cve_mun", "cve_loc", "ageb")},
-            "latitud": to_number("latitud", limit=90),
-            "longitud": to_number("longitud", limit=180),
+            "latitud": to_number("latitud"),
+            "longitud": to_number("longitud"),
             "fecha_alta": to_month("fecha_alta"),
         }
     )
     municipality_key = "cve_ent || lpad(cve_mun, 3, '0')"
+    on_the_globe = "abs(latitud) <= 90 AND abs(longitud) <= 180"
     return parsed.selectExpr(
         "id",
         "edicion AS edition",
@@ -59,8 +60,8 @@ def listings(establishments: DataFrame) -> DataFrame:
         "cve_mun AS municipality_code",
         f"{municipality_key} AS municipality_key",
         f"{municipality_key} || cve_loc || ageb AS tract_key",
-        "IF(longitud IS NULL, NULL, latitud) AS lat",
-        "IF(latitud IS NULL, NULL, longitud) AS lon",
+        f"IF({on_the_globe}, latitud, NULL) AS lat",
+        f"IF({on_the_globe}, longitud, NULL) AS lon",
         "fecha_alta AS listed_on",
     )
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from areastat.functions.expressions import literal, quoted
 
 # Spark's own cast also accepts 'NaN', 'Infinity', '1d' and hexadecimal floats, which are no data.
-_DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *\z"
+# The limits on digits and exponent keep every number finite; the rest of the syntax is left to the cast.
+_DECIMAL_NUMBER = r"\A *+[+-]?+[0-9.]{1,200}+(?:[eE][+-]?+[0-9]{1,2}+)?+ *+\z"
 _YEAR_MONTH = r"\A *(?!0000)[0-9]{4}-(0[1-9]|1[0-2]) *\z"
 
 # Code points of the Latin, Greek and Cyrillic blocks that hold letters with accents.
@@ -31,10 +32,9 @@ def _if_number(name: str, value: str) -> Column:
     return F.expr(f"CASE WHEN {quoted(name)} RLIKE {literal(_DECIMAL_NUMBER)} THEN {value} END")
 
 
-def to_number(name: str, limit: float = 1.7976931348623157e308) -> Column:
-    """A double of magnitude at most ``limit``; by default, any finite one."""
-    value = f"try_cast({quoted(name)} AS DOUBLE)"
-    return _if_number(name, f"IF(abs({value}) <= {literal(float(limit))}, {value}, NULL)")
+def to_number(name: str) -> Column:
+    """A finite double."""
+    return _if_number(name, f"try_cast({quoted(name)} AS DOUBLE)")
 
 
 def to_count(name: str, integer_type: str = "bigint") -> Column:

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.concurrency import run_together
-from areastat.functions.blocks import blocks_covering, blocks_holding
 from areastat.functions.expressions import exprs, recode
 from areastat.functions.territory import KEY_LENGTHS
 from areastat.marketplace import rules
 from areastat.marketplace.exports import OPEN
 from areastat.marketplace.rules import FULL, PARTIAL, PRICE_POINTS, SCORE, TYPE_POINTS, UNKNOWN, ZONE_POINTS
+from areastat.operators.blocks import by_blocks_covering, by_blocks_holding
 from areastat.operators.ordered import Running, top_rows, with_running
 from areastat.operators.reshape import spread_out
 from areastat.workspace import materialize
@@ -62,15 +62,13 @@ def _highest_tariff(services: DataFrame) -> int:
 
 
 def _shelved(services: DataFrame, highest_tariff: int, *further: str) -> DataFrame:
-    filed = _pooled_services(services.withColumn("blocks", blocks_holding("tariff_max", highest_tariff)))
-    return filed.selectExpr(*_POOL, "explode(blocks) AS block", *_SHELF_ORDER, "tariff_max", "service_zone", *further)
+    filed = _pooled_services(by_blocks_holding(spread_out(services, "service_id"), "tariff_max", highest_tariff))
+    return filed.selectExpr(*_SHELF, *_SHELF_ORDER, "tariff_max", "service_zone", *further)
 
 
 def _visits(requests: DataFrame, highest_tariff: int) -> DataFrame:
-    within = blocks_covering("budget_min", "budget_max", highest_tariff)
-    above = blocks_covering("budget_max + 1L", None, highest_tariff)
-    pooled = _pooled_requests(requests.withColumn("blocks", F.concat(within, above)))
-    return pooled.withColumn("block", F.explode("blocks")).drop("blocks")
+    within_and_above = [("budget_min", "budget_max"), ("budget_max + 1L", None)]
+    return _pooled_requests(by_blocks_covering(requests, within_and_above, highest_tariff))
 
 
 def _open(requests: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def top_services(requests: DataFrame, services: DataFrame, decisions: DataFrame,
         requests.sparkSession, lambda: _highest_tariff(services), lambda: depths.agg(F.max("depth")).first()[0]
     )
     shelves = top_rows(
-        _shelved(spread_out(services, "service_id"), highest_tariff), _SHELF, _SHELF_ORDER, deepest or limit, "position"
+        _shelved(services, highest_tariff), _SHELF, _SHELF_ORDER, deepest or limit, "position"
     )
     searching = spread_out(_open(requests), "request_id").join(depths, "request_id", "left").fillna({"depth": limit})
     visits = _visits(searching, highest_tariff).selectExpr("*", f"explode(sequence(0L, (depth - 1) div {_PAGE})) AS page")

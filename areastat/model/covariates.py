@@ -46,7 +46,8 @@ _EMPLOYED = "double(status <=> 'employed')"
 def women_frame(all_respondents: DataFrame, households: DataFrame) -> DataFrame:
     """Women aged 15 to 59 with their care hours, weight and covariates. Logs how many are incomplete and left out."""
     women = all_respondents.where("sex = 'women' AND age BETWEEN 15 AND 59")
-    candidates = women.join(households.drop("state_key", "weight"), "household_key", "left").selectExpr(
+    homes = materialize(households.drop("state_key", "weight"))
+    candidates = women.join(homes, "household_key", "left").selectExpr(
         *("person_key", "household_key", "state_key", "IF(weight > 0, weight, NULL) AS weight", f"{ALL_CARE} AS hours"),
         *(f"double({name}) AS {name}" for name in _HOUSEHOLD_COUNTS),
         "double(age <= 24) AS age_15_24",

@@ -21,6 +21,7 @@ from areastat.workspace import materialize
 _MIN_POOLS = 4000
 # The share of different rows in a bootstrap sample. Drawing it without replacement counts no row twice in a leaf.
 _ROWS_PER_TREE = 0.632
+_POOLS_FOR_ONE_PARTITION = 500
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def fit_forest(pools: DataFrame, features: Sequence[str], settings: ForestSettin
     # number grows more slowly than the data.
     order = [*features, "pool"]
     training = (
-        pools.repartition(math.ceil(math.sqrt(size / 500)), *order)
+        pools.repartition(math.ceil(math.sqrt(size / _POOLS_FOR_ONE_PARTITION)), *order)
         .groupBy(*order)
         .agg(*exprs("float(sum(weight)) AS weight", "float(sum(weighted_target) / sum(weight)) AS label"))
         .sortWithinPartitions(*order)

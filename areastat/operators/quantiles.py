@@ -1,9 +1,9 @@
 """Exact quantiles per group, in bounded memory however large a group is.
 
-Spark's ``percentile`` holds every distinct value of a group in one task. That is used as it is
-while all groups are small. For a crowded group, mergeable sketches first narrow down a bracket
-around the wanted rank, and the values outside it are moved onto its ends. This changes no order
-statistic inside the bracket, so the answer stays exact while few distinct values remain.
+Groups are counted first. One within the limit is gathered in a task and sorted. The rows of a
+crowded group stay where they are: mergeable sketches narrow down a bracket around the wanted
+rank, and the values outside it are moved onto its ends. That changes no order statistic inside
+the bracket, so the answer stays exact while only few distinct values have to meet.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +16,7 @@ from areastat.functions.expressions import literal, literals
 from areastat.operators.joins import join_unskewed
 from areastat.workspace import materialize
 
-GROUP_LIMIT = 50_000
+GROUP_LIMIT = 200_000
 
 # A sketch marks this many equal steps across a bracket, each mark off by a quarter step at most.
 _STEPS = 256
@@ -37,27 +37,43 @@ def exact_quantiles(
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
     *aggregates: Column,
+    distinct_rows: bool = False,
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
-    """One row per group with any further ``aggregates`` and the named quantiles.
+    """One row per group with any further ``aggregates`` and the named quantiles. Keys must not be null.
 
-    Reads ``frame`` more than once, so checkpoint it first if it is costly.
+    With ``distinct_rows``, copies of a row count once. Reads ``frame`` more than once, so checkpoint
+    it first if it is costly.
     """
-    crowded = frame.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {group_limit}")
-    largest = crowded.orderBy("_rows", ascending=False).first()
-    if largest is None:
-        results = [F.expr(f"percentile({q.column}, {literal(q.fraction)}) AS {name}") for name, q in quantiles.items()]
-        return frame.groupBy(*keys).agg(*aggregates, *results)
-
-    everything = "named_struct('low', double('-inf'), 'high', double('inf'))"
-    brackets = materialize(crowded.selectExpr(*keys, *(f"{everything} AS {_bracket(name)}" for name in quantiles)))
-    inside = largest["_rows"]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.distinct() if distinct_rows else rows
+
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        results = [_quantile_of_sorted(name, quantile) for name, quantile in quantiles.items()]
+        return counted(rows.repartition(*keys)).groupBy(*keys).agg(*aggregates, *results)
+
+    crowded = materialize(frame.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {group_limit}"))
+    if crowded.isEmpty():
+        return by_sorting(frame)
+
+    groups, inside = crowded.selectExpr("count(*)", "max(_rows)").first()
+    rows = materialize(counted(join_unskewed(frame, crowded, groups, keys, "left_semi")))
+    everything = F.expr("named_struct('low', double('-inf'), 'high', double('inf'))")
+    bracketed = rows.withColumns({_bracket(name): everything for name in quantiles})
     while inside > group_limit:
-        groups = join_unskewed(frame, brackets, keys).groupBy(*keys)
-        brackets = materialize(groups.agg(*(_narrower_bracket(name, q) for name, q in quantiles.items())))
+        brackets = bracketed.groupBy(*keys).agg(*(_narrower_bracket(name, q) for name, q in quantiles.items()))
+        bracketed = join_unskewed(rows, materialize(brackets), groups, keys, "inner")
         inside //= _NARROWING
     results = [_quantile_in_bracket(name, quantile) for name, quantile in quantiles.items()]
-    return join_unskewed(frame, brackets, keys, "left").groupBy(*keys).agg(*aggregates, *results)
+    ordinary = by_sorting(join_unskewed(frame, crowded, groups, keys, "left_anti"))
+    return ordinary.unionByName(bracketed.groupBy(*keys).agg(*aggregates, *results))
+
+
+def _quantile_of_sorted(name: str, quantile: Quantile) -> Column:
+    ordered, position = f"sort_array(collect_list(double({quantile.column})))", _position(quantile)
+    below, above = (f"get({ordered}, int({end}({position})))" for end in ("floor", "ceil"))
+    return F.expr(f"{below} + ({position} - floor({position})) * ({above} - {below}) AS {name}")
 
 
 def _bracket(name: str) -> str:

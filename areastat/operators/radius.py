@@ -36,33 +36,38 @@ def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"{literal(2 * EARTH_RADIUS_KM)} * asin(sqrt(least(1D, {north} + {east})))"
 
 
-def with_counts_nearby(centres: DataFrame, sites: DataFrame, counts: Mapping[str, str], radius_km: float) -> DataFrame:
-    """Add, for each named condition, the number of sites meeting it at most ``radius_km`` from the centre.
-
-    Both frames have ``lat`` and ``lon`` in degrees. A centre or site without a position is near
-    nothing. Reads ``centres`` twice.
-    """
-    if not 0.001 <= radius_km <= math.pi * EARTH_RADIUS_KM:
-        raise ValueError(f"The radius must be between a metre and half the Earth's girth, not {radius_km} km.")
-    names = list(counts)
-    counted = " OR ".join(f"({condition})" for condition in counts.values())
-    spots = materialize(
-        sites.where(f"lat IS NOT NULL AND lon IS NOT NULL AND ({counted})")
-        .groupBy("lat", "lon")
-        .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in counts.items())))
-        .transform(_in_space, radius_km)
-        .withColumns({f"tile_{axis}": F.expr(f"floor({axis} * {_TILES_PER_RADIUS})") for axis in _AXES})
-    )
-    positions = centres.select("lat", "lon").distinct().transform(_in_space, radius_km)
-    opened = spots.selectExpr(*_TILE, "true AS crossed", f"struct(lat, lon, {', '.join(names)}) AS spot")
-    nearby = (
-        _tiles_in_reach(positions, spots, names)
-        .join(opened, [*_TILE, "crossed"], "left")
-        .where(f"NOT crossed OR {great_circle_km('lat', 'lon', 'spot.lat', 'spot.lon')} <= {literal(float(radius_km))}")
-        .groupBy("lat", "lon")
-        .agg(*exprs(*(f"sum(IF(crossed, spot.{name}, {name})) AS {name}" for name in names)))
-    )
-    return centres.join(nearby, ["lat", "lon"], "left").fillna(0, names).select(*centres.columns, *names)
+class SiteGrid:
+    """Sites with ``lat`` and ``lon`` in degrees, counted per spot under each named condition."""
+
+    def __init__(self, sites: DataFrame, conditions: Mapping[str, str], radius_km: float):
+        if not 0.001 <= radius_km <= math.pi * EARTH_RADIUS_KM:
+            raise ValueError(f"The radius must be between a metre and half the Earth's girth, not {radius_km} km.")
+        self._radius_km = float(radius_km)
+        counted = " OR ".join(f"({condition})" for condition in conditions.values())
+        self._spots = materialize(
+            sites.where(f"({counted}) AND lat IS NOT NULL AND lon IS NOT NULL")
+            .groupBy("lat", "lon")
+            .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in conditions.items())))
+            .transform(_in_space, radius_km)
+            .withColumns({f"tile_{axis}": F.expr(f"floor({axis} * {_TILES_PER_RADIUS})") for axis in _AXES})
+        )
+
+    def with_counts_nearby(self, centres: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add, for each of the named conditions, the number of such sites within the radius, its end included.
+
+        A centre or site without a position is near nothing. Reads ``centres`` twice.
+        """
+        positions = centres.select("lat", "lon").distinct().transform(_in_space, self._radius_km)
+        opened = self._spots.selectExpr(*_TILE, "true AS crossed", f"struct(lat, lon, {', '.join(names)}) AS spot")
+        distance = great_circle_km("lat", "lon", "spot.lat", "spot.lon")
+        nearby = (
+            _tiles_in_reach(positions, self._spots, names)
+            .join(opened, [*_TILE, "crossed"], "left")
+            .where(f"NOT crossed OR {distance} <= {literal(self._radius_km)}")
+            .groupBy("lat", "lon")
+            .agg(*exprs(*(f"sum(IF(crossed, spot.{name}, {name})) AS {name}" for name in names)))
+        )
+        return centres.join(nearby, ["lat", "lon"], "left").fillna(0, list(names)).selectExpr(*centres.columns, *names)
 
 
 def _in_space(positions: DataFrame, radius_km: float) -> DataFrame:

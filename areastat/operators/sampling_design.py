@@ -43,7 +43,7 @@ def mean_with_design_error(unit_totals: DataFrame, stratum_sizes: DataFrame, key
     groups = materialize(unit_totals.groupBy(*keys).agg(*totals))
     score = "(weighted_value - mean * weight) / group_weight"
     strata = (
-        join_unskewed(unit_totals.drop("respondents"), groups, keys)
+        join_unskewed(unit_totals.drop("respondents"), groups, groups.count(), keys, "inner")
         .groupBy(*keys, "respondents", "mean", "stratum")
         .agg(*exprs("count(*) AS scored", f"avg({score}) AS mean_score", f"var_pop({score}) AS score_variance"))
     )

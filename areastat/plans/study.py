@@ -7,6 +7,7 @@ from areastat.appraisal import zones
 from areastat.census import areas
 from areastat.directory import centroids, facilities, listings
 from areastat.model import covariates, hours, small_area, validation
+from areastat.operators.radius import SiteGrid
 from areastat.operators.regression import GroupedMoments, LinearFit
 from areastat.plans.base import Plan, derived
 from areastat.publishing.layers import facility_points
@@ -72,6 +73,10 @@ class Study(Plan):
     def tracts(self) -> DataFrame:
         return self.populations("tract")
 
+    @derived
+    def tract_loads(self) -> DataFrame:
+        return self.care_load("tract")
+
     @derived
     def census_areas(self) -> DataFrame:
         return areas.populations(areas.total_rows(self.source("census")))
@@ -86,13 +91,17 @@ class Study(Plan):
     def municipality_supply_demand(self) -> DataFrame:
         return pressure.supply_and_demand(self.populations("municipality"), self.facilities)
 
+    @derived
+    def support_grid(self) -> SiteGrid:
+        return tracts.support_grid(self.facilities)
+
     @derived
     def tract_care_deserts(self) -> DataFrame:
-        return materialize(tracts.care_deserts(self.tracts, self.centres, self.facilities))
+        return materialize(tracts.care_deserts(*self.together("tracts", "centres", "support_grid")))
 
     @derived
     def tract_support_access(self) -> DataFrame:
-        return materialize(tracts.support_access(self.care_load("tract"), self.centres, self.facilities))
+        return materialize(tracts.support_access(*self.together("tract_loads", "centres", "support_grid")))
 
     @derived
     def municipality_summary(self) -> DataFrame:
@@ -115,7 +124,7 @@ class Study(Plan):
 
     @derived
     def households(self) -> DataFrame:
-        return materialize(microdata.households(self.source("household_members")))
+        return microdata.households(self.source("household_members"))
 
     @derived
     def time_use_activity_table(self) -> DataFrame:

@@ -32,5 +32,5 @@ def tract_layer_extracts(spark: SparkSession, data_dir: str, output_dir: str | N
 def indicator_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the tracts' care load as one ordered CSV file per state, and return what the files hold."""
     folder = output_dir or scratch_folder(spark, "downloads")
-    downloads.export_tract_loads(Study.open(spark, data_dir).care_load("tract"), folder)
+    downloads.export_tract_loads(Study.open(spark, data_dir).tract_loads, folder)
     return downloads.read_downloads(spark, folder, TRACT_DOWNLOAD)

@@ -51,18 +51,15 @@ BASELINE_METHODS = ("naive", "drift")
 
 def as_arrays(semester_series: DataFrame) -> DataFrame:
     """One row per series, with its ``values`` in period order and its ``last_semester``."""
-    return (
-        spread_out(semester_series, *SERIES_KEY)
-        .groupBy(*SERIES_KEY)
-        .agg(
-            F.expr("array_sort(collect_list(struct(period, double(facilities) AS value))).value AS values"),
-            F.expr("max(semester) AS last_semester"),
-        )
+    return semester_series.groupBy(*SERIES_KEY).agg(
+        F.expr("sort_array(collect_list(struct(period, double(facilities) AS value))).value AS values"),
+        F.expr("max(semester) AS last_semester"),
     )
 
 
 def _with_fits(series: DataFrame, methods: Sequence[str]) -> DataFrame:
-    return series.withColumns({method: _FITS[method]("values") for method in methods if method in _FITS})
+    fits = {method: _FITS[method]("values") for method in methods if method in _FITS}
+    return spread_out(series).withColumns(fits) if fits else series
 
 
 def smoothing_fits(series: DataFrame) -> DataFrame:
