@@ -37,7 +37,7 @@ def literals(values: Iterable[Scalar]) -> str:
 def recode(code: str, labels: Mapping[Scalar, Scalar]) -> Column:
     """The label of a code; null for codes that are not listed."""
     cases = " ".join(f"WHEN {literal(key)} THEN {literal(label)}" for key, label in labels.items())
-    return F.expr(f"CASE {code} {cases} END")
+    return F.expr(f"CASE {code} {cases} END" if labels else "NULL")
 
 
 def band(value: str, edges: Sequence[float], labels: Sequence[str]) -> Column:

@@ -4,14 +4,16 @@ The linear model is the one that gets published. A random forest is fitted besid
 linearity costs on single women, and what it gains on the averages of an area.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.concurrency import map_together
-from areastat.functions.expressions import exprs, literal
+from areastat.concurrency import run_together
+from areastat.functions.expressions import exprs, recode
 from areastat.functions.weighted import weighted_mean
 from areastat.model.covariates import COVARIATES
-from areastat.operators.forest import ForestSettings, fit_forest, pool_rows, with_forest_prediction
+from areastat.operators.forest import Forests, ForestSettings
 from areastat.operators.ordered import with_row_number
 from areastat.operators.regression import GroupedMoments, LinearFit, error_metrics, prediction
 from areastat.operators.reshape import small_table, to_long
@@ -54,67 +56,64 @@ def deal_households(women: DataFrame) -> DataFrame:
     return women.join(parts, "household_key")
 
 
-class HouseholdTrials:
-    """Both models fitted without the test households, and without each fold in turn."""
+def _predicted(dealt: DataFrame, cases: DataFrame, parts: Sequence[int], settings: ForestSettings) -> DataFrame:
+    """Add both models' hours to each case, from fits that saw neither the test nor the part in its column ``forest``."""
+    unseen = {part: {_TEST_PART, part} for part in parts}
+    forests = Forests(dealt, COVARIATES, "hours", "person_key", settings)
+    moments, predicted = run_together(
+        dealt.sparkSession,
+        lambda: GroupedMoments.of(dealt, "part", COVARIATES, "hours"),
+        lambda: forests.predict(cases, "part", unseen, "forest_hours"),
+    )
+    fits = " ".join(f"WHEN {part} THEN {prediction(moments.without(hidden).fit())}" for part, hidden in unseen.items())
+    return predicted.selectExpr("*", f"CASE forest {fits} END AS linear_hours")
 
-    def __init__(self, women: DataFrame, forest: ForestSettings = ForestSettings()):
-        self._women = materialize(deal_households(women))
-        self._moments = GroupedMoments.of(self._women, "part", COVARIATES, "hours")
-        self._pools = pool_rows(self._women, "part", COVARIATES, "hours", "person_key")
-        self._forest = forest
 
-    def holdout_predictions(self) -> DataFrame:
-        """Every woman's hours as predicted by the models of the training households."""
-        return self._predict(self._women, _TEST_PART).selectExpr(
-            *("person_key", "household_key", "weight", "hours"),
-            *(f"part = {_TEST_PART} AS is_test", "linear_hours", "forest_hours"),
-        )
+def holdout_predictions(women: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Every woman's hours as both models predict them after learning from the training households alone."""
+    dealt = materialize(deal_households(women))
+    return _predicted(dealt, dealt.withColumn("forest", F.lit(_TEST_PART)), [_TEST_PART], settings).selectExpr(
+        *("person_key", "household_key", "weight", "hours"),
+        *(f"part = {_TEST_PART} AS is_test", "linear_hours", "forest_hours"),
+    )
 
-    def scores(self) -> DataFrame:
-        """Weighted errors of both models on the test and on each fold, and their mean and spread over the folds."""
-        spark = self._women.sparkSession
-        rows = [row for part in map_together(spark, self._score, range(FOLDS + 1)) for row in part]
-        scores = small_table(spark, rows, "model string, evaluation string, women bigint, rmse double, mae double, r2 double")
-        summaries = {"cv_mean": "avg", "cv_std": "stddev_samp"}
-        folds = (
-            scores.where("evaluation != 'test'")
-            .groupBy("model")
-            .agg(*exprs(*(f"{f}({metric}) AS {f}_{metric}" for f in summaries.values() for metric in _METRICS)))
-        )
-        figures = {name: [f"{function}_{metric}" for metric in _METRICS] for name, function in summaries.items()}
-        return scores.unionByName(to_long(folds, ["model"], ("evaluation", *_METRICS), figures), allowMissingColumns=True)
-
-    def _predict(self, women: DataFrame, unseen_part: int) -> DataFrame:
-        unseen = (_TEST_PART, unseen_part)
-        linear = self._moments.only(lambda part: part not in unseen).fit()
-        forest = fit_forest(self._pools.where(f"part NOT IN {unseen}"), COVARIATES, self._forest)
-        return with_forest_prediction(women.selectExpr("*", f"{prediction(linear)} AS linear_hours"), forest, "forest_hours")
-
-    def _score(self, part: int) -> list[tuple]:
-        predicted = self._predict(self._women.where(f"part = {part}"), part)
-        metrics = {model: error_metrics("hours", f"{model}_hours", "weight") for model in MODELS}
-        scores = predicted.agg(
-            F.expr("count(*) AS women"),
-            *(F.struct(*(metrics[model][name] for name in _METRICS)).alias(model) for model in MODELS),
-        ).first()
-        evaluation = "test" if part == _TEST_PART else f"fold_{part}"
-        return [(model, evaluation, scores.women, *scores[model]) for model in MODELS]
+
+def cross_validation(women: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Weighted errors of both models on the test and on each fold, and their mean and spread over the folds."""
+    dealt, parts = materialize(deal_households(women)), range(FOLDS + 1)
+    predicted = _predicted(dealt, dealt.selectExpr("*", "part AS forest"), parts, settings)
+    metrics = error_metrics("hours", "predicted", "weight")
+    scored = (
+        to_long(predicted, ["part", "hours", "weight"], ("model", "predicted"), {name: [f"{name}_hours"] for name in MODELS})
+        .groupBy("model", "part")
+        .agg(F.expr("count(*) AS women"), *(metrics[name] for name in _METRICS))
+    )
+    labels = [(model, part, "test" if part == _TEST_PART else f"fold_{part}") for model in MODELS for part in parts]
+    evaluations = small_table(women.sparkSession, labels, "model string, part int, evaluation string")
+    scores = materialize(evaluations.join(scored, ["model", "part"], "left").fillna(0, ["women"]).drop("part"))
+    summaries = {"cv_mean": "avg", "cv_std": "stddev_samp"}
+    folds = (
+        scores.where("evaluation != 'test'")
+        .groupBy("model")
+        .agg(*exprs(*(f"{f}({metric}) AS {f}_{metric}" for f in summaries.values() for metric in _METRICS)))
+    )
+    figures = {name: [f"{function}_{metric}" for metric in _METRICS] for name, function in summaries.items()}
+    return scores.unionByName(to_long(folds, ["model"], ("evaluation", *_METRICS), figures), allowMissingColumns=True)
 
 
 def linear_without_each_state(moments: GroupedMoments, state_averages: DataFrame) -> DataFrame:
     """Each state's mean hours as the linear model of all other states predicts them from its averages."""
-    if not moments.groups:
-        trial = "struct(0L AS women, double(NULL) AS hours)"
-    else:
-        others = {state: moments.only(lambda key, state=state: key != state) for state in moments.groups}
-        cases = (
-            f"WHEN {literal(state)} THEN struct({rest.rows}L AS women, {prediction(rest.fit())} AS hours)"
-            for state, rest in others.items()
-        )
-        trial = f"CASE state_key {' '.join(cases)} END"
-    return state_averages.withColumn("trial", F.expr(trial)).selectExpr(
-        *("state_key", "trial.women AS training_women", "hours AS observed_hours", "trial.hours AS predicted_hours"),
-        "try_divide(100D * (trial.hours - hours), hours) AS error_pct",
+    rows = []
+    for state in moments.groups:
+        others = moments.without({state})
+        fit = others.fit()
+        rows.append((state, others.rows, [fit.constant, *fit.coefficients.values()] if fit else None))
+    fits = small_table(state_averages.sparkSession, rows, "state_key string, training_women bigint, fit array<double>")
+    terms = " + ".join(f"fit[{position}] * {name}" for position, name in enumerate(("1", *COVARIATES)))
+    return (
+        state_averages.join(fits, "state_key")
+        .selectExpr("state_key", "training_women", "hours AS observed_hours", f"{terms} AS predicted_hours")
+        .selectExpr("*", "try_divide(100D * (predicted_hours - observed_hours), observed_hours) AS error_pct")
     )
 
 
@@ -122,21 +121,18 @@ def forest_without_each_state(
     women: DataFrame, state_averages: DataFrame, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Each state's mean hours by a forest of all other states, from its averages and from its single women."""
-    spark = women.sparkSession
-    pools = pool_rows(women, "state_key", COVARIATES, "hours", "person_key")
     # One row per state, and a state key has two digits.
-    sizes = dict(pools.groupBy("state_key").agg(F.sum("rows")).collect())
-    cases = pools.selectExpr("state_key", *COVARIATES, "weight", "false AS is_average").unionByName(
-        state_averages.selectExpr("state_key", *COVARIATES, "1D AS weight", "true AS is_average")
-    )
-
-    def predict(state: str) -> tuple:
-        forest = fit_forest(pools.where(f"state_key != {literal(state)}"), COVARIATES, settings)
-        predicted = with_forest_prediction(cases.where(f"state_key = {literal(state)}"), forest, "hours")
-        means = predicted.agg(weighted_mean("hours", where="is_average"), weighted_mean("hours", where="NOT is_average"))
-        return (state, sum(sizes.values()) - sizes[state], *means.first())
-
-    schema = "state_key string, training_women bigint, from_averages double, from_women double"
-    return state_averages.join(small_table(spark, map_together(spark, predict, sizes), schema), "state_key").selectExpr(
-        "state_key", "training_women", "hours AS observed_hours", "from_averages", "from_women"
+    sizes = dict(women.groupBy("state_key").count().collect())
+    alike = women.groupBy("state_key", *COVARIATES).agg(F.expr("sum(weight) AS weight"))
+    cases = alike.unionByName(state_averages, allowMissingColumns=True).withColumnRenamed("state_key", "forest")
+    forests = Forests(women, COVARIATES, "hours", "person_key", settings)
+    training_women = {state: sum(sizes.values()) - size for state, size in sizes.items()}
+    return (
+        forests.predict(materialize(cases), "state_key", {state: {state} for state in sizes}, "predicted")
+        .groupBy(F.expr("forest AS state_key"))
+        .agg(
+            F.max(recode("forest", training_women)).cast("bigint").alias("training_women"),
+            *exprs("max(hours) AS observed_hours", "max(IF(weight IS NULL, predicted, NULL)) AS from_averages"),
+            weighted_mean("predicted").alias("from_women"),
+        )
     )

@@ -23,12 +23,12 @@ def care_hours_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_hours_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every woman's hours as predicted by a linear model and a forest trained on four fifths of the households."""
-    return hours.HouseholdTrials(Study.open(spark, data_dir).women).holdout_predictions()
+    return hours.holdout_predictions(Study.open(spark, data_dir).women)
 
 
 def care_hours_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of both models on the test households and under five-fold cross-validation by household."""
-    return hours.HouseholdTrials(Study.open(spark, data_dir).women).scores()
+    return hours.cross_validation(Study.open(spark, data_dir).women)
 
 
 def state_survey_covariates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,101 +1,199 @@
-"""Weighted random forests from MLlib, trained on rows pooled by their features.
+"""Many weighted random forests in one Spark job, each leaving out some groups of the same rows.
 
-A squared-error split needs only the total weight and the mean target of rows that agree in all
-features. Pooling them first makes the cost of a forest follow the number of different feature
-patterns, which for small counts and flags levels off however many rows there are.
+Spark deals a forest's rows at random into blocks, and every block grows its share of the trees.
+All rows take part, but no task sees more than a block. Rows that agree in all features are
+pooled first, because a squared-error split needs only their number, weight and mean target. With
+features that are small counts and flags, a block therefore stops growing however many rows it has.
+
+The feature patterns to be predicted are sent to the blocks and sorted into leaves while the trees
+grow. So no tree is ever stored, collected or broadcast, and Spark just averages the blocks' answers.
 """
 
-import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literal
+from areastat.functions.expressions import Scalar, exprs, literal, literals
+from areastat.operators.reshape import spread_out
 from areastat.workspace import materialize
 
-# Leaves are sized in pools. Where patterns are few, each is split into several pools to leave room for splits.
-_MIN_POOLS = 4000
+# The code that grows trees travels with its tasks, so executors need only numpy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The share of different rows in a bootstrap sample. Drawing it without replacement counts no row twice in a leaf.
 _ROWS_PER_TREE = 0.632
-_POOLS_FOR_ONE_PARTITION = 500
+_MAX_THRESHOLDS = 63
+# A task grows as many trees at a time as have about this many pools between them.
+_POOLS_AT_A_TIME = 100_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. The same settings and rows give the same forest."""
+    """The size of a forest. The same settings and rows give the same predictions, whatever their order."""
 
     trees: int = 300
     min_rows_per_leaf: int = 20
-    max_depth: int = 6
+    feature_share: float = 0.5
+    rows_per_block: int = 5000
     seed: int = 7
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A fitted forest and the range of the targets that it learned from."""
+class Forests:
+    """Forests that learn ``target`` from ``features`` on weighted rows without nulls, told apart by ``row_key``."""
 
-    model: RandomForestRegressionModel
+    rows: DataFrame
     features: Sequence[str]
-    lowest: float
-    highest: float
-
-
-def pool_rows(
-    frame: DataFrame, group: str, features: Sequence[str], target: str, row_key: str, weight: str = "weight"
-) -> DataFrame:
-    """Pool the rows within each group, once for all forests that learn from some of the groups."""
-    patterns = frame.select(*features).distinct().count()
-    pools_per_pattern = math.ceil(_MIN_POOLS / max(patterns, 1))
-    return materialize(
-        frame.groupBy(group, *features, F.expr(f"pmod(xxhash64({row_key}), {pools_per_pattern}) AS pool")).agg(
-            *exprs(f"sum({weight}) AS weight", f"sum({weight} * {target}) AS weighted_target"),
-            *exprs("count(*) AS rows", f"min({target}) AS lowest", f"max({target}) AS highest"),
+    target: str
+    row_key: str
+    settings: ForestSettings = ForestSettings()
+
+    def predict(self, cases: DataFrame, group: str, unseen: Mapping[Scalar, Collection[Scalar]], name: str) -> DataFrame:
+        """Add to each case the prediction of the forest that its column ``forest`` names. Reads ``cases`` twice.
+
+        ``unseen`` gives, per forest, the values of ``group`` that it must not learn from. A prediction is
+        null if a feature is, or if nothing is left to learn from.
+        """
+        if not unseen:
+            return cases.withColumn(name, F.expr("double(NULL)"))
+        features, settings = list(self.features), self.settings
+        pools = self._pools(group, unseen)
+        blocks = f"int(least(ceil(sum(rows) / {settings.rows_per_block}), {settings.trees})) AS blocks"
+        # One row per entry of ``unseen``.
+        layout = F.broadcast(
+            materialize(pools.groupBy("forest").agg(*exprs(blocks, "min(lowest) AS lowest", "max(highest) AS highest")))
         )
+        # Single precision hides the order of summation, which could otherwise tip a close choice of split.
+        training = (
+            pools.join(layout.select("forest", "blocks"), "forest")
+            .groupBy("forest", "blocks", F.expr("shard % blocks AS block"), *features)
+            .agg(
+                *exprs("sum(rows) AS rows", "float(sum(weight)) AS weight"),
+                F.expr("float(sum(weighted_target) / sum(weight)) AS target"),
+            )
+        )
+        patterns = (
+            cases.select("forest", *features)
+            .dropna()
+            .distinct()
+            .join(layout, "forest")
+            .selectExpr("forest", "explode(sequence(0, blocks - 1)) AS block", *features)
+        )
+        vote_schema = patterns.selectExpr("*", "0 AS trees", "0D AS total").schema
+        votes = (
+            spread_out(training.unionByName(patterns, allowMissingColumns=True), "forest", "block")
+            .groupBy("forest", "block")
+            .applyInPandas(lambda block: _block_votes(block, features, settings), vote_schema)
+        )
+        predictions = materialize(
+            votes.groupBy("forest", *features)
+            .agg(F.expr("round(sum(total) / sum(trees), 10) AS mean"))
+            .join(layout, "forest")
+            .selectExpr("forest", *features, f"least(greatest(mean, lowest), highest) AS {name}")
+        )
+        return cases.join(predictions, ["forest", *features], "left").selectExpr(*cases.columns, name)
+
+    def _pools(self, group: str, unseen: Mapping[Scalar, Collection[Scalar]]) -> DataFrame:
+        """The rows pooled once, in one random ``shard`` per tree, and listed under each ``forest`` that may see them."""
+        shard = F.expr(f"int(pmod(xxhash64({self.row_key}, {self.settings.seed}), {self.settings.trees})) AS shard")
+        pools = materialize(
+            self.rows.groupBy(group, shard, *self.features).agg(
+                *exprs("count(*) AS rows", "sum(weight) AS weight", f"sum(weight * {self.target}) AS weighted_target"),
+                *exprs(f"min({self.target}) AS lowest", f"max({self.target}) AS highest"),
+            )
+        )
+        learners = ", ".join(f"IF({group} IN ({literals(hidden)}), NULL, {literal(key)})" for key, hidden in unseen.items())
+        return pools.selectExpr("*", f"explode(array({learners})) AS forest").where("forest IS NOT NULL")
+
+
+def _block_votes(entries: pd.DataFrame, features: list[str], settings: ForestSettings) -> pd.DataFrame:
+    """From a block's pools and patterns, the patterns with its number of ``trees`` and their ``total`` prediction."""
+    is_pool = entries["rows"].notna()
+    pools, patterns = entries[is_pool].sort_values(features), entries.loc[~is_pool, ["forest", "block", *features]]
+    if pools.empty or patterns.empty:
+        return patterns.iloc[:0].assign(trees=0, total=0.0)
+    block = int(pools["block"].iloc[0])
+    trees = len(range(block, settings.trees, int(pools["blocks"].iloc[0])))
+    thresholds = [_thresholds(pools[feature].to_numpy()) for feature in features]
+    pool_bins, pattern_bins = (
+        np.stack([np.searchsorted(cuts, table[feature]) for feature, cuts in zip(features, thresholds, strict=True)])
+        for table in (pools, patterns)
     )
-
-
-def fit_forest(pools: DataFrame, features: Sequence[str], settings: ForestSettings) -> Forest | None:
-    """Fit a forest on rows of ``pool_rows``; none if there are no such rows."""
-    size, lowest, highest = pools.selectExpr("count(*)", "min(lowest)", "max(highest)").first()
-    if size == 0:
-        return None
-    # Each tree draws its rows by partition and position, so both are fixed by the rows alone. Single
-    # precision hides the order of summation. A partition sends statistics for every node, so their
-    # number grows more slowly than the data.
-    order = [*features, "pool"]
-    training = (
-        pools.repartition(math.ceil(math.sqrt(size / _POOLS_FOR_ONE_PARTITION)), *order)
-        .groupBy(*order)
-        .agg(*exprs("float(sum(weight)) AS weight", "float(sum(weighted_target) / sum(weight)) AS label"))
-        .sortWithinPartitions(*order)
-    )
-    learner = RandomForestRegressor(
-        featuresCol="_features",
-        predictionCol="_prediction",
-        weightCol="weight",
-        numTrees=settings.trees,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        maxDepth=settings.max_depth,
-        bootstrap=False,
-        subsamplingRate=_ROWS_PER_TREE if size >= 2 * settings.min_rows_per_leaf else 1.0,
-        seed=settings.seed,
+    random = np.random.default_rng([settings.seed, block])
+    at_a_time = max(_POOLS_AT_A_TIME // max(len(pools), settings.rows_per_block), 1)
+    total = sum(
+        _grow(min(at_a_time, trees - grown), pools, pool_bins, pattern_bins, settings, random)
+        for grown in range(0, trees, at_a_time)
     )
-    return Forest(learner.fit(_assembled(training, features)), features, lowest, highest)
-
-
-def with_forest_prediction(frame: DataFrame, forest: Forest | None, name: str) -> DataFrame:
-    """Add the forest's prediction; null without a forest or if a feature is."""
-    if forest is None:
-        return frame.withColumn(name, F.expr("double(NULL)"))
-    complete = " AND ".join(f"{feature} IS NOT NULL" for feature in forest.features)
-    in_range = f"least(greatest(_prediction, {literal(forest.lowest)}), {literal(forest.highest)})"
-    scored = forest.model.transform(_assembled(frame, forest.features))
-    return scored.selectExpr(*frame.columns, f"IF({complete}, {in_range}, NULL) AS {name}")
-
-
-def _assembled(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep").transform(frame)
+    return patterns.assign(trees=trees, total=total)
+
+
+def _thresholds(values: np.ndarray) -> np.ndarray:
+    distinct = np.unique(values)
+    midpoints = (distinct[1:] + distinct[:-1]) / 2
+    return midpoints[:: len(midpoints) // (_MAX_THRESHOLDS + 1) + 1]
+
+
+def _grow(
+    trees: int,
+    pools: pd.DataFrame,
+    pool_bins: np.ndarray,
+    pattern_bins: np.ndarray,
+    settings: ForestSettings,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Grow some trees together, level by level, and return the sum of their predictions for each pattern."""
+    rows, patterns = pools["rows"].to_numpy(int), pattern_bins.shape[1]
+    share = _ROWS_PER_TREE if rows.sum() >= 2 * settings.min_rows_per_leaf else 1
+    drawn = random.binomial(rows, share, size=(trees, len(rows)))
+    drawn[~drawn.any(axis=1)] = rows
+    node, pool = np.nonzero(drawn)
+    weight = drawn[node, pool] * (pools["weight"].to_numpy(float) / rows)[pool]
+    sums = np.stack([drawn[node, pool], weight, weight * pools["target"].to_numpy(float)[pool]])
+    pattern_node, pattern = np.divmod(np.arange(trees * patterns), patterns)
+    total, nodes = np.zeros(patterns), trees
+    while nodes:
+        totals = np.stack([np.bincount(node, values, nodes) for values in sums])
+        splits, feature, cut = _best_splits(node, pool_bins.take(pool, axis=1), sums, totals, settings, random)
+        in_leaf = ~splits[pattern_node]
+        total += np.bincount(pattern[in_leaf], (totals[2] / totals[1])[pattern_node[in_leaf]], patterns)
+        left_child, going_on = 2 * (np.cumsum(splits) - 1), splits[node]
+        node, pool, sums = node[going_on], pool[going_on], sums.compress(going_on, axis=1)
+        node = left_child[node] + (pool_bins[feature[node], pool] > cut[node])
+        pattern_node, pattern = pattern_node[~in_leaf], pattern[~in_leaf]
+        pattern_node = left_child[pattern_node] + (pattern_bins[feature[pattern_node], pattern] > cut[pattern_node])
+        nodes = 2 * int(splits.sum())
+    return total
+
+
+def _best_splits(
+    node: np.ndarray,
+    bins: np.ndarray,
+    sums: np.ndarray,
+    totals: np.ndarray,
+    settings: ForestSettings,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: whether it splits, on which feature, and after which bin. ``sums`` are rows, weight and weighted target."""
+    nodes = totals.shape[1]
+    gains, cuts = np.zeros((nodes, len(bins))), np.zeros((nodes, len(bins)), dtype=int)
+    for feature, values in enumerate(bins):
+        width = int(values.max()) + 1
+        cell = node * width + values
+        left = np.stack([np.bincount(cell, part, nodes * width) for part in sums]).reshape(3, nodes, width).cumsum(axis=2)
+        right = totals[:, :, None] - left
+        allowed = (np.minimum(left[0], right[0]) >= settings.min_rows_per_leaf) & (right[1] > 0)
+        contrast = (left[2] * right[1] - right[2] * left[1]) ** 2
+        gain = np.divide(contrast, left[1] * right[1], out=np.zeros_like(contrast), where=allowed)
+        gains[:, feature], cuts[:, feature] = gain.max(axis=1), gain.argmax(axis=1)
+    # Each node chooses among a random share of the features, drawn from those on which it can split.
+    turn = np.where(gains > 0, random.random(gains.shape), 1).argsort(axis=1).argsort(axis=1)
+    gains[turn >= settings.feature_share * len(bins)] = 0
+    best = gains.argmax(axis=1)
+    return gains.max(axis=1) > 0, best, cuts[np.arange(nodes), best]

@@ -4,7 +4,7 @@ The sums add up over groups of rows. One scan therefore serves the fit on all ro
 that leaves out a state or a fold, and only a small matrix per group leaves the cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -69,9 +69,9 @@ class GroupedMoments:
             groups[key] = _Sums(rows, matrix, np.array(low), np.array(high))
         return cls(features, groups)
 
-    def only(self, keep: Callable[[Any], bool]) -> "GroupedMoments":
-        """The moments of the groups whose key passes a test."""
-        return GroupedMoments(self.features, {key: sums for key, sums in self.groups.items() if keep(key)})
+    def without(self, keys: Collection[Any]) -> "GroupedMoments":
+        """The moments of the other groups."""
+        return GroupedMoments(self.features, {key: sums for key, sums in self.groups.items() if key not in keys})
 
     @property
     def rows(self) -> int:

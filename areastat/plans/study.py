@@ -184,7 +184,7 @@ class Study(Plan):
 
     @derived
     def household_scores(self) -> DataFrame:
-        return hours.HouseholdTrials(self.women).scores()
+        return hours.cross_validation(self.women)
 
     @derived
     def linear_by_state(self) -> DataFrame:
