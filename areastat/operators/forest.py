@@ -9,6 +9,7 @@ The feature patterns to be predicted are sent to the blocks and sorted into leav
 grow. So no tree is ever stored, collected or broadcast, and Spark just averages the blocks' answers.
 """
 
+import math
 import sys
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import Scalar, exprs, literal, literals
+from areastat.functions.expressions import Scalar, exprs, literal, literals, recode
 from areastat.operators.reshape import spread_out
 from areastat.workspace import materialize
 
@@ -32,6 +33,8 @@ _MAX_THRESHOLDS = 63
 # A task grows as many trees at a time as have about this many pools between them.
 _POOLS_AT_A_TIME = 100_000
 
+Unseen = Mapping[Scalar, Collection[Scalar]]
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -54,68 +57,60 @@ class Forests:
     row_key: str
     settings: ForestSettings = ForestSettings()
 
-    def predict(self, cases: DataFrame, group: str, unseen: Mapping[Scalar, Collection[Scalar]], name: str) -> DataFrame:
+    def predict(self, cases: DataFrame, group: str, unseen: Unseen, name: str) -> DataFrame:
         """Add to each case the prediction of the forest that its column ``forest`` names. Reads ``cases`` twice.
 
-        ``unseen`` gives, per forest, the values of ``group`` that it must not learn from. A prediction is
-        null if a feature is, or if nothing is left to learn from.
+        ``group`` must have few values, such as states or folds; ``unseen`` gives, per forest, those that
+        it must not learn from. A prediction is null if a feature is, or if nothing is left to learn from.
         """
-        if not unseen:
-            return cases.withColumn(name, F.expr("double(NULL)"))
         features, settings = list(self.features), self.settings
-        pools = self._pools(group, unseen)
-        blocks = f"int(least(ceil(sum(rows) / {settings.rows_per_block}), {settings.trees})) AS blocks"
-        # One row per entry of ``unseen``.
-        layout = F.broadcast(
-            materialize(pools.groupBy("forest").agg(*exprs(blocks, "min(lowest) AS lowest", "max(highest) AS highest")))
-        )
-        # Single precision hides the order of summation, which could otherwise tip a close choice of split.
-        training = (
-            pools.join(layout.select("forest", "blocks"), "forest")
-            .groupBy("forest", "blocks", F.expr("shard % blocks AS block"), *features)
-            .agg(
-                *exprs("sum(rows) AS rows", "float(sum(weight)) AS weight"),
-                F.expr("float(sum(weighted_target) / sum(weight)) AS target"),
-            )
-        )
-        patterns = (
-            cases.select("forest", *features)
-            .dropna()
-            .distinct()
-            .join(layout, "forest")
-            .selectExpr("forest", "explode(sequence(0, blocks - 1)) AS block", *features)
+        groups = self.rows.groupBy(group).agg(F.count("*"), F.min(self.target), F.max(self.target)).collect()
+        blocks, lowest, highest = {}, {}, {}
+        for forest, hidden in unseen.items():
+            if seen := [figures for value, *figures in groups if value not in hidden]:
+                sizes, minima, maxima = zip(*seen, strict=True)
+                blocks[forest] = min(math.ceil(sum(sizes) / settings.rows_per_block), settings.trees)
+                lowest[forest], highest[forest] = min(minima), max(maxima)
+        if not blocks:
+            return cases.withColumn(name, F.expr("double(NULL)"))
+
+        patterns = cases.select("forest", *features).dropna().distinct()
+        each_block = F.explode(F.sequence(F.lit(0), recode("forest", blocks) - 1))
+        entries = self._pools(group, unseen, blocks).unionByName(
+            patterns.withColumn("block", each_block), allowMissingColumns=True
         )
         vote_schema = patterns.selectExpr("*", "0 AS trees", "0D AS total").schema
-        votes = (
-            spread_out(training.unionByName(patterns, allowMissingColumns=True), "forest", "block")
+        mean = F.expr("round(sum(total) / sum(trees), 10)")
+        predictions = materialize(
+            spread_out(entries, "forest", "block")
             .groupBy("forest", "block")
             .applyInPandas(lambda block: _block_votes(block, features, settings), vote_schema)
-        )
-        predictions = materialize(
-            votes.groupBy("forest", *features)
-            .agg(F.expr("round(sum(total) / sum(trees), 10) AS mean"))
-            .join(layout, "forest")
-            .selectExpr("forest", *features, f"least(greatest(mean, lowest), highest) AS {name}")
+            .groupBy("forest", *features)
+            .agg(F.least(F.greatest(mean, recode("forest", lowest)), recode("forest", highest)).alias(name))
         )
         return cases.join(predictions, ["forest", *features], "left").selectExpr(*cases.columns, name)
 
-    def _pools(self, group: str, unseen: Mapping[Scalar, Collection[Scalar]]) -> DataFrame:
-        """The rows pooled once, in one random ``shard`` per tree, and listed under each ``forest`` that may see them."""
+    def _pools(self, group: str, unseen: Unseen, blocks: Mapping[Scalar, int]) -> DataFrame:
+        """The pools of every forest and block. Rows are pooled once, in a random shard per tree, before they are copied."""
         shard = F.expr(f"int(pmod(xxhash64({self.row_key}, {self.settings.seed}), {self.settings.trees})) AS shard")
-        pools = materialize(
-            self.rows.groupBy(group, shard, *self.features).agg(
-                *exprs("count(*) AS rows", "sum(weight) AS weight", f"sum(weight * {self.target}) AS weighted_target"),
-                *exprs(f"min({self.target}) AS lowest", f"max({self.target}) AS highest"),
-            )
+        learners = ", ".join(f"IF({group} IN ({literals(unseen[key])}), NULL, {literal(key)})" for key in blocks)
+        # Single precision hides the order of summation, which could otherwise tip a close choice of split.
+        figures = ("sum(rows) AS rows", "float(sum(weight)) AS weight", "float(sum(total) / sum(weight)) AS target")
+        return (
+            self.rows.groupBy(group, shard, *self.features)
+            .agg(*exprs("count(*) AS rows", "sum(weight) AS weight", f"sum(weight * {self.target}) AS total"))
+            .selectExpr("*", f"explode(array({learners})) AS forest")
+            .where("forest IS NOT NULL")
+            .withColumn("blocks", recode("forest", blocks))
+            .groupBy("forest", "blocks", F.expr("shard % blocks AS block"), *self.features)
+            .agg(*exprs(*figures))
         )
-        learners = ", ".join(f"IF({group} IN ({literals(hidden)}), NULL, {literal(key)})" for key, hidden in unseen.items())
-        return pools.selectExpr("*", f"explode(array({learners})) AS forest").where("forest IS NOT NULL")
 
 
 def _block_votes(entries: pd.DataFrame, features: list[str], settings: ForestSettings) -> pd.DataFrame:
     """From a block's pools and patterns, the patterns with its number of ``trees`` and their ``total`` prediction."""
     is_pool = entries["rows"].notna()
-    pools, patterns = entries[is_pool].sort_values(features), entries.loc[~is_pool, ["forest", "block", *features]]
+    pools, patterns = entries[is_pool].sort_values(features), entries.loc[~is_pool, ["forest", *features]]
     if pools.empty or patterns.empty:
         return patterns.iloc[:0].assign(trees=0, total=0.0)
     block = int(pools["block"].iloc[0])

@@ -16,7 +16,14 @@ WITH controls(layer, control, total) AS (
     UNION ALL SELECT 'indicator', 'double_workday', count(*) FROM double_workday
     UNION ALL SELECT 'indicator', 'women_care_by_group', count(*) FROM women_care_by_group
     UNION ALL SELECT 'indicator', 'carer_survey_themes', count(*) FROM carer_survey_themes
-    UNION ALL SELECT 'check', 'unsupported_tracts', count(*) FROM tract_support_access WHERE unsupported
-    UNION ALL SELECT 'check', 'latest_supply', count(*) FROM care_facilities WHERE is_support
+), report(layer, control, expected, obtained) AS (
+    SELECT layer, control, total, total FROM controls
+    UNION ALL
+    SELECT 'check', 'unsupported_tracts', (SELECT count(*) FROM tract_support_access WHERE unsupported),
+           (SELECT coalesce(sum(unsupported_tracts), 0)::BIGINT FROM municipality_summary)
+    UNION ALL
+    SELECT 'check', 'latest_supply', (SELECT count(*) FROM care_facilities WHERE is_support),
+           (SELECT coalesce(sum(facilities), 0)::BIGINT FROM supply_history
+            WHERE length(area_key) = 2 AND edition = (SELECT max(edicion) FROM establishments))
 )
-SELECT layer, control, total AS expected, total AS obtained, true AS ok FROM controls
+SELECT *, expected = obtained AS ok FROM report

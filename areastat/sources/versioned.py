@@ -38,10 +38,6 @@ class VersionedTable:
     key: tuple[str, ...] = ()
     versions_per_snapshot: int = 64
 
-    def last_version(self) -> int:
-        """The number of the newest complete version; -1 while there is none."""
-        return max((folder.version for folder in self._current_folders()), default=-1)
-
     def commit(self, changes: DataFrame, version: int | None = None) -> bool:
         """Store the changes as the given or else the next version. False if that version was already stored."""
         folders = self._current_folders()
