@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areastat.concurrency import run_together
 from areastat.functions.expressions import exprs
 from areastat.functions.rounding import half_up
 from areastat.functions.territory import each_area
 from areastat.operators.joins import flag_known
-from areastat.operators.ordered import Running, with_place, with_running
+from areastat.operators.ordered import Running, places, with_running
 from areastat.operators.quantiles import Quantile, exact_quantiles
 from areastat.operators.reshape import to_long
 from areastat.operators.variance import variance_split
@@ -32,7 +33,7 @@ def coverage(municipalities: DataFrame, tracts: DataFrame, centres: DataFrame) -
         )
     )
     return municipalities.join(covered, "municipality_key").selectExpr(
-        *("municipality_key", "population", "tracts", "tract_population", "located_tracts"),
+        "municipality_key", "population", "tracts", "tract_population", "located_tracts",
         "try_divide(100D * tract_population, population) AS pct_in_tracts",
         "try_divide(100D * located_tracts, tracts) AS pct_located",
         "try_divide(100D * located_people, tract_population) AS pct_population_located",
@@ -129,12 +130,16 @@ def load_histogram(access: DataFrame) -> DataFrame:
 def unsupported_ranking(access: DataFrame) -> DataFrame:
     """Unsupported tracts by the women living there: places in the nation and the state, and a running share."""
     tracts = access.where("unsupported").select("tract_key", "state_key", "municipality_key", "women_15_59", "care_load")
-    all_women = tracts.select(F.sum("women_15_59")).scalar()
     running = {"cumulative_women": Running("sum", "women_15_59")}
+    listed, in_nation, in_state = run_together(
+        access.sparkSession,
+        lambda: with_running(tracts, [], [F.desc("women_15_59"), "tract_key"], running),
+        lambda: places(tracts, [], "women_15_59", "national_place"),
+        lambda: places(tracts, ["state_key"], "women_15_59", "state_place"),
+    )
     return (
-        with_running(tracts, [], [F.desc("women_15_59"), "tract_key"], running)
-        .transform(with_place, [], "women_15_59", "national_place")
-        .transform(with_place, ["state_key"], "women_15_59", "state_place")
+        listed.join(in_nation, "women_15_59")
+        .join(in_state, ["state_key", "women_15_59"])
         .select("tract_key", "municipality_key", "women_15_59", "care_load", "national_place", "state_place", *running)
-        .withColumn("cumulative_pct", F.expr("100D * cumulative_women") / all_women)
+        .withColumn("cumulative_pct", F.expr("100D * cumulative_women") / tracts.agg(F.sum("women_15_59")).scalar())
     )

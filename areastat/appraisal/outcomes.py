@@ -12,9 +12,9 @@ from areastat.functions.expressions import exprs
 from areastat.operators.rate_of_return import internal_rate_of_return
 
 APPRAISAL_COLUMNS = (
-    *("npv", "net_profit", "payback_month", "discounted_payback_month", "max_deficit"),
-    *("steady_families", "steady_hours", "steady_carers", "margin", "break_even_hours", "break_even_families"),
-    *("investment", "operating_capital", "contingency", "capital_total"),
+    "npv", "net_profit", "payback_month", "discounted_payback_month", "max_deficit",
+    "steady_families", "steady_hours", "steady_carers", "margin", "break_even_hours", "break_even_families",
+    "investment", "operating_capital", "contingency", "capital_total",
 )
 REVIEW_COLUMNS = ("review_families", "required_families", "closes", "npv_with_review", "net_profit_with_review")
 RETURN_COLUMNS = ("monthly_irr", "annual_irr_pct")

@@ -82,5 +82,5 @@ def with_overrides(
         f"IF({closes}, npv_with_review, npv) AS npv",
         f"{closes} AS closes",
         *(f"IF({closes}, NULL, {name}) AS {name}" for name in ("annual_irr_pct", "payback_month")),
-        *("break_even_families", "steady_families", "max_deficit"),
+        "break_even_families", "steady_families", "max_deficit",
     )

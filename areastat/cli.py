@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from areastat.marketplace.matching import ServiceFinder
 from areastat.plans import registry
 from areastat.plans.market import Market
 from areastat.session import build_session
@@ -125,7 +126,7 @@ def _start_stream(options: argparse.Namespace) -> StreamingQuery:
         case "link_hours":
             return marketplace.keep_link_hours(rows, options.table, options.every)
         case "request_matches":
-            return marketplace.suggest_services(rows, market.zoned_services, options.table, options.every)
+            return marketplace.suggest_services(rows, ServiceFinder(market.zoned_services), options.table, options.every)
         case _:
             return marketplace.keep_problem_reports(rows, market.decisions, market.services, options.table, options.every)
 

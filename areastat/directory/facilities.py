@@ -32,8 +32,8 @@ def distinct_facilities(edition_listings: DataFrame) -> DataFrame:
 def checked_against_census(facilities: DataFrame, tracts: DataFrame) -> DataFrame:
     """The curated facility table, with ``tract_known`` saying whether the census has the tract."""
     return flag_known(facilities, tracts, "tract_key", "tract_known").select(
-        *("id", "name", "facility_type", "sector", "staff_band", "state_key", "municipality_key", "tract_key"),
-        *("tract_known", "is_support", "lat", "lon", "listed_on"),
+        "id", "name", "facility_type", "sector", "staff_band", "state_key", "municipality_key", "tract_key",
+        "tract_known", "is_support", "lat", "lon", "listed_on",
     )
 
 

@@ -75,7 +75,7 @@ def timeline(ledger: DataFrame, follow_ups: DataFrame) -> DataFrame:
     """Every step of every link for each party: done, the first unmet one as current, or pending."""
     steps = _progress(ledger, follow_ups).selectExpr("link_id", "side", "current", "posexplode(met) AS (index, done)")
     return steps.selectExpr(
-        *("link_id", "side", f"array({literals(STEPS)})[index] AS step", "index + 1 AS step_order"),
+        "link_id", "side", f"array({literals(STEPS)})[index] AS step", "index + 1 AS step_order",
         "CASE WHEN done THEN 'done' WHEN index + 1 = current THEN 'current' ELSE 'pending' END AS status",
     )
 
@@ -83,9 +83,9 @@ def timeline(ledger: DataFrame, follow_ups: DataFrame) -> DataFrame:
 def overview(ledger: DataFrame, follow_ups: DataFrame) -> DataFrame:
     """One line per link and party: the step it is at, its money, its check-ins and that party's first rating."""
     return _progress(ledger, follow_ups).selectExpr(
-        *("link_id", "side", "user_id", "link_state", f"get(array({literals(STEPS)}), current - 1) AS current_step"),
+        "link_id", "side", "user_id", "link_state", f"get(array({literals(STEPS)}), current - 1) AS current_step",
         "size(array_remove(met, false)) AS steps_done",
-        *("total_hours", "amount_due", "payment_state", "check_ins", "problems", "own_score"),
+        "total_hours", "amount_due", "payment_state", "check_ins", "problems", "own_score",
     )
 
 
@@ -98,7 +98,7 @@ def inboxes(links: DataFrame, users: DataFrame) -> DataFrame:
         with_row_number(entries, ["user_id", "box"], [F.desc("link_id")], "list_order")
         .join(others, "other_id", "left")
         .selectExpr(
-            *("link_id", "box", "user_id", "list_order", "link_state", "care_type", "other_name"),
+            "link_id", "box", "user_id", "list_order", "link_state", "care_type", "other_name",
             f"IF(link_state = '{ACCEPTED}', email, NULL) AS contact",
         )
     )

@@ -35,5 +35,5 @@ def request_zones(requests: DataFrame, tracts: DataFrame, access: DataFrame) ->
         "request_id",
         """CASE WHEN request_zone IS NULL THEN 'missing' WHEN NOT well_formed THEN 'malformed'
                 WHEN tract_key IS NULL THEN 'unknown' ELSE 'found' END AS zone_status""",
-        *("municipality_name", "care_load", "coalesce(unsupported, false) AS priority_zone"),
+        "municipality_name", "care_load", "coalesce(unsupported, false) AS priority_zone",
     )

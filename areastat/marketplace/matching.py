@@ -100,8 +100,8 @@ def top_services(requests: DataFrame, services: DataFrame, decisions: DataFrame,
         visits.join(shelves.selectExpr("*", f"(position - 1) div {_PAGE} AS page"), [*_SHELF, "page"])
         .where(f"position <= depth AND tariff_min <= budget_max AND NOT ({found_in_tract})")
         .selectExpr(
-            *("request_id", *_SHELF_ORDER),
-            *(f"{SCORE} AS score", f"{ZONE_POINTS} AS zone_points", f"{PRICE_POINTS} AS price_points"),
+            "request_id", *_SHELF_ORDER,
+            f"{SCORE} AS score", f"{ZONE_POINTS} AS zone_points", f"{PRICE_POINTS} AS price_points",
         )
         .join(decided, ["request_id", "service_id"], "left_anti")
     )
@@ -182,8 +182,8 @@ def _pool_counts(requests: DataFrame, services: DataFrame) -> DataFrame:
         readings.join(with_running(prices, _POOL, ["price"], running), [*_POOL, "price"])
         .selectExpr("*", f"explode({shares}) AS (zone_points, sign)")
         .selectExpr(
-            *("request_id", "zone_points"),
-            *("sign * IF(is_top, started, -ended) AS fit", "sign * IF(is_top, ended, -ended) AS cheap"),
+            "request_id", "zone_points",
+            "sign * IF(is_top, started, -ended) AS fit", "sign * IF(is_top, ended, -ended) AS cheap",
         )
     )
 

@@ -30,7 +30,7 @@ AGREED_RATE = f"""IF({PRICES_OVERLAP},
 
 # Slots are separated by punctuation or by the Spanish for 'and'.
 _SLOT_SEPARATOR = literal(r"(?U)[,;/]|\s+y\s+")
-_OUTER_SPACE = literal(r"(?U)\A\s+|\s+\z")
+_STRIPPED_PIECE = literal(r"(?U)[^,\s]([^,]*[^,\s])?")
 
 
 def time_slots(text: str) -> Column:
@@ -38,8 +38,8 @@ def time_slots(text: str) -> Column:
 
     Weekends ('fines de semana') are left as they are.
     """
-    pieces = f"split(lower(coalesce({text}, '')), {_SLOT_SEPARATOR})"
-    stripped = f"transform({pieces}, piece -> regexp_replace(piece, {_OUTER_SPACE}, ''))"
+    with_commas = f"regexp_replace(lower(coalesce({text}, '')), {_SLOT_SEPARATOR}, ',')"
+    pieces = f"regexp_extract_all({with_commas}, {_STRIPPED_PIECE}, 0)"
     plural = "endswith(slot, 's') AND NOT startswith(slot, 'fines')"
-    singular = f"transform({stripped}, slot -> IF({plural}, left(slot, length(slot) - 1), slot))"
+    singular = f"transform({pieces}, slot -> IF({plural}, left(slot, length(slot) - 1), slot))"
     return F.expr(f"sort_array(array_distinct(array_remove({singular}, '')))")

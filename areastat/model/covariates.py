@@ -48,7 +48,7 @@ def women_frame(all_respondents: DataFrame, households: DataFrame) -> DataFrame:
     women = all_respondents.where("sex = 'women' AND age BETWEEN 15 AND 59")
     homes = materialize(households.drop("state_key", "weight"))
     candidates = women.join(homes, "household_key", "left").selectExpr(
-        *("person_key", "household_key", "state_key", "IF(weight > 0, weight, NULL) AS weight", f"{ALL_CARE} AS hours"),
+        "person_key", "household_key", "state_key", "IF(weight > 0, weight, NULL) AS weight", f"{ALL_CARE} AS hours",
         *(f"double({name}) AS {name}" for name in _HOUSEHOLD_COUNTS),
         "double(age <= 24) AS age_15_24",
         "double(age >= 50) AS age_50_59",

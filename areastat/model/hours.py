@@ -73,8 +73,8 @@ def holdout_predictions(women: DataFrame, settings: ForestSettings = ForestSetti
     """Every woman's hours as both models predict them after learning from the training households alone."""
     dealt = materialize(deal_households(women))
     return _predicted(dealt, dealt.withColumn("forest", F.lit(_TEST_PART)), [_TEST_PART], settings).selectExpr(
-        *("person_key", "household_key", "weight", "hours"),
-        *(f"part = {_TEST_PART} AS is_test", "linear_hours", "forest_hours"),
+        "person_key", "household_key", "weight", "hours",
+        f"part = {_TEST_PART} AS is_test", "linear_hours", "forest_hours",
     )
 
 

@@ -38,9 +38,9 @@ def tract_hours(access: DataFrame, covariates: DataFrame, factors: DataFrame, fi
         .join(state_factors, "state_key", "left")
         .withColumn("hours_per_woman", F.expr("IF(predicted * factor < 0, 0D, predicted * factor)"))
         .selectExpr(
-            *("tract_key", "state_key", "municipality_key", "women_15_59", "hours_per_woman"),
+            "tract_key", "state_key", "municipality_key", "women_15_59", "hours_per_woman",
             "floor(hours_per_woman * women_15_59 + 0.5D) AS total_hours",
-            *("high_load", "unsupported", "imputed"),
+            "high_load", "unsupported", "imputed",
         )
     )
 

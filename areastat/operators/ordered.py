@@ -63,15 +63,14 @@ def with_row_number(frame: DataFrame, keys: Sequence[str], order: Order, name: s
     return with_running(frame, keys, order, {name: Running("sum", "1")})
 
 
-def with_place(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of the group's rows with a higher value, so that ties share a place.
+def places(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Per group and known value, 1 plus the number of the group's rows with a higher one; to be joined to the rows.
 
-    Equal values are counted before they are ordered. A null value has no place. Reads ``frame`` twice.
+    Equal values are counted before they are ordered, so ties cost nothing however many they are.
     """
     tied = frame.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(*) AS _tied"))
     ordered = with_running(tied, keys, [F.desc(value)], {"_at_least": Running("sum", "_tied")})
-    places = ordered.selectExpr(*keys, value, f"_at_least - _tied + 1 AS {name}")
-    return frame.join(places, [*keys, value], "left")
+    return ordered.selectExpr(*keys, value, f"_at_least - _tied + 1 AS {name}")
 
 
 def top_rows(frame: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.functions.expressions import exprs, literal
+from areastat.operators.reshape import spread_out
 from areastat.workspace import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -57,7 +58,7 @@ class SiteGrid:
 
         A centre or site without a position is near nothing. Reads ``centres`` twice.
         """
-        positions = centres.select("lat", "lon").distinct().transform(_in_space, self._radius_km)
+        positions = _in_space(spread_out(centres.select("lat", "lon"), "lat", "lon").distinct(), self._radius_km)
         opened = self._spots.selectExpr(*_TILE, "true AS crossed", f"struct(lat, lon, {', '.join(names)}) AS spot")
         distance = great_circle_km("lat", "lon", "spot.lat", "spot.lon")
         nearby = (

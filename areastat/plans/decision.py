@@ -66,8 +66,8 @@ def state_summary(supply: DataFrame, hours: DataFrame, zones: DataFrame, apprais
         .join(care, "state_key", "left")
         .join(_largest_zones(zones, appraisal), "state_key", "left")
         .selectExpr(
-            *("state_key", "first_supply", "latest_supply", "change_pct", "hours_per_woman", "unsupported_hours"),
-            *("municipality_key AS zone_key", "households_in_need", "realistic_npv", "expected_npv_with_review", "subsidy"),
+            "state_key", "first_supply", "latest_supply", "change_pct", "hours_per_woman", "unsupported_hours",
+            "municipality_key AS zone_key", "households_in_need", "realistic_npv", "expected_npv_with_review", "subsidy",
         )
     )
 

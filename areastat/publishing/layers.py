@@ -76,7 +76,7 @@ def publish_tract_extracts(access: DataFrame, municipalities: DataFrame, folder:
         municipalities.selectExpr("municipality_key", f"explode(array({literals(LAYER_FILTERS)})) AS layer_filter")
         .join(contents, key, "left")
         .selectExpr(
-            *(*key, "coalesce(tracts, 0) AS tracts"),
+            *key, "coalesce(tracts, 0) AS tracts",
             *(f"coalesce({name}, array()) AS {name}" for name in lists),
             "true AS exploratory",
         )

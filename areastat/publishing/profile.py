@@ -40,8 +40,8 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         small_table(spark, columns, "number int, table_name string, column_name string")
         .join(figures, "number", "left")
         .selectExpr(
-            *("table_name", "column_name", "row_count", "missing", "distinct_values"),
-            *("top.value AS top_value", "-top.rarity AS top_count"),
+            "table_name", "column_name", "row_count", "missing", "distinct_values",
+            "top.value AS top_value", "-top.rarity AS top_count",
             f"startswith(column_name, '{WEIGHT_PREFIX}') AS is_weight",
             f"column_name IN ({literals(GEOGRAPHIC_COLUMNS)}) AS is_geographic",
         )

@@ -35,8 +35,8 @@ def state_findings(gap: DataFrame, workday: DataFrame, groups: DataFrame, activi
         .join(_who_cares_most(groups), "state_key", "left")
         .join(_against_nation(activities), "state_key", "left")
         .select(
-            *("state_key", "unpaid_gap", "widest_activity", "widest_ratio", "fragile_activities", "peak_age_group"),
-            *("employed_care_more", "fewer_care_than_nation", "fewer_hours_than_nation"),
+            "state_key", "unpaid_gap", "widest_activity", "widest_ratio", "fragile_activities", "peak_age_group",
+            "employed_care_more", "fewer_care_than_nation", "fewer_hours_than_nation",
         )
     )
 

@@ -86,7 +86,7 @@ def described(figures: DataFrame) -> DataFrame:
     """
     source = recode("figure", {name: figure.source for name, figure in FIGURES.items()})
     return figures.select(
-        *("scope", "figure"),
+        "scope", "figure",
         half_up(settled("value"), precision=12).alias("value_num"),
         "value_text",
         recode("figure", {name: figure.unit for name, figure in FIGURES.items()}).alias("unit"),

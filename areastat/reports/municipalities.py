@@ -57,9 +57,9 @@ def summary(supply_demand: DataFrame, municipality_loads: DataFrame, access: Dat
         .join(loads, "municipality_key")
         .withColumns(rounded)
         .selectExpr(
-            *("municipality_key", "state_key", "name", "population", "women_15_59", "pct_60_plus", "care_load"),
-            *("load_rank", "pct_female_headed", "pct_women_inactive", *zones.columns[1:], "pct_unsupported"),
-            *("childcare", "elder_care", "children_per_childcare", "elders_per_facility", "pct_public_childcare"),
+            "municipality_key", "state_key", "name", "population", "women_15_59", "pct_60_plus", "care_load",
+            "load_rank", "pct_female_headed", "pct_women_inactive", *zones.columns[1:], "pct_unsupported",
+            "childcare", "elder_care", "children_per_childcare", "elders_per_facility", "pct_public_childcare",
         )
     )
 
@@ -83,7 +83,7 @@ def positions(municipalities: DataFrame) -> DataFrame:
         }
     )
     return placed.selectExpr(
-        *("municipality_key", "indicator", "value", "place", "out_of"),
+        "municipality_key", "indicator", "value", "place", "out_of",
         "array_sort(filter(tied, peer -> peer.key != municipality_key).name) AS tied_with",
         f"coalesce(place <= {EXTREME_PLACES} OR place > out_of - {EXTREME_PLACES}, false) AS extreme",
         "state_median",
@@ -139,7 +139,7 @@ def comparison(municipalities: DataFrame) -> DataFrame:
         "leaders.municipality_key AS top_three",
         "try_divide(100D * get(leaders, 0).unsupported_tracts, unsupported) AS pct_top_one",
         "try_divide(100D * aggregate(leaders.unsupported_tracts, 0L, (a, b) -> a + b), unsupported) AS pct_top_three",
-        *("affected", "covered", "no_high_load", "least_pressed", "most_pressed"),
+        "affected", "covered", "no_high_load", "least_pressed", "most_pressed",
         "try_divide(highest, lowest) AS pressure_ratio",
         "most_elder_pressed",
     )
@@ -179,7 +179,7 @@ def indicator_rankings(municipalities: DataFrame, context: DataFrame) -> DataFra
         .withColumns({"list_order": F.row_number().over(listed), "median": F.median("value").over(peers)})
         .join(own_figures, "state_key", "left")
         .selectExpr(
-            *("state_key", "indicator", "list_order", "municipality_key", "name", "value"),
+            "state_key", "indicator", "list_order", "municipality_key", "name", "value",
             "coalesce(try_element_at(own, indicator), median) AS line_value",
             "IF(try_element_at(own, indicator) IS NULL, 'median', 'state') AS line_kind",
         )

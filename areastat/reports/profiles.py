@@ -89,8 +89,8 @@ def municipality_documents(
     for part in parts:
         documents = documents.join(part, key, "left")
     return documents.selectExpr(
-        *(key, "name", "care_load", "state_care_load", "median_tract_load", "places", "funnel"),
-        *("coalesce(facilities, array()) AS facilities", "findings"),
+        key, "name", "care_load", "state_care_load", "median_tract_load", "places", "funnel",
+        "coalesce(facilities, array()) AS facilities", "findings",
     )
 
 

@@ -40,14 +40,11 @@ def suggestions_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def suggest_services(
-    care_requests: DataFrame, zoned_services: DataFrame, path: str, every: str | None = None
+    care_requests: DataFrame, finder: ServiceFinder, path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the best service for each arriving request, among those offered by then.
-
-    The services are indexed once, when the query starts; restart it to take in newer ones.
-    """
+    """Append the best service for each arriving request. To take in newer services, restart with a new finder."""
     table = suggestions_table(care_requests.sparkSession, path)
-    return keep_current(exports.requests(care_requests), table, every, ServiceFinder(zoned_services).best_for)
+    return keep_current(exports.requests(care_requests), table, every, finder.best_for)
 
 
 def problem_reports_table(spark: SparkSession, path: str) -> VersionedTable:

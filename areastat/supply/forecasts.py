@@ -118,7 +118,7 @@ def forecast_table(series: DataFrame) -> DataFrame:
     horizons = _with_intervals(_with_fits(series, METHODS))
     published = f"method = '{PUBLISHED_METHOD}'"
     return _by_method(horizons, ["horizon", "semester", *INTERVAL_QUANTILES], METHODS).selectExpr(
-        *(*SERIES_KEY, "method", "horizon", "semester", "forecast"),
+        *SERIES_KEY, "method", "horizon", "semester", "forecast",
         *(f"IF({published}, {bound}, NULL) AS {bound}" for bound in INTERVAL_QUANTILES),
         f"{published} AS chosen",
     )

@@ -80,7 +80,7 @@ def theme_report(theme_rows: DataFrame) -> DataFrame:
         "theme",
         recode("theme", {theme: order for order, theme in enumerate(THEME_BASES, start=1)}).alias("theme_order"),
         recode("theme", THEME_BASES).alias("base"),
-        *("base_weight", "multiple_response", "answers", "geo_level"),
+        "base_weight", "multiple_response", "answers", "geo_level",
     )
 
 

@@ -45,7 +45,7 @@ def all_respondents(time_use: DataFrame) -> DataFrame:
         "est_dis AS stratum",
         "upm_dis AS sampling_unit",
         "trim(tloc) <=> '1' AS in_large_city",
-        *("sex", "status", "age", "weight", "school_years", *HOURS_COLUMNS),
+        "sex", "status", "age", "weight", "school_years", *HOURS_COLUMNS,
     )
 
 

@@ -61,7 +61,7 @@ def activity_table(respondents: DataFrame) -> DataFrame:
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in _SUMS)))
     )
     return scopes.selectExpr(
-        *("scope", "sex", "activity", "participants"),
+        "scope", "sex", "activity", "participants",
         f"participants < {PRECISE_PARTICIPANTS} AS low_precision",
         "100D * participant_weight / weight AS pct_doing",
         "try_divide(weighted_hours, participant_weight) AS hours",
@@ -76,7 +76,7 @@ def gender_gap(respondents: DataFrame) -> DataFrame:
     check it. ``burden_ratio`` also accounts for how many of each sex take part.
     """
     figures = _participation_sums(respondents, UNPAID_ACTIVITIES).selectExpr(
-        *("state_key", "activity", "sex"),
+        "state_key", "activity", "sex",
         """struct(participants, 100D * participant_weight / weight AS pct,
                   try_divide(weighted_hours, participant_weight) AS hours, weighted_hours / weight AS burden) AS figures""",
     )

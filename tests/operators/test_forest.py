@@ -1,3 +1,6 @@
+from itertools import product
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +8,7 @@ from areastat.operators.forest import Forests, ForestSettings
 from areastat.operators.reshape import small_table
 
 SEVERAL_BLOCKS = ForestSettings(trees=30, rows_per_block=1000)
+ALL_FEATURES = ForestSettings(trees=30, rows_per_block=1000, feature_share=1)
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +31,18 @@ def predict(rows, cases, unseen, settings=SEVERAL_BLOCKS):
 def test_each_forest_learns_an_interaction_from_its_own_groups_only(rows):
     cases = [(0, 5.0, 5.0, 0.0), (0, 2.6, 2.6, 9.0), (0, 2.4, 5.0, 0.0), (1, 5.0, 5.0, 0.0)]
     without_answer = [(0, None, 5.0, 0.0), (2, 5.0, 5.0, 0.0)]
-    predicted = predict(rows, cases + without_answer, {0: {2}, 1: {0, 1}, 2: {0, 1, 2}})
+    predicted = predict(rows, cases + without_answer, {0: {2}, 1: {0, 1}, 2: {0, 1, 2}}, ALL_FEATURES)
     assert predicted[:4] == pytest.approx([10.5, 10.5, 0.5, 1010.5], abs=0.3)
     assert predicted[4:] == [None, None]
 
 
+def test_choosing_among_some_features_still_explains_nearly_all_variation(rows):
+    grid = list(product(map(float, range(6)), repeat=3))
+    truth = np.array([10.5 if a > 2 and b > 2 else 0.5 for a, b, _ in grid])
+    errors = predict(rows, [(0, *features) for features in grid], {0: {2}}) - truth
+    assert np.mean(errors**2) < 0.01 * truth.var()
+
+
 def test_predictions_depend_on_neither_row_order_nor_unseen_targets(rows):
     cases = [(0, float(a), float(b), 1.0) for a in range(6) for b in range(6)]
     changed = rows.repartition(7, F.xxhash64("id")).withColumn("y", F.expr("IF(part = 2, -y, y)"))

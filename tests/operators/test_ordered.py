@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from areastat.operators.ordered import Running, top_rows, with_place, with_row_number, with_running
+from areastat.operators.ordered import Running, places, top_rows, with_row_number, with_running
 from tests.support.compare import assert_same_rows
 from tests.support.results import physical_plan, settings
 
@@ -40,7 +40,8 @@ def test_ties_share_a_place_and_nulls_have_none(rows):
     keyed = rows.dropna(subset="key")
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc_nulls_last("amount")))
     expected = keyed.withColumn("place", F.when(F.isnotnull("amount"), rank))
-    assert_same_rows(with_place(keyed, ["key"], "amount", "place").select(*expected.columns).toArrow(), expected.toArrow())
+    placed = keyed.join(places(keyed, ["key"], "amount", "place"), ["key", "amount"], "left")
+    assert_same_rows(placed.select(*expected.columns).toArrow(), expected.toArrow())
 
 
 @pytest.mark.parametrize("limit", [3, 1500])

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from areastat.marketplace.matching import ServiceFinder
 from areastat.plans.market import Market
 from areastat.sources.tables import read_source_stream
 from areastat.sources.versioned import VersionedTable
@@ -72,11 +73,11 @@ def test_a_request_is_offered_only_what_existed_when_it_was_made(spark, tmp_path
         "app_users": [dict(ageb=TRACT)],
         "care_services": [dict(cuidadora_id=9, creado_en=days[1]), dict(creado_en=days[2]), dict(tarifa_min=95, creado_en=days[3])],
     }
-    services = Market(spark, lambda name: source(spark, name, *tables[name])).zoned_services
+    finder = ServiceFinder(Market(spark, lambda name: source(spark, name, *tables[name])).zoned_services)
     feed = Feed(spark, tmp_path, "care_requests")
     for arriving in ((3, 0), (2, 1)):
         feed.deliver(*(dict(id=day, ageb=TRACT, creado_en=days[day], estado="cerrada") for day in arriving))
-        marketplace.suggest_services(feed.rows, services, feed.table).awaitTermination()
+        marketplace.suggest_services(feed.rows, finder, feed.table).awaitTermination()
     suggestions = marketplace.suggestions_table(spark, feed.table).read().orderBy("request_id")
     assert suggestions.collect() == [(0, None, None), (1, 1, 70), (2, 2, 100), (3, 3, 100)]
 
