@@ -21,7 +21,13 @@ def supply_and_demand(municipalities: DataFrame, facilities: DataFrame) -> DataF
         municipalities.join(supply, "municipality_key", "left")
         .fillna(0, ["childcare", "elder_care"])
         .selectExpr(
-            "municipality_key", "name", "population", "children_0_5", "elders_60", "childcare", "elder_care",
+            "municipality_key",
+            "name",
+            "population",
+            "children_0_5",
+            "elders_60",
+            "childcare",
+            "elder_care",
             "try_divide(children_0_5, childcare) AS children_per_childcare",
             "try_divide(elders_60, elder_care) AS elders_per_facility",
             "try_divide(100D * elders_60, population) AS pct_60_plus",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.concurrency import run_together
-from areastat.functions.expressions import exprs
+from areastat.functions.expressions import sums
 from areastat.functions.rounding import half_up
 from areastat.functions.territory import each_area
 from areastat.operators.joins import flag_known
@@ -28,12 +28,18 @@ def coverage(municipalities: DataFrame, tracts: DataFrame, centres: DataFrame) -
         flag_known(tracts, centres, "tract_key", "located")
         .groupBy("municipality_key")
         .agg(
-            *exprs("count(*) AS tracts", "coalesce(sum(population), 0) AS tract_population"),
-            *exprs("count_if(located) AS located_tracts", "sum(IF(located, nvl(population, 0), 0)) AS located_people"),
+            F.expr("count(*) AS tracts"),
+            F.expr("coalesce(sum(population), 0) AS tract_population"),
+            F.expr("count_if(located) AS located_tracts"),
+            F.expr("sum(IF(located, nvl(population, 0), 0)) AS located_people"),
         )
     )
     return municipalities.join(covered, "municipality_key").selectExpr(
-        "municipality_key", "population", "tracts", "tract_population", "located_tracts",
+        "municipality_key",
+        "population",
+        "tracts",
+        "tract_population",
+        "located_tracts",
         "try_divide(100D * tract_population, population) AS pct_in_tracts",
         "try_divide(100D * located_tracts, tracts) AS pct_located",
         "try_divide(100D * located_people, tract_population) AS pct_population_located",
@@ -76,8 +82,12 @@ def access_distribution(deserts: DataFrame) -> DataFrame:
         _nearby_counts(deserts),
         ["state_key", "measure"],
         {"p25": Quantile("nearby", 0.25), "p50": Quantile("nearby", 0.5), "p75": Quantile("nearby", 0.75)},
-        *exprs("count(*) AS tracts", "count_if(nearby = 0) AS tracts_without", "avg(nearby) AS mean_count"),
-        *exprs("stddev_samp(nearby) AS std_count", "min(nearby) AS min_count", "max(nearby) AS max_count"),
+        F.expr("count(*) AS tracts"),
+        F.expr("count_if(nearby = 0) AS tracts_without"),
+        F.expr("avg(nearby) AS mean_count"),
+        F.expr("stddev_samp(nearby) AS std_count"),
+        F.expr("min(nearby) AS min_count"),
+        F.expr("max(nearby) AS max_count"),
     )
 
 
@@ -91,7 +101,7 @@ def funnel(access: DataFrame) -> DataFrame:
     return (
         to_long(areas, ["area_key"], ("stage", "stage_order", "tracts", "women"), stages)
         .groupBy("area_key", "stage", "stage_order")
-        .agg(*exprs("sum(tracts) AS tracts", "sum(women) AS women"))
+        .agg(*sums("tracts", "women"))
     )
 
 
@@ -107,12 +117,13 @@ def load_histogram(access: DataFrame) -> DataFrame:
     """Tracts per whole point of care load. All areas of a state share its bins, so their charts compare."""
     loads = access.withColumn("load", half_up("care_load", precision=24))
     states = loads.groupBy("state_key").agg(
-        *exprs("bigint(floor(min(load))) AS first_bin", "bigint(floor(max(load))) AS last_bin"),
+        F.expr("bigint(floor(min(load))) AS first_bin"),
+        F.expr("bigint(floor(max(load))) AS last_bin"),
         F.expr("try_cast(min(IF(high_load, load, NULL)) AS DECIMAL(12, 1)) AS threshold"),
     )
     placed = loads.withColumns({"area_key": each_area(), "bin_start": F.expr("bigint(floor(load))")})
     counts = placed.groupBy("area_key", "bin_start").agg(
-        *exprs("count_if(high_load) AS high_load_tracts", "count_if(NOT high_load) AS other_tracts")
+        F.expr("count_if(high_load) AS high_load_tracts"), F.expr("count_if(NOT high_load) AS other_tracts")
     )
     bins = (
         placed.select("state_key", "area_key")
@@ -129,7 +140,8 @@ def load_histogram(access: DataFrame) -> DataFrame:
 
 def unsupported_ranking(access: DataFrame) -> DataFrame:
     """Unsupported tracts by the women living there: places in the nation and the state, and a running share."""
-    tracts = access.where("unsupported").select("tract_key", "state_key", "municipality_key", "women_15_59", "care_load")
+    columns = ("tract_key", "municipality_key", "women_15_59", "care_load")
+    tracts = access.where("unsupported").select("state_key", *columns)
     running = {"cumulative_women": Running("sum", "women_15_59")}
     listed, in_nation, in_state = run_together(
         access.sparkSession,
@@ -140,6 +152,6 @@ def unsupported_ranking(access: DataFrame) -> DataFrame:
     return (
         listed.join(in_nation, "women_15_59")
         .join(in_state, ["state_key", "women_15_59"])
-        .select("tract_key", "municipality_key", "women_15_59", "care_load", "national_place", "state_place", *running)
+        .select(*columns, "national_place", "state_place", *running)
         .withColumn("cumulative_pct", F.expr("100D * cumulative_women") / tracts.agg(F.sum("women_15_59")).scalar())
     )

@@ -38,8 +38,14 @@ def care_deserts(tracts: DataFrame, centres: DataFrame, support: SiteGrid) -> Da
 def support_access(tract_loads: DataFrame, centres: DataFrame, support: SiteGrid) -> DataFrame:
     """Support near every analysed and located tract, flagging those where women carry a high load without any."""
     loads = analysed(tract_loads).select(
-        "tract_key", "state_key", "municipality_key", "women_15_59", "dependants",
-        "care_load", "pct_female_headed", "pct_women_inactive",
+        "tract_key",
+        "state_key",
+        "municipality_key",
+        "women_15_59",
+        "dependants",
+        "care_load",
+        "pct_female_headed",
+        "pct_women_inactive",
     )
     flagged = _need_and_supply(loads, centres, {"high_load": "care_load"}, support, ["childcare_1km", "support_1km"])
     return flagged.selectExpr(

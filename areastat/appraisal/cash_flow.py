@@ -88,11 +88,12 @@ def discounted(amount: str, month: str | int = "month_number", rate: str | float
 
 def _families(month: str, p: Programme) -> str:
     """Clients stay at the pilot's number and then rise in a straight line to their target."""
-    target = f"greatest({p.pilot_families}D, households * adoption)"
-    return f"""CASE WHEN {month} <= {p.pilot_months} THEN {p.pilot_families}D
+    pilot = f"{p.pilot_families}D"
+    target = f"greatest({pilot}, households * adoption)"
+    progress = f"(({month} - {p.pilot_months}) / (steady_month - {p.pilot_months}))"
+    return f"""CASE WHEN {month} <= {p.pilot_months} THEN {pilot}
                     WHEN {month} >= steady_month THEN {target}
-                    ELSE {p.pilot_families}D + ({target} - {p.pilot_families}D)
-                                               * (({month} - {p.pilot_months}) / (steady_month - {p.pilot_months})) END"""
+                    ELSE {pilot} + ({target} - {pilot}) * {progress} END"""
 
 
 def _staff(workload: str, capacity: float, at_least: int) -> str:

@@ -8,13 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.appraisal.cash_flow import ASSUMPTIONS, Programme, discounted, months
-from areastat.functions.expressions import exprs
 from areastat.operators.rate_of_return import internal_rate_of_return
 
 APPRAISAL_COLUMNS = (
-    "npv", "net_profit", "payback_month", "discounted_payback_month", "max_deficit",
-    "steady_families", "steady_hours", "steady_carers", "margin", "break_even_hours", "break_even_families",
-    "investment", "operating_capital", "contingency", "capital_total",
+    "npv",
+    "net_profit",
+    "payback_month",
+    "discounted_payback_month",
+    "max_deficit",
+    "steady_families",
+    "steady_hours",
+    "steady_carers",
+    "margin",
+    "break_even_hours",
+    "break_even_families",
+    "investment",
+    "operating_capital",
+    "contingency",
+    "capital_total",
 )
 REVIEW_COLUMNS = ("review_families", "required_families", "closes", "npv_with_review", "net_profit_with_review")
 RETURN_COLUMNS = ("monthly_irr", "annual_irr_pct")
@@ -27,22 +38,24 @@ def totals(scenarios: DataFrame, programme: Programme, *further: str) -> DataFra
         return f"max(IF(month_number = {month}, {value}, NULL))"
 
     last, review = programme.horizon_months, programme.review_month
-    aggregates = exprs(
-        *(f"first({name}) AS {name}" for name in ("plan_id", *ASSUMPTIONS)),
-        f"sum({discounted('flow')}) AS npv",
-        f"sum({discounted('hours')}) AS discounted_hours",
-        "sum(flow) AS net_profit",
-        "min(IF(month_number > 0 AND cumulative >= 0, month_number, NULL)) AS payback_month",
-        "min(IF(month_number > 0 AND discounted_cumulative >= 0, month_number, NULL)) AS discounted_payback_month",
-        "-min(cumulative) AS max_deficit",
-        *(f"{in_month(last, name)} AS steady_{name}" for name in ("families", "hours", "carers", "fixed_cost")),
-        *(f"{in_month(review, name)} AS review_{name}" for name in ("families", "fixed_cost")),
-        f"{in_month(1, 'fixed_cost + variable_cost')} AS first_month_cost",
-        f"sum(IF(month_number <= {review}, flow, 0)) AS profit_to_review",
-        f"sum(IF(month_number <= {review}, {discounted('flow')}, 0)) AS npv_to_review",
-        "sort_array(collect_list(struct(month_number, flow))).flow AS flows",
-        *further,
-    )
+    aggregates = [
+        *(F.expr(f"first({name}) AS {name}") for name in ("plan_id", *ASSUMPTIONS)),
+        F.expr(f"sum({discounted('flow')}) AS npv"),
+        F.expr(f"sum({discounted('hours')}) AS discounted_hours"),
+        F.expr("sum(flow) AS net_profit"),
+        F.expr("min(IF(month_number > 0 AND cumulative >= 0, month_number, NULL)) AS payback_month"),
+        F.expr(
+            "min(IF(month_number > 0 AND discounted_cumulative >= 0, month_number, NULL)) AS discounted_payback_month"
+        ),
+        F.expr("-min(cumulative) AS max_deficit"),
+        *(F.expr(f"{in_month(last, name)} AS steady_{name}") for name in ("families", "hours", "carers", "fixed_cost")),
+        *(F.expr(f"{in_month(review, name)} AS review_{name}") for name in ("families", "fixed_cost")),
+        F.expr(f"{in_month(1, 'fixed_cost + variable_cost')} AS first_month_cost"),
+        F.expr(f"sum(IF(month_number <= {review}, flow, 0)) AS profit_to_review"),
+        F.expr(f"sum(IF(month_number <= {review}, {discounted('flow')}, 0)) AS npv_to_review"),
+        F.expr("sort_array(collect_list(struct(month_number, flow))).flow AS flows"),
+        *map(F.expr, further),
+    ]
     return months(scenarios, programme).groupBy("scenario_id").agg(*aggregates)
 
 
@@ -63,13 +76,14 @@ def outcomes(scenarios: DataFrame, programme: Programme = Programme()) -> DataFr
     A scenario that closes keeps its flows up to the review and pays for winding up a month later.
     """
     closing_cost = f"{programme.closing_cost_months}D * review_fixed_cost"
+    discounted_closing_cost = discounted(closing_cost, programme.review_month + 1)
     return (
         with_break_even(totals(scenarios, programme), programme)
         .withColumn("monthly_irr", internal_rate_of_return("flows"))
         .selectExpr(
             "*",
             "100 * (pow(1 + monthly_irr, 12) - 1) AS annual_irr_pct",
-            f"IF(closes, npv_to_review - {discounted(closing_cost, programme.review_month + 1)}, npv) AS npv_with_review",
+            f"IF(closes, npv_to_review - {discounted_closing_cost}, npv) AS npv_with_review",
             f"IF(closes, profit_to_review - {closing_cost}, net_profit) AS net_profit_with_review",
             f"{programme.investment}D AS investment",
             f"{programme.operating_capital_months}D * first_month_cost AS operating_capital",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from areastat.appraisal.cash_flow import ASSUMPTIONS, Programme, discounted
 from areastat.appraisal.outcomes import outcomes, totals, with_break_even
-from areastat.operators.reshape import to_long
+from areastat.functions.expressions import literal
+from areastat.operators.reshape import to_long, to_rows
 
 DISCOUNT_RATES = (0.08, 0.10, 0.12, 0.15)
 SUBSIDIES = (20, 30, 35, 40, 45, 50)
@@ -36,26 +37,26 @@ def sensitivity(
 ) -> DataFrame:
     """Value and review verdict of every scenario at each discount rate and each subsidy, one change at a time."""
     at_rates = [f"sum({discounted('flow', rate=rate)}) AS npv_{index}" for index, rate in enumerate(rates)]
-    settings = [(ASSUMPTIONS["discount_rate"], rate, f"npv_{index}", "subsidy") for index, rate in enumerate(rates)]
-    settings += [
-        (ASSUMPTIONS["subsidy"], subsidy, f"npv + ({subsidy}D - subsidy) * discounted_hours", f"{subsidy}D")
-        for subsidy in subsidies
-    ]
-    cases = ", ".join(
-        f"struct('{name}' AS assumption, CAST({setting} AS DECIMAL(4, 2)) AS setting, {npv} AS npv, {subsidy} AS subsidy)"
-        for name, setting, npv, subsidy in settings
+    rate_name, subsidy_name = literal(ASSUMPTIONS["discount_rate"]), literal(ASSUMPTIONS["subsidy"])
+    cases = [(rate_name, f"{rate}D", f"npv_{index}", "subsidy") for index, rate in enumerate(rates)]
+    for subsidy in (f"{amount}D" for amount in subsidies):
+        cases.append((subsidy_name, subsidy, f"npv + ({subsidy} - subsidy) * discounted_hours", subsidy))
+    columns = ("assumption", "setting", "npv", "subsidy")
+    changed = to_rows(totals(scenarios, programme, *at_rates), ["* EXCEPT (npv, subsidy)"], columns, cases)
+    return with_break_even(changed, programme).selectExpr(
+        "scenario_id", "assumption", "CAST(setting AS DECIMAL(4, 2)) AS setting", "npv", "closes"
     )
-    changed = totals(scenarios, programme, *at_rates).selectExpr("* EXCEPT (npv, subsidy)", f"inline(array({cases}))")
-    return with_break_even(changed, programme).select("scenario_id", "assumption", "setting", "npv", "closes")
 
 
-def break_even_subsidy(scenarios: DataFrame, programme: Programme = Programme(), most: float = MAX_SUBSIDY) -> DataFrame:
+def break_even_subsidy(
+    scenarios: DataFrame, programme: Programme = Programme(), most: float = MAX_SUBSIDY
+) -> DataFrame:
     """The lowest hourly subsidy, from 0 to ``most``, at which each scenario stops losing value."""
     unsubsidised = totals(scenarios.withColumn("subsidy", F.lit(0.0)), programme)
     return unsubsidised.selectExpr("scenario_id", "try_divide(-npv, discounted_hours) AS needed").selectExpr(
         "scenario_id",
         f"IF(needed <= 0, 0D, least(needed, {most}D)) AS subsidy",
-        f"CASE WHEN needed <= 0 THEN 'not_needed' WHEN needed <= {most}D THEN 'found' ELSE 'out_of_range' END AS outcome",
+        f"IF(needed <= 0, 'not_needed', IF(needed <= {most}D, 'found', 'out_of_range')) AS outcome",
     )
 
 
@@ -73,7 +74,8 @@ def with_overrides(
     if unknown:
         raise ValueError(f"Unknown assumptions: {', '.join(sorted(unknown))}.")
     rows = {
-        variant: [f"double({overrides.get(name, name)})" for name in ASSUMPTIONS] for variant, overrides in variants.items()
+        variant: [f"double({overrides.get(name, name)})" for name in ASSUMPTIONS]
+        for variant, overrides in variants.items()
     }
     changed = to_long(scenarios, ["scenario_id", "plan_id"], ("variant", *ASSUMPTIONS), rows)
     closes = "closes" if staged_review else "false"
@@ -82,5 +84,7 @@ def with_overrides(
         f"IF({closes}, npv_with_review, npv) AS npv",
         f"{closes} AS closes",
         *(f"IF({closes}, NULL, {name}) AS {name}" for name in ("annual_irr_pct", "payback_month")),
-        "break_even_families", "steady_families", "max_deficit",
+        "break_even_families",
+        "steady_families",
+        "max_deficit",
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from areastat.appraisal.cash_flow import ASSUMPTIONS, Programme, assumptions
 from areastat.appraisal.outcomes import APPRAISAL_COLUMNS, outcomes
-from areastat.functions.expressions import exprs
+from areastat.functions.expressions import literal
 from areastat.functions.weighted import weighted_mean
-from areastat.operators.reshape import to_long
+from areastat.operators.reshape import to_long, to_rows
 
 # The three standard scenarios, with their values for these assumptions.
 STANDARD_ASSUMPTIONS = ("adoption", "family_hours", "subsidy", "steady_month", "probability")
@@ -28,7 +28,7 @@ def households_in_need(access: DataFrame, households: DataFrame) -> DataFrame:
     return (
         access.where("unsupported")
         .groupBy("municipality_key")
-        .agg(*exprs("count(*) AS tracts", "sum(women_15_59) AS women", "sum(dependants) AS dependants"))
+        .agg(F.expr("count(*) AS tracts"), F.expr("sum(women_15_59) AS women"), F.expr("sum(dependants) AS dependants"))
         .withColumn("persons_per_household", per_household)
         .selectExpr("*", "bigint(bround(dependants / persons_per_household)) AS households_in_need")
     )
@@ -57,10 +57,8 @@ def programme_appraisal(zones: DataFrame, programme: Programme = Programme()) ->
     )
     own = {ASSUMPTIONS[name]: name for name in STANDARD_ASSUMPTIONS}
     own |= {name: name for name in (*APPRAISAL_COLUMNS, "annual_irr_pct", "npv_with_review", "closes")}
-    entries = [("scenario", indicator, column, "true") for indicator, column in own.items()]
-    entries += [("'expected'", name, f"expected_{name}", "scenario = 'realistic'") for name in expected]
-    indicators = ", ".join(
-        f"struct({scenario} AS scenario, '{indicator}' AS indicator, double({column}) AS value, {listed} AS listed)"
-        for scenario, indicator, column, listed in entries
-    )
-    return results.selectExpr("municipality_key", f"inline(array({indicators}))").where("listed").drop("listed")
+    rows = [("scenario", literal(indicator), f"double({column})", "true") for indicator, column in own.items()]
+    # All three scenarios of a zone carry its expected values; they are listed from one of them.
+    rows += [("'expected'", literal(name), f"expected_{name}", "scenario = 'realistic'") for name in expected]
+    columns = ("scenario", "indicator", "value", "listed")
+    return to_rows(results, ["municipality_key"], columns, rows).where("listed").drop("listed")

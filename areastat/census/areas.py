@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literal, literals, recode
+from areastat.functions.expressions import literal, literals, recode
 from areastat.functions.territory import municipality_of, state_of
 from areastat.functions.text import clean, to_count, to_number
 from areastat.operators.reshape import to_long
@@ -104,7 +104,10 @@ def sketched_load_percentiles(tract_loads: DataFrame) -> DataFrame:
     scopes = (
         analysed(tract_loads)
         .rollup("state_key")
-        .agg(*exprs("count(*) AS tracts", f"approx_percentile(care_load, array({fractions}), {_SKETCH_ACCURACY}) AS at"))
+        .agg(
+            F.expr("count(*) AS tracts"),
+            F.expr(f"approx_percentile(care_load, array({fractions}), {_SKETCH_ACCURACY}) AS at"),
+        )
     )
     return scopes.selectExpr(
         "*", f"explode(map_from_arrays(array({literals(LOAD_PERCENTILES)}), at)) AS (percentile_rank, care_load)"
@@ -122,7 +125,9 @@ def suppression(census: DataFrame) -> DataFrame:
     return (
         cells.groupBy("state_key", "measure")
         .agg(
-            *exprs("count(*) AS tracts", "count_if(cell = '*') AS withheld", "count_if(cell = 'N/D') AS not_available"),
+            F.expr("count(*) AS tracts"),
+            F.expr("count_if(cell = '*') AS withheld"),
+            F.expr("count_if(cell = 'N/D') AS not_available"),
             F.count(to_number("cell")).alias("usable"),
         )
         .selectExpr("*", "tracts - withheld - not_available - usable AS other_missing")

@@ -1,10 +1,12 @@
-"""The command line: list the queries, run one, keep a stream, or count new editions."""
+"""The command line: list the queries, run one, keep a stream, count new editions, or check control figures."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from areastat.marketplace.matching import ServiceFinder
 from areastat.plans import registry
 from areastat.plans.market import Market
+from areastat.publishing.controls import ControlFigure, check_figures
+from areastat.publishing.lookups import Indicators
 from areastat.session import build_session
 from areastat.sources.delimited import write_csv
 from areastat.sources.documents import write_documents
@@ -39,7 +43,7 @@ class UsageError(ValueError):
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit code: 1 if a control of the warehouse load fails, else 0."""
+    """Run a command and return its exit code: 1 if a control fails, else 0."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -77,6 +81,12 @@ def _parser() -> argparse.ArgumentParser:
     editions.add_argument("--input", required=True, help="folder of input tables")
     editions.add_argument("--table", required=True, help="folder of the table of counts")
     editions.set_defaults(command=_count_editions)
+
+    check = commands.add_parser("check", help="compare published tables with known control figures")
+    check.add_argument("--tables", help="folder of typed tables")
+    check.add_argument("--csv", help="folder of CSV copies to fall back on")
+    check.add_argument("--figures", required=True, type=Path, help="JSON list of label, table, expression, expected")
+    check.set_defaults(command=_check)
     return parser
 
 
@@ -103,10 +113,17 @@ def _run(options: argparse.Namespace) -> int:
         _WRITERS[options.format](result, f"{options.output}/results/{options.query}")
     else:
         result.show(truncate=40)
-    if options.query == "warehouse_load_job":
-        result.show(truncate=False)
-        return 0 if result.where("NOT ok").isEmpty() else 1
-    return 0
+    return _verdict(result) if options.query == "warehouse_load_job" else 0
+
+
+def _check(options: argparse.Namespace) -> int:
+    figures = [ControlFigure(**entry) for entry in json.loads(options.figures.read_text(encoding="utf-8"))]
+    return _verdict(check_figures(Indicators(build_session(), options.tables, options.csv), figures))
+
+
+def _verdict(controls: DataFrame) -> int:
+    controls.show(controls.count(), truncate=False)
+    return 0 if controls.where("NOT ok").isEmpty() else 1
 
 
 def _stream(options: argparse.Namespace) -> int:
@@ -126,9 +143,13 @@ def _start_stream(options: argparse.Namespace) -> StreamingQuery:
         case "link_hours":
             return marketplace.keep_link_hours(rows, options.table, options.every)
         case "request_matches":
-            return marketplace.suggest_services(rows, ServiceFinder(market.zoned_services), options.table, options.every)
+            return marketplace.suggest_services(
+                rows, ServiceFinder(market.zoned_services), options.table, options.every
+            )
         case _:
-            return marketplace.keep_problem_reports(rows, market.decisions, market.services, options.table, options.every)
+            return marketplace.keep_problem_reports(
+                rows, market.decisions, market.services, options.table, options.every
+            )
 
 
 def _count_editions(options: argparse.Namespace) -> int:

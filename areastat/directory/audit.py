@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literal
+from areastat.functions.expressions import literal, sums
 from areastat.functions.territory import each_scope, is_well_formed
 from areastat.operators.joins import flag_known
 from areastat.operators.reshape import to_long
@@ -28,8 +28,11 @@ def rule_violations(rows: DataFrame, tracts: DataFrame) -> DataFrame:
     """Per edition and rule, how many establishments were checked and how many break it."""
     establishments = (
         rows.select(
-            *exprs("edition", "id", f"coalesce(activity_code RLIKE {_SIX_DIGITS}, false) AS valid_code"),
-            *exprs("length(municipality_code) < 3 AS short_code", "lat IS NOT NULL AS located"),
+            "edition",
+            "id",
+            F.expr(f"coalesce(activity_code RLIKE {_SIX_DIGITS}, false) AS valid_code"),
+            F.expr("length(municipality_code) < 3 AS short_code"),
+            F.expr("lat IS NOT NULL AS located"),
             F.expr("listed_on IS NOT NULL AS dated"),
             F.when(is_well_formed("tract_key", "tract"), F.col("tract_key")).alias("tract_key"),
         )
@@ -38,13 +41,13 @@ def rule_violations(rows: DataFrame, tracts: DataFrame) -> DataFrame:
     )
     # Counting per tract first lets a busy tract meet the census once per edition.
     per_tract = establishments.groupBy("edition", "tract_key").agg(
-        *exprs("count(*) AS checked", *(f"count_if({broken}) AS {rule}" for rule, broken in _ROW_RULES.items()))
+        F.expr("count(*) AS checked"), *(F.expr(f"count_if({broken}) AS {rule}") for rule, broken in _ROW_RULES.items())
     )
     per_edition = (
         flag_known(per_tract, tracts, "tract_key", "known")
         .groupBy("edition")
         .agg(
-            *exprs(*(f"sum({name}) AS {name}" for name in ("checked", *_ROW_RULES))),
+            *sums("checked", *_ROW_RULES),
             F.expr("sum(IF(tract_key IS NOT NULL AND NOT known, checked, 0)) AS unknown_tract"),
         )
     )
@@ -57,7 +60,7 @@ def sketched_distincts(rows: DataFrame) -> DataFrame:
     sketches = (f"hll_sketch_agg({name}, {_SKETCH_BITS}) AS {name}" for name in ("id", "tract_key"))
     return (
         rows.groupBy("state_key")
-        .agg(*exprs("count(*) AS row_count", *sketches))
+        .agg(F.expr("count(*) AS row_count"), *map(F.expr, sketches))
         .withColumn("scope", each_scope())
         .groupBy("scope")
         .agg(

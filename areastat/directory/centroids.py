@@ -6,7 +6,6 @@ Medians are used because a few establishments always carry swapped, zero or far-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs
 from areastat.operators.quantiles import Quantile, exact_quantiles
 
 # A sketched median is off by at most one in this many ranks.
@@ -31,7 +30,8 @@ def median_centres(edition_listings: DataFrame) -> DataFrame:
 def sketched_centres(edition_listings: DataFrame) -> DataFrame:
     """As ``median_centres``, but from mergeable sketches in a single pass."""
     medians = (f"approx_percentile({axis}, 0.5D, {SKETCH_ACCURACY}) AS {axis}" for axis in _AXES)
-    return _positions(edition_listings).distinct().groupBy("tract_key").agg(*exprs(_POINTS, *medians)).where("points > 0")
+    tracts = _positions(edition_listings).distinct().groupBy("tract_key").agg(F.expr(_POINTS), *map(F.expr, medians))
+    return tracts.where("points > 0")
 
 
 def located_tracts(edition_listings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastat.directory.listings import care_listings
-from areastat.functions.expressions import exprs, literal
+from areastat.functions.expressions import literal
 from areastat.functions.territory import NATIONAL
 from areastat.operators.joins import flag_known
 
@@ -32,14 +32,25 @@ def distinct_facilities(edition_listings: DataFrame) -> DataFrame:
 def checked_against_census(facilities: DataFrame, tracts: DataFrame) -> DataFrame:
     """The curated facility table, with ``tract_known`` saying whether the census has the tract."""
     return flag_known(facilities, tracts, "tract_key", "tract_known").select(
-        "id", "name", "facility_type", "sector", "staff_band", "state_key", "municipality_key", "tract_key",
-        "tract_known", "is_support", "lat", "lon", "listed_on",
+        "id",
+        "name",
+        "facility_type",
+        "sector",
+        "staff_band",
+        "state_key",
+        "municipality_key",
+        "tract_key",
+        "tract_known",
+        "is_support",
+        "lat",
+        "lon",
+        "listed_on",
     )
 
 
 def crosstab(facilities: DataFrame) -> DataFrame:
     """Facilities by state, type and sector, with margins for all types and for the nation."""
-    cells = facilities.cube("state_key", "facility_type").agg(*exprs(_PRIVATE, _PUBLIC, _TOTAL))
+    cells = facilities.cube("state_key", "facility_type").agg(F.expr(_PRIVATE), F.expr(_PUBLIC), F.expr(_TOTAL))
     return cells.fillna({"state_key": NATIONAL, "facility_type": "total"})
 
 
@@ -47,7 +58,7 @@ def size_profile(facilities: DataFrame) -> DataFrame:
     """Facilities per staff band, and the share with up to ten staff among those with a known band."""
     bands = [f"count_if(staff_band = {literal(band)}) AS {name}" for name, band in STAFF_BANDS.items()]
     small_share = f"try_divide(100D * (staff_0_5 + staff_6_10), {' + '.join(STAFF_BANDS)}) AS pct_small"
-    return facilities.groupBy("state_key", "facility_type").agg(*exprs(*bands)).selectExpr("*", small_share)
+    return facilities.groupBy("state_key", "facility_type").agg(*map(F.expr, bands)).selectExpr("*", small_share)
 
 
 def municipality_mix(facilities: DataFrame) -> DataFrame:
@@ -57,6 +68,6 @@ def municipality_mix(facilities: DataFrame) -> DataFrame:
     )
     return (
         facilities.groupBy("municipality_key", "facility_type")
-        .agg(*exprs(_PUBLIC, _PRIVATE, _TOTAL, "max(is_support) AS is_support"))
+        .agg(F.expr(_PUBLIC), F.expr(_PRIVATE), F.expr(_TOTAL), F.expr("max(is_support) AS is_support"))
         .withColumn("list_order", F.row_number().over(listed))
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 Scalar = str | bool | int | float | None
 
 
-def exprs(*formulas: str) -> list[Column]:
-    """Columns for ``agg`` and ``select`` from SQL expressions."""
-    return [F.expr(formula) for formula in formulas]
+def sums(*names: str) -> list[Column]:
+    """Aggregates that add up columns under their own names."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def quoted(name: str) -> str:

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from areastat.functions.expressions import literals
 from areastat.marketplace import exports
 from areastat.marketplace.exports import ACCEPTED, IS_RATING, REJECTED
-from areastat.operators.quality import broken_rules, later_repeats
-from areastat.operators.reshape import stack
+from areastat.operators.quality import REPEATED_KEY, broken_rules, later_repeats, violation_counts
+from areastat.operators.reshape import stack, to_long
 from areastat.workspace import materialize
 
 _BOTH_EXIST = "requester_id IS NOT NULL AND carer_id IS NOT NULL"
@@ -25,6 +26,42 @@ FOLLOW_UP_BREACHES = {
     "bad_score": f"{IS_RATING} AND (score BETWEEN 1 AND 5) IS NOT TRUE",
 }
 
+# What the application's database demands of every row of each table, under the table's own column names.
+CARE_TYPES = ("acompanamiento", "apoyo_hogar", "comidas", "traslados", "cuidado_nocturno")
+CONSTRAINTS = {
+    "app_users": {"known_profile": "perfil IN ('necesita_cuidado', 'puede_cuidar', 'organizacion')"},
+    "care_services": {
+        "known_care_type": f"tipo_cuidado IN ({literals(CARE_TYPES)})",
+        "ordered_prices": "tarifa_min BETWEEN 0 AND tarifa_max",
+    },
+    "care_requests": {
+        "known_care_type": f"tipo_cuidado IN ({literals(CARE_TYPES)})",
+        "ordered_prices": "presupuesto_min BETWEEN 0 AND presupuesto_max",
+        "known_state": "estado IN ('abierta', 'cerrada', 'cancelada')",
+    },
+    "match_decisions": {
+        "known_decision": "decision IN ('me_interesa', 'pasar')",
+        "known_state": "estado IS NULL OR estado IN ('pendiente', 'aceptada', 'rechazada')",
+        "link_follows_interest": "(decision = 'me_interesa') = (estado IS NOT NULL)",
+    },
+    "work_hours": {"hours_fit_a_day": "horas BETWEEN 1 AND 24"},
+    "follow_ups": {
+        "known_kind": "tipo IN ('todo_bien', 'problema', 'evaluacion')",
+        "short_note": "nota IS NULL OR length(nota) <= 500",
+    },
+}
+
+
+def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per exported table and constraint, unique ids included, how many rows were checked and how many fail."""
+
+    def report(name: str, table: DataFrame) -> DataFrame:
+        counts = violation_counts(table, ["id"], CONSTRAINTS[name]).withColumnRenamed(REPEATED_KEY, "unique_id")
+        figures = {rule: ("rows", rule, f"{rule} = 0") for rule in ("unique_id", *CONSTRAINTS[name])}
+        return to_long(counts, [f"'{name}' AS table_name"], ("rule", "checked", "violations", "ok"), figures)
+
+    return stack(report(name, table) for name, table in tables.items())
+
 
 def rule_breaches(
     decisions: DataFrame, requests: DataFrame, services: DataFrame, hours: DataFrame, follow_ups: DataFrame

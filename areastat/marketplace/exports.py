@@ -19,7 +19,9 @@ IS_RATING = f"kind = '{RATING}'"
 
 def users(app_users: DataFrame) -> DataFrame:
     """Users. A zone is kept exactly as typed; an empty one is null."""
-    return app_users.selectExpr("id AS user_id", "email", "nombre AS name", "perfil AS profile", "nullif(ageb, '') AS zone")
+    return app_users.selectExpr(
+        "id AS user_id", "email", "nombre AS name", "perfil AS profile", "nullif(ageb, '') AS zone"
+    )
 
 
 def services(care_services: DataFrame) -> DataFrame:

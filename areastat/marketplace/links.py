@@ -7,7 +7,7 @@ very many of them weighs no more in a join than any other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literals
+from areastat.functions.expressions import literals, sums
 from areastat.marketplace import exports
 from areastat.marketplace.exports import ACCEPTED, IS_CHECK_IN, IS_RATING, PROBLEM, REJECTED
 from areastat.marketplace.rules import AGREED_RATE
@@ -15,7 +15,9 @@ from areastat.operators.ordered import with_row_number
 from areastat.operators.reshape import to_long
 from areastat.workspace import materialize
 
-LEDGER_COLUMNS = ("link_id", "entries", "confirmed_entries", "total_hours", "agreed_rate", "amount_due", "payment_state")
+LEDGER_COLUMNS = (
+    "link_id", "entries", "confirmed_entries", "total_hours", "agreed_rate", "amount_due", "payment_state"
+)
 
 # The steps of a link in order, and when each is met for one of its two parties.
 STEPS = {
@@ -36,7 +38,9 @@ def whole_links(decisions: DataFrame, requests: DataFrame, services: DataFrame)
 def with_ledger(links: DataFrame, hours: DataFrame) -> DataFrame:
     """Add the hours logged on each link, the agreed rate, the amount due and whether it counts as paid."""
     logged = hours.groupBy("link_id").agg(
-        *exprs("count(*) AS entries", "count_if(confirmed) AS confirmed_entries", "sum(hours) AS total_hours")
+        F.expr("count(*) AS entries"),
+        F.expr("count_if(confirmed) AS confirmed_entries"),
+        F.expr("sum(hours) AS total_hours"),
     )
     return (
         links.join(logged, "link_id", "left")
@@ -56,15 +60,18 @@ def _progress(ledger: DataFrame, follow_ups: DataFrame) -> DataFrame:
     first_score = f"min_by(score, IF({IS_RATING}, follow_up_id, NULL)) AS own_score"
     by_author = materialize(
         follow_ups.groupBy("link_id", F.expr("author_id AS user_id")).agg(
-            *exprs(f"count_if({IS_CHECK_IN}) AS check_ins", f"count_if(kind = '{PROBLEM}') AS problems"),
-            *exprs(f"bool_or({IS_RATING}) AS rated", first_score),
+            F.expr(f"count_if({IS_CHECK_IN}) AS check_ins"),
+            F.expr(f"count_if(kind = '{PROBLEM}') AS problems"),
+            F.expr(f"bool_or({IS_RATING}) AS rated"),
+            F.expr(first_score),
         )
     )
-    check_ins = by_author.groupBy("link_id").agg(*exprs("sum(check_ins) AS check_ins", "sum(problems) AS problems"))
+    check_ins = by_author.groupBy("link_id").agg(*sums("check_ins", "problems"))
+    ratings = by_author.where("rated").select("link_id", "user_id", "rated", "own_score")
     parties = {"requester": ["requester_id"], "carer": ["carer_id"]}
     return (
         to_long(ledger.join(check_ins, "link_id", "left"), ["*"], ("side", "user_id"), parties)
-        .join(by_author.where("rated").select("link_id", "user_id", "rated", "own_score"), ["link_id", "user_id"], "left")
+        .join(ratings, ["link_id", "user_id"], "left")
         .fillna({"check_ins": 0, "problems": 0, "rated": False})
         .selectExpr("*", f"array({', '.join(STEPS.values())}) AS met")
         .selectExpr("*", f"IF(link_state = '{REJECTED}', 0, int(array_position(met, false))) AS current")
@@ -75,7 +82,10 @@ def timeline(ledger: DataFrame, follow_ups: DataFrame) -> DataFrame:
     """Every step of every link for each party: done, the first unmet one as current, or pending."""
     steps = _progress(ledger, follow_ups).selectExpr("link_id", "side", "current", "posexplode(met) AS (index, done)")
     return steps.selectExpr(
-        "link_id", "side", f"array({literals(STEPS)})[index] AS step", "index + 1 AS step_order",
+        "link_id",
+        "side",
+        f"array({literals(STEPS)})[index] AS step",
+        "index + 1 AS step_order",
         "CASE WHEN done THEN 'done' WHEN index + 1 = current THEN 'current' ELSE 'pending' END AS status",
     )
 
@@ -83,22 +93,39 @@ def timeline(ledger: DataFrame, follow_ups: DataFrame) -> DataFrame:
 def overview(ledger: DataFrame, follow_ups: DataFrame) -> DataFrame:
     """One line per link and party: the step it is at, its money, its check-ins and that party's first rating."""
     return _progress(ledger, follow_ups).selectExpr(
-        "link_id", "side", "user_id", "link_state", f"get(array({literals(STEPS)}), current - 1) AS current_step",
+        "link_id",
+        "side",
+        "user_id",
+        "link_state",
+        f"get(array({literals(STEPS)}), current - 1) AS current_step",
         "size(array_remove(met, false)) AS steps_done",
-        "total_hours", "amount_due", "payment_state", "check_ins", "problems", "own_score",
+        "total_hours",
+        "amount_due",
+        "payment_state",
+        "check_ins",
+        "problems",
+        "own_score",
     )
 
 
 def inboxes(links: DataFrame, users: DataFrame) -> DataFrame:
     """Every user's sent and received links, newest first. The other party's contact shows only after acceptance."""
     boxes = {"sent": ("requester_id", "carer_id"), "received": ("carer_id", "requester_id")}
-    entries = to_long(links, ["link_id", "link_state", "offered_type AS care_type"], ("box", "user_id", "other_id"), boxes)
+    entries = to_long(
+        links, ["link_id", "link_state", "offered_type AS care_type"], ("box", "user_id", "other_id"), boxes
+    )
     others = users.selectExpr("user_id AS other_id", "name AS other_name", "email")
     return (
         with_row_number(entries, ["user_id", "box"], [F.desc("link_id")], "list_order")
         .join(others, "other_id", "left")
         .selectExpr(
-            "link_id", "box", "user_id", "list_order", "link_state", "care_type", "other_name",
+            "link_id",
+            "box",
+            "user_id",
+            "list_order",
+            "link_state",
+            "care_type",
+            "other_name",
             f"IF(link_state = '{ACCEPTED}', email, NULL) AS contact",
         )
     )

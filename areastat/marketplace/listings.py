@@ -19,7 +19,9 @@ def by_user(users: DataFrame, services: DataFrame, requests: DataFrame) -> DataF
     return (
         users.join(listed(services, "carer_id", "service_id"), "user_id", "left")
         .join(listed(requests, "requester_id", "request_id"), "user_id", "left")
-        .selectExpr("user_id", "profile", *(f"coalesce({ids}, array()) AS {ids}" for ids in ("service_ids", "request_ids")))
+        .selectExpr(
+            "user_id", "profile", *(f"coalesce({ids}, array()) AS {ids}" for ids in ("service_ids", "request_ids"))
+        )
     )
 
 
@@ -35,5 +37,7 @@ def request_zones(requests: DataFrame, tracts: DataFrame, access: DataFrame) ->
         "request_id",
         """CASE WHEN request_zone IS NULL THEN 'missing' WHEN NOT well_formed THEN 'malformed'
                 WHEN tract_key IS NULL THEN 'unknown' ELSE 'found' END AS zone_status""",
-        "municipality_name", "care_load", "coalesce(unsupported, false) AS priority_zone",
+        "municipality_name",
+        "care_load",
+        "coalesce(unsupported, false) AS priority_zone",
     )

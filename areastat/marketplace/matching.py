@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.concurrency import run_together
-from areastat.functions.expressions import exprs, recode
+from areastat.functions.expressions import recode, sums
 from areastat.functions.territory import KEY_LENGTHS
 from areastat.marketplace import rules
 from areastat.marketplace.exports import OPEN
 from areastat.marketplace.rules import FULL, PARTIAL, PRICE_POINTS, SCORE, TYPE_POINTS, UNKNOWN, ZONE_POINTS
 from areastat.operators.blocks import by_blocks_covering, by_blocks_holding
 from areastat.operators.ordered import Running, top_rows, with_running
-from areastat.operators.reshape import spread_out
+from areastat.operators.reshape import spread_out, to_rows
 from areastat.workspace import materialize
 
 DEFAULT_LIMIT = 10
@@ -42,7 +42,8 @@ def _pool(reach: int, area: str = "''") -> str:
 
 
 def _local_pools(zone: str) -> str:
-    return f"{_pool(_TRACT, zone)}, {_pool(_MUNICIPALITY, f'left({zone}, {KEY_LENGTHS['municipality']})')}"
+    municipality = f"left({zone}, {KEY_LENGTHS['municipality']})"
+    return f"{_pool(_TRACT, zone)}, {_pool(_MUNICIPALITY, municipality)}"
 
 
 def _pooled_services(services: DataFrame) -> DataFrame:
@@ -79,7 +80,9 @@ def _decided_pairs(decisions: DataFrame) -> DataFrame:
     return decisions.select("request_id", "service_id").distinct()
 
 
-def top_services(requests: DataFrame, services: DataFrame, decisions: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def top_services(
+    requests: DataFrame, services: DataFrame, decisions: DataFrame, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
     """The ``limit`` best services that each open request has not decided on: by score, lowest tariff and id."""
     if limit < 1:
         raise ValueError(f"The limit must be at least 1, not {limit}.")
@@ -93,20 +96,27 @@ def top_services(requests: DataFrame, services: DataFrame, decisions: DataFrame,
         _shelved(services, highest_tariff), _SHELF, _SHELF_ORDER, deepest or limit, "position"
     )
     searching = spread_out(_open(requests), "request_id").join(depths, "request_id", "left").fillna({"depth": limit})
-    visits = _visits(searching, highest_tariff).selectExpr("*", f"explode(sequence(0L, (depth - 1) div {_PAGE})) AS page")
+    visits = _visits(searching, highest_tariff).selectExpr(
+        "*", f"explode(sequence(0L, (depth - 1) div {_PAGE})) AS page"
+    )
     # A service of the request's own tract also stands in the municipality's pool, and is taken only once.
     found_in_tract = f"reach = {_MUNICIPALITY} AND service_zone = request_zone"
     candidates = (
         visits.join(shelves.selectExpr("*", f"(position - 1) div {_PAGE} AS page"), [*_SHELF, "page"])
         .where(f"position <= depth AND tariff_min <= budget_max AND NOT ({found_in_tract})")
         .selectExpr(
-            "request_id", *_SHELF_ORDER,
-            f"{SCORE} AS score", f"{ZONE_POINTS} AS zone_points", f"{PRICE_POINTS} AS price_points",
+            "request_id",
+            *_SHELF_ORDER,
+            f"{SCORE} AS score",
+            f"{ZONE_POINTS} AS zone_points",
+            f"{PRICE_POINTS} AS price_points",
         )
         .join(decided, ["request_id", "service_id"], "left_anti")
     )
     best = top_rows(candidates, ["request_id"], [F.desc("score"), *_SHELF_ORDER], limit, "position")
-    return best.selectExpr("request_id", "service_id", "int(position) AS list_order", "score", "zone_points", "price_points")
+    return best.selectExpr(
+        "request_id", "service_id", "int(position) AS list_order", "score", "zone_points", "price_points"
+    )
 
 
 class ServiceFinder:
@@ -141,20 +151,23 @@ def candidate_counts(requests: DataFrame, services: DataFrame, decisions: DataFr
         .join(searching, "request_id")
         .join(services, "service_id")
         .where(f"wanted_type = offered_type AND {SCORE} IS NOT NULL")
-        .selectExpr("request_id", f"{ZONE_POINTS} AS zone_points", "-1L AS fit", f"-bigint({PRICE_POINTS} = {FULL}) AS cheap")
+        .selectExpr(
+            "request_id", f"{ZONE_POINTS} AS zone_points", "-1L AS fit", f"-bigint({PRICE_POINTS} = {FULL}) AS cheap"
+        )
     )
     by_zone = (
         _pool_counts(searching, services)
         .unionByName(decided)
         .groupBy("request_id", "zone_points")
-        .agg(*exprs("sum(fit) AS fit", "sum(cheap) AS cheap"))
+        .agg(*sums("fit", "cheap"))
     )
     zones = {"same_tract": FULL, "same_municipality": PARTIAL, "zone_unknown": UNKNOWN}
     best_price = f"CASE WHEN cheap > 0 THEN {FULL} WHEN fit > 0 THEN {PARTIAL} END"
     return by_zone.groupBy("request_id").agg(
         F.expr("sum(fit) AS candidates"),
-        *exprs(*(f"sum(IF(zone_points = {points}, fit, 0)) AS {name}" for name, points in zones.items())),
-        *exprs("sum(cheap) AS within_budget", f"max({TYPE_POINTS} + zone_points + {best_price}) AS best_score"),
+        *(F.expr(f"sum(IF(zone_points = {points}, fit, 0)) AS {name}") for name, points in zones.items()),
+        F.expr("sum(cheap) AS within_budget"),
+        F.expr(f"max({TYPE_POINTS} + zone_points + {best_price}) AS best_score"),
     )
 
 
@@ -164,15 +177,14 @@ def _pool_counts(requests: DataFrame, services: DataFrame) -> DataFrame:
     Those that fit start at or below the top of the budget, and the cheap ones also end there; from
     both are taken those that end below its bottom. These are running counts along a pool's prices.
     """
-    ends_of_budget = "array(struct(budget_max AS price, true AS is_top), struct(budget_min - 1 AS price, false AS is_top))"
-    readings = _pooled_requests(requests).selectExpr("request_id", *_POOL, f"inline({ends_of_budget})")
-    tariffs = _pooled_services(services).selectExpr(
-        *_POOL, "stack(2, tariff_min, 1, 0, tariff_max, 0, 1) AS (price, starting, ending)"
-    )
+    budget_ends = [("budget_max", "true"), ("budget_min - 1", "false")]
+    readings = to_rows(_pooled_requests(requests), ["request_id", *_POOL], ("price", "is_top"), budget_ends)
+    tariff_ends = [("tariff_min", "1", "0"), ("tariff_max", "0", "1")]
+    tariffs = to_rows(_pooled_services(services), _POOL, ("price", "starting", "ending"), tariff_ends)
     prices = (
         tariffs.unionByName(readings.selectExpr(*_POOL, "price", "0 AS starting", "0 AS ending"))
         .groupBy(*_POOL, "price")
-        .agg(*exprs("sum(starting) AS starting", "sum(ending) AS ending"))
+        .agg(*sums("starting", "ending"))
     )
     running = {"started": Running("sum", "starting"), "ended": Running("sum", "ending")}
     # The municipality's pool includes the tract's services, which are taken out of it again.
@@ -182,8 +194,10 @@ def _pool_counts(requests: DataFrame, services: DataFrame) -> DataFrame:
         readings.join(with_running(prices, _POOL, ["price"], running), [*_POOL, "price"])
         .selectExpr("*", f"explode({shares}) AS (zone_points, sign)")
         .selectExpr(
-            "request_id", "zone_points",
-            "sign * IF(is_top, started, -ended) AS fit", "sign * IF(is_top, ended, -ended) AS cheap",
+            "request_id",
+            "zone_points",
+            "sign * IF(is_top, started, -ended) AS fit",
+            "sign * IF(is_top, ended, -ended) AS cheap",
         )
     )
 
@@ -195,9 +209,12 @@ def explanations(decisions: DataFrame, requests: DataFrame, services: DataFrame)
     )
     both_have_slots = "size(wanted_slots) > 0 AND size(offered_slots) > 0"
     return pairs.select(
-        *exprs("decision_id", "wanted_type = offered_type AS same_type"),
+        "decision_id",
+        F.expr("wanted_type = offered_type AS same_type"),
         F.coalesce(recode(ZONE_POINTS, rules.FIT_LABELS), F.lit("none")).alias("zone_fit"),
         F.coalesce(recode(PRICE_POINTS, rules.FIT_LABELS), F.lit("none")).alias("price_fit"),
-        *exprs(f"IF(wanted_type = offered_type, {SCORE}, NULL) AS score", "wanted_slots", "offered_slots"),
+        F.expr(f"IF(wanted_type = offered_type, {SCORE}, NULL) AS score"),
+        "wanted_slots",
+        "offered_slots",
         F.expr(f"IF({both_have_slots}, arrays_overlap(wanted_slots, offered_slots), NULL) AS schedule_fits"),
     )

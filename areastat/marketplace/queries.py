@@ -81,3 +81,8 @@ def marketplace_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that break the application's rules on state, ownership and uniqueness."""
     market = Market.open(spark, data_dir)
     return audit.rule_breaches(market.decisions, market.requests, market.services, market.hours, market.follow_ups)
+
+
+def marketplace_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each export fail its constraints on ids, states, types and ranges."""
+    return audit.constraint_report(Market.open(spark, data_dir).sources(*audit.CONSTRAINTS))

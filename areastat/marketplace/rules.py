@@ -13,12 +13,12 @@ PARTIAL = 25
 UNKNOWN = 10
 FIT_LABELS = {FULL: "full", PARTIAL: "partial", UNKNOWN: "unknown"}
 
-_MUNICIPALITY = KEY_LENGTHS["municipality"]
+_SAME_MUNICIPALITY = "left(request_zone, {0}) = left(service_zone, {0})".format(KEY_LENGTHS["municipality"])
 
 # Each is null where it rules the pair out.
 ZONE_POINTS = f"""CASE WHEN request_zone IS NULL OR service_zone IS NULL THEN {UNKNOWN}
                        WHEN request_zone = service_zone THEN {FULL}
-                       WHEN left(request_zone, {_MUNICIPALITY}) = left(service_zone, {_MUNICIPALITY}) THEN {PARTIAL} END"""
+                       WHEN {_SAME_MUNICIPALITY} THEN {PARTIAL} END"""
 PRICES_OVERLAP = "(tariff_min <= budget_max AND budget_min <= tariff_max)"
 PRICE_POINTS = f"IF({PRICES_OVERLAP}, IF(tariff_max <= budget_max, {FULL}, {PARTIAL}), NULL)"
 SCORE = f"({TYPE_POINTS} + {ZONE_POINTS} + {PRICE_POINTS})"

@@ -9,7 +9,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs
 from areastat.functions.text import to_number
 from areastat.functions.weighted import weighted_mean
 from areastat.operators.quality import complete_cases
@@ -48,7 +47,11 @@ def women_frame(all_respondents: DataFrame, households: DataFrame) -> DataFrame:
     women = all_respondents.where("sex = 'women' AND age BETWEEN 15 AND 59")
     homes = materialize(households.drop("state_key", "weight"))
     candidates = women.join(homes, "household_key", "left").selectExpr(
-        "person_key", "household_key", "state_key", "IF(weight > 0, weight, NULL) AS weight", f"{ALL_CARE} AS hours",
+        "person_key",
+        "household_key",
+        "state_key",
+        "IF(weight > 0, weight, NULL) AS weight",
+        f"{ALL_CARE} AS hours",
         *(f"double({name}) AS {name}" for name in _HOUSEHOLD_COUNTS),
         "double(age <= 24) AS age_15_24",
         "double(age >= 50) AS age_50_59",
@@ -64,9 +67,11 @@ def women_frame(all_respondents: DataFrame, households: DataFrame) -> DataFrame:
 
 def describe(women: DataFrame) -> DataFrame:
     """Unweighted count, mean, standard deviation and range of the hours and of each covariate."""
-    statistics = {"women": "count", "mean_value": "avg", "std_value": "stddev_samp", "min_value": "min", "max_value": "max"}
+    statistics = {
+        "women": "count", "mean_value": "avg", "std_value": "stddev_samp", "min_value": "min", "max_value": "max"
+    }
     variables = ("hours", *COVARIATES)
-    wide = women.agg(*exprs(*(f"{f}({name}) AS {f}_{name}" for name in variables for f in statistics.values())))
+    wide = women.agg(*(F.expr(f"{f}({name}) AS {f}_{name}") for name in variables for f in statistics.values()))
     rows = {name: [f"{function}_{name}" for function in statistics.values()] for name in variables}
     return to_long(wide, [], ("variable", *statistics), rows)
 

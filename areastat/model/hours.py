@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.concurrency import run_together
-from areastat.functions.expressions import exprs, recode
+from areastat.functions.expressions import recode
 from areastat.functions.weighted import weighted_mean
 from areastat.model.covariates import COVARIATES
 from areastat.operators.forest import Forests, ForestSettings
@@ -43,10 +43,11 @@ def coefficient_table(spark: SparkSession, fit: LinearFit | None) -> DataFrame:
 
 
 def deal_households(women: DataFrame) -> DataFrame:
-    """Add ``part``: 0 for the test and 1 to 5 for the folds. Women of one household share their answers, so it stays whole.
+    """Add ``part``: 0 for the test and 1 to 5 for the folds.
 
-    Households are shuffled by a hash of their key and dealt out in turn, so the parts are as equal
-    as they can be and depend on neither hours nor row order.
+    Women of one household share most covariates, so a household stays whole. Households are shuffled
+    by a hash of their key and dealt out in turn, which makes the parts as equal as they can be and
+    independent of hours and row order.
     """
     shuffled = with_row_number(
         women.select("household_key").distinct(), [], [F.xxhash64("household_key"), "household_key"], "turn"
@@ -57,7 +58,7 @@ def deal_households(women: DataFrame) -> DataFrame:
 
 
 def _predicted(dealt: DataFrame, cases: DataFrame, parts: Sequence[int], settings: ForestSettings) -> DataFrame:
-    """Add both models' hours to each case, from fits that saw neither the test nor the part in its column ``forest``."""
+    """Add both models' hours to each case, from fits that saw neither the test nor the part named in ``forest``."""
     unseen = {part: {_TEST_PART, part} for part in parts}
     forests = Forests(dealt, COVARIATES, "hours", "person_key", settings)
     moments, predicted = run_together(
@@ -73,8 +74,13 @@ def holdout_predictions(women: DataFrame, settings: ForestSettings = ForestSetti
     """Every woman's hours as both models predict them after learning from the training households alone."""
     dealt = materialize(deal_households(women))
     return _predicted(dealt, dealt.withColumn("forest", F.lit(_TEST_PART)), [_TEST_PART], settings).selectExpr(
-        "person_key", "household_key", "weight", "hours",
-        f"part = {_TEST_PART} AS is_test", "linear_hours", "forest_hours",
+        "person_key",
+        "household_key",
+        "weight",
+        "hours",
+        f"part = {_TEST_PART} AS is_test",
+        "linear_hours",
+        "forest_hours",
     )
 
 
@@ -83,8 +89,9 @@ def cross_validation(women: DataFrame, settings: ForestSettings = ForestSettings
     dealt, parts = materialize(deal_households(women)), range(FOLDS + 1)
     predicted = _predicted(dealt, dealt.selectExpr("*", "part AS forest"), parts, settings)
     metrics = error_metrics("hours", "predicted", "weight")
+    by_model = {model: [f"{model}_hours"] for model in MODELS}
     scored = (
-        to_long(predicted, ["part", "hours", "weight"], ("model", "predicted"), {name: [f"{name}_hours"] for name in MODELS})
+        to_long(predicted, ["part", "hours", "weight"], ("model", "predicted"), by_model)
         .groupBy("model", "part")
         .agg(F.expr("count(*) AS women"), *(metrics[name] for name in _METRICS))
     )
@@ -95,7 +102,7 @@ def cross_validation(women: DataFrame, settings: ForestSettings = ForestSettings
     folds = (
         scores.where("evaluation != 'test'")
         .groupBy("model")
-        .agg(*exprs(*(f"{f}({metric}) AS {f}_{metric}" for f in summaries.values() for metric in _METRICS)))
+        .agg(*(F.expr(f"{f}({metric}) AS {f}_{metric}") for f in summaries.values() for metric in _METRICS))
     )
     figures = {name: [f"{function}_{metric}" for metric in _METRICS] for name, function in summaries.items()}
     return scores.unionByName(to_long(folds, ["model"], ("evaluation", *_METRICS), figures), allowMissingColumns=True)
@@ -132,7 +139,8 @@ def forest_without_each_state(
         .groupBy(F.expr("forest AS state_key"))
         .agg(
             F.max(recode("forest", training_women)).cast("bigint").alias("training_women"),
-            *exprs("max(hours) AS observed_hours", "max(IF(weight IS NULL, predicted, NULL)) AS from_averages"),
+            F.expr("max(hours) AS observed_hours"),
+            F.expr("max(IF(weight IS NULL, predicted, NULL)) AS from_averages"),
             weighted_mean("predicted").alias("from_women"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literal
+from areastat.functions.expressions import literal
 from areastat.functions.territory import each_area, each_scope
 from areastat.functions.weighted import weighted_mean
 from areastat.model.covariates import from_census
@@ -38,9 +38,15 @@ def tract_hours(access: DataFrame, covariates: DataFrame, factors: DataFrame, fi
         .join(state_factors, "state_key", "left")
         .withColumn("hours_per_woman", F.expr("IF(predicted * factor < 0, 0D, predicted * factor)"))
         .selectExpr(
-            "tract_key", "state_key", "municipality_key", "women_15_59", "hours_per_woman",
+            "tract_key",
+            "state_key",
+            "municipality_key",
+            "women_15_59",
+            "hours_per_woman",
             "floor(hours_per_woman * women_15_59 + 0.5D) AS total_hours",
-            "high_load", "unsupported", "imputed",
+            "high_load",
+            "unsupported",
+            "imputed",
         )
     )
 
@@ -53,7 +59,8 @@ def valuation(hours: DataFrame, daily_wage: float = DAILY_MINIMUM_WAGE) -> DataF
         to_long(tracts, ["area_key", "women_15_59", "hours_per_woman", "total_hours"], ("subset", "member"), subsets)
         .groupBy("area_key", "subset")
         .agg(
-            *exprs("count_if(member) AS tracts", "sum(IF(member, women_15_59, 0)) AS women"),
+            F.expr("count_if(member) AS tracts"),
+            F.expr("sum(IF(member, women_15_59, 0)) AS women"),
             F.expr("sum(IF(member, total_hours, 0)) AS total_hours"),
             weighted_mean("hours_per_woman", "women_15_59", where="member").alias("hours_per_woman"),
         )
@@ -78,8 +85,12 @@ def diagnostics(hours: DataFrame, access: DataFrame) -> DataFrame:
         estimates.withColumn("scope", each_scope()),
         ["scope"],
         {"median_hours": Quantile("hours")},
-        *exprs("count(*) AS tracts", "count_if(imputed) AS imputed_tracts"),
-        *exprs("min(hours) AS min_hours", "max(hours) AS max_hours"),
+        F.expr("count(*) AS tracts"),
+        F.expr("count_if(imputed) AS imputed_tracts"),
+        F.expr("min(hours) AS min_hours"),
+        F.expr("max(hours) AS max_hours"),
         F.expr(f"IF({both_vary}, {correlation}, NULL) AS load_correlation"),
     )
-    return scopes.select("scope", "tracts", "imputed_tracts", "min_hours", "median_hours", "max_hours", "load_correlation")
+    return scopes.select(
+        "scope", "tracts", "imputed_tracts", "min_hours", "median_hours", "max_hours", "load_correlation"
+    )

@@ -20,7 +20,11 @@ def validation_table(
 ) -> DataFrame:
     """A row per task, evaluation, model and metric, with the model's place among its rivals there."""
     scores = stack(
-        [_supply_scores(supply_series), _woman_scores(household_scores), _state_scores(linear_by_state, forest_by_state)]
+        [
+            _supply_scores(supply_series),
+            _woman_scores(household_scores),
+            _state_scores(linear_by_state, forest_by_state),
+        ]
     )
     best_first = Window.partitionBy("task", "evaluation", "metric").orderBy(
         F.expr("IF(metric = 'r2', -value, value)").asc_nulls_last()
@@ -51,8 +55,7 @@ def _woman_scores(household_scores: DataFrame) -> DataFrame:
 def _state_scores(linear: DataFrame, forest: DataFrame) -> DataFrame:
     predictions = {"linear": "predicted_hours", "forest_averages": "from_averages", "forest_women": "from_women"}
     states = linear.select("state_key", "predicted_hours").join(forest, "state_key")
-    wide = states.agg(
-        *(F.struct(*error_metrics("observed_hours", hours).values()).alias(model) for model, hours in predictions.items())
-    )
-    scores = to_long(wide, [], ("model", "errors"), {model: [model] for model in predictions}).select("model", "errors.*")
-    return _by_metric(scores, "'state_hours'", "'leave_state_out'", "model", ("mape", "rmse", "mae", "r2"))
+    errors = [F.struct(*error_metrics("observed_hours", hours).values()) for hours in predictions.values()]
+    scores = states.agg(*errors).toDF(*predictions).unpivot([], list(predictions), "model", "errors")
+    metrics = ("mape", "rmse", "mae", "r2")
+    return _by_metric(scores.select("model", "errors.*"), "'state_hours'", "'leave_state_out'", "model", metrics)

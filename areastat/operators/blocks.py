@@ -24,7 +24,9 @@ def _by_size(frame: DataFrame, largest: int) -> DataFrame:
 def by_blocks_holding(frame: DataFrame, number: str, largest: int) -> DataFrame:
     """Repeat each row for every ``block`` in which its number, from 0 to ``largest``, lies."""
     position = f"shiftright(bigint({number}) + 1, _bits)"
-    return _by_size(frame, largest).where(f"{position} > 0").selectExpr(*frame.columns, f"{_block_id(position)} AS block")
+    return _by_size(frame, largest).where(f"{position} > 0").selectExpr(
+        *frame.columns, f"{_block_id(position)} AS block"
+    )
 
 
 def by_blocks_covering(frame: DataFrame, ranges: Sequence[tuple[str, str | None]], largest: int) -> DataFrame:

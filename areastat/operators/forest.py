@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import Scalar, exprs, literal, literals, recode
+from areastat.functions.expressions import Scalar, literal, literals, recode
 from areastat.operators.reshape import spread_out
 from areastat.workspace import materialize
 
@@ -91,19 +91,23 @@ class Forests:
         return cases.join(predictions, ["forest", *features], "left").selectExpr(*cases.columns, name)
 
     def _pools(self, group: str, unseen: Unseen, blocks: Mapping[Scalar, int]) -> DataFrame:
-        """The pools of every forest and block. Rows are pooled once, in a random shard per tree, before they are copied."""
+        """The pools of every forest and block. Rows are pooled in random shards before each forest gets a copy."""
         shard = F.expr(f"int(pmod(xxhash64({self.row_key}, {self.settings.seed}), {self.settings.trees})) AS shard")
         learners = ", ".join(f"IF({group} IN ({literals(unseen[key])}), NULL, {literal(key)})" for key in blocks)
         # Single precision hides the order of summation, which could otherwise tip a close choice of split.
         figures = ("sum(rows) AS rows", "float(sum(weight)) AS weight", "float(sum(total) / sum(weight)) AS target")
         return (
             self.rows.groupBy(group, shard, *self.features)
-            .agg(*exprs("count(*) AS rows", "sum(weight) AS weight", f"sum(weight * {self.target}) AS total"))
+            .agg(
+                F.expr("count(*) AS rows"),
+                F.expr("sum(weight) AS weight"),
+                F.expr(f"sum(weight * {self.target}) AS total"),
+            )
             .selectExpr("*", f"explode(array({learners})) AS forest")
             .where("forest IS NOT NULL")
             .withColumn("blocks", recode("forest", blocks))
             .groupBy("forest", "blocks", F.expr("shard % blocks AS block"), *self.features)
-            .agg(*exprs(*figures))
+            .agg(*map(F.expr, figures))
         )
 
 
@@ -175,13 +179,17 @@ def _best_splits(
     settings: ForestSettings,
     random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: whether it splits, on which feature, and after which bin. ``sums`` are rows, weight and weighted target."""
+    """Per node: whether it splits, on which feature, and after which bin.
+
+    ``sums`` holds the rows, weight and weighted target of each drawn pool, and ``totals`` those of each node.
+    """
     nodes = totals.shape[1]
     gains, cuts = np.zeros((nodes, len(bins))), np.zeros((nodes, len(bins)), dtype=int)
     for feature, values in enumerate(bins):
         width = int(values.max()) + 1
         cell = node * width + values
-        left = np.stack([np.bincount(cell, part, nodes * width) for part in sums]).reshape(3, nodes, width).cumsum(axis=2)
+        histograms = np.stack([np.bincount(cell, part, nodes * width) for part in sums])
+        left = histograms.reshape(3, nodes, width).cumsum(axis=2)
         right = totals[:, :, None] - left
         allowed = (np.minimum(left[0], right[0]) >= settings.min_rows_per_leaf) & (right[1] > 0)
         contrast = (left[2] * right[1] - right[2] * left[1]) ** 2

@@ -9,16 +9,18 @@ BROADCAST_ROWS = 200_000
 SALTS = 256
 
 
-def join_unskewed(frame: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], how: str) -> DataFrame:
-    """Join to a narrow, much smaller table of ``lookup_rows`` counted rows, without gathering the rows of any key.
+def join_unskewed(
+    frame: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], how: str, salts: int = SALTS
+) -> DataFrame:
+    """Join to a narrow, smaller table of ``lookup_rows`` counted rows, without gathering the rows of any key.
 
     ``how`` is an inner or any left join. A lookup that is small enough is broadcast. A larger one is
     copied once per salt, and every partition of ``frame`` meets one of the copies.
     """
     if lookup_rows <= BROADCAST_ROWS:
         return frame.join(F.broadcast(lookup), list(keys), how)
-    salted = frame.withColumn("_salt", F.expr(f"spark_partition_id() % {SALTS}"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    salted = frame.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
+    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -11,7 +11,6 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs
 from areastat.workspace import materialize
 
 Order = Sequence[str | Column]
@@ -46,7 +45,7 @@ def with_running(frame: DataFrame, keys: Sequence[str], order: Order, columns: M
 
 
 def _carried_over(sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
-    totals = exprs(*(f"{running.function}({running.value}) AS {name}" for name, running in columns.items()))
+    totals = [F.expr(f"{running.function}({running.value}) AS {name}") for name, running in columns.items()]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: F.expr(f"{running.function}({name})").over(earlier) for name, running in columns.items()}
     return (

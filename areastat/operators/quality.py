@@ -4,8 +4,9 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literal
+from areastat.functions.expressions import literal
 from areastat.workspace import materialize
 
 REPEATED_KEY = "repeated_key"
@@ -30,7 +31,8 @@ def complete_cases(frame: DataFrame, required: Sequence[str]) -> CompleteCases:
 def violation_counts(frame: DataFrame, key: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
     """One row: the table's ``rows``, those beyond the first of a key, and those for which each rule is not true."""
     per_key = frame.groupBy(*key).agg(
-        *exprs("count(*) AS rows", *(f"count_if(({holds}) IS NOT TRUE) AS {rule}" for rule, holds in rules.items()))
+        F.expr("count(*) AS rows"),
+        *(F.expr(f"count_if(({holds}) IS NOT TRUE) AS {rule}") for rule, holds in rules.items()),
     )
     totals = {"rows": "rows", REPEATED_KEY: "rows - 1", **{rule: rule for rule in rules}}
     return per_key.selectExpr(*(f"coalesce(sum({value}), 0) AS {name}" for name, value in totals.items()))
@@ -44,7 +46,7 @@ def broken_rules(frame: DataFrame, keep: Sequence[str], breaches: Mapping[str, s
 
 def later_repeats(frame: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The rows that share their key with a row of lower ``order``. Reads ``frame`` twice."""
-    ends = frame.groupBy(*key).agg(*exprs(f"min({order}) AS _first", f"max({order}) AS _last"))
+    ends = frame.groupBy(*key).agg(F.expr(f"min({order}) AS _first"), F.expr(f"max({order}) AS _last"))
     # Joined straight after its aggregation, this side would pin the partitions and a hot key could not be split.
     repeated = materialize(ends.where("_first < _last").drop("_last"))
     return frame.join(repeated, list(key)).where(f"{order} > _first").select(*frame.columns)
@@ -53,6 +55,8 @@ def later_repeats(frame: DataFrame, key: Sequence[str], order: str) -> DataFrame
 def row_parity(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row: ``left_rows``, ``right_rows`` and the ``differing_rows`` that only one side has. Nulls equal nulls."""
     sides = left.selectExpr("*", "true AS _left").unionByName(right.selectExpr("*", "false AS _left"))
-    copies = sides.groupBy(*left.columns).agg(*exprs("count_if(_left) AS _left", "count_if(NOT _left) AS _right"))
+    copies = sides.groupBy(*left.columns).agg(
+        F.expr("count_if(_left) AS _left"), F.expr("count_if(NOT _left) AS _right")
+    )
     totals = {"left_rows": "_left", "right_rows": "_right", "differing_rows": "abs(_left - _right)"}
     return copies.selectExpr(*(f"coalesce(sum({value}), 0) AS {name}" for name, value in totals.items()))

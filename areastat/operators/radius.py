@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literal
+from areastat.functions.expressions import literal
 from areastat.operators.reshape import spread_out
 from areastat.workspace import materialize
 
@@ -48,7 +48,7 @@ class SiteGrid:
         self._spots = materialize(
             sites.where(f"({counted}) AND lat IS NOT NULL AND lon IS NOT NULL")
             .groupBy("lat", "lon")
-            .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in conditions.items())))
+            .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()))
             .transform(_in_space, radius_km)
             .withColumns({f"tile_{axis}": F.expr(f"floor({axis} * {_TILES_PER_RADIUS})") for axis in _AXES})
         )
@@ -66,7 +66,7 @@ class SiteGrid:
             .join(opened, [*_TILE, "crossed"], "left")
             .where(f"NOT crossed OR {distance} <= {literal(self._radius_km)}")
             .groupBy("lat", "lon")
-            .agg(*exprs(*(f"sum(IF(crossed, spot.{name}, {name})) AS {name}" for name in names)))
+            .agg(*(F.expr(f"sum(IF(crossed, spot.{name}, {name})) AS {name}") for name in names))
         )
         return centres.join(nearby, ["lat", "lon"], "left").fillna(0, list(names)).selectExpr(*centres.columns, *names)
 
@@ -87,7 +87,7 @@ def _tiles_in_reach(positions: DataFrame, spots: DataFrame, names: Sequence[str]
     box = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
     tiles = (
         spots.groupBy(*_TILE)
-        .agg(*exprs(*box, *(f"sum({name}) AS {name}" for name in names)))
+        .agg(*map(F.expr, box), *(F.expr(f"sum({name}) AS {name}") for name in names))
         .withColumns({f"cell_{axis}": F.expr(f"floor(tile_{axis} / {_TILES_PER_CELL})") for axis in _AXES})
     )
     for axis in _AXES:

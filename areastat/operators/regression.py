@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literal
+from areastat.functions.expressions import literal
 
 MAX_GROUPS = 10_000
 
@@ -58,7 +58,9 @@ class GroupedMoments:
         upper = np.triu_indices(len(terms))
         products = ", ".join(f"sum({weight} * {terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
         lowest, highest = (", ".join(f"{end}({feature})" for feature in features) for end in ("min", "max"))
-        sums = exprs("count(*)", f"array({products})", f"array({lowest})", f"array({highest})")
+        sums = [
+            F.expr("count(*)"), F.expr(f"array({products})"), F.expr(f"array({lowest})"), F.expr(f"array({highest})")
+        ]
         collected = frame.groupBy(group).agg(*sums).orderBy(group).take(MAX_GROUPS + 1)
         if len(collected) > MAX_GROUPS:
             raise ValueError(f"{group} has more than {MAX_GROUPS} values.")

@@ -26,7 +26,7 @@ def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_out_in_order(frame: DataFrame, *keys: str) -> DataFrame:
-    """As ``spread_out``, but in even ranges of the keys, so that a task writes to few folders and a large one is shared."""
+    """As ``spread_out``, but in even ranges of the keys: a task writes to few folders, and a large one is shared."""
     return frame.repartitionByRange(_shuffle_partitions(frame), *keys)
 
 
@@ -41,18 +41,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def to_rows(frame: DataFrame, keep: Sequence[str], names: Sequence[str], rows: Iterable[Sequence[str]]) -> DataFrame:
+    """Turn every row into several. Each entry of ``rows`` has an expression for each of the new columns ``names``."""
+    structs = []
+    for values in rows:
+        fields = ", ".join(f"{value} AS {quoted(name)}" for name, value in zip(names, values, strict=True))
+        structs.append(f"struct({fields})")
+    return frame.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
+
+
 def to_long(
     frame: DataFrame, keep: Sequence[str], names: Sequence[str], rows: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Turn every row into one row per entry of ``rows``.
-
-    The entry's key fills the first column of ``names`` and its expressions fill the others.
-    """
-    entries = []
-    for label, values in rows.items():
-        fields = zip(names, (literal(label), *values), strict=True)
-        entries.append("named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields) + ")")
-    return frame.selectExpr(*keep, f"inline(array({', '.join(entries)}))")
+    """As ``to_rows``, with the key of each entry as a label in the first new column."""
+    return to_rows(frame, keep, names, [(literal(label), *values) for label, values in rows.items()])
 
 
 def complete_grid(counts: DataFrame, keys: Sequence[str], axes: Mapping[str, Sequence[str]]) -> DataFrame:

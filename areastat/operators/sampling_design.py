@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs
 from areastat.operators.joins import join_unskewed
 from areastat.operators.ordered import Running, with_running
 from areastat.workspace import materialize
@@ -37,15 +36,21 @@ def mean_with_design_error(unit_totals: DataFrame, stratum_sizes: DataFrame, key
     ``stratum_sizes`` gives the number of ``units`` of each ``stratum`` in the whole sample. Units
     without respondents in a group score zero there, and enter by their number instead of as rows.
     """
-    totals = exprs(
-        "sum(respondents) AS respondents", "sum(weight) AS group_weight", "sum(weighted_value) / sum(weight) AS mean"
-    )
+    totals = [
+        F.expr("sum(respondents) AS respondents"),
+        F.expr("sum(weight) AS group_weight"),
+        F.expr("sum(weighted_value) / sum(weight) AS mean"),
+    ]
     groups = materialize(unit_totals.groupBy(*keys).agg(*totals))
     score = "(weighted_value - mean * weight) / group_weight"
     strata = (
         join_unskewed(unit_totals.drop("respondents"), groups, groups.count(), keys, "inner")
         .groupBy(*keys, "respondents", "mean", "stratum")
-        .agg(*exprs("count(*) AS scored", f"avg({score}) AS mean_score", f"var_pop({score}) AS score_variance"))
+        .agg(
+            F.expr("count(*) AS scored"),
+            F.expr(f"avg({score}) AS mean_score"),
+            F.expr(f"var_pop({score}) AS score_variance"),
+        )
     )
     squares = "scored * (score_variance + pow(mean_score, 2) * (1 - scored / units))"
     return (

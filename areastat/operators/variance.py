@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs
 
 
 def variance_split(frame: DataFrame, keys: Sequence[str], group: str, value: str) -> DataFrame:
@@ -14,13 +13,21 @@ def variance_split(frame: DataFrame, keys: Sequence[str], group: str, value: str
     The percentages are null where the value does not vary. Rows are reduced to one per group
     before anything is compared, so ``group`` should be coarse, such as a municipality.
     """
-    moments = exprs(f"count({value}) AS n", f"sum({value}) AS total", f"var_pop({value}) * count({value}) AS within")
+    moments = [
+        F.expr(f"count({value}) AS n"),
+        F.expr(f"sum({value}) AS total"),
+        F.expr(f"var_pop({value}) * count({value}) AS within"),
+    ]
     groups = frame.where(f"{value} IS NOT NULL").groupBy(*keys, group).agg(*moments)
     whole = Window.partitionBy(*keys)
     squares = (
         groups.withColumn("mean", F.sum("total").over(whole) / F.sum("n").over(whole))
         .groupBy(*keys, "mean")
-        .agg(*exprs("sum(n) AS rows", "sum(n * pow(total / n - mean, 2)) AS across", "sum(within) AS within"))
+        .agg(
+            F.expr("sum(n) AS rows"),
+            F.expr("sum(n * pow(total / n - mean, 2)) AS across"),
+            F.expr("sum(within) AS within"),
+        )
     )
     between = "100D * try_divide(across, across + within)"
     return squares.selectExpr(*keys, "rows", "mean", f"{between} AS between_pct", f"100 - {between} AS within_pct")

@@ -29,6 +29,10 @@ class Plan:
         """An input table as it was delivered."""
         return self._once(f"source {name}", partial(self._read, name))
 
+    def sources(self, *names: str) -> dict[str, DataFrame]:
+        """Several input tables by name, opened side by side."""
+        return dict(zip(names, map_together(self.spark, self.source, names), strict=True))
+
     def together(self, *names: str) -> list[Any]:
         """Several derived tables, built side by side."""
         return map_together(self.spark, partial(getattr, self), names)

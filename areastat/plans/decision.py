@@ -66,8 +66,17 @@ def state_summary(supply: DataFrame, hours: DataFrame, zones: DataFrame, apprais
         .join(care, "state_key", "left")
         .join(_largest_zones(zones, appraisal), "state_key", "left")
         .selectExpr(
-            "state_key", "first_supply", "latest_supply", "change_pct", "hours_per_woman", "unsupported_hours",
-            "municipality_key AS zone_key", "households_in_need", "realistic_npv", "expected_npv_with_review", "subsidy",
+            "state_key",
+            "first_supply",
+            "latest_supply",
+            "change_pct",
+            "hours_per_woman",
+            "unsupported_hours",
+            "municipality_key AS zone_key",
+            "households_in_need",
+            "realistic_npv",
+            "expected_npv_with_review",
+            "subsidy",
         )
     )
 
@@ -76,8 +85,10 @@ def _largest_zones(zones: DataFrame, appraisal: DataFrame) -> DataFrame:
     in_states = zones.withColumn("state_key", state_of("municipality_key"))
     largest = top_rows(in_states, ["state_key"], [F.desc("women"), "municipality_key"], 1, "position")
     values = appraisal.groupBy("municipality_key").agg(
-        F.expr("max(IF(scenario = 'realistic' AND indicator = 'npv', value, NULL)) AS realistic_npv"),
-        F.expr("max(IF(scenario = 'expected' AND indicator = 'npv_with_review', value, NULL)) AS expected_npv_with_review"),
+        *(
+            F.expr(f"max(IF(scenario = '{scenario}' AND indicator = '{name}', value, NULL)) AS {scenario}_{name}")
+            for scenario, name in (("realistic", "npv"), ("expected", "npv_with_review"))
+        )
     )
     subsidies = break_even_subsidy(standard_scenarios(largest).where("scenario_id.scenario = 'realistic'"))
     return largest.join(values, "municipality_key", "left").join(

@@ -20,7 +20,7 @@ TABLES = (
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write six tables and the headline figures drawn from them as CSV, all with level and source; return the figures."""
+    """Write six tables and the headline figures drawn from them as CSV, and return the figures."""
     study = Study.open(spark, input_dir)
 
     def write(frame: DataFrame, spec: catalog.TableSpec) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from areastat.access import summaries
 from areastat.census.areas import at_level
 from areastat.concurrency import map_together
-from areastat.functions.expressions import exprs
 from areastat.operators.reshape import stack
 from areastat.plans.study import Study
 from areastat.publishing import catalog
@@ -57,7 +56,8 @@ def state_summary(facilities: DataFrame, areas: DataFrame, deserts: DataFrame) -
     """Per state of the census: its facilities, its deserts, and the share of unequal access within municipalities."""
     types = {"childcare": "childcare", "elder_homes": "elder_home", "day_centres": "day_centre"}
     supply = facilities.groupBy("state_key").agg(
-        *exprs("count(*) AS facilities", *(f"count_if(facility_type = '{kind}') AS {name}" for name, kind in types.items()))
+        F.expr("count(*) AS facilities"),
+        *(F.expr(f"count_if(facility_type = '{kind}') AS {name}") for name, kind in types.items()),
     )
     within = (
         summaries.access_variance(deserts)

@@ -37,7 +37,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     if unset:
         raise ValueError(f"Missing settings: {', '.join(unset)}.")
     shared_folder(spark)
-    inputs = dict(zip(RAW_TABLES, map_together(spark, Study.open(spark, input_dir).source, RAW_TABLES), strict=True))
+    inputs = Study.open(spark, input_dir).sources(*RAW_TABLES)
 
     stored = raw.load_raw(spark, inputs, f"{output_dir}/raw")
     study = Study(spark, lambda name: raw.without_provenance(stored[name]))

@@ -214,3 +214,5 @@ ZONE_PROGRAMME_APPRAISAL = TableSpec(
     level="municipality",
     source=f"{_PLACES}+household_members",
 )
+
+BY_NAME = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.concurrency import run_together
-from areastat.functions.expressions import exprs, literals
+from areastat.functions.expressions import literals
 from areastat.operators.reshape import spread_out_in_order, to_long
 from areastat.publishing.catalog import FACILITY_MAP_LAYER, TRACT_LAYER, TRACT_SUPPORT_ACCESS
 from areastat.publishing.store import as_indicator, with_context
@@ -68,15 +68,20 @@ def publish_tract_extracts(access: DataFrame, municipalities: DataFrame, folder:
     filters = {name: [condition] for name, condition in LAYER_FILTERS.items()}
     rows = to_long(with_context(access, TRACT_SUPPORT_ACCESS), ["*"], ("layer_filter", "selected"), filters)
     selected = rows.where("selected").drop("selected")
-    lists = {"tract_keys": "collect_list(tract_key)", "sources": "collect_set(source)", "geo_levels": "collect_set(geo_level)"}
+    lists = {
+        "tract_keys": "collect_list(tract_key)",
+        "sources": "collect_set(source)",
+        "geo_levels": "collect_set(geo_level)",
+    }
     contents = selected.groupBy(*key).agg(
-        *exprs("count(*) AS tracts", *(f"sort_array({values}) AS {name}" for name, values in lists.items()))
+        F.expr("count(*) AS tracts"), *(F.expr(f"sort_array({values}) AS {name}") for name, values in lists.items())
     )
     index = (
         municipalities.selectExpr("municipality_key", f"explode(array({literals(LAYER_FILTERS)})) AS layer_filter")
         .join(contents, key, "left")
         .selectExpr(
-            *key, "coalesce(tracts, 0) AS tracts",
+            *key,
+            "coalesce(tracts, 0) AS tracts",
             *(f"coalesce({name}, array()) AS {name}" for name in lists),
             "true AS exploratory",
         )

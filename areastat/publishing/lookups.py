@@ -48,6 +48,10 @@ class Indicators:
     csv_dir: str | None = None
     mode: ReadMode = "auto"
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """A whole table, from whichever store can serve it."""
+        return read_published(self.spark, spec, self.primary_dir, self.csv_dir, self.mode).frame
+
     def select(
         self,
         spec: TableSpec,
@@ -72,7 +76,7 @@ class Indicators:
         conditions += [F.col(quoted(name)).startswith(start) for name, start in (starting or {}).items()]
         conditions += [F.col(quoted(name)).contains(part) for name, part in (containing or {}).items()]
         conditions += [F.col(quoted(only))] if only else []
-        rows = read_published(self.spark, spec, self.primary_dir, self.csv_dir, self.mode).frame
+        rows = self.read(spec)
         for condition in conditions:
             rows = rows.where(condition)
         return rows
@@ -86,7 +90,7 @@ class Indicators:
 
 
 def in_reading_order(rows: DataFrame, spec: TableSpec, highest_first: str | None = None) -> DataFrame:
-    """Sort by the table's key, categories in their own order. A measure can take precedence over the last key column."""
+    """Sort by the table's key, categories in their own order. A measure may come before the last key column."""
     order = []
     for name in spec.key:
         if highest_first and name == spec.key[-1]:

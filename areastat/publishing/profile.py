@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literals, quoted
+from areastat.functions.expressions import literals, quoted
 from areastat.operators.reshape import small_table, stack
 
 # How the statistical office names its expansion weights and its geography.
@@ -31,7 +31,8 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         .agg(F.expr("count(*) AS rows"))
         .groupBy("number")
         .agg(
-            *exprs("sum(rows) AS row_count", "sum(IF(value = '', rows, 0)) AS missing"),
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(IF(value = '', rows, 0)) AS missing"),
             F.expr("count_if(value != '') AS distinct_values"),
             F.expr("min(IF(value = '', NULL, struct(-rows AS rarity, value))) AS top"),
         )
@@ -40,8 +41,13 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         small_table(spark, columns, "number int, table_name string, column_name string")
         .join(figures, "number", "left")
         .selectExpr(
-            "table_name", "column_name", "row_count", "missing", "distinct_values",
-            "top.value AS top_value", "-top.rarity AS top_count",
+            "table_name",
+            "column_name",
+            "row_count",
+            "missing",
+            "distinct_values",
+            "top.value AS top_value",
+            "-top.rarity AS top_count",
             f"startswith(column_name, '{WEIGHT_PREFIX}') AS is_weight",
             f"column_name IN ({literals(GEOGRAPHIC_COLUMNS)}) AS is_geographic",
         )

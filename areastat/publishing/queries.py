@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areastat.concurrency import map_together
 from areastat.plans.study import Study
 from areastat.publishing import downloads, layers, profile
 from areastat.publishing.catalog import TRACT_DOWNLOAD
@@ -12,8 +11,7 @@ from areastat.workspace import scratch_folder
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the five statistical sources, showing which carry weights and geography."""
-    tables = map_together(spark, Study.open(spark, data_dir).source, STATISTICAL_SOURCES)
-    return profile.column_profile(spark, dict(zip(STATISTICAL_SOURCES, tables, strict=True)))
+    return profile.column_profile(spark, Study.open(spark, data_dir).sources(*STATISTICAL_SOURCES))
 
 
 def facility_map_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

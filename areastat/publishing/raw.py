@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areastat.concurrency import map_together
-from areastat.functions.expressions import exprs, literal, quoted
+from areastat.functions.expressions import literal, quoted
 from areastat.operators.reshape import stack, to_long
 from areastat.sources.tables import as_text
 
@@ -16,7 +17,9 @@ def load_raw(spark: SparkSession, deliveries: Mapping[str, DataFrame], folder: s
     """Replace one raw table per delivery, which must come straight from its files, and return the stored tables."""
 
     def load(name: str) -> DataFrame:
-        rows = as_text(deliveries[name]).selectExpr("*", *(f"{value} AS {column}" for column, value in PROVENANCE.items()))
+        rows = as_text(deliveries[name]).selectExpr(
+            "*", *(f"{value} AS {column}" for column, value in PROVENANCE.items())
+        )
         rows.write.mode("overwrite").parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
@@ -34,9 +37,9 @@ def load_receipt(tables: Mapping[str, DataFrame]) -> DataFrame:
     def receipt(name: str, table: DataFrame) -> DataFrame:
         lengths = [f"length({quoted(column)})" for column in table.columns]
         totals = table.agg(
-            *exprs("count(*) AS row_count"),
-            *exprs(*(f"count_if({length} > 0) AS filled_{index}" for index, length in enumerate(lengths))),
-            *exprs(*(f"coalesce(sum({length}), 0) AS characters_{index}" for index, length in enumerate(lengths))),
+            F.expr("count(*) AS row_count"),
+            *(F.expr(f"count_if({length} > 0) AS filled_{index}") for index, length in enumerate(lengths)),
+            *(F.expr(f"coalesce(sum({length}), 0) AS characters_{index}") for index, length in enumerate(lengths)),
         )
         figures = {column: ("row_count", f"filled_{i}", f"characters_{i}") for i, column in enumerate(table.columns)}
         names = ("column_name", "row_count", "filled", "characters")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs
 from areastat.functions.rounding import settled
 from areastat.functions.territory import NATIONAL
 from areastat.operators.reshape import to_long
@@ -35,8 +34,15 @@ def state_findings(gap: DataFrame, workday: DataFrame, groups: DataFrame, activi
         .join(_who_cares_most(groups), "state_key", "left")
         .join(_against_nation(activities), "state_key", "left")
         .select(
-            "state_key", "unpaid_gap", "widest_activity", "widest_ratio", "fragile_activities", "peak_age_group",
-            "employed_care_more", "fewer_care_than_nation", "fewer_hours_than_nation",
+            "state_key",
+            "unpaid_gap",
+            "widest_activity",
+            "widest_ratio",
+            "fragile_activities",
+            "peak_age_group",
+            "employed_care_more",
+            "fewer_care_than_nation",
+            "fewer_hours_than_nation",
         )
     )
 
@@ -65,13 +71,17 @@ def _who_cares_most(groups: DataFrame) -> DataFrame:
     return (
         groups.where("reliable")
         .groupBy("state_key")
-        .agg(*exprs(f"min({age_group}).group_label AS peak_age_group", f"{employed} > {at_home} AS employed_care_more"))
+        .agg(
+            F.expr(f"min({age_group}).group_label AS peak_age_group"),
+            F.expr(f"{employed} > {at_home} AS employed_care_more"),
+        )
     )
 
 
 def _against_nation(activities: DataFrame) -> DataFrame:
     def below_nation(value: str) -> str:
-        return f"{_printed(value)} < max(IF(scope = '{NATIONAL}', {_printed(value)}, NULL)) OVER (PARTITION BY activity)"
+        national = f"max(IF(scope = '{NATIONAL}', {_printed(value)}, NULL)) OVER (PARTITION BY activity)"
+        return f"{_printed(value)} < {national}"
 
     return activities.where(f"sex = 'women' AND activity = '{ALL_CARE}'").selectExpr(
         "scope AS state_key",
@@ -86,7 +96,8 @@ def national_findings(activities: DataFrame, themes: DataFrame) -> DataFrame:
         activities.where(f"scope = '{NATIONAL}'")
         .groupBy("activity")
         .agg(
-            *exprs("max(IF(sex = 'women', pct_doing, NULL)) AS pct", "max(IF(sex = 'women', hours, NULL)) AS women"),
+            F.expr("max(IF(sex = 'women', pct_doing, NULL)) AS pct"),
+            F.expr("max(IF(sex = 'women', hours, NULL)) AS women"),
             F.expr("max(IF(sex = 'men', hours, NULL)) AS men"),
         )
     )

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, recode
+from areastat.functions.expressions import recode
 from areastat.functions.rounding import half_up, settled
 from areastat.functions.territory import NATIONAL, level_of
 from areastat.operators.reshape import stack, to_long
@@ -47,7 +47,7 @@ def headline_figures(
 ) -> DataFrame:
     """The headline figures of every state and of the nation, each rounded once from unrounded inputs."""
     unsupported = access.groupBy("state_key").agg(
-        *exprs("count_if(unsupported) AS tracts", "sum(IF(unsupported, women_15_59, 0)) AS women")
+        F.expr("count_if(unsupported) AS tracts"), F.expr("sum(IF(unsupported, women_15_59, 0)) AS women")
     )
     heaviest = (
         municipality_loads.where("care_load IS NOT NULL")
@@ -58,7 +58,10 @@ def headline_figures(
     answers = ("searched", "prefers_home", "would_care_paid")
     figures = [
         _numbers(
-            gap.where(f"activity = '{ALL_CARE}'"), pct_women="pct_women", hours_women="hours_women", hours_men="hours_men"
+            gap.where(f"activity = '{ALL_CARE}'"),
+            pct_women="pct_women",
+            hours_women="hours_women",
+            hours_men="hours_men",
         ),
         _numbers(
             workday,
@@ -68,7 +71,9 @@ def headline_figures(
         ),
         _numbers(state_loads, care_load="care_load"),
         _numbers(unsupported, unsupported_tracts="tracts", unsupported_women="women"),
-        _numbers(themes, f"'{NATIONAL}'", **{f"pct_{name}": f"IF({CARER_FINDINGS[name]}, pct, NULL)" for name in answers}),
+        _numbers(
+            themes, f"'{NATIONAL}'", **{f"pct_{name}": f"IF({CARER_FINDINGS[name]}, pct, NULL)" for name in answers}
+        ),
         heaviest,
     ]
     return described(stack(figures))
@@ -86,7 +91,8 @@ def described(figures: DataFrame) -> DataFrame:
     """
     source = recode("figure", {name: figure.source for name, figure in FIGURES.items()})
     return figures.select(
-        "scope", "figure",
+        "scope",
+        "figure",
         half_up(settled("value"), precision=12).alias("value_num"),
         "value_text",
         recode("figure", {name: figure.unit for name, figure in FIGURES.items()}).alias("unit"),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastat.directory.listings import IS_CHILDCARE
-from areastat.functions.expressions import exprs
 from areastat.functions.rounding import half_even
 from areastat.functions.text import without_accents
 from areastat.operators.reshape import to_long
@@ -57,9 +56,23 @@ def summary(supply_demand: DataFrame, municipality_loads: DataFrame, access: Dat
         .join(loads, "municipality_key")
         .withColumns(rounded)
         .selectExpr(
-            "municipality_key", "state_key", "name", "population", "women_15_59", "pct_60_plus", "care_load",
-            "load_rank", "pct_female_headed", "pct_women_inactive", *zones.columns[1:], "pct_unsupported",
-            "childcare", "elder_care", "children_per_childcare", "elders_per_facility", "pct_public_childcare",
+            "municipality_key",
+            "state_key",
+            "name",
+            "population",
+            "women_15_59",
+            "pct_60_plus",
+            "care_load",
+            "load_rank",
+            "pct_female_headed",
+            "pct_women_inactive",
+            *zones.columns[1:],
+            "pct_unsupported",
+            "childcare",
+            "elder_care",
+            "children_per_childcare",
+            "elders_per_facility",
+            "pct_public_childcare",
         )
     )
 
@@ -83,7 +96,11 @@ def positions(municipalities: DataFrame) -> DataFrame:
         }
     )
     return placed.selectExpr(
-        "municipality_key", "indicator", "value", "place", "out_of",
+        "municipality_key",
+        "indicator",
+        "value",
+        "place",
+        "out_of",
         "array_sort(filter(tied, peer -> peer.key != municipality_key).name) AS tied_with",
         f"coalesce(place <= {EXTREME_PLACES} OR place > out_of - {EXTREME_PLACES}, false) AS extreme",
         "state_median",
@@ -99,15 +116,18 @@ def state_context(municipalities: DataFrame, state_loads: DataFrame, facilities:
         "median_elders_per_facility": "elders_per_facility",
     }
     states = municipalities.groupBy("state_key").agg(
-        *exprs("count(*) AS municipalities", *(f"coalesce(sum({name}), 0) AS {name}" for name in sums)),
-        *exprs(*(f"median({column}) AS {name}" for name, column in medians.items())),
+        F.expr("count(*) AS municipalities"),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums),
+        *(F.expr(f"median({column}) AS {name}") for name, column in medians.items()),
         F.expr(f"{_key_with_lowest('-unsupported_women')} AS focus_municipality"),
     )
     public_share = F.expr("100D * count_if(sector = 'public') / count(*) AS pct_public_childcare")
     return (
         states.join(state_loads.select("state_key", "care_load"), "state_key", "left")
         .join(facilities.where(IS_CHILDCARE).groupBy("state_key").agg(public_share), "state_key", "left")
-        .select("state_key", "municipalities", *sums, "care_load", "pct_public_childcare", *medians, "focus_municipality")
+        .select(
+            "state_key", "municipalities", *sums, "care_load", "pct_public_childcare", *medians, "focus_municipality"
+        )
     )
 
 
@@ -121,25 +141,27 @@ def comparison(municipalities: DataFrame) -> DataFrame:
     affected = "IF(unsupported_tracts > 0, struct(-unsupported_tracts, municipality_key, unsupported_tracts), NULL)"
     comparable = "count(children_per_childcare) >= 2"
     states = municipalities.groupBy("state_key").agg(
-        *exprs(
-            f"slice(array_sort(collect_list({affected})), 1, 3) AS leaders",
-            "sum(unsupported_tracts) AS unsupported",
-            "count_if(unsupported_tracts > 0) AS affected",
-            "count_if(unsupported_tracts = 0 AND high_load_tracts > 0) AS covered",
-            "count_if(high_load_tracts = 0) AS no_high_load",
-            f"IF({comparable}, {_key_with_lowest('children_per_childcare')}, NULL) AS least_pressed",
-            f"IF({comparable}, {_key_with_lowest('-children_per_childcare')}, NULL) AS most_pressed",
-            f"IF({comparable}, double(max(children_per_childcare)), NULL) AS highest",
-            "double(min(children_per_childcare)) AS lowest",
-            f"{_key_with_lowest('-elders_per_facility')} AS most_elder_pressed",
-        )
+        F.expr(f"slice(array_sort(collect_list({affected})), 1, 3) AS leaders"),
+        F.expr("sum(unsupported_tracts) AS unsupported"),
+        F.expr("count_if(unsupported_tracts > 0) AS affected"),
+        F.expr("count_if(unsupported_tracts = 0 AND high_load_tracts > 0) AS covered"),
+        F.expr("count_if(high_load_tracts = 0) AS no_high_load"),
+        F.expr(f"IF({comparable}, {_key_with_lowest('children_per_childcare')}, NULL) AS least_pressed"),
+        F.expr(f"IF({comparable}, {_key_with_lowest('-children_per_childcare')}, NULL) AS most_pressed"),
+        F.expr(f"IF({comparable}, double(max(children_per_childcare)), NULL) AS highest"),
+        F.expr("double(min(children_per_childcare)) AS lowest"),
+        F.expr(f"{_key_with_lowest('-elders_per_facility')} AS most_elder_pressed"),
     )
     return states.selectExpr(
         "state_key",
         "leaders.municipality_key AS top_three",
         "try_divide(100D * get(leaders, 0).unsupported_tracts, unsupported) AS pct_top_one",
         "try_divide(100D * aggregate(leaders.unsupported_tracts, 0L, (a, b) -> a + b), unsupported) AS pct_top_three",
-        "affected", "covered", "no_high_load", "least_pressed", "most_pressed",
+        "affected",
+        "covered",
+        "no_high_load",
+        "least_pressed",
+        "most_pressed",
         "try_divide(highest, lowest) AS pressure_ratio",
         "most_elder_pressed",
     )
@@ -153,9 +175,10 @@ def double_pressure(municipalities: DataFrame) -> DataFrame:
         "median_load": F.median("care_load").over(state),
         "median_pressure": F.median("children_per_childcare").over(state),
     }
+    as_doubles = {name: F.expr(f"double({name})") for name in ("care_load", "children_per_childcare")}
     above_both = "coalesce(care_load > median_load AND children_per_childcare > median_pressure, false)"
     return (
-        municipalities.withColumns({name: F.expr(f"double({name})") for name in ("care_load", "children_per_childcare")})
+        municipalities.withColumns(as_doubles)
         .withColumns(medians)
         .withColumn("double_pressure", F.expr(above_both))
         .withColumn("list_order", F.when(F.col("double_pressure"), F.row_number().over(listed)))
@@ -179,7 +202,12 @@ def indicator_rankings(municipalities: DataFrame, context: DataFrame) -> DataFra
         .withColumns({"list_order": F.row_number().over(listed), "median": F.median("value").over(peers)})
         .join(own_figures, "state_key", "left")
         .selectExpr(
-            "state_key", "indicator", "list_order", "municipality_key", "name", "value",
+            "state_key",
+            "indicator",
+            "list_order",
+            "municipality_key",
+            "name",
+            "value",
             "coalesce(try_element_at(own, indicator), median) AS line_value",
             "IF(try_element_at(own, indicator) IS NULL, 'median', 'state') AS line_kind",
         )

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs
 from areastat.functions.rounding import settled
 from areastat.functions.territory import KEY_LENGTHS, level_of, state_of
 from areastat.operators.reshape import to_long
@@ -89,8 +88,15 @@ def municipality_documents(
     for part in parts:
         documents = documents.join(part, key, "left")
     return documents.selectExpr(
-        key, "name", "care_load", "state_care_load", "median_tract_load", "places", "funnel",
-        "coalesce(facilities, array()) AS facilities", "findings",
+        key,
+        "name",
+        "care_load",
+        "state_care_load",
+        "median_tract_load",
+        "places",
+        "funnel",
+        "coalesce(facilities, array()) AS facilities",
+        "findings",
     )
 
 
@@ -106,6 +112,10 @@ def territory_documents(spread: DataFrame, funnel: DataFrame, histogram: DataFra
         .select(
             "area_key",
             level_of("area_key").alias("geo_level"),
-            *exprs(*spread.columns[1:], "threshold", "funnel", "histogram", "true AS exploratory"),
+            *spread.columns[1:],
+            "threshold",
+            "funnel",
+            "histogram",
+            F.expr("true AS exploratory"),
         )
     )

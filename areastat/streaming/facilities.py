@@ -30,8 +30,11 @@ def keep_register(establishments: DataFrame, path: str, every: str | None = None
             F.expr("max_by(struct(name, facility_type, sector, municipality_key), edition) AS latest"),
         )
         .selectExpr(
-            "id", "array_min(listed) AS first_edition", "array_max(listed) AS last_edition",
-            "size(listed) AS editions", "latest.*",
+            "id",
+            "array_min(listed) AS first_edition",
+            "array_max(listed) AS last_edition",
+            "size(listed) AS editions",
+            "latest.*",
         )
     )
     return keep_current(register, register_table(establishments.sparkSession, path), every)

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from areastat.functions.expressions import exprs
 from areastat.functions.periods import utc_week_start
 from areastat.marketplace import exports
 from areastat.marketplace.exports import ACCEPTED, IS_CHECK_IN, IS_RATING, PROBLEM
 from areastat.marketplace.matching import ServiceFinder
+from areastat.operators.joins import join_unskewed
 from areastat.sources.versioned import VersionedTable
+from areastat.streaming.copies import without_nearby_copies
 from areastat.streaming.sink import keep_current
 from areastat.workspace import materialize
 
+# Spark does not split hot join keys in a stream. The links are copied this many times for every batch instead.
+_LINK_SALTS = 8
+
 
 def link_hours_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored totals, one row per link and month of work."""
@@ -24,11 +28,13 @@ def link_hours_table(spark: SparkSession, path: str) -> VersionedTable:
 def keep_link_hours(work_hours: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep the running totals of logged and of unconfirmed hours per link and month."""
     totals = (
-        exports.hours(work_hours)
+        exports.hours(without_nearby_copies(work_hours))
         .groupBy("link_id", F.expr("trunc(work_date, 'month') AS work_month"))
         .agg(
-            *exprs("count(*) AS entries", "sum(hours) AS total_hours"),
-            *exprs("sum(IF(confirmed, 0, hours)) AS unconfirmed_hours", "max(logged_at) AS last_logged_at"),
+            F.expr("count(*) AS entries"),
+            F.expr("sum(hours) AS total_hours"),
+            F.expr("sum(IF(confirmed, 0, hours)) AS unconfirmed_hours"),
+            F.expr("max(logged_at) AS last_logged_at"),
         )
     )
     return keep_current(totals, link_hours_table(work_hours.sparkSession, path), every)
@@ -60,13 +66,15 @@ def keep_problem_reports(
     accepted = exports.links(decisions).where(f"link_state = '{ACCEPTED}'")
     carers = materialize(accepted.join(services, "service_id").select("link_id", "carer_id"))
     rating = f"IF({IS_RATING} AND author_id != carer_id, score, NULL)"
+    new_rows = exports.follow_ups(without_nearby_copies(follow_ups.drop("nota")))
     weeks = (
-        exports.follow_ups(follow_ups)
-        .join(carers, "link_id")
+        join_unskewed(new_rows, carers, carers.count(), ["link_id"], "inner", _LINK_SALTS)
         .groupBy("carer_id", utc_week_start("written_at").alias("week_start"))
         .agg(
-            *exprs(f"count_if({IS_CHECK_IN}) AS check_ins", f"count_if(kind = '{PROBLEM}') AS problems"),
-            *exprs(f"count({rating}) AS ratings", f"avg({rating}) AS mean_rating"),
+            F.expr(f"count_if({IS_CHECK_IN}) AS check_ins"),
+            F.expr(f"count_if(kind = '{PROBLEM}') AS problems"),
+            F.expr(f"count({rating}) AS ratings"),
+            F.expr(f"avg({rating}) AS mean_rating"),
         )
     )
     return keep_current(weeks, problem_reports_table(follow_ups.sparkSession, path), every)

@@ -1,14 +1,17 @@
 """A lasting table of support facilities per edition, so that an edition is counted once and can then be archived."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.directory.listings import SUPPORT_CODES, editions
-from areastat.functions.expressions import literals, quoted
-from areastat.operators.reshape import small_table
+from areastat.functions.expressions import literal, literals, quoted
+from areastat.operators.reshape import small_table, stack
+from areastat.sources.delimited import read_csv
+from areastat.sources.tables import STATISTICAL_SOURCES
 from areastat.sources.typed import MissingColumnsError
 from areastat.sources.versioned import VersionedTable
 
@@ -23,6 +26,10 @@ def _table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, "edition string, state_key string, activity_code string, facilities bigint")
 
 
+def _counted_editions(table: VersionedTable) -> set[str]:
+    return {row.edition for row in table.read().where("facilities IS NULL").select("edition").collect()}
+
+
 def code_column(directory: DataFrame) -> str:
     """The column with the activity code. Editions spell its name differently, but all contain the same stem."""
     candidates = [name for name in directory.columns if _CODE_COLUMN in name.lower()]
@@ -38,7 +45,7 @@ def count_new_editions(directory: DataFrame, path: str, editions_per_commit: int
     """
     spark = directory.sparkSession
     table = _table(spark, path)
-    counted = {row.edition for row in table.read().where("facilities IS NULL").select("edition").collect()}
+    counted = _counted_editions(table)
     pending = [edition for edition in editions(directory) if edition not in counted]
     support = directory.selectExpr(
         "id", "edicion AS edition", "cve_ent AS state_key", f"trim({quoted(code_column(directory))}) AS activity_code"
@@ -56,6 +63,21 @@ def count_new_editions(directory: DataFrame, path: str, editions_per_commit: int
     return pending
 
 
+def count_edition_files(spark: SparkSession, deliveries: Mapping[str, Sequence[str]], path: str) -> list[str]:
+    """As ``count_new_editions``, from the CSV files of each edition, whose headers may all differ.
+
+    The files of editions already counted are not opened, so they need not be kept.
+    """
+    counted = _counted_editions(_table(spark, path))
+    parts = []
+    for edition in sorted(deliveries.keys() - counted):
+        for file in deliveries[edition]:
+            rows = read_csv(spark, file, STATISTICAL_SOURCES["establishments"].encoding)
+            code = f"{quoted(code_column(rows))} AS {_CODE_COLUMN}"
+            parts.append(rows.selectExpr("id", f"{literal(edition)} AS edicion", "cve_ent", code))
+    return count_new_editions(stack(parts), path) if parts else []
+
+
 def stored_counts(spark: SparkSession, path: str) -> DataFrame:
     """The stored number of facilities per edition, state and activity code."""
     return _table(spark, path).read().where("facilities IS NOT NULL")

@@ -98,7 +98,8 @@ def _with_intervals(series: DataFrame) -> DataFrame:
         bounds[name] = F.expr(f"{_LAST} + {below} + ({position} - floor({position})) * ({above} - {below})")
     return (
         series.withColumn("horizon", _each_horizon(HORIZONS))
-        .withColumns({"semester": semesters_after("last_semester", "horizon"), "changes": F.sort_array(F.expr(changes))})
+        .withColumn("semester", semesters_after("last_semester", "horizon"))
+        .withColumn("changes", F.sort_array(F.expr(changes)))
         .withColumns(bounds)
     )
 
@@ -118,7 +119,11 @@ def forecast_table(series: DataFrame) -> DataFrame:
     horizons = _with_intervals(_with_fits(series, METHODS))
     published = f"method = '{PUBLISHED_METHOD}'"
     return _by_method(horizons, ["horizon", "semester", *INTERVAL_QUANTILES], METHODS).selectExpr(
-        *SERIES_KEY, "method", "horizon", "semester", "forecast",
+        *SERIES_KEY,
+        "method",
+        "horizon",
+        "semester",
+        "forecast",
         *(f"IF({published}, {bound}, NULL) AS {bound}" for bound in INTERVAL_QUANTILES),
         f"{published} AS chosen",
     )
@@ -129,7 +134,9 @@ def backtest(series: DataFrame, methods: Sequence[str] = METHODS) -> DataFrame:
     origins = (
         series.where(f"size(values) > {FIRST_ORIGIN}")
         .withColumn("origin", F.expr(f"explode(sequence({FIRST_ORIGIN}, size(values) - 1))"))
-        .selectExpr(*SERIES_KEY, "slice(values, 1, origin) AS values", "slice(values, origin + 1, size(values)) AS later")
+        .selectExpr(
+            *SERIES_KEY, "slice(values, 1, origin) AS values", "slice(values, origin + 1, size(values)) AS later"
+        )
     )
     trials = (
         _with_fits(origins, methods)

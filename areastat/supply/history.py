@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastat.directory.listings import SECTORS, SUPPORT_TYPES, care_listings
-from areastat.functions.expressions import exprs, literals
+from areastat.functions.expressions import literals
 from areastat.functions.periods import semester_label, semester_number
 from areastat.functions.territory import KEY_LENGTHS, each_area
 from areastat.operators.reshape import complete_grid
@@ -57,8 +57,10 @@ def _series_by_edition(history: DataFrame) -> DataFrame:
 def overall_change(history: DataFrame) -> DataFrame:
     """Per area and series, the supply in the first and the latest edition and the change between them."""
     ends = _series_by_edition(history).groupBy(*SERIES_KEY).agg(
-        *exprs("min(edition) AS first_edition", "max(edition) AS latest_edition"),
-        *exprs("min_by(facilities, edition) AS first_supply", "max_by(facilities, edition) AS latest_supply"),
+        F.expr("min(edition) AS first_edition"),
+        F.expr("max(edition) AS latest_edition"),
+        F.expr("min_by(facilities, edition) AS first_supply"),
+        F.expr("max_by(facilities, edition) AS latest_supply"),
     )
     return ends.selectExpr("*", "try_divide(100D * (latest_supply - first_supply), first_supply) AS change_pct")
 
@@ -76,7 +78,10 @@ def semester_series(history: DataFrame) -> DataFrame:
     return spans.select(
         *SERIES_KEY,
         semester_label("number").alias("semester"),
-        *exprs("number - first + 1 AS period", "edition", "facilities", "number > own AS filled"),
+        F.expr("number - first + 1 AS period"),
+        "edition",
+        "facilities",
+        F.expr("number > own AS filled"),
     )
 
 

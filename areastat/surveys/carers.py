@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, literal, recode
+from areastat.functions.expressions import literal, recode, sums
 from areastat.functions.rounding import settled
 from areastat.functions.territory import NATIONAL
+from areastat.operators.reshape import to_rows
 from areastat.operators.sampling_design import weighted_median
 from areastat.sources.tables import REASON_COLUMNS
 from areastat.workspace import materialize
@@ -44,19 +45,20 @@ def themes(carers: DataFrame) -> DataFrame:
     patterns = (
         carers.where("sex = 'women'")
         .groupBy(*_SINGLE_CHOICE.values())
-        .agg(*exprs("sum(weight) AS weight", *(f"sum(IF({name} = '1', weight, 0)) AS {name}" for name in questions)))
-    )
-    entries = [(theme, answer, f"{answer} IS NOT NULL", "weight", True) for theme, answer in _SINGLE_CHOICE.items()]
-    entries += [(theme, literal(name), base, name, False) for theme, (names, base) in _YES_OR_NO.items() for name in names]
-    structs = ", ".join(
-        f"struct('{theme}' AS theme, {category} AS category, {base} AS in_base, {chosen} AS chosen, {single} AS single)"
-        for theme, category, base, chosen, single in entries
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            *(F.expr(f"sum(IF({name} = '1', weight, 0)) AS {name}") for name in questions),
+        )
     )
+    answers = [(theme, code, f"{code} IS NOT NULL", "weight", "true") for theme, code in _SINGLE_CHOICE.items()]
+    for theme, (names, base) in _YES_OR_NO.items():
+        answers += [(theme, literal(name), base, name, "false") for name in names]
+    columns = ("theme", "category", "in_base", "chosen", "single")
     categories = (
-        patterns.selectExpr("weight", f"inline(array({structs}))")
+        to_rows(patterns, ["weight"], columns, [(literal(theme), *rest) for theme, *rest in answers])
         .where("in_base")
         .groupBy("theme", "category", "single")
-        .agg(*exprs("sum(chosen) AS chosen", "sum(weight) AS asked"))
+        .agg(F.expr("sum(chosen) AS chosen"), F.expr("sum(weight) AS asked"))
         .selectExpr("*", "IF(single, sum(asked) OVER (PARTITION BY theme), asked) AS base_weight")
         .selectExpr("theme", "category", "100D * chosen / base_weight AS pct", "base_weight")
     )
@@ -74,13 +76,16 @@ def theme_report(theme_rows: DataFrame) -> DataFrame:
     """One row per theme of ``themes``, stating its base once beside its ordered answers."""
     answers = "transform(array_sort(collect_list(struct(list_order, category, pct))), a -> struct(a.category, a.pct))"
     report = theme_rows.groupBy("theme", "multiple_response", "geo_level").agg(
-        *exprs("max(base_weight) AS base_weight", f"{answers} AS answers")
+        F.expr("max(base_weight) AS base_weight"), F.expr(f"{answers} AS answers")
     )
     return report.select(
         "theme",
         recode("theme", {theme: order for order, theme in enumerate(THEME_BASES, start=1)}).alias("theme_order"),
         recode("theme", THEME_BASES).alias("base"),
-        "base_weight", "multiple_response", "answers", "geo_level",
+        "base_weight",
+        "multiple_response",
+        "answers",
+        "geo_level",
     )
 
 
@@ -88,15 +93,22 @@ def population_profile(carers: DataFrame) -> DataFrame:
     """How many carers there are in all and by sex, their median age, and how many would care for pay."""
     ages = materialize(
         carers.groupBy("sex", "age")
-        .agg(*exprs("count(*) AS respondents", "sum(weight) AS weight", "sum(IF(p6_47 = '1', weight, 0)) AS willing"))
+        .agg(
+            F.expr("count(*) AS respondents"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(IF(p6_47 = '1', weight, 0)) AS willing"),
+        )
         .withColumn("sex", F.expr("explode(array_compact(array('all', sex)))"))
     )
     everyone = ages.where("sex = 'all'").select(F.sum("weight")).scalar()
-    totals = ages.groupBy("sex").agg(*exprs(*(f"sum({name}) AS {name}" for name in ("respondents", "weight", "willing"))))
+    totals = ages.groupBy("sex").agg(*sums("respondents", "weight", "willing"))
     return totals.join(weighted_median(ages, ["sex"], "age", "median_age"), "sex", "left").select(
-        *exprs("sex", "respondents", "weight / 1e6 AS millions"),
+        "sex",
+        "respondents",
+        F.expr("weight / 1e6 AS millions"),
         (F.expr("100D * weight") / everyone).alias("pct_of_carers"),
-        *exprs("median_age", "willing / 1e6 AS would_care_paid_millions"),
+        "median_age",
+        F.expr("willing / 1e6 AS would_care_paid_millions"),
     )
 
 
@@ -106,11 +118,11 @@ def activity_by_sex(carers: DataFrame) -> DataFrame:
     weights = materialize(
         carers.where("sex IS NOT NULL AND p5_6 IS NOT NULL")
         .groupBy(F.expr("p5_6 AS activity_code"))
-        .agg(*exprs(*(f"sum(IF(sex = '{sex}', weight, 0)) AS {sex}" for sex in sexes)))
+        .agg(*(F.expr(f"sum(IF(sex = '{sex}', weight, 0)) AS {sex}") for sex in sexes))
     )
     totals = weights.selectExpr("struct(sum(women) AS women, sum(men) AS men)").scalar()
     return weights.withColumn("totals", totals).select(
         "activity_code",
         recode("activity_code", MAIN_ACTIVITIES).alias("activity"),
-        *exprs(*(f"coalesce(try_divide(100D * {sex}, totals.{sex}), 0D) AS pct_{sex}" for sex in sexes)),
+        *(F.expr(f"coalesce(try_divide(100D * {sex}, totals.{sex}), 0D) AS pct_{sex}") for sex in sexes),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import exprs, recode
+from areastat.functions.expressions import recode
 from areastat.functions.text import clean, to_number
 from areastat.sources.tables import HOURS_COLUMNS, REASON_COLUMNS
 
@@ -45,7 +45,12 @@ def all_respondents(time_use: DataFrame) -> DataFrame:
         "est_dis AS stratum",
         "upm_dis AS sampling_unit",
         "trim(tloc) <=> '1' AS in_large_city",
-        "sex", "status", "age", "weight", "school_years", *HOURS_COLUMNS,
+        "sex",
+        "status",
+        "age",
+        "weight",
+        "school_years",
+        *HOURS_COLUMNS,
     )
 
 
@@ -87,15 +92,13 @@ def households(members: DataFrame) -> DataFrame:
         }
     )
     return people.groupBy(F.expr("llavehog AS household_key")).agg(
-        *exprs(
-            "min_by(cve_ent, llaveper) AS state_key",
-            "int(count(*)) AS household_size",
-            "int(count_if(age <= 5)) AS children_0_5",
-            "int(count_if(age >= 6 AND age <= 14)) AS children_6_14",
-            "int(count_if(age >= 60)) AS elders_60",
-            "int(count_if(needs_help)) AS disabled",
-            "int(count_if(age <= 5 OR needs_help)) AS in_need",
-            "count_if(trim(paren) = '1' AND trim(sexo) = '2') > 0 AS female_head",
-            "min_by(weight, IF(weight > 0, llaveper, NULL)) AS weight",
-        )
+        F.expr("min_by(cve_ent, llaveper) AS state_key"),
+        F.expr("int(count(*)) AS household_size"),
+        F.expr("int(count_if(age <= 5)) AS children_0_5"),
+        F.expr("int(count_if(age >= 6 AND age <= 14)) AS children_6_14"),
+        F.expr("int(count_if(age >= 60)) AS elders_60"),
+        F.expr("int(count_if(needs_help)) AS disabled"),
+        F.expr("int(count_if(age <= 5 OR needs_help)) AS in_need"),
+        F.expr("count_if(trim(paren) = '1' AND trim(sexo) = '2') > 0 AS female_head"),
+        F.expr("min_by(weight, IF(weight > 0, llaveper, NULL)) AS weight"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import band, exprs, literal
+from areastat.functions.expressions import band, literal, sums
 from areastat.functions.rounding import half_even, settled
 from areastat.functions.territory import each_scope
 from areastat.functions.weighted import weighted_mean, weighted_percent
@@ -41,13 +41,15 @@ _SUMS = ("weight", "participants", "participant_weight", "weighted_hours")
 
 def _participation_sums(respondents: DataFrame, activities: Sequence[str]) -> DataFrame:
     """Per state, sex and activity, the sums from which participation and hours follow. They add up across states."""
-    sums = [
+    per_activity = [
         f"""struct(count_if({hours} > 0) AS participants,
                    sum(IF({hours} > 0, weight, 0)) AS participant_weight,
                    sum(IF({hours} > 0, weight * {hours}, 0)) AS weighted_hours) AS {hours}"""
         for hours in activities
     ]
-    wide = respondents.where("sex IS NOT NULL").groupBy("state_key", "sex").agg(*exprs("sum(weight) AS weight", *sums))
+    wide = respondents.where("sex IS NOT NULL").groupBy("state_key", "sex").agg(
+        F.expr("sum(weight) AS weight"), *map(F.expr, per_activity)
+    )
     rows = {activity: [f"{activity}.{name}" for name in _SUMS[1:]] for activity in activities}
     return to_long(wide, ["state_key", "sex", "weight"], ("activity", *_SUMS[1:]), rows)
 
@@ -58,10 +60,13 @@ def activity_table(respondents: DataFrame) -> DataFrame:
         _participation_sums(respondents, CARE_ACTIVITIES)
         .withColumn("scope", each_scope())
         .groupBy("scope", "sex", "activity")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in _SUMS)))
+        .agg(*sums(*_SUMS))
     )
     return scopes.selectExpr(
-        "scope", "sex", "activity", "participants",
+        "scope",
+        "sex",
+        "activity",
+        "participants",
         f"participants < {PRECISE_PARTICIPANTS} AS low_precision",
         "100D * participant_weight / weight AS pct_doing",
         "try_divide(weighted_hours, participant_weight) AS hours",
@@ -76,19 +81,26 @@ def gender_gap(respondents: DataFrame) -> DataFrame:
     check it. ``burden_ratio`` also accounts for how many of each sex take part.
     """
     figures = _participation_sums(respondents, UNPAID_ACTIVITIES).selectExpr(
-        "state_key", "activity", "sex",
+        "state_key",
+        "activity",
+        "sex",
         """struct(participants, 100D * participant_weight / weight AS pct,
-                  try_divide(weighted_hours, participant_weight) AS hours, weighted_hours / weight AS burden) AS figures""",
+                  try_divide(weighted_hours, participant_weight) AS hours,
+                  weighted_hours / weight AS burden) AS figures""",
     )
     sides = (
         figures.groupBy("state_key", "activity")
-        .agg(*exprs(*(f"max(IF(sex = '{sex}', figures, NULL)) AS {sex}" for sex in ("women", "men"))))
+        .agg(*(F.expr(f"max(IF(sex = '{sex}', figures, NULL)) AS {sex}") for sex in ("women", "men")))
         .where("women IS NOT NULL")
         .withColumns({f"printed_{sex}": half_even(settled(f"{sex}.hours"), precision=16) for sex in ("women", "men")})
     )
     return sides.select(
-        *exprs("state_key", "activity", "women.participants AS women_participants", "women.pct AS pct_women"),
-        *exprs("women.hours AS hours_women", "men.hours AS hours_men"),
+        "state_key",
+        "activity",
+        F.expr("women.participants AS women_participants"),
+        F.expr("women.pct AS pct_women"),
+        F.expr("women.hours AS hours_women"),
+        F.expr("men.hours AS hours_men"),
         half_even("try_divide(printed_women, printed_men)", precision=4, scale=2).alias("hours_ratio"),
         F.expr("try_divide(women.burden, men.burden) AS burden_ratio"),
     )
@@ -125,7 +137,8 @@ def women_by_group(respondents: DataFrame) -> DataFrame:
         .where("group_label IS NOT NULL")
         .groupBy("state_key", "breakdown", "group_label")
         .agg(
-            *exprs("count(*) AS respondents", f"count(*) >= {RELIABLE_RESPONDENTS} AS reliable"),
+            F.expr("count(*) AS respondents"),
+            F.expr(f"count(*) >= {RELIABLE_RESPONDENTS} AS reliable"),
             weighted_mean(ALL_CARE).alias("hours"),
             weighted_percent(f"{ALL_CARE} > 0").alias("pct_caring"),
         )
@@ -160,8 +173,13 @@ def care_hours_errors(respondents: DataFrame) -> DataFrame:
         cells.where("respondents > 0")
         .withColumn("scope", each_scope())
         .groupBy("scope", "sex", "stratum", "sampling_unit")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in ("respondents", "weight", "weighted_value"))))
+        .agg(*sums("respondents", "weight", "weighted_value"))
     )
     return mean_with_design_error(unit_totals, stratum_sizes, ["scope", "sex"]).selectExpr(
-        "scope", "sex", "respondents", "mean AS hours", "standard_error", "try_divide(100 * standard_error, mean) AS cv_pct"
+        "scope",
+        "sex",
+        "respondents",
+        "mean AS hours",
+        "standard_error",
+        "try_divide(100 * standard_error, mean) AS cv_pct",
     )

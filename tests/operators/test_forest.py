@@ -50,5 +50,7 @@ def test_predictions_depend_on_neither_row_order_nor_unseen_targets(rows):
 
 
 def test_too_few_rows_for_two_leaves_give_their_weighted_mean(rows):
-    few = rows.where("id < 39").withColumns({"weight": F.expr("IF(id = 0, 62D, 1D)"), "y": F.expr("IF(id = 0, 100D, 0D)")})
+    few = rows.where("id < 39").withColumns(
+        {"weight": F.expr("IF(id = 0, 62D, 1D)"), "y": F.expr("IF(id = 0, 100D, 0D)")}
+    )
     assert predict(few, [(0, 0.0, 0.0, 0.0), (0, 5.0, 5.0, 5.0)], {0: {9}}) == pytest.approx([62, 62])

@@ -8,7 +8,9 @@ from tests.support.tables import by_key
 
 @pytest.fixture
 def rows(spark):
-    return small_table(spark, [(1, "a", 5), (2, "a", None), (3, "b", -1), (4, "a", 5)], "id int, key string, amount int")
+    return small_table(
+        spark, [(1, "a", 5), (2, "a", None), (3, "b", -1), (4, "a", 5)], "id int, key string, amount int"
+    )
 
 
 def test_complete_cases_count_the_loss(rows):
@@ -49,5 +51,7 @@ def test_the_weighted_median_is_the_first_value_to_reach_half(spark):
         "unknown": [(None, 1.0)],
     }
     rows = [(key, *pair) for key, pairs in ages.items() for pair in pairs]
-    medians = weighted_median(small_table(spark, rows, "key string, age double, weight double"), ["key"], "age", "median")
+    medians = weighted_median(
+        small_table(spark, rows, "key string, age double, weight double"), ["key"], "age", "median"
+    )
     assert {key: row.median for key, row in by_key(medians, "key").items()} == {"exactly_half": 30, "heavy_tail": 80}

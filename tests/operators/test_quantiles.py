@@ -45,7 +45,9 @@ def test_quantiles_are_exact_by_every_route(monkeypatch, frame, groups, group_li
 
 
 def test_crowded_groups_are_kept_out_of_the_sort(frame):
-    assert "LeftAnti" in physical_plan(exact_quantiles(frame, ["key"], {"median": Quantile("value")}, group_limit=20_000))
+    assert "LeftAnti" in physical_plan(
+        exact_quantiles(frame, ["key"], {"median": Quantile("value")}, group_limit=20_000)
+    )
 
 
 @pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 10])

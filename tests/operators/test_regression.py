@@ -15,7 +15,10 @@ def rows():
     table = pd.DataFrame({"a": random.normal(size=300), "b": random.integers(0, 22, 300).astype(float), "fixed": 0.1})
     noise = random.normal(size=300)
     return table.assign(
-        twice_a=2 * table.a, y=3 + 2 * table.a - 0.5 * table.b + noise, weight=random.uniform(1, 9, 300), part=table.index % 3
+        twice_a=2 * table.a,
+        y=3 + 2 * table.a - 0.5 * table.b + noise,
+        weight=random.uniform(1, 9, 300),
+        part=table.index % 3,
     )
 
 

@@ -16,7 +16,9 @@ from tests.support.tables import NEW_YEAR, write_tables
 
 NOT_NUMBERS = (None, "", " ", "*", "N/D", "n/d", "NA", "NaN", "Infinity", "-inf", "1d", "0x10", "19,4", "1 2", ".", "-")
 NAMES = ("Ábaco", "Abedul", "abeto", "Ñandú", "Nogal, el", ' "Roble" \\ ', "dos\nlíneas", "Ábaco", " ")
-EDITIONS = (*(f"{year}-{month}" for year in range(2018, 2024) for month in ("03", "10")), "2025-01", "2025-06", "2026-07")
+EDITIONS = (
+    *(f"{year}-{month}" for year in range(2018, 2024) for month in ("03", "10")), "2025-01", "2025-06", "2026-07"
+)
 # Where each state's tracts lie: in a city, across the date line, and around the north pole.
 STATE_CENTRES = {"09": (19.4, -99.1), "02": (-16.8, 179.99), "31": (89.98, 0.0)}
 MUNICIPALITIES = ("001", "002", "003", "014", "105")
@@ -82,7 +84,9 @@ class OddTables:
                 if self.random.random() < 0.8:
                     month = self._text("2010-07", "2019-12", "2019-13", "2019-00", "2019-1", "2019 05", "2019-05-01")
                     traits = dict(nom_estab=self._any(*NAMES, None), per_ocu=self._text(*STAFF_BANDS.values()))
-                    rows.append(dict(id=str(number), edicion=edition, codigo_act=code, fecha_alta=month, **traits, **place))
+                    rows.append(
+                        dict(id=str(number), edicion=edition, codigo_act=code, fecha_alta=month, **traits, **place)
+                    )
         return rows
 
     def _census(self) -> list[dict]:
@@ -132,7 +136,9 @@ class OddTables:
         )
 
     def _member(self) -> dict:
-        return dict(**self._person(), paren=self._text(1, 2, 3), p3_6_6=self._text(1, 1, 2, 3, 4), fac_hog=self._weight())
+        return dict(
+            **self._person(), paren=self._text(1, 2, 3), p3_6_6=self._text(1, 1, 2, 3, 4), fac_hog=self._weight()
+        )
 
     def _carer(self) -> dict:
         answers = {name: self._text(1, 2, 2, 9) for name in ("p6_42", *REASON_COLUMNS, "p6_47", "p6_48")}
@@ -155,13 +161,17 @@ class OddTables:
 
     def _zone(self) -> str | None:
         tract = f"09{self._any('001', '001', '002')}0001{self._any(*TRACTS[:4])}"
-        return self._any(*[tract] * 8, None, "", " ", tract.lower(), f" {tract}", f"{tract}\n", tract[:7], "090", "9" * 13)
+        return self._any(
+            *[tract] * 8, None, "", " ", tract.lower(), f" {tract}", f"{tract}\n", tract[:7], "090", "9" * 13
+        )
 
     def _prices(self) -> list[int]:
         return sorted(self._any(0, 1, 63, 64, 90, 100, 100, 127, 128, 130, 100_000, 2**31 - 1) for _ in range(2))
 
     def _slots(self) -> str | None:
-        pieces = self.random.choices(("Mañanas", "MAÑANA", "mananas", " tardes\t", "Fines de semanas", "s", "", "y"), k=3)
+        pieces = self.random.choices(
+            ("Mañanas", "MAÑANA", "mananas", " tardes\t", "Fines de semanas", "s", "", "y"), k=3
+        )
         return self._any(None, "", *(separator.join(pieces) for separator in (",", "; ", "/", " y ", "\ty\n")))
 
     def _user(self, number: int) -> dict:
@@ -181,7 +191,9 @@ class OddTables:
     def _request(self) -> dict:
         low, high = self._prices()
         need = dict(solicitante_id=self._some_user(), presupuesto_min=low, presupuesto_max=high, horario=self._slots())
-        return self._listing() | need | dict(ageb=self._zone(), estado=self._any(*["abierta"] * 6, "Abierta", "cerrada"))
+        return self._listing() | need | dict(
+            ageb=self._zone(), estado=self._any(*["abierta"] * 6, "Abierta", "cerrada")
+        )
 
     def _decision(self) -> dict:
         return dict(

@@ -31,7 +31,9 @@ def realistic(spark):
 
 
 def test_the_standard_scenarios_reproduce_the_published_appraisal(spark):
-    places = small_table(spark, [("09007", 9415), ("09008", None)], "municipality_key string, households_in_need bigint")
+    places = small_table(
+        spark, [("09007", 9415), ("09008", None)], "municipality_key string, households_in_need bigint"
+    )
     table = by_key(zones.programme_appraisal(places), "scenario", "indicator")
     assert len(table) == 71
     for indicator, values in PUBLISHED.items():

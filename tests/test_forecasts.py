@@ -69,7 +69,9 @@ def test_smoothing_follows_from_its_parameters_and_beats_a_fine_grid(series):
 def test_the_damped_trend_follows_from_its_parameters_and_beats_a_grid(series):
     grid = [(a / 4, b / 4, phi) for a in range(5) for b in range(a + 1) for phi in (0.8, 0.9, 0.995)]
     for name, fit in by_key(forecasts.damped_trend_fits(series), "area_key").items():
-        residuals, level, trend = smooth(VALUES[name], fit.alpha, fit.beta, fit.phi, fit.initial_level, fit.initial_trend)
+        residuals, level, trend = smooth(
+            VALUES[name], fit.alpha, fit.beta, fit.phi, fit.initial_level, fit.initial_trend
+        )
         ahead = level + np.cumsum(fit.phi ** np.arange(1, 4)) * trend
         assert 0 <= fit.beta <= fit.alpha <= 1 and 0.8 <= fit.phi <= 0.995
         assert fit[-4:] == pytest.approx((residuals @ residuals, *ahead), abs=1e-9, rel=1e-6)
@@ -95,10 +97,14 @@ def test_the_table_holds_each_methods_own_forecast_and_intervals_on_the_publishe
     smoothing, damped, arima = (by_key(fit(series), "area_key") for fit in fitters)
     assert len(table) == 15 * len(VALUES)
     for (name, horizon), base in baselines.items():
-        own = (base.naive, base.drift, smoothing[name].forecast, damped[name][f"forecast_{horizon}"], arima[name].forecast)
+        own = (
+            base.naive, base.drift, smoothing[name].forecast, damped[name][f"forecast_{horizon}"], arima[name].forecast
+        )
         for method, forecast in zip(forecasts.METHODS, own, strict=True):
             bounds = base[-4:] if method == "naive" else (None,) * 4
-            assert table[name, method, horizon][4:] == pytest.approx((base.semester, forecast, *bounds, method == "naive"))
+            assert table[name, method, horizon][4:] == pytest.approx(
+                (base.semester, forecast, *bounds, method == "naive")
+            )
 
 
 def test_every_origin_is_fitted_on_its_own_past_alone(spark, errors):
@@ -107,7 +113,9 @@ def test_every_origin_is_fitted_on_its_own_past_alone(spark, errors):
     ahead = by_key(forecasts.forecast_table(pasts), "area_key", "method", "horizon")
     for row in errors[errors.area_key == "city"].itertuples():
         origins = range(12, len(values) - row.horizon + 1)
-        misses = np.array([ahead[str(o), row.method, row.horizon].forecast - values[o + row.horizon - 1] for o in origins])
+        misses = np.array(
+            [ahead[str(o), row.method, row.horizon].forecast - values[o + row.horizon - 1] for o in origins]
+        )
         assert (row.rmse, row.mae) == pytest.approx((np.sqrt(np.mean(misses**2)), np.abs(misses).mean()))
 
 

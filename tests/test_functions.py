@@ -48,7 +48,9 @@ def test_flags(check):
 
 
 def test_months_must_be_written_in_full(check):
-    invalid = dict.fromkeys(("2019-13", "2019-00", "2019-1", "2019", "2019 05", "2019-05-01", "0000-01", "2019-05\n", None))
+    invalid = dict.fromkeys(
+        ("2019-13", "2019-00", "2019-1", "2019", "2019 05", "2019-05-01", "0000-01", "2019-05\n", None)
+    )
     check(text.to_month("v"), {" 2019-05 ": date(2019, 5, 1), **invalid})
 
 
@@ -95,7 +97,9 @@ def test_odd_column_names_can_be_quoted(spark):
 
 
 def test_territorial_keys(check):
-    shapes = {"090010001003A": True, "090010001003a": False, "90010001003A": False, "090010001003A\n": False, None: False}
+    shapes = {
+        "090010001003A": True, "090010001003a": False, "90010001003A": False, "090010001003A\n": False, None: False
+    }
     check(territory.is_well_formed("v", "tract"), shapes)
     levels = {"national": "national", "09": "state", "09001": "municipality", "090010001003A": "tract", "090": None}
     check(territory.level_of("v"), levels)

@@ -31,7 +31,9 @@ def outputs(spark, dirty_dir, tiny_dir, tmp_path_factory):
 
     def run_twice(job):
         folder = folders[job]
-        return folder, [cli.main(["run", job, "--input", data, "--output", str(folder)]) for data in (dirty_dir, tiny_dir)]
+        return folder, [
+            cli.main(["run", job, "--input", data, "--output", str(folder)]) for data in (dirty_dir, tiny_dir)
+        ]
 
     jobs = ("source_exploration_job", "care_diagnosis_job", "warehouse_load_job", "decision_analysis_job")
     folders = {job: tmp_path_factory.mktemp(job) for job in jobs}
@@ -63,7 +65,9 @@ def test_exploration_reports_what_cannot_be_mapped(outputs):
 
 
 def test_every_published_row_has_a_level_and_a_source(outputs):
-    folders = [outputs["care_diagnosis_job"][0] / name for name in ("headline_figures", *(s.name for s in diagnosis.TABLES))]
+    folders = [
+        outputs["care_diagnosis_job"][0] / name for name in ("headline_figures", *(s.name for s in diagnosis.TABLES))
+    ]
     folders += [outputs["decision_analysis_job"][0] / "csv" / spec.name for spec in decision.TABLES]
     for rows in map(read_files, folders):
         assert len(rows) and (rows.source != "").all()
@@ -72,7 +76,9 @@ def test_every_published_row_has_a_level_and_a_source(outputs):
 
 
 def test_tables_of_others_are_left_alone(outputs):
-    assert all((folder / "indicator" / "not_ours" / "notes.txt").read_text() == "kept" for folder, _ in outputs.values())
+    assert all(
+        (folder / "indicator" / "not_ours" / "notes.txt").read_text() == "kept" for folder, _ in outputs.values()
+    )
 
 
 def test_the_warehouse_load_exits_with_1_when_a_control_fails(spark, outputs):
@@ -98,7 +104,9 @@ def test_the_decision_summary_agrees_with_the_stored_tables(spark, outputs, tiny
     stored = {spec.name: pd.read_parquet(folder / "indicator" / spec.name) for spec in decision.TABLES}
     assert exit_codes == [0, 0]
     assert all(len(rows) == len(read_files(folder / "csv" / name)) for name, rows in stored.items())
-    change, zones = (run_statement(statements()[name], tiny_dir).to_pandas() for name in ("supply_change", "zone_households_in_need"))
+    change, zones = (
+        run_statement(statements()[name], tiny_dir).to_pandas() for name in ("supply_change", "zone_households_in_need")
+    )
     values = stored["zone_programme_appraisal"].set_index(["municipality_key", "scenario", "indicator"]).value
     summary = pd.read_parquet(folder / "results" / "decision_analysis_job")
     assert set(summary.state_key) == set(stored["tract_care_hours"].state_key) and summary.zone_key.notna().any()
@@ -111,8 +119,12 @@ def test_the_decision_summary_agrees_with_the_stored_tables(spark, outputs, tiny
             expected += [None, *[np.nan] * 4]
         else:
             key, homes = own.loc[own.women.idxmax(), ["municipality_key", "households_in_need"]]
-            subsidy = break_even_subsidy(assumptions(source(spark, "scenarios", dict(hogares_zona=homes)))).first().subsidy
-            expected += [key, homes, values[key, "realistic", "npv"], values[key, "expected", "npv_with_review"], subsidy]
+            subsidy = break_even_subsidy(
+                assumptions(source(spark, "scenarios", dict(hogares_zona=homes)))
+            ).first().subsidy
+            expected += [
+                key, homes, values[key, "realistic", "npv"], values[key, "expected", "npv_with_review"], subsidy
+            ]
         assert figures == pytest.approx(expected, nan_ok=True)
 
 
@@ -121,7 +133,9 @@ def test_a_history_that_does_not_end_in_todays_supply_is_refused(spark):
     study = Study(spark, lambda name: source(spark, name, *rows))
     decision.require_current_history(study.supply_history, study.facilities)
     with pytest.raises(ConstraintError, match="ends in 2 facilities, but the directory has 1"):
-        decision.require_current_history(study.supply_history.withColumn("facilities", F.expr("2 * facilities")), study.facilities)
+        decision.require_current_history(
+            study.supply_history.withColumn("facilities", F.expr("2 * facilities")), study.facilities
+        )
 
 
 def test_profiles_are_written_as_one_document_per_municipality(spark, tiny_dir, tmp_path):

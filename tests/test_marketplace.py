@@ -54,17 +54,26 @@ def test_matching_a_crowded_tract_does_not_pair_everything(spark):
     """Forty thousand requests and services that all fit each other would make 1.6 billion pairs."""
     crowd = spark.range(40_000)
     services = crowd.selectExpr(
-        "id AS service_id", "'comidas' AS offered_type", f"'{TRACT}' AS service_zone",
-        "int(id % 90) AS tariff_min", "int(100 + id % 7) AS tariff_max",
+        "id AS service_id",
+        "'comidas' AS offered_type",
+        f"'{TRACT}' AS service_zone",
+        "int(id % 90) AS tariff_min",
+        "int(100 + id % 7) AS tariff_max",
     )
     requests = crowd.selectExpr(
-        "id AS request_id", "'comidas' AS wanted_type", f"'{TRACT}' AS request_zone", "'abierta' AS request_state",
-        "int(id % 90) AS budget_min", "200 AS budget_max",
+        "id AS request_id",
+        "'comidas' AS wanted_type",
+        f"'{TRACT}' AS request_zone",
+        "'abierta' AS request_state",
+        "int(id % 90) AS budget_min",
+        "200 AS budget_max",
     )
     decisions = exports.decisions(source(spark, "match_decisions"))
     best = matching.top_services(requests, services, decisions, limit=2)
     assert sorted(best.groupBy("service_id", "list_order").count().collect()) == [(0, 1, 40_000), (90, 2, 40_000)]
-    assert matching.candidate_counts(requests, services, decisions).select("candidates").distinct().collect() == [(40_000,)]
+    assert matching.candidate_counts(
+        requests, services, decisions
+    ).select("candidates").distinct().collect() == [(40_000,)]
 
 
 def test_the_agreed_rate_is_the_middle_of_the_overlap(spark):

@@ -33,7 +33,9 @@ def close(values):
 
 def test_incomplete_women_are_counted_and_left_out(spark, caplog):
     complete = dict(niv="09", gra="9", trab_no_rem_cuid_hog="3")
-    flaws = [{}, dict(niv="99"), dict(fac_per="0"), dict(llavehog="absent"), dict(trab_no_rem_cuid_hog="NA"), dict(sexo="1")]
+    flaws = [
+        {}, dict(niv="99"), dict(fac_per="0"), dict(llavehog="absent"), dict(trab_no_rem_cuid_hog="NA"), dict(sexo="1")
+    ]
     people = microdata.all_respondents(source(spark, "time_use", *(complete | flaw for flaw in flaws)))
     with caplog.at_level(logging.INFO, "areastat"):
         women = women_frame(people, microdata.households(source(spark, "household_members", {})))
@@ -74,7 +76,9 @@ def test_cross_validation_scores_every_woman_once_and_agrees_with_the_holdout(re
     for model, rows in scores.groupby("model"):
         rows = rows.set_index("evaluation")
         folds = rows.filter(like="fold_", axis=0)
-        assert rows.loc["test", names].to_dict() == pytest.approx(metrics(test.hours, test[f"{model}_hours"], test.weight))
+        assert rows.loc["test", names].to_dict() == pytest.approx(
+            metrics(test.hours, test[f"{model}_hours"], test.weight)
+        )
         assert rows.women.sum() == len(holdout) and len(folds) == 5
         assert rows.loc["cv_mean", names].tolist() == close(folds[names].mean())
         assert rows.loc["cv_std", names].tolist() == close(folds[names].std())
@@ -93,7 +97,9 @@ def test_each_state_is_predicted_by_models_of_the_others(results, data_dir):
 
 
 def test_the_validation_table_agrees_with_the_separate_trials(results, sample_dir):
-    names = ("care_hours_cross_validation", "leave_state_out_linear", "leave_state_out_forest", "forecast_method_selection")
+    names = (
+        "care_hours_cross_validation", "leave_state_out_linear", "leave_state_out_forest", "forecast_method_selection"
+    )
     table, homes, linear, forest, supply = results.frames(sample_dir, "model_validation_table", *names)
     expected = {}
     for row in supply[(supply.series == "total") & (supply.area_key.str.len() == 2)].itertuples():
@@ -103,7 +109,9 @@ def test_the_validation_table_agrees_with_the_separate_trials(results, sample_di
         reported = ("rmse",) if row.evaluation == "cv_std" else ("rmse", "mae", "r2")
         expected |= {("woman_hours", row.evaluation, row.model, name): getattr(row, name) for name in reported}
     states = linear[["state_key", "predicted_hours"]].merge(forest)
-    for model, column in dict(linear="predicted_hours", forest_averages="from_averages", forest_women="from_women").items():
+    for model, column in dict(
+        linear="predicted_hours", forest_averages="from_averages", forest_women="from_women"
+    ).items():
         scores = metrics(states.observed_hours, states[column])
         scores["mape"] = 100 * abs(states[column] / states.observed_hours - 1).mean()
         expected |= {("state_hours", "leave_state_out", model, name): value for name, value in scores.items()}
@@ -152,10 +160,14 @@ def test_valuation_sums_three_overlapping_sets_of_tracts(results, data_dir):
 
 
 def test_diagnostics_describe_the_estimates(results, data_dir):
-    hours, access, found = results.frames(data_dir, "tract_care_hours", "tract_support_access", "care_hours_diagnostics")
+    hours, access, found = results.frames(
+        data_dir, "tract_care_hours", "tract_support_access", "care_hours_diagnostics"
+    )
     hours = hours.dropna().merge(access)
     assert set(found.scope) == {*hours.state_key, "national"}
     for scope, *figures in found.itertuples(index=False):
         tracts = hours if scope == "national" else hours[hours.state_key == scope]
         spread = tracts.hours_per_woman.agg(["min", "median", "max"])
-        assert figures == close([len(tracts), tracts.imputed.sum(), *spread, tracts.hours_per_woman.corr(tracts.care_load)])
+        assert figures == close(
+            [len(tracts), tracts.imputed.sum(), *spread, tracts.hours_per_woman.corr(tracts.care_load)]
+        )

@@ -35,7 +35,9 @@ def columns_read(scan):
 
 
 def test_the_latest_edition_and_the_columns_needed_reach_the_files(spark, tiny_dir, scans):
-    directory, census = sorted(scans(Study.open(spark, tiny_dir).municipality_supply_demand), key=lambda s: "pobtot" in s)
+    directory, census = sorted(
+        scans(Study.open(spark, tiny_dir).municipality_supply_demand), key=lambda s: "pobtot" in s
+    )
     assert "EqualTo(edicion," in directory and "EqualTo(nom_loc,Total del municipio)" in census
     assert columns_read(directory) == {"id", "edicion", "codigo_act", "cve_ent", "cve_mun"}
     assert not {"psinder", "tothog", "mza"} & columns_read(census)

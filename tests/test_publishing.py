@@ -5,9 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from areastat import cli
 from areastat.operators.reshape import small_table
 from areastat.plans.study import Study
 from areastat.publishing import catalog, downloads, layers, lookups, raw
+from areastat.publishing.controls import ControlFigure, check_figures
 from areastat.publishing.fallback import UnusableTableError, read_published
 from areastat.publishing.store import ConstraintError, as_indicator
 from areastat.reports.headlines import described
@@ -58,7 +60,7 @@ def test_raw_tables_keep_every_value_and_say_where_it_came_from(spark, tmp_path)
         (dict(unit=None), "null_unit"),
         (dict(source=" "), "missing_source"),
         (dict(geo_level="city"), "unknown_level"),
-        (dict(source="carer_survey"), "national_source_below_national_level"),
+        (dict(source="carer_survey"), "national_source_at_lower_level"),
     ],
 )
 def test_a_table_that_breaks_its_constraints_is_refused(spark, change, problem):
@@ -69,7 +71,9 @@ def test_a_table_that_breaks_its_constraints_is_refused(spark, change, problem):
 
 
 def test_a_figure_with_no_known_source_fails(spark):
-    figures = small_table(spark, [("09", "rumour", 1.0, None)], "scope string, figure string, value double, value_text string")
+    figures = small_table(
+        spark, [("09", "rumour", 1.0, None)], "scope string, figure string, value double, value_text string"
+    )
     with pytest.raises(PySparkException, match="rumour"):
         described(figures).collect()
 
@@ -105,16 +109,25 @@ def test_every_facility_is_either_on_the_map_or_set_aside_with_a_reason(spark, t
     published = layers.publish_facilities(study.care_facilities, str(tmp_path))
     rejects = spark.read.parquet(f"{tmp_path}/facility_map_layer_rejects")
     assert sorted(published.points.select("id", "tract_key").collect()) == [("1", "0900100010010"), ("2", None)]
-    assert sorted(rejects.select("id", "reason").collect()) == [("3", "missing_tract_key"), ("4", "missing_lat,missing_lon")]
+    assert sorted(rejects.select("id", "reason").collect()) == [
+        ("3", "missing_tract_key"), ("4", "missing_lat,missing_lon")
+    ]
     assert published.hidden_tract_keys == 1
 
 
 def test_extracts_are_found_by_municipality_and_filter(spark, tmp_path):
-    tracts = [dict(tract_key=f"09001000100{n}0", municipality_key="09001", unsupported=flag) for n, flag in enumerate((True, None))]
+    tracts = [
+        dict(tract_key=f"09001000100{n}0", municipality_key="09001", unsupported=flag)
+        for n, flag in enumerate((True, None))
+    ]
     municipalities = small_table(spark, [("09001",), ("09002",)], "municipality_key string")
-    index = layers.publish_tract_extracts(table_of(spark, catalog.TRACT_SUPPORT_ACCESS, *tracts), municipalities, str(tmp_path))
+    index = layers.publish_tract_extracts(
+        table_of(spark, catalog.TRACT_SUPPORT_ACCESS, *tracts), municipalities, str(tmp_path)
+    )
     counts = {key: row.tracts for key, row in by_key(index, "municipality_key", "layer_filter").items()}
-    assert counts == {("09001", "all"): 2, ("09001", "unsupported"): 1, ("09002", "all"): 0, ("09002", "unsupported"): 0}
+    assert counts == {
+        ("09001", "all"): 2, ("09001", "unsupported"): 1, ("09002", "all"): 0, ("09002", "unsupported"): 0
+    }
     (file,) = tmp_path.glob("tract_extracts/municipality_key=09001/layer_filter=unsupported/*.json")
     document = json.loads(file.read_text())
     assert document["tract_key"] == "0900100010000" and not {"source", "geo_level"} & set(document)
@@ -184,3 +197,17 @@ def test_selections_are_guarded(spark, stores):
     extract = lookups.extract(indicators.select(GROUPS, breakdown="age"))
     assert (extract.sources, extract.geo_levels) == (["time_use"], ["state"])
     assert extract.rows.count() == 1 and "source" not in extract.rows.columns
+
+
+def test_control_figures_report_agreement_and_decide_the_exit_code(spark, stores, tmp_path):
+    figures = [
+        ControlFigure("rows", GROUPS.name, "count(*)", 3),
+        ControlFigure("mean", GROUPS.name, "avg(hours)", 2.3, tolerance=0.1),
+        ControlFigure("reliable", GROUPS.name, "count_if(reliable)", 2),
+        ControlFigure("never loaded", "supply_history", "sum(facilities)", 838),
+    ]
+    report = check_figures(lookups.Indicators(spark, f"{stores}/healthy"), figures)
+    assert report.select("obtained", "ok").collect() == [(3, True), (2.25, True), (1, False), (None, False)]
+    for listed, exit_code in ((figures[:2], 0), (figures[:3], 1)):
+        (tmp_path / "figures.json").write_text(json.dumps([figure._asdict() for figure in listed]))
+        assert cli.main(["check", "--csv", f"{stores}/csv", "--figures", f"{tmp_path}/figures.json"]) == exit_code

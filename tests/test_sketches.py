@@ -28,7 +28,9 @@ def test_sketched_centres_are_near_the_medians(results, data_dir):
 
 def test_sketched_load_percentiles_are_near_the_exact_ones(results, data_dir):
     (percentiles,) = results.frames(data_dir, "load_percentiles_approx")
-    tracts = exact("area_care_load", data_dir).query("geo_level == 'tract' and women_15_59 >= 100 and care_load.notna()")
+    tracts = exact("area_care_load", data_dir).query(
+        "geo_level == 'tract' and women_15_59 >= 100 and care_load.notna()"
+    )
     assert len(percentiles) == 4 * (tracts.area_key.str[:2].nunique() + 1)
     for row in percentiles.itertuples():
         loads = tracts.care_load[tracts.area_key.str.startswith("" if row.scope == "national" else row.scope)]

@@ -12,7 +12,7 @@ from areastat.sources.delimited import LATIN_1, UTF_8, read_csv, write_csv
 from areastat.sources.tables import read_source
 from areastat.sources.typed import MissingColumnsError, conform
 from areastat.sources.versioned import VersionedTable
-from areastat.supply.edition_counts import count_new_editions, stored_counts
+from areastat.supply.edition_counts import count_edition_files, count_new_editions, stored_counts
 from tests.support.compare import assert_same_rows
 from tests.support.tables import source
 
@@ -41,7 +41,9 @@ def test_headers_that_clash_are_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path / "clash.csv"))
 
 
-@pytest.mark.parametrize(("name", "encoding"), [("establishments", LATIN_1), ("care_requests", UTF_8), ("work_hours", UTF_8)])
+@pytest.mark.parametrize(
+    ("name", "encoding"), [("establishments", LATIN_1), ("care_requests", UTF_8), ("work_hours", UTF_8)]
+)
 def test_an_input_table_may_be_delivered_as_csv(spark, tmp_path, name, encoding):
     table = source(spark, name, dict(nom_estab="Niño, \"el\"", ageb=" 003a"))
     write_csv(table.toDF(*(column.upper() for column in table.columns)), f"{tmp_path}/{name}.csv", encoding)
@@ -57,13 +59,17 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 
 def test_conform_gives_the_declared_columns_in_order(spark):
-    rows = small_table(spark, [("x", " 09 ", "1026.0", 16.25, 2**40)], "extra string, k string, n string, r double, big bigint")
+    rows = small_table(
+        spark, [("x", " 09 ", "1026.0", 16.25, 2**40)], "extra string, k string, n string, r double, big bigint"
+    )
     typed = conform(rows, "r decimal(5,1), n int, k string, big int")
     assert typed.dtypes == [("r", "decimal(5,1)"), ("n", "int"), ("k", "string"), ("big", "int")]
     assert typed.first() == (Decimal("16.3"), 1026, "09", None)
 
 
-@pytest.mark.parametrize(("key", "expected"), [(("id",), [(0, None), (1, 3)]), ((), [(0, 0), (1, 1), (0, 2), (1, 3), (0, None)])])
+@pytest.mark.parametrize(
+    ("key", "expected"), [(("id",), [(0, None), (1, 3)]), ((), [(0, 0), (1, 1), (0, 2), (1, 3), (0, None)])]
+)
 def test_versions_add_up_the_same_across_snapshots(spark, tmp_path, key, expected):
     table = VersionedTable(spark, str(tmp_path), "id int, n int", key, versions_per_snapshot=2)
     assert table.read().collect() == []
@@ -100,7 +106,18 @@ def test_editions_are_counted_once_and_a_stopped_run_resumes(spark, tmp_path, mo
         count_new_editions(directory, path, editions_per_commit=1)
     assert count_new_editions(directory, path) == ["2021-04", "2022-03"]
     assert count_new_editions(directory, path) == []
-    assert sorted(stored_counts(spark, path).collect()) == [("2020-03", "09", "624411", 1), ("2022-03", "09", "624411", 1)]
+    assert sorted(stored_counts(spark, path).collect()) == [
+        ("2020-03", "09", "624411", 1), ("2022-03", "09", "624411", 1)
+    ]
+
+
+def test_edition_files_may_differ_in_their_headers_and_are_opened_only_once(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("ID,Cve_Ent,Código act\n1,09,624411\n", encoding="latin-1")
+    (tmp_path / "new.csv").write_text("codigo_act_2023,id,cve_ent\n624411,2,09\n", encoding="latin-1")
+    old, new, path = (str(tmp_path / name) for name in ("old.csv", "new.csv", "counts"))
+    assert count_edition_files(spark, {"2016-01": [old]}, path) == ["2016-01"]
+    assert count_edition_files(spark, {"2016-01": ["archived.csv"], "2024-05": [old, new]}, path) == ["2024-05"]
+    assert dict(stored_counts(spark, path).select("edition", "facilities").collect()) == {"2016-01": 1, "2024-05": 2}
 
 
 def test_checkpoints_go_to_the_configured_shared_folder(spark):

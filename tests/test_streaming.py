@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from areastat.marketplace.matching import ServiceFinder
+from areastat.operators import joins
 from areastat.plans.market import Market
 from areastat.sources.tables import read_source_stream
 from areastat.sources.versioned import VersionedTable
 from areastat.streaming import facilities, marketplace
+from areastat.streaming.copies import without_nearby_copies
 from tests.support.results import settings
 from tests.support.tables import NEW_YEAR, arrow_table, by_key, source
 
@@ -61,7 +63,9 @@ def test_hours_count_once_across_a_stop_in_the_middle_of_a_batch(spark, tmp_path
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(VersionedTable, "commit", stop)
         marketplace.keep_link_hours(feed.rows, feed.table).awaitTermination()
-    feed.deliver(dict(id=1), dict(id=3, horas=5, creado_en=NEW_YEAR - timedelta(days=400)), dict(id=4, fecha=date(2999, 3, 9)))
+    feed.deliver(
+        dict(id=1), dict(id=3, horas=5, creado_en=NEW_YEAR - timedelta(days=400)), dict(id=4, fecha=date(2999, 3, 9))
+    )
     marketplace.keep_link_hours(feed.rows, feed.table).awaitTermination()
     totals = marketplace.link_hours_table(spark, feed.table).read().drop("last_logged_at")
     assert sorted(totals.collect()) == [(1, date(2026, 1, 1), 3, 9, 7), (1, date(2999, 3, 1), 1, 2, 2)]
@@ -71,7 +75,9 @@ def test_a_request_is_offered_only_what_existed_when_it_was_made(spark, tmp_path
     days = [NEW_YEAR + timedelta(days=number) for number in range(4)]
     tables = {
         "app_users": [dict(ageb=TRACT)],
-        "care_services": [dict(cuidadora_id=9, creado_en=days[1]), dict(creado_en=days[2]), dict(tarifa_min=95, creado_en=days[3])],
+        "care_services": [
+            dict(cuidadora_id=9, creado_en=days[1]), dict(creado_en=days[2]), dict(tarifa_min=95, creado_en=days[3])
+        ],
     }
     finder = ServiceFinder(Market(spark, lambda name: source(spark, name, *tables[name])).zoned_services)
     feed = Feed(spark, tmp_path, "care_requests")
@@ -82,14 +88,24 @@ def test_a_request_is_offered_only_what_existed_when_it_was_made(spark, tmp_path
     assert suggestions.collect() == [(0, None, None), (1, 1, 70), (2, 2, 100), (3, 3, 100)]
 
 
-def test_weekly_reports_ignore_self_ratings_and_links_not_accepted(spark, tmp_path):
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(30_000, numPartitions=1).selectExpr("IF(id % 1000 = 0, id, -1) AS id", "string(NULL) AS note")
+    thinned = without_nearby_copies(flood).collect()
+    assert set(thinned) == set(flood.distinct().collect()) and len(thinned) < 40
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_weekly_reports_ignore_self_ratings_and_links_not_accepted(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     tables = {"care_services": [{}], "match_decisions": [{}, dict(estado="pendiente")]}
     market = Market(spark, lambda name: source(spark, name, *tables[name]))
     feed = Feed(spark, tmp_path, "follow_ups")
     feed.deliver(dict(id=1, tipo="problema"), dict(id=2, tipo="evaluacion", puntuacion=2), dict(id=3, vinculacion_id=2))
     feed.deliver(dict(id=1, tipo="problema"), dict(id=4, tipo="evaluacion", puntuacion=5), dict(id=5))
     feed.deliver(dict(id=6, tipo="evaluacion", puntuacion=5, usuario_id=1, creado_en=NEW_YEAR + timedelta(days=4)))
-    query = marketplace.keep_problem_reports(feed.rows, market.decisions, market.services, feed.table, every="0 seconds")
+    query = marketplace.keep_problem_reports(
+        feed.rows, market.decisions, market.services, feed.table, every="0 seconds"
+    )
     query.processAllAvailable()
     query.stop()
     weeks = by_key(marketplace.problem_reports_table(spark, feed.table).read(), "week_start")
