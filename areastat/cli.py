@@ -16,13 +16,17 @@ from areastat.plans import registry
 from areastat.plans.market import Market
 from areastat.publishing.controls import ControlFigure, check_figures
 from areastat.publishing.lookups import Indicators
+from areastat.publishing.store import ConstraintError
 from areastat.session import build_session
 from areastat.sources.delimited import write_csv
 from areastat.sources.documents import write_documents
 from areastat.sources.tables import read_source, read_source_stream
+from areastat.sources.typed import MissingColumnsError
 from areastat.streaming import facilities, marketplace
 from areastat.supply.edition_counts import count_new_editions
 
+log = logging.getLogger(__name__)
+
 # The input table that feeds each stream.
 STREAM_SOURCES = {
     "facility_register": "establishments",
@@ -43,7 +47,7 @@ class UsageError(ValueError):
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit code: 1 if a control fails, else 0."""
+    """Run a command and return its exit code: 1 if the data fail a check or a control, else 0."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -52,6 +56,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.command(options)
     except UsageError as problem:
         parser.error(str(problem))
+    except (FileNotFoundError, MissingColumnsError, ConstraintError) as problem:
+        log.error("%s", problem)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -108,8 +108,7 @@ def tract_covariates(tract_rows: DataFrame, access: DataFrame) -> DataFrame:
     analysed = tract_rows.join(access.select("tract_key"), "tract_key", "left_semi")
     known = materialize(from_census(analysed, "tract_key", "municipality_key"))
     medians = exact_quantiles(known, ["municipality_key"], {f"median_{name}": Quantile(name) for name in COVARIATES})
-    # One row per municipality, and a municipality key has five digits.
-    return known.join(F.broadcast(medians), "municipality_key").selectExpr(
+    return known.join(materialize(medians), "municipality_key").selectExpr(
         "tract_key",
         *(f"coalesce({name}, median_{name}) AS {name}" for name in COVARIATES),
         f"{' OR '.join(f'{name} IS NULL' for name in COVARIATES)} AS imputed",

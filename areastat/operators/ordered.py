@@ -45,6 +45,7 @@ def with_running(frame: DataFrame, keys: Sequence[str], order: Order, columns: M
 
 
 def _carried_over(sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """What each group brings into a slice from earlier ones. This window sees one row per slice of a group."""
     totals = [F.expr(f"{running.function}({running.value}) AS {name}") for name, running in columns.items()]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: F.expr(f"{running.function}({name})").over(earlier) for name, running in columns.items()}

@@ -47,7 +47,6 @@ def broken_rules(frame: DataFrame, keep: Sequence[str], breaches: Mapping[str, s
 def later_repeats(frame: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The rows that share their key with a row of lower ``order``. Reads ``frame`` twice."""
     ends = frame.groupBy(*key).agg(F.expr(f"min({order}) AS _first"), F.expr(f"max({order}) AS _last"))
-    # Joined straight after its aggregation, this side would pin the partitions and a hot key could not be split.
     repeated = materialize(ends.where("_first < _last").drop("_last"))
     return frame.join(repeated, list(key)).where(f"{order} > _first").select(*frame.columns)
 

@@ -42,6 +42,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a reliable checkpoint, for plans that read it several times."""
+    """Compute a frame once into a reliable checkpoint.
+
+    This serves plans that read it several times. It also serves an aggregate that is joined back to
+    rows with a hot key: left in the plan, it would pin the partitions, and Spark could not split that key.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()

@@ -166,6 +166,11 @@ def test_the_command_line_refuses_options_that_do_not_fit(arguments):
     assert failure.value.code == 2
 
 
+def test_the_command_line_names_a_missing_table(spark, tmp_path, caplog):
+    assert cli.main(["run", "census_areas", "--input", str(tmp_path)]) == 1
+    assert "census.parquet" in caplog.text
+
+
 def test_the_command_line_keeps_streams_and_edition_counts(spark, tmp_path, capsys):
     folder = write_tables(tmp_path / "in", establishments=[dict(codigo_act="624411")])
     source(spark, "work_hours", {}).write.parquet(f"{tmp_path}/landing")
