@@ -21,7 +21,7 @@ from areastat.functions.territory import KEY_LENGTHS
 from areastat.marketplace import rules
 from areastat.marketplace.exports import OPEN
 from areastat.marketplace.rules import FULL, PARTIAL, PRICE_POINTS, SCORE, TYPE_POINTS, UNKNOWN, ZONE_POINTS
-from areastat.operators.blocks import by_blocks_covering, by_blocks_holding
+from areastat.operators.blocks import Blocks
 from areastat.operators.ordered import Running, top_rows, with_running
 from areastat.operators.reshape import spread_out, to_rows
 from areastat.workspace import materialize
@@ -58,18 +58,14 @@ def _pooled_requests(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("*", "wanted_type AS care_type", f"inline({pools})")
 
 
-def _highest_tariff(services: DataFrame) -> int:
-    return services.agg(F.max("tariff_max")).first()[0] or 0
-
-
-def _shelved(services: DataFrame, highest_tariff: int, *further: str) -> DataFrame:
-    filed = _pooled_services(by_blocks_holding(spread_out(services, "service_id"), "tariff_max", highest_tariff))
+def _shelved(services: DataFrame, tariffs: Blocks, *further: str) -> DataFrame:
+    filed = _pooled_services(tariffs.holding(spread_out(services, "service_id")))
     return filed.selectExpr(*_SHELF, *_SHELF_ORDER, "tariff_max", "service_zone", *further)
 
 
-def _visits(requests: DataFrame, highest_tariff: int) -> DataFrame:
+def _visits(requests: DataFrame, tariffs: Blocks) -> DataFrame:
     within_and_above = [("budget_min", "budget_max"), ("budget_max + 1L", None)]
-    return _pooled_requests(by_blocks_covering(requests, within_and_above, highest_tariff))
+    return _pooled_requests(tariffs.covering(requests, within_and_above))
 
 
 def _open(requests: DataFrame) -> DataFrame:
@@ -89,16 +85,12 @@ def top_services(
     decided = _decided_pairs(decisions)
     # At worst every decided service stands at the front of a shelf, so a request looks that much deeper.
     depths = decided.groupBy("request_id").agg(F.expr(f"count(*) + {limit} AS depth"))
-    highest_tariff, deepest = run_together(
-        requests.sparkSession, lambda: _highest_tariff(services), lambda: depths.agg(F.max("depth")).first()[0]
-    )
-    shelves = top_rows(
-        _shelved(services, highest_tariff), _SHELF, _SHELF_ORDER, deepest or limit, "position"
+    tariffs, (deepest,) = run_together(
+        requests.sparkSession, lambda: Blocks(services, "tariff_max"), depths.agg(F.max("depth")).first
     )
+    shelves = top_rows(_shelved(services, tariffs), _SHELF, _SHELF_ORDER, deepest or limit, "position")
     searching = spread_out(_open(requests), "request_id").join(depths, "request_id", "left").fillna({"depth": limit})
-    visits = _visits(searching, highest_tariff).selectExpr(
-        "*", f"explode(sequence(0L, (depth - 1) div {_PAGE})) AS page"
-    )
+    visits = _visits(searching, tariffs).selectExpr("*", f"explode(sequence(0L, (depth - 1) div {_PAGE})) AS page")
     # A service of the request's own tract also stands in the municipality's pool, and is taken only once.
     found_in_tract = f"reach = {_MUNICIPALITY} AND service_zone = request_zone"
     candidates = (
@@ -123,10 +115,10 @@ class ServiceFinder:
     """Finds the best service that existed when a request was made, for batch after batch of requests."""
 
     def __init__(self, services: DataFrame):
-        self._highest_tariff = _highest_tariff(services)
+        self._tariffs = Blocks(services, "tariff_max")
         # Only a service that led its shelf on the day it appeared can ever be first on it.
         rank = f"struct({', '.join(_SHELF_ORDER)})"
-        shelved = _shelved(services, self._highest_tariff, "offered_at")
+        shelved = _shelved(services, self._tariffs, "offered_at")
         so_far = with_running(shelved, _SHELF, ["offered_at", *_SHELF_ORDER], {"leader": Running("min", rank)})
         self._leaders = materialize(so_far.where("leader.service_id = service_id").drop("leader"))
 
@@ -134,7 +126,7 @@ class ServiceFinder:
         """One row per request with its best service and the score; both null if there is none."""
         fits = "offered_at <= requested_at AND tariff_min <= budget_max"
         candidates = (
-            _visits(spread_out(requests, "request_id"), self._highest_tariff)
+            _visits(spread_out(requests, "request_id"), self._tariffs)
             .join(self._leaders, _SHELF)
             .where(fits)
             .selectExpr("request_id", *_SHELF_ORDER, f"{SCORE} AS score")

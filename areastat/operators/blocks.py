@@ -12,32 +12,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from areastat.functions.expressions import literals
 
-def _block_id(position: str) -> str:
-    return f"({position}) * 64 + _bits"
-
-
-def _by_size(frame: DataFrame, largest: int) -> DataFrame:
-    return frame.selectExpr("*", f"explode(sequence(0, {(largest + 1).bit_length() - 1})) AS _bits")
+_SIZES = 64
 
 
-def by_blocks_holding(frame: DataFrame, number: str, largest: int) -> DataFrame:
-    """Repeat each row for every ``block`` in which its number, from 0 to ``largest``, lies."""
-    position = f"shiftright(bigint({number}) + 1, _bits)"
-    return _by_size(frame, largest).where(f"{position} > 0").selectExpr(
-        *frame.columns, f"{_block_id(position)} AS block"
-    )
-
-
-def by_blocks_covering(frame: DataFrame, ranges: Sequence[tuple[str, str | None]], largest: int) -> DataFrame:
-    """Repeat each row for every ``block`` of its ranges. These include their ends; one without an upper end is open."""
-    ceiling = 1 << (largest + 1).bit_length()
-    blocks = []
-    for low, high in ranges:
-        end = f"{ceiling}L" if high is None else f"least(bigint({high}) + 2, {ceiling}L)"
-        first, last = f"(shiftright(bigint({low}), _bits) + 1)", f"(shiftright({end}, _bits) - 1)"
-        # Of the blocks of one size that fit in a range, only those at its ends can lack their sibling.
-        blocks.append(f"IF({first} <= {last} AND {first} % 2 = 1, {_block_id(first)}, NULL)")
-        blocks.append(f"IF({first} <= {last} AND {last} % 2 = 0, {_block_id(last)}, NULL)")
-    candidates = _by_size(frame, largest).selectExpr(*frame.columns, f"explode(array({', '.join(blocks)})) AS block")
-    return candidates.where("block IS NOT NULL")
+def _block_id(position: str) -> str:
+    return f"({position}) * {_SIZES} + _bits"
+
+
+class Blocks:
+    """The blocks for one column of a frame, whose numbers are never negative."""
+
+    def __init__(self, frame: DataFrame, number: str):
+        self._shifted = f"(bigint({number}) + 1)"
+        # The powers of two that the numbers reach without reaching the next. There are at most 63.
+        reached = frame.selectExpr(f"length(bin({self._shifted})) - 1").distinct()
+        self._powers = {power for (power,) in reached.collect()} or {0}
+
+    def holding(self, frame: DataFrame) -> DataFrame:
+        """Repeat each row for every ``block`` in which its number lies."""
+        position = f"shiftright({self._shifted}, _bits)"
+        listed = self._by_size(frame).where(f"{position} > 0")
+        return listed.selectExpr(*frame.columns, f"{_block_id(position)} AS block")
+
+    def covering(self, frame: DataFrame, ranges: Sequence[tuple[str, str | None]]) -> DataFrame:
+        """Repeat each row for every ``block`` of its ranges, which include their ends or have no upper one."""
+        ceiling = 2 ** (max(self._powers) + 1)
+        blocks = []
+        for low, high in ranges:
+            end = f"{ceiling}L" if high is None else f"least(bigint({high}) + 2, {ceiling}L)"
+            first, last = f"(shiftright(bigint({low}), _bits) + 1)", f"(shiftright({end}, _bits) - 1)"
+            # Of the blocks of one size that fit in a range, only those at its ends can lack their sibling.
+            blocks.append(f"IF({first} <= {last} AND {first} % 2 = 1, {_block_id(first)}, 0)")
+            blocks.append(f"IF({first} <= {last} AND {last} % 2 = 0, {_block_id(last)}, 0)")
+        # A few very large numbers would otherwise send every open range to all the empty blocks below them.
+        empty = [0, *(_SIZES + power for power in range(max(self._powers)) if power not in self._powers)]
+        candidates = self._by_size(frame).selectExpr(*frame.columns, f"explode(array({', '.join(blocks)})) AS block")
+        return candidates.where(f"block NOT IN ({literals(empty)})")
+
+    def _by_size(self, frame: DataFrame) -> DataFrame:
+        return frame.selectExpr("*", f"explode(sequence(0, {max(self._powers)})) AS _bits")

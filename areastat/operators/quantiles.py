@@ -1,6 +1,6 @@
 """Exact quantiles per group, in bounded memory however large a group is.
 
-Groups are counted first. One within the limit is gathered in a task and sorted. The rows of a
+Groups are counted first. An ordinary one is gathered in a task and sorted. The rows of a
 crowded group stay where they are: mergeable sketches narrow down a bracket around the wanted
 rank, and the values outside it are moved onto its ends. That changes no order statistic inside
 the bracket, so the answer stays exact while only few distinct values have to meet.
@@ -16,7 +16,9 @@ from areastat.functions.expressions import literal, literals
 from areastat.operators.joins import join_unskewed
 from areastat.workspace import materialize
 
+# A group is crowded above this many rows, or above a tenth of them if it has a dominant share of all rows.
 GROUP_LIMIT = 200_000
+_DOMINANT_SHARE = 0.2
 
 # A sketch marks this many equal steps across a bracket, each mark off by a quarter step at most.
 _STEPS = 256
@@ -53,15 +55,18 @@ def exact_quantiles(
         results = [_quantile_of_sorted(name, quantile) for name, quantile in quantiles.items()]
         return counted(rows.repartition(*keys)).groupBy(*keys).agg(*aggregates, *results)
 
-    crowded = materialize(frame.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {group_limit}"))
-    if crowded.isEmpty():
+    sizes = materialize(frame.groupBy(*keys).agg(F.expr("count(*) AS _rows")))
+    inside, total = sizes.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_rows), 0)").first()
+    limit = min(group_limit, max(group_limit // 10, int(total * _DOMINANT_SHARE)))
+    if inside <= limit:
         return by_sorting(frame)
 
-    groups, inside = crowded.selectExpr("count(*)", "max(_rows)").first()
+    crowded = sizes.where(f"_rows > {limit}")
+    groups = crowded.count()
     rows = materialize(counted(join_unskewed(frame, crowded, groups, keys, "left_semi")))
     everything = F.expr("named_struct('low', double('-inf'), 'high', double('inf'))")
     bracketed = rows.withColumns({_bracket(name): everything for name in quantiles})
-    while inside > group_limit:
+    while inside > limit:
         brackets = bracketed.groupBy(*keys).agg(*(_narrower_bracket(name, q) for name, q in quantiles.items()))
         bracketed = join_unskewed(rows, materialize(brackets), groups, keys, "inner")
         inside //= _NARROWING

@@ -1,6 +1,6 @@
 import pytest
 
-from areastat.operators.blocks import by_blocks_covering, by_blocks_holding
+from areastat.operators.blocks import Blocks
 from areastat.operators.reshape import small_table
 
 
@@ -8,10 +8,10 @@ from areastat.operators.reshape import small_table
 def test_a_number_meets_a_range_in_exactly_one_block_if_it_lies_in_it(spark, numbers):
     ends = [*numbers, max(numbers) + 3]
     ranges = [(low, high) for low in ends for high in ends]
-    filed = by_blocks_holding(small_table(spark, [(n,) for n in numbers], "number bigint"), "number", max(numbers))
-    table = small_table(spark, ranges, "low bigint, high bigint")
+    rows = small_table(spark, [(n,) for n in numbers], "number bigint")
+    blocks, table = Blocks(rows, "number"), small_table(spark, ranges, "low bigint, high bigint")
     closed, unbounded = (
-        sorted(by_blocks_covering(table, [("low", high)], max(numbers)).join(filed, "block").drop("block").collect())
+        sorted(blocks.covering(table, [("low", high)]).join(blocks.holding(rows), "block").drop("block").collect())
         for high in ("high", None)
     )
     assert closed == [(low, high, n) for low, high in ranges for n in numbers if low <= n <= high]
