@@ -21,7 +21,7 @@ STANDARD_SCENARIOS = {
 def households_in_need(access: DataFrame, households: DataFrame) -> DataFrame:
     """Per zone, its dependants and the households they live in.
 
-    The census counts people, not the households that care for them. The survey's national number
+    The census counts people, not the households that care for them. The roster's national number
     of people in need per such household converts one into the other.
     """
     per_household = households.where("in_need > 0").agg(weighted_mean("in_need")).scalar()

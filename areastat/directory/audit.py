@@ -10,7 +10,7 @@ from areastat.operators.reshape import to_long
 
 _SIX_DIGITS = literal(r"\A[0-9]{6}\z")
 
-# What breaks each rule that can be judged from an establishment's own rows.
+# What breaks each rule that can be told from an establishment's own rows.
 _ROW_RULES = {
     "repeated_id": "copies > 1",
     "bad_activity_code": "NOT valid_code",

@@ -13,7 +13,7 @@ from areastat.workspace import materialize
 
 _BOTH_EXIST = "requester_id IS NOT NULL AND carer_id IS NOT NULL"
 
-# What breaks each rule that can be judged from a record and the rows it points to.
+# What breaks each rule that can be told from a record and the rows it points to.
 DECISION_BREACHES = {
     "missing_reference": f"NOT ({_BOTH_EXIST})",
     "type_mismatch": "wanted_type != offered_type",

@@ -1,4 +1,4 @@
-"""The eleven covariates of the model, for a woman in the survey and as averages for an area.
+"""The eleven covariates of the model, for an interviewed woman and as averages for an area.
 
 Only traits that the census also publishes per tract are used. That is what lets a linear model of
 single women be applied to the averages of an area.
@@ -77,7 +77,7 @@ def describe(women: DataFrame) -> DataFrame:
 
 
 def state_averages(women: DataFrame, respondents: DataFrame, households: DataFrame) -> DataFrame:
-    """Each state's hours and covariates from the survey, each over the population that the census uses for it."""
+    """Each state's hours and covariates from its respondents, each over the population that the census uses for it."""
     of_women = women.groupBy("state_key").agg(
         *(weighted_mean(name).alias(name) for name in ("hours", "age_15_24", "age_50_59", "urban"))
     )

@@ -32,7 +32,7 @@ def care_hours_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def state_survey_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's covariates from the survey, over the same populations as the census would publish them."""
+    """Each state's covariates from its respondents, over the same populations as the census would publish them."""
     study = Study.open(spark, data_dir)
     return covariates.state_averages(study.women, study.respondents, study.households)
 
@@ -58,12 +58,12 @@ def tract_model_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factor that makes the model match the survey's mean hours in each state."""
+    """The factor that makes the model match the reported mean hours in each state."""
     return Study.open(spark, data_dir).state_calibration
 
 
 def tract_care_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated weekly unpaid care hours in every analysed tract, calibrated to the survey."""
+    """Estimated weekly unpaid care hours in every analysed tract, calibrated to the reported hours."""
     return Study.open(spark, data_dir).tract_care_hours
 
 

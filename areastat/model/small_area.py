@@ -1,4 +1,4 @@
-"""Care hours estimated for tracts, which the survey is too thin to measure directly."""
+"""Care hours estimated for tracts, for which the time-use sample is too thin."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ HOURS_PER_WORKING_DAY = 8
 
 
 def calibration(state_rows: DataFrame, women: DataFrame, fit: LinearFit | None) -> DataFrame:
-    """Per state, the factor that makes the model, applied to its census totals, match the survey's mean."""
+    """Per state, the factor that makes the model, applied to its census totals, match the reported mean hours."""
     surveyed = women.groupBy("state_key").agg(weighted_mean("hours").alias("survey_hours"))
     return (
         from_census(state_rows, "state_key")

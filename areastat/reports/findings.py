@@ -1,4 +1,4 @@
-"""Headline findings of the surveys, chosen so that a small sample never leads."""
+"""Headline findings on time use and carers, chosen so that a small sample never leads."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from areastat.operators.reshape import to_long
 from areastat.surveys.microdata import ALL_CARE
 from areastat.surveys.time_use import PRECISE_PARTICIPANTS
 
-# The answer of the survey of carers behind each national finding.
+# The answer of the carer survey behind each national finding.
 CARER_FINDINGS = {
     "searched": "theme = 'search' AND category = '1'",
     "first_reason": "theme = 'reasons' AND list_order = 1",

@@ -1,13 +1,15 @@
 """The table of headline figures. No figure enters it without a unit, a level and a source."""
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areastat.functions.expressions import recode
 from areastat.functions.rounding import half_up, settled
 from areastat.functions.territory import NATIONAL, level_of
+from areastat.functions.text import clean, to_number, to_rate
 from areastat.operators.reshape import stack, to_long
 from areastat.reports.findings import CARER_FINDINGS
 from areastat.surveys.microdata import ALL_CARE
@@ -20,6 +22,15 @@ class Figure(NamedTuple):
     source: str
 
 
+class Origin(NamedTuple):
+    """The context that the figures of one origin share."""
+
+    geo_level: str
+    source: str
+
+
+LABEL_SEPARATOR = "·"
+
 FIGURES = {
     "pct_women": Figure("%", "time_use"),
     "hours_women": Figure("hours", "time_use"),
@@ -89,7 +100,6 @@ def described(figures: DataFrame) -> DataFrame:
 
     Figures without a value are left out, and one with no known source fails the query.
     """
-    source = recode("figure", {name: figure.source for name, figure in FIGURES.items()})
     return figures.select(
         "scope",
         "figure",
@@ -97,5 +107,33 @@ def described(figures: DataFrame) -> DataFrame:
         "value_text",
         recode("figure", {name: figure.unit for name, figure in FIGURES.items()}).alias("unit"),
         level_of("scope").alias("geo_level"),
-        F.coalesce(source, F.expr("raise_error('No source is known for the figure ' || figure)")).alias("source"),
+        _known_source("figure", {name: figure.source for name, figure in FIGURES.items()}),
     ).where("value_num IS NOT NULL OR value_text IS NOT NULL")
+
+
+def from_labelled_text(rows: DataFrame, origins: Mapping[str, Origin], units: Sequence[tuple[str, str]]) -> DataFrame:
+    """Type a hand-kept list of figures: a ``key`` such as 'Census · women 15 to 59' and a ``value``, number or text.
+
+    The part of the key before the dot must be among ``origins``, or the query fails. A number gets the unit
+    of the first (phrase, unit) pair whose phrase its key contains, and otherwise none.
+    """
+    origin, label = (f"trim(get(split(key, '{LABEL_SEPARATOR}'), {part}))" for part in (0, 1))
+    is_text = to_number("value").isNull()
+    unit = F.when(is_text, "text")
+    for phrase, name in units:
+        unit = unit.when(F.col("key").contains(phrase), name)
+    return rows.select(
+        "key",
+        F.expr(f"{label} AS label"),
+        to_rate("value", precision=12).alias("value_num"),
+        F.when(is_text, clean("value")).alias("value_text"),
+        unit.alias("unit"),
+        recode(origin, {prefix: known.geo_level for prefix, known in origins.items()}).alias("geo_level"),
+        _known_source(origin, {prefix: known.source for prefix, known in origins.items()}),
+    )
+
+
+def _known_source(name: str, sources: Mapping[str, str]) -> Column:
+    return F.coalesce(
+        recode(name, sources), F.expr(f"raise_error('No source is known for ' || {name})")
+    ).alias("source")

@@ -11,6 +11,9 @@ UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 BYTE_ORDER_MARK = "﻿"
 
+# Stands for a field with nothing in it. With Spark's default, a quoted empty text would become null as well.
+_NO_VALUE = "\x00"
+
 # A header, doubled quotes inside quoted fields, and spaces that belong to the value.
 CSV_DIALECT = {
     "header": True,
@@ -29,7 +32,8 @@ def read_csv(
     A file whose values may hold line breaks cannot be split and is read by one task. Deliver
     large tables as many files, or say that there are no such values.
     """
-    text = spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=line_breaks_in_values).csv(path)
+    reader = spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=line_breaks_in_values, nullValue=_NO_VALUE)
+    text = reader.csv(path)
     names = [column_name(header) for header in text.columns]
     uses = Counter(names)
     unusable = [header for header, name in zip(text.columns, names, strict=True) if not name or uses[name] > 1]

@@ -1 +1 @@
-"""Weighted indicators from the time-use survey and the survey of carers."""
+"""Weighted indicators from the time-use survey and the carer survey."""

@@ -15,7 +15,7 @@ ACTIVITY_STATUSES = {"1": "employed", "2": "unemployed", "3": "retired", "4": "s
 YEARS_BEFORE_LEVEL = {"02": 0, "03": 6, "04": 9, "05": 9, "06": 9, "07": 12, "08": 12, "09": 16, "10": 16, "11": 18}
 MAX_SCHOOL_YEARS = 22
 
-# Weekly hours, under the names that the survey and the published tables give them.
+# Weekly hours, under the names that the source file and the published tables give them.
 ALL_WORK = "activ_prod_sin_cp"
 PAID_WORK = "activ_merc"
 HOUSEWORK = "trab_no_rem_hog"
@@ -66,7 +66,7 @@ def _school_years() -> Column:
 
 
 def carers(carer_survey: DataFrame) -> DataFrame:
-    """The typed rows of the survey of carers that carry weight. It has no geography."""
+    """The typed rows of the carer survey that carry weight. It has no geography."""
     answers = ("p5_6", "p6_42", *REASON_COLUMNS, "p6_46", "p6_47", "p6_48")
     parsed = carer_survey.withColumns(
         {

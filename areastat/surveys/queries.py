@@ -42,7 +42,7 @@ def carer_survey_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carer_theme_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per theme of the survey of carers: its base and its answers in order."""
+    """One document per theme of the carer survey: its base and its answers in order."""
     return carers.theme_report(Study.open(spark, data_dir).carer_survey_themes)
 
 

@@ -1,4 +1,4 @@
--- The rows of the survey of carers that carry weight, trimmed and typed.
+-- The rows of the carer survey that carry weight, trimmed and typed.
 SELECT CASE trim(sexo) WHEN '2' THEN 'women' WHEN '1' THEN 'men' END AS sex,
        TRY_CAST(regexp_extract(edad, '^[ 0-9.eE+-]+$') AS DOUBLE) AS age,
        TRY_CAST(regexp_extract(fac_cui, '^[ 0-9.eE+-]+$') AS DOUBLE) AS weight,

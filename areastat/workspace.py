@@ -5,24 +5,26 @@ one machine may do without that setting.
 """
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_first_use = threading.Lock()
+_choosing = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder of this application that every executor can reach."""
-    context = spark.sparkContext
-    with _first_use:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    with _choosing:
+        current = context.getCheckpointDir()
+        if current is None or (configured and posixpath.normpath(urlparse(configured).path or "/") not in current):
             context.setCheckpointDir(configured or single_machine_folder(context.master))
     return context.getCheckpointDir()
 

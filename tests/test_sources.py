@@ -21,7 +21,7 @@ from tests.support.tables import source
 def test_awkward_text_survives_a_trip_through_csv(spark, tmp_path, encoding):
     # Made-up strings: every combination of three characters that CSV dialects treat specially.
     texts = ["".join(letters) for letters in product('"\\,\n\r\t #\'ñ0', repeat=3)]
-    rows = [(text, str(number), text) for number, text in enumerate(texts)] + [(None, "none", None)]
+    rows = [(text, str(number), text) for number, text in enumerate(texts)] + [(None, "none", None), ("", "empty", "")]
     table = small_table(spark, rows, "first string, number string, last string")
     write_csv(table, str(tmp_path), encoding, byte_order_mark=encoding == UTF_8)
     assert_same_rows(read_csv(spark, str(tmp_path), encoding).toArrow(), table.toArrow())
