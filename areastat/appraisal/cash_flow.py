@@ -4,7 +4,7 @@ A month follows from its scenario's assumptions by formula, so nothing is simula
 Scenarios are dealt out before their months are generated, and the months never cross a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from areastat.functions.expressions import literal
 from areastat.operators.reshape import spread_out
 
-# What varies between scenarios, under our names and those of the scenario table.
-ASSUMPTIONS = {
+# The assumptions that the scenario table gives, with its names for them.
+SCENARIO_COLUMNS = {
     "households": "hogares_zona",
     "adoption": "adopcion",
     "family_hours": "horas_semana_familia",
@@ -25,125 +25,122 @@ ASSUMPTIONS = {
     "probability": "probabilidad",
 }
 
+HOURLY_COST = "(employer_cost_factor * wage + supplies_per_hour)"
+
 
 @dataclass(frozen=True)
 class Programme:
-    """What all scenarios share. Money is in pesos; prices are per hour and fixed costs per month."""
+    """The assumptions that hold where a scenario gives none. Prices are pesos per hour, fixed costs pesos per month."""
+
+    copayment: float = 60.0
+    wage: float = 55.0
+    discount_rate: float = 0.10
 
     horizon_months: int = 60
-    investment: float = 226_000
+    investment: float = 226_000.0
 
     pilot_months: int = 6
-    pilot_families: float = 15
+    pilot_families: float = 15.0
     pilot_carers: int = 6
 
-    carer_weekly_hours: float = 30
-    families_per_social_worker: float = 80
+    carer_weekly_hours: float = 30.0
+    families_per_social_worker: float = 80.0
     monthly_turnover: float = 0.03
-    training_per_carer: float = 3_500
+    training_per_carer: float = 3_500.0
 
     employer_cost_factor: float = 1.3
-    supplies_per_hour: float = 3
-    overhead: float = 48_700
-    social_worker_cost: float = 24_300
-
-    default_copayment: float = 60
-    default_wage: float = 55
-    default_discount_rate: float = 0.10
+    supplies_per_hour: float = 3.0
+    overhead: float = 48_700.0
+    social_worker_cost: float = 24_300.0
 
-    operating_capital_months: float = 3
+    operating_capital_months: float = 3.0
     contingency_share: float = 0.1
 
     review_month: int = 12
     review_share_of_break_even: float = 0.5
-    closing_cost_months: float = 2
+    closing_cost_months: float = 2.0
 
     def __post_init__(self) -> None:
         if not 0 < self.review_month <= self.horizon_months:
             raise ValueError("The review must fall within the horizon.")
 
-    @property
-    def hourly_cost(self) -> str:
-        """An expression for what an hour of care costs in a scenario."""
-        return f"({self.employer_cost_factor}D * wage + {self.supplies_per_hour}D)"
-
 
 def assumptions(scenarios: DataFrame, programme: Programme = Programme()) -> DataFrame:
-    """The scenario table under our column names, with the programme's defaults for what it leaves open."""
-    renamed = scenarios.selectExpr(
-        "id AS scenario_id", "plan_id", *(f"{theirs} AS {ours}" for ours, theirs in ASSUMPTIONS.items())
+    """The scenario table as ``scenario_id``, ``plan_id`` and a column for every assumption."""
+    renamed = (f"{theirs} AS {ours}" for ours, theirs in SCENARIO_COLUMNS.items())
+    return with_programme(scenarios.selectExpr("id AS scenario_id", "plan_id", *renamed), programme)
+
+
+def with_programme(scenarios: DataFrame, programme: Programme) -> DataFrame:
+    """Give scenarios the programme's value of every assumption that they lack or leave null."""
+    given = set(scenarios.columns)
+    return scenarios.withColumns(
+        {
+            name: F.expr(f"coalesce({name}, {literal(value)})" if name in given else literal(value))
+            for name, value in asdict(programme).items()
+        }
     )
-    defaults = {
-        "copayment": programme.default_copayment,
-        "wage": programme.default_wage,
-        "discount_rate": programme.default_discount_rate,
-    }
-    return renamed.fillna({name: float(value) for name, value in defaults.items()})
 
 
-def discounted(amount: str, month: str | int = "month_number", rate: str | float = "discount_rate") -> str:
+def discounted(amount: str, month: str = "month_number", rate: str = "discount_rate") -> str:
     """An expression for the value at month 0 of an amount in a later month, at a yearly rate."""
-    return f"({amount}) / pow(1 + {rate if isinstance(rate, str) else literal(rate)}, {month} / 12)"
+    return f"({amount}) / pow(1 + {rate}, ({month}) / 12)"
 
 
-def _families(month: str, p: Programme) -> str:
+def _families(month: str) -> str:
     """Clients stay at the pilot's number and then rise in a straight line to their target."""
-    pilot = f"{p.pilot_families}D"
-    target = f"greatest({pilot}, households * adoption)"
-    progress = f"(({month} - {p.pilot_months}) / (steady_month - {p.pilot_months}))"
-    return f"""CASE WHEN {month} <= {p.pilot_months} THEN {pilot}
-                    WHEN {month} >= steady_month THEN {target}
-                    ELSE {pilot} + ({target} - {pilot}) * {progress} END"""
+    progress = f"({month} - pilot_months) / (steady_month - pilot_months)"
+    return f"""CASE WHEN {month} <= 0 THEN 0
+                    WHEN {month} <= pilot_months THEN pilot_families
+                    WHEN {month} >= steady_month THEN target_families
+                    ELSE pilot_families + (target_families - pilot_families) * ({progress}) END"""
 
 
-def _staff(workload: str, capacity: float, at_least: int) -> str:
-    """The people that a workload needs. One that fits exactly must not hire another through rounding noise."""
-    return f"greatest({at_least}L, ceil(({workload}) / {capacity}D - 1e-9))"
+def _whole_people(need: str) -> str:
+    """A workload that fits its staff exactly must not hire one more through rounding noise."""
+    return f"ceil({need} - 1e-9)"
 
 
-def months(scenarios: DataFrame, programme: Programme = Programme()) -> DataFrame:
-    """A row for every month from 0 to the horizon of each row of ``assumptions``, whose columns it keeps."""
-    p = programme
+def _carers(families: str) -> str:
+    """The pilot's carers are trained out of the investment, so they are there before the first family."""
+    needed = _whole_people(f"{families} * family_hours / carer_weekly_hours")
+    return f"greatest(pilot_carers, {needed})"
 
-    def running(formula: str) -> str:
-        return f"IF(month_number = 0, 0, {formula})"
 
-    def carers(families: str) -> str:
-        return _staff(f"({families}) * family_hours", p.carer_weekly_hours, p.pilot_carers)
-
-    # The pilot's carers are trained out of the investment.
-    carers_before = f"IF(month_number = 1, {p.pilot_carers}, {carers(_families('month_number - 1', p))})"
-    hires = f"greatest(carers - {carers_before}, 0) + {p.monthly_turnover}D * carers"
+def months(scenarios: DataFrame) -> DataFrame:
+    """A row for every month from 0 to the horizon of each row of ``assumptions``, whose columns it keeps."""
+    hires = f"greatest(carers - {_carers(_families('month_number - 1'))}, 0) + monthly_turnover * carers"
+    social_workers = f"greatest(1, {_whole_people('families / families_per_social_worker')})"
     so_far = Window.partitionBy("scenario_id").orderBy("month_number").rowsBetween(Window.unboundedPreceding, 0)
     return (
         spread_out(scenarios, "scenario_id")
-        .selectExpr("*", f"explode(sequence(0, {p.horizon_months})) AS month_number")
-        .selectExpr("*", f"{running(_families('month_number', p))} AS families")
+        .selectExpr("*", "greatest(pilot_families, households * adoption) AS target_families")
+        .selectExpr("*", "explode(sequence(0, int(horizon_months))) AS month_number")
+        .selectExpr("*", "month_number > 0 AS running", f"{_families('month_number')} AS families")
         .selectExpr(
             "*",
             "families * family_hours * 52 / 12 AS hours",
-            f"{running(carers('families'))} AS carers",
-            f"{running(_staff('families', p.families_per_social_worker, 1))} AS social_workers",
+            f"IF(running, {_carers('families')}, 0) AS carers",
+            f"IF(running, {social_workers}, 0) AS social_workers",
         )
         .selectExpr(
             "*",
             "hours * (copayment + subsidy) AS revenue",
-            f"hours * {p.hourly_cost} AS variable_cost",
-            f"{running(f'{p.overhead}D + {p.social_worker_cost}D * social_workers')} AS fixed_cost",
-            f"{running(f'{p.training_per_carer}D * ({hires})')} AS training_cost",
-        )
-        .selectExpr(
-            "*", f"IF(month_number = 0, -{p.investment}D, revenue - variable_cost - fixed_cost - training_cost) AS flow"
+            f"hours * {HOURLY_COST} AS variable_cost",
+            "IF(running, overhead + social_worker_cost * social_workers, 0) AS fixed_cost",
+            f"training_per_carer * ({hires}) AS training_cost",
         )
+        .selectExpr("*", "IF(running, revenue - variable_cost - fixed_cost - training_cost, -investment) AS flow")
         .withColumns(
             {
                 "cumulative": F.sum("flow").over(so_far),
                 "discounted_cumulative": F.sum(F.expr(discounted("flow"))).over(so_far),
             }
         )
+        .drop("target_families", "running")
     )
 
 
-def cash_flow(scenarios: DataFrame, programme: Programme = Programme()) -> DataFrame:
+def cash_flow(scenarios: DataFrame) -> DataFrame:
     """The monthly rows of every scenario without its assumptions."""
-    return months(scenarios, programme).drop("plan_id", *ASSUMPTIONS)
+    return months(scenarios).drop(*(name for name in scenarios.columns if name != "scenario_id"))

@@ -7,7 +7,7 @@ Spark computes only the part of it that they use.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.appraisal.cash_flow import ASSUMPTIONS, Programme, discounted, months
+from areastat.appraisal.cash_flow import HOURLY_COST, discounted, months
 from areastat.operators.rate_of_return import internal_rate_of_return
 
 APPRAISAL_COLUMNS = (
@@ -31,64 +31,60 @@ REVIEW_COLUMNS = ("review_families", "required_families", "closes", "npv_with_re
 RETURN_COLUMNS = ("monthly_irr", "annual_irr_pct")
 
 
-def totals(scenarios: DataFrame, programme: Programme, *further: str) -> DataFrame:
+def totals(scenarios: DataFrame, *further: str) -> DataFrame:
     """One row per scenario with its assumptions, the sums over its months and any ``further`` aggregates."""
 
-    def in_month(month: int, value: str) -> str:
+    def in_month(month: str, value: str) -> str:
         return f"max(IF(month_number = {month}, {value}, NULL))"
 
-    last, review = programme.horizon_months, programme.review_month
+    steady = ("families", "hours", "carers", "fixed_cost")
     aggregates = [
-        *(F.expr(f"first({name}) AS {name}") for name in ("plan_id", *ASSUMPTIONS)),
-        F.expr(f"sum({discounted('flow')}) AS npv"),
-        F.expr(f"sum({discounted('hours')}) AS discounted_hours"),
-        F.expr("sum(flow) AS net_profit"),
-        F.expr("min(IF(month_number > 0 AND cumulative >= 0, month_number, NULL)) AS payback_month"),
-        F.expr(
-            "min(IF(month_number > 0 AND discounted_cumulative >= 0, month_number, NULL)) AS discounted_payback_month"
-        ),
-        F.expr("-min(cumulative) AS max_deficit"),
-        *(F.expr(f"{in_month(last, name)} AS steady_{name}") for name in ("families", "hours", "carers", "fixed_cost")),
-        *(F.expr(f"{in_month(review, name)} AS review_{name}") for name in ("families", "fixed_cost")),
-        F.expr(f"{in_month(1, 'fixed_cost + variable_cost')} AS first_month_cost"),
-        F.expr(f"sum(IF(month_number <= {review}, flow, 0)) AS profit_to_review"),
-        F.expr(f"sum(IF(month_number <= {review}, {discounted('flow')}, 0)) AS npv_to_review"),
-        F.expr("sort_array(collect_list(struct(month_number, flow))).flow AS flows"),
-        *map(F.expr, further),
+        *(f"first({name}) AS {name}" for name in scenarios.columns if name != "scenario_id"),
+        f"sum({discounted('flow')}) AS npv",
+        f"sum({discounted('hours')}) AS discounted_hours",
+        "sum(flow) AS net_profit",
+        "min(IF(month_number > 0 AND cumulative >= 0, month_number, NULL)) AS payback_month",
+        "min(IF(month_number > 0 AND discounted_cumulative >= 0, month_number, NULL)) AS discounted_payback_month",
+        "-min(cumulative) AS max_deficit",
+        *(f"{in_month('horizon_months', name)} AS steady_{name}" for name in steady),
+        *(f"{in_month('review_month', name)} AS review_{name}" for name in ("families", "fixed_cost")),
+        f"{in_month('1', 'fixed_cost + variable_cost')} AS first_month_cost",
+        "sum(IF(month_number <= review_month, flow, 0)) AS profit_to_review",
+        f"sum(IF(month_number <= review_month, {discounted('flow')}, 0)) AS npv_to_review",
+        "sort_array(collect_list(struct(month_number, flow))).flow AS flows",
+        *further,
     ]
-    return months(scenarios, programme).groupBy("scenario_id").agg(*aggregates)
+    return months(scenarios).groupBy("scenario_id").agg(*map(F.expr, aggregates))
 
 
-def with_break_even(scenario_totals: DataFrame, programme: Programme) -> DataFrame:
+def with_break_even(scenario_totals: DataFrame) -> DataFrame:
     """Add the hourly margin, the demand that covers the fixed costs, and whether the review ``closes`` the scenario."""
     return (
-        scenario_totals.selectExpr("*", f"copayment + subsidy - {programme.hourly_cost} AS margin")
+        scenario_totals.selectExpr("*", f"copayment + subsidy - {HOURLY_COST} AS margin")
         .selectExpr("*", "IF(margin > 0, steady_fixed_cost / margin, NULL) AS break_even_hours")
         .selectExpr("*", "try_divide(break_even_hours, family_hours * 52 / 12) AS break_even_families")
-        .selectExpr("*", f"{programme.review_share_of_break_even}D * break_even_families AS required_families")
+        .selectExpr("*", "review_share_of_break_even * break_even_families AS required_families")
         .selectExpr("*", "coalesce(review_families < required_families, true) AS closes")
     )
 
 
-def outcomes(scenarios: DataFrame, programme: Programme = Programme()) -> DataFrame:
+def outcomes(scenarios: DataFrame) -> DataFrame:
     """One row per scenario with its assumptions and all appraisal, review and return columns.
 
     A scenario that closes keeps its flows up to the review and pays for winding up a month later.
     """
-    closing_cost = f"{programme.closing_cost_months}D * review_fixed_cost"
-    discounted_closing_cost = discounted(closing_cost, programme.review_month + 1)
+    closing_cost = "closing_cost_months * review_fixed_cost"
     return (
-        with_break_even(totals(scenarios, programme), programme)
+        with_break_even(totals(scenarios))
         .withColumn("monthly_irr", internal_rate_of_return("flows"))
         .selectExpr(
             "*",
             "100 * (pow(1 + monthly_irr, 12) - 1) AS annual_irr_pct",
-            f"IF(closes, npv_to_review - {discounted_closing_cost}, npv) AS npv_with_review",
+            f"IF(closes, npv_to_review - {discounted(closing_cost, 'review_month + 1')}, npv) AS npv_with_review",
             f"IF(closes, profit_to_review - {closing_cost}, net_profit) AS net_profit_with_review",
-            f"{programme.investment}D AS investment",
-            f"{programme.operating_capital_months}D * first_month_cost AS operating_capital",
+            "operating_capital_months * first_month_cost AS operating_capital",
         )
-        .selectExpr("*", f"{programme.contingency_share}D * (investment + operating_capital) AS contingency")
+        .selectExpr("*", "contingency_share * (investment + operating_capital) AS contingency")
         .selectExpr("*", "investment + operating_capital + contingency AS capital_total")
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.appraisal.cash_flow import ASSUMPTIONS, Programme, discounted
+from areastat.appraisal.cash_flow import SCENARIO_COLUMNS, discounted
 from areastat.appraisal.outcomes import outcomes, totals, with_break_even
 from areastat.functions.expressions import literal
 from areastat.operators.reshape import to_long, to_rows
@@ -30,60 +30,51 @@ SETBACKS = {
 
 
 def sensitivity(
-    scenarios: DataFrame,
-    programme: Programme = Programme(),
-    rates: Sequence[float] = DISCOUNT_RATES,
-    subsidies: Sequence[float] = SUBSIDIES,
+    scenarios: DataFrame, rates: Sequence[float] = DISCOUNT_RATES, subsidies: Sequence[float] = SUBSIDIES
 ) -> DataFrame:
     """Value and review verdict of every scenario at each discount rate and each subsidy, one change at a time."""
-    at_rates = [f"sum({discounted('flow', rate=rate)}) AS npv_{index}" for index, rate in enumerate(rates)]
-    rate_name, subsidy_name = literal(ASSUMPTIONS["discount_rate"]), literal(ASSUMPTIONS["subsidy"])
-    cases = [(rate_name, f"{rate}D", f"npv_{index}", "subsidy") for index, rate in enumerate(rates)]
-    for subsidy in (f"{amount}D" for amount in subsidies):
-        cases.append((subsidy_name, subsidy, f"npv + ({subsidy} - subsidy) * discounted_hours", subsidy))
+    at_rates, cases = [], []
+    for index, rate in enumerate(map(literal, rates)):
+        at_rates.append(f"sum({discounted('flow', rate=rate)}) AS npv_{index}")
+        cases.append((literal(SCENARIO_COLUMNS["discount_rate"]), rate, f"npv_{index}", "subsidy"))
+    for subsidy in map(literal, subsidies):
+        npv = f"npv + ({subsidy} - subsidy) * discounted_hours"
+        cases.append((literal(SCENARIO_COLUMNS["subsidy"]), subsidy, npv, subsidy))
     columns = ("assumption", "setting", "npv", "subsidy")
-    changed = to_rows(totals(scenarios, programme, *at_rates), ["* EXCEPT (npv, subsidy)"], columns, cases)
-    return with_break_even(changed, programme).selectExpr(
-        "scenario_id", "assumption", "CAST(setting AS DECIMAL(4, 2)) AS setting", "npv", "closes"
-    )
+    changed = with_break_even(to_rows(totals(scenarios, *at_rates), ["* EXCEPT (npv, subsidy)"], columns, cases))
+    return changed.selectExpr("scenario_id", "assumption", "CAST(setting AS DECIMAL(4, 2)) AS setting", "npv", "closes")
 
 
-def break_even_subsidy(
-    scenarios: DataFrame, programme: Programme = Programme(), most: float = MAX_SUBSIDY
-) -> DataFrame:
+def break_even_subsidy(scenarios: DataFrame, most: float = MAX_SUBSIDY) -> DataFrame:
     """The lowest hourly subsidy, from 0 to ``most``, at which each scenario stops losing value."""
-    unsubsidised = totals(scenarios.withColumn("subsidy", F.lit(0.0)), programme)
+    unsubsidised = totals(scenarios.withColumn("subsidy", F.lit(0.0)))
     return unsubsidised.selectExpr("scenario_id", "try_divide(-npv, discounted_hours) AS needed").selectExpr(
         "scenario_id",
-        f"IF(needed <= 0, 0D, least(needed, {most}D)) AS subsidy",
-        f"IF(needed <= 0, 'not_needed', IF(needed <= {most}D, 'found', 'out_of_range')) AS outcome",
+        f"IF(needed <= 0, 0D, least(needed, {literal(most)})) AS subsidy",
+        f"IF(needed <= 0, 'not_needed', IF(needed <= {literal(most)}, 'found', 'out_of_range')) AS outcome",
     )
 
 
 def with_overrides(
-    scenarios: DataFrame,
-    variants: Mapping[str, Mapping[str, str | float]],
-    programme: Programme = Programme(),
-    staged_review: bool = True,
+    scenarios: DataFrame, variants: Mapping[str, Mapping[str, str | float]], staged_review: bool = True
 ) -> DataFrame:
     """The key figures of every scenario under each variant, which replaces some assumptions and keeps the others.
 
     With ``staged_review``, a variant that closes is valued as closed and has no return or payback.
     """
-    unknown = {name for overrides in variants.values() for name in overrides} - set(ASSUMPTIONS)
-    if unknown:
-        raise ValueError(f"Unknown assumptions: {', '.join(sorted(unknown))}.")
-    rows = {
-        variant: [f"double({overrides.get(name, name)})" for name in ASSUMPTIONS]
-        for variant, overrides in variants.items()
-    }
-    changed = to_long(scenarios, ["scenario_id", "plan_id"], ("variant", *ASSUMPTIONS), rows)
+    replaced = sorted({name for overrides in variants.values() for name in overrides})
+    if unknown := [name for name in replaced if name not in scenarios.columns]:
+        raise ValueError(f"Unknown assumptions: {', '.join(unknown)}.")
+    kept = [name for name in scenarios.columns if name not in replaced]
+    rows = {variant: [f"double({new.get(name, name)})" for name in replaced] for variant, new in variants.items()}
+    changed = to_long(scenarios, kept, ("variant", *replaced), rows)
     closes = "closes" if staged_review else "false"
-    return outcomes(changed.withColumn("scenario_id", F.struct("scenario_id", "variant")), programme).selectExpr(
+    return outcomes(changed.withColumn("scenario_id", F.struct("scenario_id", "variant"))).selectExpr(
         "scenario_id.*",
         f"IF({closes}, npv_with_review, npv) AS npv",
         f"{closes} AS closes",
-        *(f"IF({closes}, NULL, {name}) AS {name}" for name in ("annual_irr_pct", "payback_month")),
+        f"IF({closes}, NULL, annual_irr_pct) AS annual_irr_pct",
+        f"IF({closes}, NULL, payback_month) AS payback_month",
         "break_even_families",
         "steady_families",
         "max_deficit",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastat.appraisal.cash_flow import ASSUMPTIONS, Programme, assumptions
+from areastat.appraisal.cash_flow import SCENARIO_COLUMNS, Programme, with_programme
 from areastat.appraisal.outcomes import APPRAISAL_COLUMNS, outcomes
 from areastat.functions.expressions import literal
 from areastat.functions.weighted import weighted_mean
@@ -36,26 +36,25 @@ def households_in_need(access: DataFrame, households: DataFrame) -> DataFrame:
 
 def standard_scenarios(zones: DataFrame, programme: Programme = Programme()) -> DataFrame:
     """The assumptions of the three scenarios in every zone. A zone is a plan, and an id pairs it with a name."""
-    names = [ASSUMPTIONS[name] for name in STANDARD_ASSUMPTIONS]
     rows = {scenario: [f"{value}D" for value in values] for scenario, values in STANDARD_SCENARIOS.items()}
-    table = to_long(zones.where("households_in_need IS NOT NULL"), ["*"], ("scenario", *names), rows).selectExpr(
-        "struct(municipality_key, scenario) AS id",
+    sized = zones.where("households_in_need IS NOT NULL")
+    scenarios = to_long(sized, ["*"], ("scenario", *STANDARD_ASSUMPTIONS), rows).selectExpr(
+        "struct(municipality_key, scenario) AS scenario_id",
         "municipality_key AS plan_id",
-        f"households_in_need AS {ASSUMPTIONS['households']}",
-        *names,
-        *(f"double(NULL) AS {ASSUMPTIONS[name]}" for name in ("copayment", "wage", "discount_rate")),
+        "households_in_need AS households",
+        *STANDARD_ASSUMPTIONS,
     )
-    return assumptions(table, programme)
+    return with_programme(scenarios, programme)
 
 
 def programme_appraisal(zones: DataFrame, programme: Programme = Programme()) -> DataFrame:
     """A long table of the assumptions and results of each zone's scenarios, and of its expected value."""
     zone = Window.partitionBy("plan_id")
     expected = {name: F.expr(f"sum(probability * {name})").over(zone) for name in ("npv", "npv_with_review")}
-    results = outcomes(standard_scenarios(zones, programme), programme).select(
+    results = outcomes(standard_scenarios(zones, programme)).select(
         "*", "scenario_id.*", *(value.alias(f"expected_{name}") for name, value in expected.items())
     )
-    own = {ASSUMPTIONS[name]: name for name in STANDARD_ASSUMPTIONS}
+    own = {SCENARIO_COLUMNS[name]: name for name in STANDARD_ASSUMPTIONS}
     own |= {name: name for name in (*APPRAISAL_COLUMNS, "annual_irr_pct", "npv_with_review", "closes")}
     rows = [("scenario", literal(indicator), f"double({column})", "true") for indicator, column in own.items()]
     # All three scenarios of a zone carry its expected values; they are listed from one of them.

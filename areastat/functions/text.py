@@ -63,7 +63,7 @@ def to_month(name: str) -> Column:
 def without_accents(name: str) -> Column:
     """The text with plain letters for accented ones, so that Á sorts as A and ñ as n."""
     accented, plain = _plain_letters()
-    return F.regexp_replace(F.translate(F.expr(quoted(name)), accented, plain), r"[̀-ͯ]", "")
+    return F.regexp_replace(F.translate(F.expr(quoted(name)), accented, plain), r"[\u0300-\u036f]", "")
 
 
 def column_name(header: str) -> str:

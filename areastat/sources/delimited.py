@@ -9,7 +9,7 @@ from areastat.functions.text import column_name
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Stands for a field with nothing in it. With Spark's default, a quoted empty text would become null as well.
 _NO_VALUE = "\x00"

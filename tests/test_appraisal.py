@@ -79,8 +79,9 @@ def test_setbacks_start_from_each_scenario_as_planned(results, data_dir):
     assert planned.npv.tolist() == pytest.approx(planned.npv_with_review.tolist())
 
 
-def test_the_programme_itself_can_be_changed(realistic):
-    months = by_key(cash_flow(realistic, Programme(horizon_months=24, investment=1000, pilot_months=3)), "month_number")
+def test_the_programme_itself_can_be_changed(spark):
+    shorter = assumptions(source(spark, "scenarios", {}), Programme(horizon_months=24, investment=1000, pilot_months=3))
+    months = by_key(cash_flow(shorter), "month_number")
     assert (len(months), months[0].flow, months[3].families) == (25, -1000, 15)
     assert months[4].families == pytest.approx(15 + (188.3 - 15) / 15)
     with pytest.raises(ValueError, match="review"):
