@@ -16,19 +16,19 @@ DEFAULT_AS_OF = date(2026, 6, 30)
 def match_top_services(spark: SparkSession, data_dir: str, limit: int = matching.DEFAULT_LIMIT) -> DataFrame:
     """The ten best services not yet decided on, for every open request."""
     market = Market.open(spark, data_dir)
-    return matching.top_services(market.requests, market.zoned_services, market.decisions, limit)
+    return matching.top_services(*market.together("requests", "zoned_services", "decisions"), limit)
 
 
 def match_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much choice every open request has, which shows those that nobody nearby can serve."""
     market = Market.open(spark, data_dir)
-    return matching.candidate_counts(market.requests, market.zoned_services, market.decisions)
+    return matching.candidate_counts(*market.together("requests", "zoned_services", "decisions"))
 
 
 def match_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decided pair of request and service, explained by type, zone, price and schedule."""
     market = Market.open(spark, data_dir)
-    return matching.explanations(market.decisions, market.requests, market.zoned_services)
+    return matching.explanations(*market.together("decisions", "requests", "zoned_services"))
 
 
 def request_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,31 +56,31 @@ def hours_confirmation(
 def link_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every link stands in its six steps, as each of the two parties sees it."""
     market = Market.open(spark, data_dir)
-    return links.timeline(market.ledger, market.follow_ups)
+    return links.timeline(*market.together("ledger", "follow_ups"))
 
 
 def link_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per link and party with its current step, ledger, check-ins and that party's rating."""
     market = Market.open(spark, data_dir)
-    return links.overview(market.ledger, market.follow_ups)
+    return links.overview(*market.together("ledger", "follow_ups"))
 
 
 def link_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sent and received links, newest first, with the other party's contact once accepted."""
     market = Market.open(spark, data_dir)
-    return links.inboxes(market.links, market.users)
+    return links.inboxes(*market.together("links", "users"))
 
 
 def user_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services and requests that each user has published."""
     market = Market.open(spark, data_dir)
-    return listings.by_user(market.users, market.services, market.requests)
+    return listings.by_user(*market.together("users", "services", "requests"))
 
 
 def marketplace_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that break the application's rules on state, ownership and uniqueness."""
     market = Market.open(spark, data_dir)
-    return audit.rule_breaches(market.decisions, market.requests, market.services, market.hours, market.follow_ups)
+    return audit.rule_breaches(*market.together("decisions", "requests", "services", "hours", "follow_ups"))
 
 
 def marketplace_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,13 @@ def exact_quantiles(
         return rows.distinct() if distinct_rows else rows
 
     def by_sorting(rows: DataFrame) -> DataFrame:
-        results = [_quantile_of_sorted(name, quantile) for name, quantile in quantiles.items()]
-        return counted(rows.repartition(*keys)).groupBy(*keys).agg(*aggregates, *results)
+        lists = {f"_sorted_{quantile.column}": quantile.column for quantile in quantiles.values()}
+        gathered = (F.expr(f"sort_array(collect_list(double({value}))) AS {name}") for name, value in lists.items())
+        groups = counted(rows.repartition(*keys)).groupBy(*keys).agg(*aggregates, *gathered)
+        results = (
+            f"{quantile_of_sorted(f'_sorted_{q.column}', q.fraction)} AS {name}" for name, q in quantiles.items()
+        )
+        return groups.selectExpr("*", *results).drop(*lists)
 
     sizes = materialize(frame.groupBy(*keys).agg(F.expr("count(*) AS _rows")))
     inside, total = sizes.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_rows), 0)").first()
@@ -75,10 +80,11 @@ def exact_quantiles(
     return ordinary.unionByName(bracketed.groupBy(*keys).agg(*aggregates, *results))
 
 
-def _quantile_of_sorted(name: str, quantile: Quantile) -> Column:
-    ordered, position = f"sort_array(collect_list(double({quantile.column})))", _position(quantile)
-    below, above = (f"get({ordered}, int({end}({position})))" for end in ("floor", "ceil"))
-    return F.expr(f"{below} + ({position} - floor({position})) * ({above} - {below}) AS {name}")
+def quantile_of_sorted(values: str, fraction: float) -> str:
+    """An expression for the linearly interpolated quantile of a sorted array; null if that is empty."""
+    position = f"({literal(float(fraction))} * (size({values}) - 1))"
+    below, above = (f"get({values}, int({end}({position})))" for end in ("floor", "ceil"))
+    return f"({below} + ({position} - floor({position})) * ({above} - {below}))"
 
 
 def _bracket(name: str) -> str:
@@ -90,6 +96,10 @@ def _position(quantile: Quantile) -> str:
 
 
 def _narrower_bracket(name: str, quantile: Quantile) -> Column:
+    """An aggregate for the marks one step either side of the step that holds the wanted rank.
+
+    An end stays where it is if there is no such mark, or if too few values are left to need narrowing.
+    """
     value, low, high = f"double({quantile.column})", f"{_bracket(name)}.low", f"{_bracket(name)}.high"
     inside = f"IF({value} > {low} AND {value} < {high}, {value}, NULL)"
     fractions = literals(step / _STEPS for step in range(_STEPS + 1))
@@ -102,6 +112,7 @@ def _narrower_bracket(name: str, quantile: Quantile) -> Column:
 
 
 def _quantile_in_bracket(name: str, quantile: Quantile) -> Column:
+    """An aggregate for the quantile of the clamped values. Exact counts confirm that the bracket holds its rank."""
     value, low, high = f"double({quantile.column})", f"{_bracket(name)}.low", f"{_bracket(name)}.high"
     clamped = f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
     too_high = f"count_if({value} < {low}) > floor({_position(quantile)})"

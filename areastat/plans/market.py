@@ -19,7 +19,7 @@ class Market(Plan):
 
     @derived
     def zoned_services(self) -> DataFrame:
-        return exports.with_zone(self.services, self.users)
+        return exports.with_zone(*self.together("services", "users"))
 
     @derived
     def requests(self) -> DataFrame:
@@ -39,8 +39,8 @@ class Market(Plan):
 
     @derived
     def links(self) -> DataFrame:
-        return links.whole_links(self.decisions, self.requests, self.services)
+        return links.whole_links(*self.together("decisions", "requests", "services"))
 
     @derived
     def ledger(self) -> DataFrame:
-        return links.with_ledger(self.links, self.hours)
+        return links.with_ledger(*self.together("links", "hours"))

@@ -43,6 +43,12 @@ class Study(Plan):
     def facilities(self) -> DataFrame:
         return facilities.distinct_facilities(self.latest_listings)
 
+    @derived
+    def stored_facilities(self) -> DataFrame:
+        """What the access tables and reports need of the facilities, from one scan of the directory."""
+        columns = ("state_key", "municipality_key", "facility_type", "sector", "is_support", "lat", "lon")
+        return materialize(self.facilities.select(*columns))
+
     @derived
     def care_facilities(self) -> DataFrame:
         return facilities.checked_against_census(*self.together("facilities", "tracts"))
@@ -93,7 +99,7 @@ class Study(Plan):
 
     @derived
     def support_grid(self) -> SiteGrid:
-        return tracts.support_grid(self.facilities)
+        return tracts.support_grid(self.stored_facilities)
 
     @derived
     def tract_care_deserts(self) -> DataFrame:
@@ -103,14 +109,18 @@ class Study(Plan):
     def tract_support_access(self) -> DataFrame:
         return materialize(tracts.support_access(*self.together("tract_loads", "centres", "support_grid")))
 
+    @derived
+    def municipality_figures(self) -> DataFrame:
+        supply_demand = pressure.supply_and_demand(self.populations("municipality"), self.stored_facilities)
+        return materialize(municipalities.own_figures(supply_demand, self.care_load("municipality")))
+
     @derived
     def municipality_summary(self) -> DataFrame:
-        loads = self.care_load("municipality")
-        return materialize(municipalities.summary(self.municipality_supply_demand, loads, self.tract_support_access))
+        return municipalities.summary(*self.together("municipality_figures", "tract_support_access"))
 
     @derived
     def state_context(self) -> DataFrame:
-        return municipalities.state_context(self.municipality_summary, self.care_load("state"), self.facilities)
+        return municipalities.state_context(self.municipality_summary, self.care_load("state"), self.stored_facilities)
 
     # Time use and carers
 

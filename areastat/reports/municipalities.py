@@ -30,50 +30,37 @@ INDICATORS = (
 EXTREME_PLACES = 2
 
 
-def summary(supply_demand: DataFrame, municipality_loads: DataFrame, access: DataFrame) -> DataFrame:
-    """The published table of municipalities, with its figures rounded half to even as they are printed."""
+def own_figures(supply_demand: DataFrame, municipality_loads: DataFrame) -> DataFrame:
+    """Pressure and load of every municipality of the census, rounded half to even as they are printed."""
+    rates = ("pct_60_plus", "care_load", "pct_female_headed", "pct_women_inactive")
+    rounded = {
+        **{name: half_even(name) for name in rates},
+        "children_per_childcare": half_even("children_per_childcare", precision=10, places=0),
+        "elders_per_facility": half_even("elders_per_facility", precision=10, places=0),
+        "pct_public_childcare": half_even("pct_public_childcare", places=0),
+    }
     by_load = Window.partitionBy("state_key").orderBy(F.desc_nulls_last("care_load"))
-    loads = (
-        municipality_loads.drop("name")
-        .withColumns({name: half_even(name) for name in ("care_load", "pct_female_headed", "pct_women_inactive")})
+    return (
+        supply_demand.join(municipality_loads.drop("name"), "municipality_key")
+        .withColumns(rounded)
         .withColumn("load_rank", F.when(F.isnotnull("care_load"), F.rank().over(by_load)))
     )
+
+
+def summary(figures: DataFrame, access: DataFrame) -> DataFrame:
+    """The published table: the ``own_figures`` of each municipality beside what its analysed tracts show."""
     zones = access.groupBy("municipality_key").agg(
         F.expr("count(*) AS tracts"),
         F.expr("count_if(high_load) AS high_load_tracts"),
         F.expr("count_if(unsupported) AS unsupported_tracts"),
         F.expr("sum(IF(unsupported, women_15_59, 0)) AS unsupported_women"),
+        half_even("try_divide(100D * count_if(unsupported), count_if(high_load))").alias("pct_unsupported"),
     )
-    rounded = {
-        "pct_60_plus": half_even("pct_60_plus"),
-        "pct_unsupported": half_even("try_divide(100D * unsupported_tracts, high_load_tracts)"),
-        "children_per_childcare": half_even("children_per_childcare", precision=10, places=0),
-        "elders_per_facility": half_even("elders_per_facility", precision=10, places=0),
-        "pct_public_childcare": half_even("pct_public_childcare", places=0),
-    }
-    return (
-        supply_demand.join(zones, "municipality_key")
-        .join(loads, "municipality_key")
-        .withColumns(rounded)
-        .selectExpr(
-            "municipality_key",
-            "state_key",
-            "name",
-            "population",
-            "women_15_59",
-            "pct_60_plus",
-            "care_load",
-            "load_rank",
-            "pct_female_headed",
-            "pct_women_inactive",
-            *zones.columns[1:],
-            "pct_unsupported",
-            "childcare",
-            "elder_care",
-            "children_per_childcare",
-            "elders_per_facility",
-            "pct_public_childcare",
-        )
+    people = ("state_key", "name", "population", "women_15_59", "pct_60_plus")
+    load = ("care_load", "load_rank", "pct_female_headed", "pct_women_inactive")
+    supply = ("childcare", "elder_care", "children_per_childcare", "elders_per_facility", "pct_public_childcare")
+    return figures.join(zones, "municipality_key").select(
+        "municipality_key", *people, *load, *zones.columns[1:], *supply
     )
 
 

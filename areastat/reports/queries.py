@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from areastat.access import summaries
+from areastat.concurrency import run_together
 from areastat.directory.facilities import municipality_mix
 from areastat.plans.study import Study
 from areastat.reports import findings, municipalities, profiles
@@ -12,10 +13,7 @@ from areastat.workspace import materialize, scratch_folder
 
 def municipality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table of municipalities: census load, zones without support and pressure on supply."""
-    study = Study.open(spark, data_dir)
-    return municipalities.summary(
-        study.municipality_supply_demand, study.care_load("municipality"), study.tract_support_access
-    )
+    return Study.open(spark, data_dir).municipality_summary
 
 
 def municipality_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +52,14 @@ def municipality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def municipality_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one nested JSON profile per municipality, and return the stored documents."""
     study = Study.open(spark, data_dir)
+    positions, spread = run_together(
+        spark,
+        lambda: materialize(municipalities.positions(study.municipality_summary)),
+        lambda: materialize(summaries.load_spread(study.tract_support_access)),
+    )
+    funnel, mix = summaries.funnel(study.tract_support_access), municipality_mix(study.stored_facilities)
     documents = profiles.municipality_documents(
-        study.municipality_summary,
-        study.care_load("state"),
-        materialize(municipalities.positions(study.municipality_summary)),
-        materialize(summaries.load_spread(study.tract_support_access)),
-        summaries.funnel(study.tract_support_access),
-        municipality_mix(study.facilities),
+        study.municipality_summary, study.care_load("state"), positions, spread, funnel, mix
     )
     return store_documents(documents, f"{output_dir or scratch_folder(spark, 'reports')}/municipality_profiles")
 

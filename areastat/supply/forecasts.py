@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import literal, literals
+from areastat.functions.expressions import literals
 from areastat.functions.periods import semesters_after
 from areastat.operators import series_fit
+from areastat.operators.quantiles import quantile_of_sorted
 from areastat.operators.regression import error_metrics
 from areastat.operators.reshape import spread_out, to_long
 from areastat.supply.history import SERIES_KEY
@@ -91,11 +92,7 @@ def _with_intervals(series: DataFrame) -> DataFrame:
     """
     pairs = "greatest(size(values) - horizon, 0)"
     changes = f"zip_with(slice(values, horizon + 1, {pairs}), slice(values, 1, {pairs}), (late, early) -> late - early)"
-    bounds = {}
-    for name, fraction in INTERVAL_QUANTILES.items():
-        position = f"({literal(fraction)} * (size(changes) - 1))"
-        below, above = (f"get(changes, int({end}({position})))" for end in ("floor", "ceil"))
-        bounds[name] = F.expr(f"{_LAST} + {below} + ({position} - floor({position})) * ({above} - {below})")
+    bounds = {name: F.expr(f"{_LAST} + {quantile_of_sorted('changes', at)}") for name, at in INTERVAL_QUANTILES.items()}
     return (
         series.withColumn("horizon", _each_horizon(HORIZONS))
         .withColumn("semester", semesters_after("last_semester", "horizon"))

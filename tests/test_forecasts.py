@@ -49,6 +49,13 @@ def test_baselines_reproduce_the_published_forecast(series):
     assert rows["two_values", 2][4:] == (9, 19, None, None, None, None)
 
 
+def test_the_fitted_methods_reproduce_the_published_forecasts(series):
+    city = series.where("area_key = 'city'")
+    assert forecasts.smoothing_fits(city).first().forecast == pytest.approx(838)
+    assert forecasts.damped_trend_fits(city).first()[-3:] == pytest.approx((814.339, 790.797, 767.372), abs=0.001)
+    assert round(forecasts.arima_fits(city).first().forecast, 1) == 851.8
+
+
 def test_the_backtest_reproduces_the_published_errors(errors):
     city = errors[errors.area_key == "city"].set_index(["method", "horizon"])
     assert city.mape["naive"].to_dict() == pytest.approx({1: 2.9246135579, 3: 9.7919083880})

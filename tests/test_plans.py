@@ -1,4 +1,4 @@
-"""What reaches the files, and whether Spark can split a hot key in the joins that may have one."""
+"""What reaches the files, whether hot join keys are split, and what happens when shuffle files are lost."""
 
 import re
 from unittest.mock import patch
@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from areastat.marketplace import audit, links, listings, matching
 from areastat.plans.market import Market
+from areastat.plans.registry import all_queries
 from areastat.plans.study import Study
 from areastat.sources.tables import read_source
 from tests.support.results import physical_plan, settings
@@ -103,3 +104,13 @@ def test_a_hot_join_key_is_split_between_tasks(spark, large_dir, table, column,
     with settings(spark, AS_ON_A_CLUSTER), patch.object(ClassicDataFrame, "checkpoint", recorded):
         build(Study(spark, read), Market(spark, read)).checkpoint()
     assert any("skew=true" in plan for plan in executed)
+
+
+@pytest.mark.parametrize("name", ["unsupported_tract_ranking", "link_inboxes", "match_top_services"])
+def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, sample_dir, name):
+    result = all_queries()[name](spark, sample_dir)
+    before = sorted(result.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert sorted(result.collect()) == before
