@@ -15,7 +15,7 @@ from areastat.functions.weighted import weighted_mean
 from areastat.model.covariates import COVARIATES
 from areastat.operators.forest import Forests, ForestSettings
 from areastat.operators.ordered import with_row_number
-from areastat.operators.regression import GroupedMoments, LinearFit, error_metrics, prediction
+from areastat.operators.regression import CondensedRows, LinearFit, error_metrics, prediction
 from areastat.operators.reshape import small_table, to_long
 from areastat.workspace import materialize
 
@@ -28,9 +28,9 @@ _TEST_PART = 0
 _METRICS = ("rmse", "mae", "r2")
 
 
-def state_moments(women: DataFrame) -> GroupedMoments:
-    """The sums from which the linear model of all states, or of all but one, follows."""
-    return GroupedMoments.of(women, "state_key", COVARIATES, "hours")
+def condensed_states(women: DataFrame) -> CondensedRows:
+    """Each state's women in a few lines, from which the linear model of all states, or all but one, follows."""
+    return CondensedRows.of(women, "state_key", COVARIATES, "hours")
 
 
 def coefficient_table(spark: SparkSession, fit: LinearFit | None) -> DataFrame:
@@ -61,13 +61,13 @@ def _predicted(dealt: DataFrame, cases: DataFrame, parts: Sequence[int], setting
     """Add both models' hours to each case, from fits that saw neither the test nor the part named in ``forest``."""
     unseen = {part: {_TEST_PART, part} for part in parts}
     forests = Forests(dealt, COVARIATES, "hours", "person_key", settings)
-    moments, predicted = run_together(
+    condensed, predicted = run_together(
         dealt.sparkSession,
-        lambda: GroupedMoments.of(dealt, "part", COVARIATES, "hours"),
+        lambda: CondensedRows.of(dealt, "part", COVARIATES, "hours"),
         lambda: forests.predict(cases, "part", unseen, "forest_hours"),
     )
-    fits = " ".join(f"WHEN {part} THEN {prediction(moments.without(hidden).fit())}" for part, hidden in unseen.items())
-    return predicted.selectExpr("*", f"CASE forest {fits} END AS linear_hours")
+    fits = (f"WHEN {part} THEN {prediction(condensed.without(hidden).fit())}" for part, hidden in unseen.items())
+    return predicted.selectExpr("*", f"CASE forest {' '.join(fits)} END AS linear_hours")
 
 
 def holdout_predictions(women: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -108,11 +108,11 @@ def cross_validation(women: DataFrame, settings: ForestSettings = ForestSettings
     return scores.unionByName(to_long(folds, ["model"], ("evaluation", *_METRICS), figures), allowMissingColumns=True)
 
 
-def linear_without_each_state(moments: GroupedMoments, state_averages: DataFrame) -> DataFrame:
+def linear_without_each_state(condensed: CondensedRows, state_averages: DataFrame) -> DataFrame:
     """Each state's mean hours as the linear model of all other states predicts them from its averages."""
     rows = []
-    for state in moments.groups:
-        others = moments.without({state})
+    for state in condensed.groups:
+        others = condensed.without({state})
         fit = others.fit()
         rows.append((state, others.rows, [fit.constant, *fit.coefficients.values()] if fit else None))
     fits = small_table(state_averages.sparkSession, rows, "state_key string, training_women bigint, fit array<double>")
@@ -130,6 +130,7 @@ def forest_without_each_state(
     """Each state's mean hours by a forest of all other states, from its averages and from its single women."""
     # One row per state, and a state key has two digits.
     sizes = dict(women.groupBy("state_key").count().collect())
+    # Women who are alike make one case with a weight. The case without a weight is the state's averages.
     alike = women.groupBy("state_key", *COVARIATES).agg(F.expr("sum(weight) AS weight"))
     cases = alike.unionByName(state_averages, allowMissingColumns=True).withColumnRenamed("state_key", "forest")
     forests = Forests(women, COVARIATES, "hours", "person_key", settings)

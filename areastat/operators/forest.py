@@ -10,22 +10,20 @@ grow. So no tree is ever stored, collected or broadcast, and Spark just averages
 """
 
 import math
-import sys
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.functions.expressions import Scalar, literal, literals, recode
 from areastat.operators.reshape import spread_out
+from areastat.operators.shipping import ship_with_tasks
 from areastat.workspace import materialize
 
-# The code that grows trees travels with its tasks, so executors need only numpy and pandas.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # The share of different rows in a bootstrap sample. Drawing it without replacement counts no row twice in a leaf.
 _ROWS_PER_TREE = 0.632

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import literal
+from areastat.functions.expressions import literal, sums
 from areastat.operators.reshape import spread_out
 from areastat.workspace import materialize
 
@@ -87,7 +87,7 @@ def _tiles_in_reach(positions: DataFrame, spots: DataFrame, names: Sequence[str]
     box = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
     tiles = (
         spots.groupBy(*_TILE)
-        .agg(*map(F.expr, box), *(F.expr(f"sum({name}) AS {name}") for name in names))
+        .agg(*map(F.expr, box), *sums(*names))
         .withColumns({f"cell_{axis}": F.expr(f"floor(tile_{axis} / {_TILES_PER_CELL})") for axis in _AXES})
     )
     for axis in _AXES:

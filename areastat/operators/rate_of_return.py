@@ -1,15 +1,13 @@
 """The internal rate of return of cash flows held as arrays, found by bisection for a whole batch of rows at once."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# This code travels with its tasks, so executors need only numpy and pandas.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from areastat.operators.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The rates per period between which a root is sought, and when the search ends.
 RATE_RANGE = (-0.99, 1.0)

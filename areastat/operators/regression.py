@@ -1,23 +1,30 @@
-"""Weighted least squares from sums that Spark takes in one pass.
+"""Weighted least squares from one pass over the rows.
 
-The sums add up over groups of rows. One scan therefore serves the fit on all rows and every fit
-that leaves out a state or a fold, and only a small matrix per group leaves the cluster.
+Any set of rows can be condensed into a small triangular matrix, the R of its QR decomposition,
+that has the same least-squares solution; and such matrices can be stacked and condensed again.
+Spark condenses each group, so one scan serves the fit on all rows and every fit that leaves out a
+state or a fold. Sums of products would do the same, but lose twice as many digits when one
+enormous household makes the counts of its members nearly proportional.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areastat.functions.expressions import literal
+from areastat.operators.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 MAX_GROUPS = 10_000
 
-# Directions in which the standardised features vary less than this are exact dependencies, blurred by rounding.
-_RANK_TOLERANCE = 1e-11
+# Variation this small, relative to the size of a feature, is rounding noise.
+_NOISE = 1e-12
 
 
 class LinearFit(NamedTuple):
@@ -35,50 +42,34 @@ def prediction(fit: LinearFit | None) -> str:
     return f"({' + '.join([literal(fit.constant), *terms])})"
 
 
-class _Sums(NamedTuple):
-    rows: int
-    products: np.ndarray
-    lowest: np.ndarray
-    highest: np.ndarray
-
-
 @dataclass(frozen=True)
-class GroupedMoments:
-    """Per group, the weighted cross products of a constant, the features and the target."""
+class CondensedRows:
+    """Per group, the number of its rows and their triangular matrix over a constant, the features and the target."""
 
     features: Sequence[str]
-    groups: dict[Any, _Sums]
+    groups: dict[Any, tuple[int, np.ndarray]]
 
     @classmethod
-    def of(
-        cls, frame: DataFrame, group: str, features: Sequence[str], target: str, weight: str = "weight"
-    ) -> "GroupedMoments":
+    def of(cls, frame: DataFrame, group: str, features: Sequence[str], target: str, weight: str = "weight") -> Self:
         """Scan a frame without nulls in these columns. ``group`` must have few values, such as states or folds."""
-        terms = ["1D", *features, target]
-        upper = np.triu_indices(len(terms))
-        products = ", ".join(f"sum({weight} * {terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
-        lowest, highest = (", ".join(f"{end}({feature})" for feature in features) for end in ("min", "max"))
-        sums = [
-            F.expr("count(*)"), F.expr(f"array({products})"), F.expr(f"array({lowest})"), F.expr(f"array({highest})")
-        ]
-        collected = frame.groupBy(group).agg(*sums).orderBy(group).take(MAX_GROUPS + 1)
-        if len(collected) > MAX_GROUPS:
+        terms = [f"sqrt({weight}) * {term} AS term_{index}" for index, term in enumerate(["1", *features, target])]
+        rows = frame.selectExpr(f"{group} AS key", "1L AS rows", *terms)
+        condensed = rows.mapInPandas(_condense, rows.schema).repartition("key").mapInPandas(_condense, rows.schema)
+        lines: dict[Any, list] = {}
+        for key, *line in condensed.orderBy("key").take(MAX_GROUPS * len(terms) + 1):
+            lines.setdefault(key, []).append(line)
+        if len(lines) > MAX_GROUPS:
             raise ValueError(f"{group} has more than {MAX_GROUPS} values.")
-        groups = {}
-        for key, rows, triangle, low, high in collected:
-            matrix = np.empty((len(terms), len(terms)))
-            matrix[upper] = matrix.T[upper] = triangle
-            groups[key] = _Sums(rows, matrix, np.array(low), np.array(high))
-        return cls(features, groups)
+        return cls(features, {key: (sum(n for n, *_ in own), np.array(own)[:, 1:]) for key, own in lines.items()})
 
-    def without(self, keys: Collection[Any]) -> "GroupedMoments":
-        """The moments of the other groups."""
-        return GroupedMoments(self.features, {key: sums for key, sums in self.groups.items() if key not in keys})
+    def without(self, keys: Collection[Any]) -> Self:
+        """The same for the other groups."""
+        return type(self)(self.features, {key: part for key, part in self.groups.items() if key not in keys})
 
     @property
     def rows(self) -> int:
-        """The number of rows behind the moments."""
-        return sum(sums.rows for sums in self.groups.values())
+        """The number of rows that were condensed."""
+        return sum(rows for rows, _ in self.groups.values())
 
     def fit(self) -> LinearFit | None:
         """The unpenalised fit over all groups; none without rows.
@@ -87,20 +78,34 @@ class GroupedMoments:
         """
         if not self.groups:
             return None
-        parts = self.groups.values()
-        products = sum(part.products for part in parts)
-        means = products[0, 1:] / products[0, 0]
-        covariance = products[1:, 1:] / products[0, 0] - np.outer(means, means)
-        varies = np.min([part.lowest for part in parts], axis=0) < np.max([part.highest for part in parts], axis=0)
-        used = np.flatnonzero(varies & (covariance.diagonal()[:-1] > 0))
-        spread = np.sqrt(covariance.diagonal()[used])
-        correlation = covariance[np.ix_(used, used)] / np.outer(spread, spread)
+        triangle = np.linalg.qr(np.vstack([matrix for _, matrix in self.groups.values()]), mode="r")
+        # The constant comes first, so the first line holds the means and the others the deviations from them.
+        means, deviations = triangle[0, 1:] / triangle[0, 0], triangle[1:, 1:]
+        spread = np.linalg.norm(deviations[:, :-1], axis=0)
+        varies = spread > _NOISE * np.abs(triangle[0, 1:-1])
+        standardised = deviations[:, :-1][:, varies] / spread[varies]
         slopes = np.zeros(len(self.features))
-        slopes[used] = np.linalg.lstsq(correlation, covariance[used, -1] / spread, rcond=_RANK_TOLERANCE)[0] / spread
+        slopes[varies] = np.linalg.lstsq(standardised, deviations[:, -1], rcond=_NOISE)[0] / spread[varies]
         constant = float(means[-1] - slopes @ means[:-1])
         return LinearFit(constant, dict(zip(self.features, slopes.tolist(), strict=True)))
 
 
+def _condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace the lines of each ``key`` by their triangular matrix, whose first line carries their ``rows``."""
+    triangles: dict[Any, np.ndarray] = {}
+    counts: dict[Any, int] = {}
+    terms: list[str] = []
+    for batch in batches:
+        terms = list(batch.columns[2:])
+        for key, lines in batch.groupby("key"):
+            so_far = triangles.get(key, np.empty((0, len(terms))))
+            triangles[key] = np.linalg.qr(np.vstack([so_far, lines[terms]]), mode="r")
+            counts[key] = counts.get(key, 0) + lines["rows"].sum()
+    for key, triangle in triangles.items():
+        rows = [counts[key], *[0] * (len(triangle) - 1)]
+        yield pd.DataFrame({"key": key, "rows": rows, **dict(zip(terms, triangle.T, strict=True))})
+
+
 def error_metrics(actual: str, predicted: str, weight: str = "1D") -> dict[str, Column]:
     """Aggregates for mape, rmse, mae and r2 over rows that have a prediction; null where undefined.
 

@@ -7,17 +7,16 @@ is no randomness, and a fit does not depend on the other series in its batch.
 """
 
 import itertools
-import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The fitting code travels with its tasks, so executors need only numpy and pandas.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from areastat.operators.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DAMPING_RANGE = (0.8, 0.995)
 

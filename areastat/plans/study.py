@@ -8,7 +8,7 @@ from areastat.census import areas
 from areastat.directory import centroids, facilities, listings
 from areastat.model import covariates, hours, small_area, validation
 from areastat.operators.radius import SiteGrid
-from areastat.operators.regression import GroupedMoments, LinearFit
+from areastat.operators.regression import CondensedRows, LinearFit
 from areastat.plans.base import Plan, derived
 from areastat.publishing.layers import facility_points
 from areastat.reports import municipalities
@@ -177,12 +177,12 @@ class Study(Plan):
         return covariates.women_frame(microdata.all_respondents(self.source("time_use")), self.households)
 
     @derived
-    def state_moments(self) -> GroupedMoments:
-        return hours.state_moments(self.women)
+    def condensed_states(self) -> CondensedRows:
+        return hours.condensed_states(self.women)
 
     @derived
     def hours_fit(self) -> LinearFit | None:
-        return self.state_moments.fit()
+        return self.condensed_states.fit()
 
     @derived
     def care_hours_regression(self) -> DataFrame:
@@ -198,7 +198,7 @@ class Study(Plan):
 
     @derived
     def linear_by_state(self) -> DataFrame:
-        return hours.linear_without_each_state(*self.together("state_moments", "state_averages"))
+        return hours.linear_without_each_state(*self.together("condensed_states", "state_averages"))
 
     @derived
     def forest_by_state(self) -> DataFrame:

@@ -2,9 +2,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from areastat.operators import regression
-from areastat.operators.regression import GroupedMoments, error_metrics, prediction
+from areastat.operators.regression import CondensedRows, error_metrics, prediction
 from areastat.operators.reshape import small_table
 from tests.support.brute_force import least_squares
 
@@ -28,16 +29,16 @@ def frame(spark, rows):
 
 
 def test_leaving_out_a_group_equals_refitting_without_it(frame, rows):
-    moments = GroupedMoments.of(frame, "part", ["a", "b"], "y")
+    condensed = CondensedRows.of(frame, "part", ["a", "b"], "y")
     for hidden in ((), (0,), (1, 2)):
-        kept, fit = rows[~rows.part.isin(hidden)], moments.without(hidden).fit()
-        assert moments.without(hidden).rows == len(kept)
+        kept, fit = rows[~rows.part.isin(hidden)], condensed.without(hidden).fit()
+        assert condensed.without(hidden).rows == len(kept)
         assert [fit.constant, *fit.coefficients.values()] == pytest.approx(least_squares(kept, ["a", "b"], "y"))
-    assert moments.without({0, 1, 2}).fit() is None
+    assert condensed.without({0, 1, 2}).fit() is None
 
 
 def test_fixed_and_dependent_features_do_not_spoil_the_fit(frame, rows):
-    fit = GroupedMoments.of(frame, "part", ["a", "fixed", "twice_a", "b"], "y").fit()
+    fit = CondensedRows.of(frame, "part", ["a", "fixed", "twice_a", "b"], "y").fit()
     constant, a, b = least_squares(rows, ["a", "b"], "y")
     assert fit.coefficients["fixed"] == 0
     assert [row[0] for row in frame.selectExpr(prediction(fit)).collect()] == pytest.approx(
@@ -45,10 +46,22 @@ def test_fixed_and_dependent_features_do_not_spoil_the_fit(frame, rows):
     )
 
 
+def test_one_enormous_household_costs_no_accuracy(frame):
+    giant = frame.withColumns({"a": F.expr("IF(part = 0, 3e7, a)"), "b": F.expr("IF(part = 0, 5e7, b)")})
+    exact = giant.withColumn("y", F.expr("7 + 5 * a - 3 * b")).repartition(5)
+    fit = CondensedRows.of(exact, "part", ["a", "b"], "y").fit()
+    assert [fit.constant, *fit.coefficients.values()] == pytest.approx([7, 5, -3])
+
+
+def test_a_single_row_gives_its_own_value(frame, rows):
+    fit = CondensedRows.of(frame.limit(1), "part", ["a", "b"], "y").fit()
+    assert fit == (pytest.approx(rows.y[0]), {"a": 0, "b": 0})
+
+
 def test_too_many_groups_are_refused(monkeypatch, frame):
     monkeypatch.setattr(regression, "MAX_GROUPS", 2)
     with pytest.raises(ValueError, match="more than 2"):
-        GroupedMoments.of(frame, "part", ["a"], "y")
+        CondensedRows.of(frame, "part", ["a"], "y")
 
 
 def test_metrics_skip_missing_predictions_and_zero_actuals(spark):
