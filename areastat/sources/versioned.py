@@ -30,7 +30,7 @@ class _Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """With a ``key``, a later version of a row replaces the earlier one. Without, rows are only added."""
+    """With a ``key``, never null, a later version of a row replaces the earlier one. Without, rows are only added."""
 
     spark: SparkSession
     path: str
@@ -55,11 +55,17 @@ class VersionedTable:
         paths = [f"{self.path}/{folder.name}" for folder in self._current_folders()]
         if not paths:
             return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*paths)
         if not self.key or len(paths) == 1:
-            return rows.drop("_version")
-        newest = F.expr(f"max_by(struct({', '.join(rows.columns[:-1])}), _version) AS newest")
-        return rows.groupBy(*self.key).agg(newest).select("newest.*")
+            return self._rows(paths).drop("_version")
+        # The first folder holds most of the table. Only what came after it is grouped by key.
+        base = self._rows(paths[:1]).drop("_version")
+        newest = F.expr(f"max_by(struct({', '.join(base.columns)}), _version) AS newest")
+        later = self._rows(paths[1:])
+        changed = later.groupBy(*self.key).agg(newest).select("newest.*")
+        return changed.unionByName(base.join(later, list(self.key), "left_anti"))
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*paths)
 
     def _current_folders(self) -> list[_Folder]:
         """The newest snapshot, if any, and the changes after it."""

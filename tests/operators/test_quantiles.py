@@ -31,7 +31,7 @@ def frame(spark, groups):
     return materialize(small_table(spark, rows, "key string, value double").repartition(5))
 
 
-@pytest.mark.parametrize(("group_limit", "broadcast_rows"), [(GROUP_LIMIT, 10), (500, 10), (500, 0)])
+@pytest.mark.parametrize(("group_limit", "broadcast_rows"), [(10**9, 10), (GROUP_LIMIT, 10), (500, 10), (500, 0)])
 def test_quantiles_are_exact_by_every_route(monkeypatch, frame, groups, group_limit, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     wanted = {f"q{index}": Quantile("value", fraction) for index, fraction in enumerate(FRACTIONS)}
@@ -44,10 +44,9 @@ def test_quantiles_are_exact_by_every_route(monkeypatch, frame, groups, group_li
         assert found[key].rows == len(values)
 
 
-def test_crowded_groups_are_kept_out_of_the_sort(frame):
-    assert "LeftAnti" in physical_plan(
-        exact_quantiles(frame, ["key"], {"median": Quantile("value")}, group_limit=20_000)
-    )
+def test_a_dominant_group_is_kept_out_of_the_sort_even_below_the_limit(frame):
+    medians = exact_quantiles(frame, ["key"], {"median": Quantile("value")})
+    assert "LeftAnti" in physical_plan(medians)
 
 
 @pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 10])

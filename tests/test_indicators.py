@@ -29,9 +29,8 @@ def test_a_withheld_cell_is_never_read_as_zero(study):
     counts = dict(p_0a2="*", p_3a5="10", p_60ymas="0", pobtot="0")
     pressure = study(census=[MUNICIPALITY_ROW | counts], establishments=[dict(codigo_act="624412")])
     row = pressure.municipality_supply_demand.first()
-    assert (
-        row.children_0_5, row.childcare, row.children_per_childcare, row.pct_public_childcare
-    ) == (None, 1, None, 100)
+    assert (row.children_0_5, row.childcare, row.children_per_childcare) == (None, 1, None)
+    assert row.pct_public_childcare == 100
     assert (row.elders_60, row.elder_care, row.elders_per_facility, row.pct_60_plus) == (0, 0, None, None)
 
 

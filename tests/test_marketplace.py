@@ -71,9 +71,8 @@ def test_matching_a_crowded_tract_does_not_pair_everything(spark):
     decisions = exports.decisions(source(spark, "match_decisions"))
     best = matching.top_services(requests, services, decisions, limit=2)
     assert sorted(best.groupBy("service_id", "list_order").count().collect()) == [(0, 1, 40_000), (90, 2, 40_000)]
-    assert matching.candidate_counts(
-        requests, services, decisions
-    ).select("candidates").distinct().collect() == [(40_000,)]
+    counts = matching.candidate_counts(requests, services, decisions)
+    assert counts.select("candidates").distinct().collect() == [(40_000,)]
 
 
 def test_the_agreed_rate_is_the_middle_of_the_overlap(spark):

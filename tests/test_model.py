@@ -109,9 +109,8 @@ def test_the_validation_table_agrees_with_the_separate_trials(results, sample_di
         reported = ("rmse",) if row.evaluation == "cv_std" else ("rmse", "mae", "r2")
         expected |= {("woman_hours", row.evaluation, row.model, name): getattr(row, name) for name in reported}
     states = linear[["state_key", "predicted_hours"]].merge(forest)
-    for model, column in dict(
-        linear="predicted_hours", forest_averages="from_averages", forest_women="from_women"
-    ).items():
+    predictions = dict(linear="predicted_hours", forest_averages="from_averages", forest_women="from_women")
+    for model, column in predictions.items():
         scores = metrics(states.observed_hours, states[column])
         scores["mape"] = 100 * abs(states[column] / states.observed_hours - 1).mean()
         expected |= {("state_hours", "leave_state_out", model, name): value for name, value in scores.items()}
