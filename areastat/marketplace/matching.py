@@ -1,7 +1,7 @@
 """The best services for every request, and how many it could choose from, without pairing them all.
 
 A busy municipality has very many requests and very many services, and most pairs of them fit.
-Two ideas keep the work in proportion to the rows:
+Three ideas keep the work in proportion to the rows:
 
 * **Pools** turn the zone rule into an equality. A service is listed in the pools of its tract and
   municipality, or in that of unknown zones, and in the pool of all. A request looks into the pools
@@ -10,18 +10,20 @@ Two ideas keep the work in proportion to the rows:
   their highest tariff. A request visits the blocks that make up its budget and those above it.
   On one shelf all services earn the same price points, so only the first few in order of lowest
   tariff can be among the request's best, and only those are fetched.
+* **Shortlists** hold the best services of a pool for one budget. Requests that share both share
+  the work, so the busier a pool is, the less each of its requests costs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.concurrency import run_together
 from areastat.functions.expressions import recode, sums
 from areastat.functions.territory import KEY_LENGTHS
 from areastat.marketplace import rules
 from areastat.marketplace.exports import OPEN
 from areastat.marketplace.rules import FULL, PARTIAL, PRICE_POINTS, SCORE, TYPE_POINTS, UNKNOWN, ZONE_POINTS
 from areastat.operators.blocks import Blocks
+from areastat.operators.joins import by_size
 from areastat.operators.ordered import Running, top_rows, with_running
 from areastat.operators.reshape import spread_out, to_rows
 from areastat.workspace import materialize
@@ -30,8 +32,9 @@ DEFAULT_LIMIT = 10
 
 _POOL = ["care_type", "reach", "area"]
 _SHELF = [*_POOL, "block"]
+_SEARCH = [*_POOL, "budget_min", "budget_max"]
 _SHELF_ORDER = ["tariff_min", "service_id"]
-# Shelves are fetched in pages, so a request that has decided on very many services is shared between tasks.
+# Lists are fetched in pages, so a request that has decided on very many services is shared between tasks.
 _PAGE = 16
 
 _TRACT, _MUNICIPALITY, _NO_ZONE, _EVERYWHERE = range(4)
@@ -63,9 +66,26 @@ def _shelved(services: DataFrame, tariffs: Blocks, *further: str) -> DataFrame:
     return filed.selectExpr(*_SHELF, *_SHELF_ORDER, "tariff_max", "service_zone", *further)
 
 
-def _visits(requests: DataFrame, tariffs: Blocks) -> DataFrame:
-    within_and_above = [("budget_min", "budget_max"), ("budget_max + 1L", None)]
-    return _pooled_requests(tariffs.covering(requests, within_and_above))
+def _visits(budgets: DataFrame, tariffs: Blocks) -> DataFrame:
+    return tariffs.covering(budgets, [("budget_min", "budget_max"), ("budget_max + 1L", None)])
+
+
+def _with_front(askers: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each row to the entries of its list whose ``position`` is within the row's ``depth``."""
+    pages = askers.selectExpr("*", f"explode(sequence(0L, (depth - 1) div {_PAGE})) AS page")
+    entries = materialize(lists.selectExpr("*", f"(position - 1) div {_PAGE} AS page"))
+    fetched = pages.join(by_size(entries, entries.count()), [*keys, "page"])
+    return fetched.where("position <= depth").drop("page", "position")
+
+
+def _shortlists(pooled_requests: DataFrame, services: DataFrame, deepest: int) -> DataFrame:
+    """The best services of a pool for a budget, found once for all requests that share both."""
+    tariffs = Blocks(services, "tariff_max")
+    shelves = top_rows(_shelved(services, tariffs), _SHELF, _SHELF_ORDER, deepest, "position")
+    searches = spread_out(materialize(pooled_requests.groupBy(*_SEARCH).agg(F.expr("max(depth) AS depth"))), *_SEARCH)
+    found = _with_front(_visits(searches, tariffs), shelves, _SHELF).where("tariff_min <= budget_max")
+    ranked = top_rows(found, _SEARCH, [F.expr(PRICE_POINTS).desc(), *_SHELF_ORDER], deepest, "position")
+    return ranked.where("position <= depth").drop("depth", "block")
 
 
 def _open(requests: DataFrame) -> DataFrame:
@@ -85,17 +105,14 @@ def top_services(
     decided = _decided_pairs(decisions)
     # At worst every decided service stands at the front of a shelf, so a request looks that much deeper.
     depths = decided.groupBy("request_id").agg(F.expr(f"count(*) + {limit} AS depth"))
-    tariffs, (deepest,) = run_together(
-        requests.sparkSession, lambda: Blocks(services, "tariff_max"), depths.agg(F.max("depth")).first
-    )
-    shelves = top_rows(_shelved(services, tariffs), _SHELF, _SHELF_ORDER, deepest or limit, "position")
-    searching = spread_out(_open(requests), "request_id").join(depths, "request_id", "left").fillna({"depth": limit})
-    visits = _visits(searching, tariffs).selectExpr("*", f"explode(sequence(0L, (depth - 1) div {_PAGE})) AS page")
+    searching = materialize(_open(requests).join(depths, "request_id", "left").fillna({"depth": limit}))
+    deepest = searching.agg(F.max("depth")).first()[0] or limit
+    shortlists = _shortlists(_pooled_requests(searching), services, deepest)
     # A service of the request's own tract also stands in the municipality's pool, and is taken only once.
     found_in_tract = f"reach = {_MUNICIPALITY} AND service_zone = request_zone"
     candidates = (
-        visits.join(shelves.selectExpr("*", f"(position - 1) div {_PAGE} AS page"), [*_SHELF, "page"])
-        .where(f"position <= depth AND tariff_min <= budget_max AND NOT ({found_in_tract})")
+        _with_front(_pooled_requests(spread_out(searching, "request_id")), shortlists, _SEARCH)
+        .where(f"NOT ({found_in_tract})")
         .selectExpr(
             "request_id",
             *_SHELF_ORDER,
@@ -120,13 +137,14 @@ class ServiceFinder:
         rank = f"struct({', '.join(_SHELF_ORDER)})"
         shelved = _shelved(services, self._tariffs, "offered_at")
         so_far = with_running(shelved, _SHELF, ["offered_at", *_SHELF_ORDER], {"leader": Running("min", rank)})
-        self._leaders = materialize(so_far.where("leader.service_id = service_id").drop("leader"))
+        leaders = materialize(so_far.where("leader.service_id = service_id").drop("leader"))
+        self._leaders = by_size(leaders, leaders.count())
 
     def best_for(self, requests: DataFrame) -> DataFrame:
         """One row per request with its best service and the score; both null if there is none."""
         fits = "offered_at <= requested_at AND tariff_min <= budget_max"
         candidates = (
-            _visits(spread_out(requests, "request_id"), self._tariffs)
+            _pooled_requests(_visits(spread_out(requests, "request_id"), self._tariffs))
             .join(self._leaders, _SHELF)
             .where(fits)
             .selectExpr("request_id", *_SHELF_ORDER, f"{SCORE} AS score")
@@ -183,7 +201,7 @@ def _pool_counts(requests: DataFrame, services: DataFrame) -> DataFrame:
     shares = f"""CASE reach WHEN {_TRACT} THEN map({FULL}, 1, {PARTIAL}, -1)
                             WHEN {_MUNICIPALITY} THEN map({PARTIAL}, 1) ELSE map({UNKNOWN}, 1) END"""
     return (
-        readings.join(with_running(prices, _POOL, ["price"], running), [*_POOL, "price"])
+        readings.join(with_running(prices, _POOL, ["price"], running).hint("merge"), [*_POOL, "price"])
         .selectExpr("*", f"explode({shares}) AS (zone_points, sign)")
         .selectExpr(
             "request_id",

@@ -1,14 +1,24 @@
-"""Many-to-one joins whose many side may have a hot key."""
+"""Joins that broadcast only what has been counted."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
+# Of narrow rows, about a hundred megabytes.
+BROADCAST_ROWS = 1_000_000
 SALTS = 256
 
 
+def by_size(lookup: DataFrame, most_rows: int) -> DataFrame:
+    """Mark the side of a join to be broadcast if it is small enough, and otherwise have both sides shuffled.
+
+    Use it where a side comes out of a generator. Spark takes such a side to be as small as it was
+    before, and might broadcast many times what it expects.
+    """
+    return F.broadcast(lookup) if most_rows <= BROADCAST_ROWS else lookup.hint("merge")
+
+
 def join_unskewed(
     frame: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], how: str, salts: int = SALTS
 ) -> DataFrame:
@@ -21,7 +31,7 @@ def join_unskewed(
         return frame.join(F.broadcast(lookup), list(keys), how)
     salted = frame.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_known(frame: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.functions.expressions import literal, sums
+from areastat.operators.joins import by_size
 from areastat.operators.reshape import spread_out
 from areastat.workspace import materialize
 
@@ -52,6 +53,7 @@ class SiteGrid:
             .transform(_in_space, radius_km)
             .withColumns({f"tile_{axis}": F.expr(f"floor({axis} * {_TILES_PER_RADIUS})") for axis in _AXES})
         )
+        self._spot_count = self._spots.count()
 
     def with_counts_nearby(self, centres: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add, for each of the named conditions, the number of such sites within the radius, its end included.
@@ -59,11 +61,13 @@ class SiteGrid:
         A centre or site without a position is near nothing. Reads ``centres`` twice.
         """
         positions = _in_space(spread_out(centres.select("lat", "lon"), "lat", "lon").distinct(), self._radius_km)
-        opened = self._spots.selectExpr(*_TILE, "true AS crossed", f"struct(lat, lon, {', '.join(names)}) AS spot")
+        opened = self._spots.selectExpr(*_TILE, f"struct(lat, lon, {', '.join(names)}) AS spot")
         distance = great_circle_km("lat", "lon", "spot.lat", "spot.lon")
         nearby = (
-            _tiles_in_reach(positions, self._spots, names)
-            .join(opened, [*_TILE, "crossed"], "left")
+            _tiles_in_reach(positions, by_size(_tiles(self._spots, names), self._spot_count), names)
+            # A tile that is not crossed loses its key, so the join never looks at its spots.
+            .withColumn("tile_x", F.expr("IF(crossed, tile_x, NULL)"))
+            .join(by_size(opened, self._spot_count), _TILE, "left")
             .where(f"NOT crossed OR {distance} <= {literal(self._radius_km)}")
             .groupBy("lat", "lon")
             .agg(*(F.expr(f"sum(IF(crossed, spot.{name}, {name})) AS {name}") for name in names))
@@ -82,14 +86,15 @@ def _in_space(positions: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def _tiles_in_reach(positions: DataFrame, spots: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pair each position with the totals of the tiles that lie inside its circle or are crossed by it."""
-    box = [f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
-    tiles = (
-        spots.groupBy(*_TILE)
-        .agg(*map(F.expr, box), *sums(*names))
-        .withColumns({f"cell_{axis}": F.expr(f"floor(tile_{axis} / {_TILES_PER_CELL})") for axis in _AXES})
-    )
+def _tiles(spots: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per tile: its cell, its totals, and the smallest box around its spots."""
+    box = (F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max"))
+    cell = {f"cell_{axis}": F.expr(f"floor(tile_{axis} / {_TILES_PER_CELL})") for axis in _AXES}
+    return spots.groupBy(*_TILE).agg(*box, *sums(*names)).withColumns(cell)
+
+
+def _tiles_in_reach(positions: DataFrame, tiles: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pair each position with the tiles that lie inside its circle or are crossed by it."""
     for axis in _AXES:
         lower = f"floor({axis} * {_TILES_PER_RADIUS} / {_TILES_PER_CELL} - 0.5D)"
         positions = positions.selectExpr("*", f"explode(array({lower}, {lower} + 1)) AS cell_{axis}")

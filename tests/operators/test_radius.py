@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from areastat.operators import joins
 from areastat.operators.radius import EARTH_RADIUS_KM, SiteGrid
 from areastat.operators.reshape import small_table
+from tests.support.results import physical_plan
 
 DEGREES_PER_KM = 180 / (math.pi * EARTH_RADIUS_KM)
 
@@ -38,13 +40,22 @@ def scattered(random, count):
     ]
 
 
-@pytest.mark.parametrize("radius_km", [0.05, 1, 9000])
-def test_counts_equal_those_of_comparing_all_pairs(spark, radius_km):
+@pytest.mark.parametrize(("radius_km", "broadcast_rows"), [(0.05, 10_000), (1, 10_000), (1, 0), (9000, 10_000)])
+def test_counts_equal_those_of_comparing_all_pairs(spark, monkeypatch, radius_km, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     random = np.random.default_rng(5)
     centres, sites = [*scattered(random, 80), (0.0, 0.0), (-0.0, 0.0)], scattered(random, 400) + [(0.0, 0.0)] * 900
     assert counts_nearby(spark, centres, sites, radius_km) == counts_by_comparing_all(centres, sites, radius_km)
 
 
+def test_a_crowd_inside_the_circle_is_counted_without_being_opened(spark):
+    """A hundred thousand centres and sites in one street would make ten billion pairs."""
+    crowd = spark.range(100_000).selectExpr("19.4D + id / 1e8 AS lat", "-99.1D + id % 100 / 1e6 AS lon")
+    counted = SiteGrid(crowd, {"sites": "true"}, 1).with_counts_nearby(crowd, ["sites"])
+    assert not any("LeftOuter" in line and "crossed" in line for line in physical_plan(counted).splitlines())
+    assert counted.select("sites").distinct().collect() == [(100_000,)]
+
+
 def test_a_hair_decides_at_the_rim(spark):
     sites = [(19.4 + km * DEGREES_PER_KM, -99.1) for km in (1 - 1e-9, 1 + 1e-9, -1 + 1e-9, -1 - 1e-9)]
     assert counts_nearby(spark, [(19.4, -99.1)], sites, 1) == [(2, 2)]

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from areastat.marketplace import confirmation, exports, links, matching, rules
+from areastat.operators import joins
 from areastat.operators.reshape import small_table
 from areastat.plans.market import Market
 from areastat.plans.statements import statements
@@ -38,7 +39,8 @@ def test_services_are_scored_by_zone_and_price_and_leave_once_decided(market):
     assert counts.collect() == [(1, 4, 2, 1, 1, 3, 100)]
 
 
-def test_a_request_that_has_seen_most_services_still_gets_its_ten_best(results, tmp_path):
+def test_a_request_that_has_seen_most_services_still_gets_its_ten_best(results, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     folder = write_tables(
         tmp_path,
         app_users=[dict(ageb=TRACT)],
