@@ -3,18 +3,19 @@
 from pyspark.sql import SparkSession
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _located(spark, path)
+    file_system, location = located(spark, path)
     return file_system.exists(location)
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders directly inside ``parent`` that hold a file of the given name."""
-    file_system, pattern = _located(spark, f"{parent}/*/{file_name}")
+    file_system, pattern = located(spark, f"{parent}/*/{file_name}")
     return sorted(match.getPath().getParent().getName() for match in file_system.globStatus(pattern) or ())
