@@ -33,9 +33,10 @@ def names_except(frame: DataFrame, replaced: Iterable[str]) -> list[str]:
     return [name for name in frame.columns if name.lower() not in taken]
 
 
-def boxed(frame: DataFrame, **working: Column) -> DataFrame:
+def boxed(frame: DataFrame, without: Iterable[str] = (), **working: Column) -> DataFrame:
     """Put each row into the struct ``row``, beside working columns that then cannot clash with its own."""
-    return frame.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
+    row = F.struct(*map(quoted, names_except(frame, without)))
+    return frame.select(row.alias("row"), *(column.alias(name) for name, column in working.items()))
 
 
 def unboxed(frame: DataFrame, *results: str) -> DataFrame:

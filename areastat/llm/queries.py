@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.llm import byte_bpe, packing
+from areastat.llm.jaccard import near_duplicate_classes
+from areastat.llm.quality import assess_quality, fit_line_model
 from areastat.llm.sharding import shuffle_into_shards
-from areastat.llm.tables import read_table
+from areastat.llm.substrings import remove_repeated_passages
+from areastat.llm.tables import read_table, training_labels
 from areastat.llm.tokens import tokenizer_file
+from areastat.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity_model, score_toxicity
+from areastat.llm.training import held_out
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -39,3 +44,29 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures of quality, the share of its words in content lines, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return assess_quality(documents, fit_line_model(documents, training_labels(spark, data_dir))).drop("text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, ``predicted`` at one half and ``flagged`` at the threshold of its language."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, fit_toxicity_model(documents, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "threshold", "flagged")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words repeat an earlier document, with a digest of the words that stay."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areastat.llm.training import held_out
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``<name>.parquet`` of a folder, be it a file or a folder of files."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from: all but those of the held-out documents."""
+    return read_table(spark, folder, "labels").where(~held_out())
