@@ -9,7 +9,7 @@ import base64
 import struct
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +21,15 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from areastat.llm.frames import broadcast, with_computed
-from areastat.llm.tokens import ID_TYPE, WordByWord, concatenated, cut, with_token_ids
+from areastat.llm.tokens import ID_TYPE, WordByWord, concatenated, is_one_word, packed, with_token_ids
 from areastat.llm.words import bounds_of
 
 # The pre-tokens of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes become the Latin letters U+0100 to U+01FF, to which sentencepiece attaches no meaning.
-_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTE = {letter: byte for byte, letter in _TO_LETTER.items()}
+_TO_LETTER = list(range(0x100, 0x200))
+_TO_BYTE = {letter: byte for byte, letter in enumerate(_TO_LETTER)}
 
 # Field numbers and enumerated values of sentencepiece's model format, by message.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -99,21 +99,26 @@ class _Codec:
     def _tokens(self) -> pa.BinaryArray:
         return pa.array([piece.translate(_TO_BYTE).encode("latin-1") for piece in self._ids])
 
-    def encode(self, texts: Sequence[bytes]) -> np.ndarray:
+    @cached_property
+    def _splitter(self) -> Split:
         # This engine has the Unicode tables of tiktoken; that of the regex module counts newer letters as well.
-        split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
-        pre_tokens = [split(text.decode(errors="replace")) for text in texts]
-        pieces = [_as_piece(match.encode()) for match, _ in chain.from_iterable(pre_tokens)]
+        return Split(Regex(SPLIT_PATTERN), "isolated")
+
+    def encode(self, words: Sequence[bytes]) -> list[bytes]:
+        pre_tokens = list(map(self._pre_tokens, words))
+        pieces = list(map(_as_piece, chain.from_iterable(pre_tokens)))
+        merged = self._processor.encode(pieces, num_threads=1)
         # A pre-token that is a token is taken whole, even where no chain of merges leads to it.
-        merged = iter(self._processor.encode([piece for piece in pieces if piece not in self._ids], num_threads=1))
-        ids = [[self._ids[piece]] if piece in self._ids else next(merged) for piece in pieces]
-        bounds = bounds_of(list(map(len, ids)))[bounds_of(list(map(len, pre_tokens)))]
-        packed = cut(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds * ID_TYPE.itemsize)
-        return packed.to_numpy(zero_copy_only=False)
-
-    def decode(self, packed: Sequence[bytes]) -> list[bytes | None]:
-        ids = [np.frombuffer(row, ID_TYPE, len(row) // ID_TYPE.itemsize) for row in packed]
-        valid = [own.nbytes == len(row) and own.max(initial=0) < len(self._tokens) for own, row in zip(ids, packed)]
+        ids = (packed([self._ids[piece]] if piece in self._ids else own) for piece, own in zip(pieces, merged))
+        return [b"".join(islice(ids, len(own))) for own in pre_tokens]
+
+    def _pre_tokens(self, word: bytes) -> tuple[bytes, ...]:
+        text = word.decode(errors="replace")
+        return (word,) if is_one_word(text) else tuple(match.encode() for match, _ in self._splitter.pre_tokenize_str(text))
+
+    def decode(self, rows: Sequence[bytes]) -> list[bytes | None]:
+        ids = [np.frombuffer(row, ID_TYPE, len(row) // ID_TYPE.itemsize) for row in rows]
+        valid = [own.nbytes == len(row) and own.max(initial=0) < len(self._tokens) for own, row in zip(ids, rows)]
         picks = np.minimum(np.concatenate(ids), len(self._tokens) - 1)
         decoded = concatenated(self._tokens, picks, bounds_of(list(map(len, ids))))
         return [data if is_valid else None for data, is_valid in zip(decoded.to_pylist(), valid)]

@@ -5,9 +5,10 @@ Ids travel as one binary value per text, four little-endian bytes each, which is
 """
 
 import os
+import struct
 from collections.abc import Callable, Sequence
-from itertools import islice
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,12 @@ from areastat.llm.words import bounds_of, byte_class, in_class
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 400_000
 
+_LONGEST_REMEMBERED = 32
 # First bytes of characters that are certainly not white space. In UTF-8, white space beyond ASCII begins with one
 # of the four bytes left out.
 _SOLID = byte_class(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
+_LETTERS = byte_class(ascii_letters.encode())
+_TRAILING_SIGNS = byte_class(b'\n.,;:!?)"#$%&*')
 
 Encode = Callable[[Sequence[bytes]], Sequence[bytes]]
 
@@ -37,6 +41,11 @@ def with_token_ids(documents: DataFrame, encode: Encode) -> DataFrame:
     return with_computed(documents, lambda texts: {"ids": shared.value(texts)}, "ids binary", slice_bytes=2 << 20)
 
 
+def packed(ids: Sequence[int]) -> bytes:
+    """Ids in the form in which they travel."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def cut(data: bytes | np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.BinaryArray:
     """The bytes between each bound and the next, without copying them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
@@ -49,11 +58,24 @@ def concatenated(table: pa.BinaryArray, picks: np.ndarray | pa.Array, bounds: np
     return cut(data, np.frombuffer(offsets, np.int32)[bounds])
 
 
-class WordByWord:
-    """Speeds up an encoder that always starts a new token at a space before a word, as byte-level BPE does.
+def word_cuts(data: bytes) -> np.ndarray:
+    """For every position up to the end, whether byte-level BPE is sure to begin a token there, whatever surrounds it.
 
-    Texts are cut at those spaces, and only words not met lately reach the encoder. The ids are the same.
+    That holds at a space before a word, and at a sign or line feed after a letter.
     """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & in_class(data, _SOLID)[1:]
+    is_cut[1:-1] |= in_class(data, _LETTERS)[:-1] & in_class(data, _TRAILING_SIGNS)[1:]
+    return is_cut
+
+
+def is_one_word(text: str) -> bool:
+    """Whether a text is letters, perhaps after a space, and so a single pre-token that needs no pattern to find."""
+    return text.removeprefix(" ").isalpha()
+
+
+class WordByWord:
+    """Speeds up a byte-level BPE encoder: texts are cut into words, and only those not met lately are encoded."""
 
     def __init__(self, encode: Encode, remembered_words: int = REMEMBERED_WORDS):
         self._encode = encode
@@ -62,22 +84,20 @@ class WordByWord:
 
     def __call__(self, texts: Sequence[bytes]) -> pa.BinaryArray:
         data, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & in_class(data, _SOLID)[1:]
+        is_cut = word_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut(data, cuts).dictionary_encode()
-        ids = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        ids = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
         return concatenated(ids, words.indices, np.searchsorted(cuts, text_bounds))
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
+    def _recall(self, words: np.ndarray) -> np.ndarray:
         if len(self._known) > self._capacity:
-            # Common words turn up early, so the older half is the better one to keep.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._encode([words[place] for place in new]), strict=True):
-            found[place] = ids
-            if len(words[place]) <= 32:
-                self._known[words[place]] = ids
+            # Common words turn up early, so the older entries are the better ones to keep.
+            for _ in range(len(self._known) - self._capacity * 3 // 4):
+                self._known.popitem()
+        found = np.fromiter(map(self._known.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(found, None))
+        found[new] = self._encode(words[new].tolist())
+        self._known.update(pair for pair in zip(words[new], found[new]) if len(pair[0]) <= _LONGEST_REMEMBERED)
         return found
