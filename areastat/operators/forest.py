@@ -1,48 +1,43 @@
-"""Many weighted random forests in one Spark job, each leaving out some groups of the same rows.
+"""Many weighted random forests grown together, each leaving out some groups of the same rows.
 
-Spark deals a forest's rows at random into blocks, and every block grows its share of the trees.
-All rows take part, but no task sees more than a block. Rows that agree in all features are
-pooled first, because a squared-error split needs only their number, weight and mean target. With
-features that are small counts and flags, a block therefore stops growing however many rows it has.
+Every tree draws a bootstrap sample from all training rows and considers every split of every feature, to any
+depth. While a node has too many rows for one task, Spark finds its split from sums over all partitions, a level
+of all trees and forests at a time. A node that fits is finished inside a task (Panda et al., "PLANET", 2009).
+Both ways choose the same splits, so the size of the data changes the plan and not the model.
 
-The feature patterns to be predicted are sent to the blocks and sorted into leaves while the trees
-grow. So no tree is ever stored, collected or broadcast, and Spark just averages the blocks' answers.
+The feature patterns to be predicted travel down the trees with the training rows, and count towards the size of
+a node. So no tree is ever stored, collected or broadcast, and Spark just averages the leaves' answers.
 """
 
-import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastat.functions.expressions import Scalar, literal, literals, recode
-from areastat.operators.reshape import spread_out
-from areastat.operators.shipping import ship_with_tasks
+from areastat.functions.expressions import Scalar, literal, literals, recode, sums
+from areastat.operators.joins import by_size
+from areastat.operators.ordered import Running, with_running
+from areastat.operators.reshape import spread_out, stack
+from areastat.operators.subtrees import DRAW_STEPS, MODULUS, SMALLEST_CONTRAST, votes_of_subtrees
 from areastat.workspace import materialize
 
-ship_with_tasks(__name__)
-
-# The share of different rows in a bootstrap sample. Drawing it without replacement counts no row twice in a leaf.
-_ROWS_PER_TREE = 0.632
-_MAX_THRESHOLDS = 63
-# A task grows as many trees at a time as have about this many pools between them.
-_POOLS_AT_A_TIME = 100_000
-
 Unseen = Mapping[Scalar, Collection[Scalar]]
 
+_NODE = ["forest", "tree", "node"]
+_SUMS = ("rows", "weight", "total")
+# Where a whole forest fits a task, its rows are sent once for this many trees.
+_TREES_PER_TASK = 20
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. The same settings and rows give the same predictions, whatever their order."""
+    """The size of a forest. ``rows_per_task`` bounds the memory of a task and has no effect on predictions."""
 
     trees: int = 300
     min_rows_per_leaf: int = 20
-    feature_share: float = 0.5
-    rows_per_block: int = 5000
     seed: int = 7
+    rows_per_task: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -61,140 +56,105 @@ class Forests:
         ``group`` must have few values, such as states or folds; ``unseen`` gives, per forest, those that
         it must not learn from. A prediction is null if a feature is, or if nothing is left to learn from.
         """
-        features, settings = list(self.features), self.settings
-        groups = self.rows.groupBy(group).agg(F.count("*"), F.min(self.target), F.max(self.target)).collect()
-        blocks, lowest, highest = {}, {}, {}
-        for forest, hidden in unseen.items():
-            if seen := [figures for value, *figures in groups if value not in hidden]:
-                sizes, minima, maxima = zip(*seen, strict=True)
-                blocks[forest] = min(math.ceil(sum(sizes) / settings.rows_per_block), settings.trees)
-                lowest[forest], highest[forest] = min(minima), max(maxima)
-        if not blocks:
+        vector = f"array({', '.join(f'double({feature})' for feature in self.features)}) AS features"
+        entries = materialize(self._entries(cases, vector, group, unseen))
+        figures = ("count(*) AS entries", "count(target) AS rows", "min(target) AS lowest", "max(target) AS highest")
+        forests = entries.groupBy("forest").agg(*map(F.expr, figures)).where("rows > 0").collect()
+        if not forests:
             return cases.withColumn(name, F.expr("double(NULL)"))
 
-        patterns = cases.select("forest", *features).dropna().distinct()
-        each_block = F.explode(F.sequence(F.lit(0), recode("forest", blocks) - 1))
-        entries = self._pools(group, unseen, blocks).unionByName(
-            patterns.withColumn("block", each_block), allowMissingColumns=True
+        # Rows too few for two leaves are not sampled: every tree is their mean.
+        sampled = recode("forest", {row.forest: row.rows >= 2 * self.settings.min_rows_per_leaf for row in forests})
+        entries = entries.withColumn("sampled", sampled).where("sampled IS NOT NULL")
+        lowest, highest = (recode("forest", {row.forest: row[end] for row in forests}) for end in ("lowest", "highest"))
+        mean = F.least(F.greatest(F.expr("round(sum(total) / sum(trees), 10)"), lowest), highest)
+        votes = _votes(entries, max(row.entries for row in forests), self.settings)
+        predictions = materialize(votes.groupBy("forest", "features").agg(mean.alias(name)))
+        return cases.selectExpr("*", vector).join(predictions, ["forest", "features"], "left").select(*cases.columns, name)
+
+    def _entries(self, cases: DataFrame, vector: str, group: str, unseen: Unseen) -> DataFrame:
+        """Every forest's training rows, with the ``dice`` that decide their draws, and its distinct patterns."""
+        learners = [f"IF({group} IN ({literals(hidden)}), NULL, {literal(key)})" for key, hidden in unseen.items()]
+        dice = ", ".join(f"pmod(xxhash64({self.row_key}, {self.settings.seed}, {n}), {MODULUS})" for n in range(3))
+        training = self.rows.selectExpr(
+            f"explode(array({', '.join(learners)})) AS forest",
+            vector,
+            "double(weight) AS weight",
+            f"double({self.target}) AS target",
+            f"array({dice}) AS dice",
         )
-        vote_schema = patterns.selectExpr("*", "0 AS trees", "0D AS total").schema
-        mean = F.expr("round(sum(total) / sum(trees), 10)")
-        predictions = materialize(
-            spread_out(entries, "forest", "block")
-            .groupBy("forest", "block")
-            .applyInPandas(lambda block: _block_votes(block, features, settings), vote_schema)
-            .groupBy("forest", *features)
-            .agg(F.least(F.greatest(mean, recode("forest", lowest)), recode("forest", highest)).alias(name))
+        patterns = cases.dropna(subset=list(self.features)).selectExpr("forest", vector).distinct()
+        return training.unionByName(patterns, allowMissingColumns=True).where("forest IS NOT NULL")
+
+
+def _votes(entries: DataFrame, largest: int, settings: ForestSettings) -> DataFrame:
+    """Rows that add up, per forest and pattern, to the number of ``trees`` and their ``total`` prediction."""
+    together = _TREES_PER_TASK if largest <= settings.rows_per_task else 1
+    nodes = entries.selectExpr("*", f"explode(sequence(0, {settings.trees - 1}, {together})) AS tree", "0L AS node")
+    small, votes = ([nodes], []) if together > 1 else _split_large_nodes(nodes, settings)
+    last_tree, leaf = settings.trees, settings.min_rows_per_leaf
+    finished = (
+        spread_out(stack(small), *_NODE)
+        .groupBy(*_NODE)
+        .applyInArrow(
+            lambda node: votes_of_subtrees(node, together, last_tree, leaf),
+            entries.selectExpr("forest", "features", "0L AS trees", "0D AS total").schema.toNullable(),
         )
-        return cases.join(predictions, ["forest", *features], "left").selectExpr(*cases.columns, name)
-
-    def _pools(self, group: str, unseen: Unseen, blocks: Mapping[Scalar, int]) -> DataFrame:
-        """The pools of every forest and block. Rows are pooled in random shards before each forest gets a copy."""
-        shard = F.expr(f"int(pmod(xxhash64({self.row_key}, {self.settings.seed}), {self.settings.trees})) AS shard")
-        learners = ", ".join(f"IF({group} IN ({literals(unseen[key])}), NULL, {literal(key)})" for key in blocks)
-        # Single precision hides the order of summation, which could otherwise tip a close choice of split.
-        figures = ("sum(rows) AS rows", "float(sum(weight)) AS weight", "float(sum(total) / sum(weight)) AS target")
-        return (
-            self.rows.groupBy(group, shard, *self.features)
-            .agg(
-                F.expr("count(*) AS rows"),
-                F.expr("sum(weight) AS weight"),
-                F.expr(f"sum(weight * {self.target}) AS total"),
-            )
-            .selectExpr("*", f"explode(array({learners})) AS forest")
-            .where("forest IS NOT NULL")
-            .withColumn("blocks", recode("forest", blocks))
-            .groupBy("forest", "blocks", F.expr("shard % blocks AS block"), *self.features)
-            .agg(*map(F.expr, figures))
+    )
+    return stack([finished, *votes])
+
+
+def _split_large_nodes(nodes: DataFrame, settings: ForestSettings) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The entries of the nodes that fit a task, and the votes of the leaves that do not."""
+    luck = f"((dice[0] * tree + dice[1]) % {MODULUS} * tree + dice[2]) % {MODULUS}"
+    draws = " + ".join(f"int({luck} >= {step})" for step in DRAW_STEPS)
+    nodes = nodes.selectExpr("*", f"IF(sampled, {draws}, 1) AS draws").where("target IS NULL OR draws > 0")
+    small, votes = [], []
+    while True:
+        large = materialize(nodes.groupBy(*_NODE).count().where(f"count > {settings.rows_per_task}"))
+        if not (how_many := large.count()):
+            return [*small, nodes], votes
+        small.append(nodes.join(by_size(large, how_many), _NODE, "anti"))
+        splits = _best_splits(nodes.join(by_size(large, how_many), _NODE, "semi"), settings.min_rows_per_leaf)
+        routed = nodes.join(by_size(splits, how_many), _NODE)
+        in_leaves = routed.where("feature IS NULL AND target IS NULL")
+        votes.append(in_leaves.selectExpr("forest", "features", "1L AS trees", "mean AS total"))
+        child = F.expr("xxhash64(node, features[feature] > threshold)")
+        nodes = materialize(routed.where("feature IS NOT NULL").withColumn("node", child).select(*nodes.columns))
+
+
+def _best_splits(nodes: DataFrame, min_rows: int) -> DataFrame:
+    """Every node's ``mean``, and the ``feature`` and ``threshold`` that most reduce its squared error, if any."""
+    values = (
+        nodes.where("target IS NOT NULL")
+        .selectExpr(
+            *_NODE,
+            "1 AS rows",
+            "draws * weight AS weight",
+            "draws * weight * target AS total",
+            "posexplode(features) AS (feature, value)",
         )
-
-
-def _block_votes(entries: pd.DataFrame, features: list[str], settings: ForestSettings) -> pd.DataFrame:
-    """From a block's pools and patterns, the patterns with its number of ``trees`` and their ``total`` prediction."""
-    is_pool = entries["rows"].notna()
-    pools, patterns = entries[is_pool].sort_values(features), entries.loc[~is_pool, ["forest", *features]]
-    if pools.empty or patterns.empty:
-        return patterns.iloc[:0].assign(trees=0, total=0.0)
-    block = int(pools["block"].iloc[0])
-    trees = len(range(block, settings.trees, int(pools["blocks"].iloc[0])))
-    thresholds = [_thresholds(pools[feature].to_numpy()) for feature in features]
-    pool_bins, pattern_bins = (
-        np.stack([np.searchsorted(cuts, table[feature]) for feature, cuts in zip(features, thresholds, strict=True)])
-        for table in (pools, patterns)
+        .groupBy(*_NODE, "feature", "value")
+        .agg(*sums(*_SUMS))
+    )
+    running = {f"left_{name}": Running("sum", name) for name in _SUMS}
+    lefts = materialize(with_running(values, [*_NODE, "feature"], ["value"], running))
+    totals = materialize(lefts.where("feature = 0").groupBy(*_NODE).agg(*sums(*_SUMS)))
+    contrast = "(left_total / left_weight - try_divide(total - left_total, weight - left_weight))"
+    # Single precision hides the order of summation, which could otherwise tip a tie between splits.
+    gain = f"float(pow({contrast}, 2) * left_weight / weight * (1 - left_weight / weight))"
+    best = (
+        lefts.drop(*_SUMS)
+        .join(totals, _NODE)
+        .where(f"least(left_rows, rows - left_rows) >= {min_rows}")
+        .where(f"abs({contrast}) > {SMALLEST_CONTRAST} * abs(total / weight)")
+        .groupBy(*_NODE)
+        .agg(F.expr(f"min(struct(-{gain}, feature, value AS below)) AS best"))
     )
-    random = np.random.default_rng([settings.seed, block])
-    at_a_time = max(_POOLS_AT_A_TIME // max(len(pools), settings.rows_per_block), 1)
-    total = sum(
-        _grow(min(at_a_time, trees - grown), pools, pool_bins, pattern_bins, settings, random)
-        for grown in range(0, trees, at_a_time)
+    thresholds = (
+        lefts.join(materialize(best.select(*_NODE, "best.feature", "best.below")), [*_NODE, "feature"])
+        .where("value > below")
+        .groupBy(*_NODE, "feature")
+        .agg(F.expr("min(IF((below + value) / 2 < value, (below + value) / 2, below)) AS threshold"))
     )
-    return patterns.assign(trees=trees, total=total)
-
-
-def _thresholds(values: np.ndarray) -> np.ndarray:
-    distinct = np.unique(values)
-    midpoints = (distinct[1:] + distinct[:-1]) / 2
-    return midpoints[:: len(midpoints) // (_MAX_THRESHOLDS + 1) + 1]
-
-
-def _grow(
-    trees: int,
-    pools: pd.DataFrame,
-    pool_bins: np.ndarray,
-    pattern_bins: np.ndarray,
-    settings: ForestSettings,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Grow some trees together, level by level, and return the sum of their predictions for each pattern."""
-    rows, patterns = pools["rows"].to_numpy(int), pattern_bins.shape[1]
-    share = _ROWS_PER_TREE if rows.sum() >= 2 * settings.min_rows_per_leaf else 1
-    drawn = random.binomial(rows, share, size=(trees, len(rows)))
-    drawn[~drawn.any(axis=1)] = rows
-    node, pool = np.nonzero(drawn)
-    weight = drawn[node, pool] * (pools["weight"].to_numpy(float) / rows)[pool]
-    sums = np.stack([drawn[node, pool], weight, weight * pools["target"].to_numpy(float)[pool]])
-    pattern_node, pattern = np.divmod(np.arange(trees * patterns), patterns)
-    total, nodes = np.zeros(patterns), trees
-    while nodes:
-        totals = np.stack([np.bincount(node, values, nodes) for values in sums])
-        splits, feature, cut = _best_splits(node, pool_bins.take(pool, axis=1), sums, totals, settings, random)
-        in_leaf = ~splits[pattern_node]
-        total += np.bincount(pattern[in_leaf], (totals[2] / totals[1])[pattern_node[in_leaf]], patterns)
-        left_child, going_on = 2 * (np.cumsum(splits) - 1), splits[node]
-        node, pool, sums = node[going_on], pool[going_on], sums.compress(going_on, axis=1)
-        node = left_child[node] + (pool_bins[feature[node], pool] > cut[node])
-        pattern_node, pattern = pattern_node[~in_leaf], pattern[~in_leaf]
-        pattern_node = left_child[pattern_node] + (pattern_bins[feature[pattern_node], pattern] > cut[pattern_node])
-        nodes = 2 * int(splits.sum())
-    return total
-
-
-def _best_splits(
-    node: np.ndarray,
-    bins: np.ndarray,
-    sums: np.ndarray,
-    totals: np.ndarray,
-    settings: ForestSettings,
-    random: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: whether it splits, on which feature, and after which bin.
-
-    ``sums`` holds the rows, weight and weighted target of each drawn pool, and ``totals`` those of each node.
-    """
-    nodes = totals.shape[1]
-    gains, cuts = np.zeros((nodes, len(bins))), np.zeros((nodes, len(bins)), dtype=int)
-    for feature, values in enumerate(bins):
-        width = int(values.max()) + 1
-        cell = node * width + values
-        histograms = np.stack([np.bincount(cell, part, nodes * width) for part in sums])
-        left = histograms.reshape(3, nodes, width).cumsum(axis=2)
-        right = totals[:, :, None] - left
-        allowed = (np.minimum(left[0], right[0]) >= settings.min_rows_per_leaf) & (right[1] > 0)
-        contrast = (left[2] * right[1] - right[2] * left[1]) ** 2
-        gain = np.divide(contrast, left[1] * right[1], out=np.zeros_like(contrast), where=allowed)
-        gains[:, feature], cuts[:, feature] = gain.max(axis=1), gain.argmax(axis=1)
-    # Each node chooses among a random share of the features, drawn from those on which it can split.
-    turn = np.where(gains > 0, random.random(gains.shape), 1).argsort(axis=1).argsort(axis=1)
-    gains[turn >= settings.feature_share * len(bins)] = 0
-    best = gains.argmax(axis=1)
-    return gains.max(axis=1) > 0, best, cuts[np.arange(nodes), best]
+    return materialize(totals.selectExpr(*_NODE, "total / weight AS mean").join(thresholds, _NODE, "left"))

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -7,8 +8,7 @@ from pyspark.sql import functions as F
 from areastat.operators.forest import Forests, ForestSettings
 from areastat.operators.reshape import small_table
 
-SEVERAL_BLOCKS = ForestSettings(trees=30, rows_per_block=1000)
-ALL_FEATURES = ForestSettings(trees=30, rows_per_block=1000, feature_share=1)
+FEW_TREES = ForestSettings(trees=30)
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,7 @@ def rows(spark):
     return features.selectExpr("*", "1D AS weight", f"{target} AS y")
 
 
-def predict(rows, cases, unseen, settings=SEVERAL_BLOCKS):
+def predict(rows, cases, unseen, settings=FEW_TREES):
     numbered = [(number, *case) for number, case in enumerate(cases)]
     table = small_table(rows.sparkSession, numbered, "n int, forest int, a double, b double, c double")
     predicted = Forests(rows, ["a", "b", "c"], "y", "id", settings).predict(table, "part", unseen, "y")
@@ -31,12 +31,12 @@ def predict(rows, cases, unseen, settings=SEVERAL_BLOCKS):
 def test_each_forest_learns_an_interaction_from_its_own_groups_only(rows):
     cases = [(0, 5.0, 5.0, 0.0), (0, 2.6, 2.6, 9.0), (0, 2.4, 5.0, 0.0), (1, 5.0, 5.0, 0.0)]
     without_answer = [(0, None, 5.0, 0.0), (2, 5.0, 5.0, 0.0)]
-    predicted = predict(rows, cases + without_answer, {0: {2}, 1: {0, 1}, 2: {0, 1, 2}}, ALL_FEATURES)
+    predicted = predict(rows, cases + without_answer, {0: {2}, 1: {0, 1}, 2: {0, 1, 2}})
     assert predicted[:4] == pytest.approx([10.5, 10.5, 0.5, 1010.5], abs=0.3)
     assert predicted[4:] == [None, None]
 
 
-def test_choosing_among_some_features_still_explains_nearly_all_variation(rows):
+def test_the_forest_explains_nearly_all_variation(rows):
     grid = list(product(map(float, range(6)), repeat=3))
     truth = np.array([10.5 if a > 2 and b > 2 else 0.5 for a, b, _ in grid])
     errors = predict(rows, [(0, *features) for features in grid], {0: {2}}) - truth
@@ -54,3 +54,30 @@ def test_too_few_rows_for_two_leaves_give_their_weighted_mean(rows):
         {"weight": F.expr("IF(id = 0, 62D, 1D)"), "y": F.expr("IF(id = 0, 100D, 0D)")}
     )
     assert predict(few, [(0, 0.0, 0.0, 0.0), (0, 5.0, 5.0, 5.0)], {0: {9}}) == pytest.approx([62, 62])
+
+
+def test_a_small_group_keeps_its_own_leaf_among_many_rows(spark):
+    rows = spark.range(60_200).selectExpr(
+        "id",
+        "0 AS part",
+        "double(id < 200) AS a",
+        "double(id % 7) AS b",
+        "double(id % 11) AS c",
+        "1D AS weight",
+        "IF(id < 200, 60D, 5D) AS y",
+    )
+    assert predict(rows, [(0, 1.0, 3.0, 3.0), (0, 0.0, 3.0, 3.0)], {0: {9}}, ForestSettings()) == [60, 5]
+
+
+def test_every_value_of_a_feature_can_be_a_threshold(rows):
+    steps = rows.withColumns({"a": F.expr("double(id div 20)"), "y": F.expr("IF(id div 20 > 137, 1D, 0D)")})
+    assert predict(steps, [(0, 137.0, 0.0, 0.0), (0, 138.0, 0.0, 0.0)], {0: {9}}) == [0, 1]
+
+
+def test_nodes_too_large_for_a_task_get_the_same_splits(rows):
+    """Half the rows are alike in all features, so they end in a leaf that is itself too large."""
+    crowded = rows.withColumns({name: F.expr(f"IF(id % 2 = 0, 9D, {name})") for name in "abcy"})
+    cases = [(forest, float(a), float(b), 9.0) for forest in (0, 1) for a in (0, 2.5, 4, 9) for b in (1, 5, 9)]
+    unseen, whole = {0: {2}, 1: {1, 2}}, ForestSettings(trees=3)
+    in_parts = predict(crowded, cases, unseen, replace(whole, rows_per_task=1000))
+    assert in_parts == pytest.approx(predict(crowded, cases, unseen, whole), abs=1e-9)

@@ -96,6 +96,21 @@ def test_each_state_is_predicted_by_models_of_the_others(results, data_dir):
         assert forest.loc[state, ["from_averages", "from_women"]].between(others.hours.min(), others.hours.max()).all()
 
 
+def test_the_forest_of_other_states_stays_near_their_line(results, large_dir):
+    women, forest = (
+        frame.set_index("state_key") for frame in results.frames(large_dir, "care_model_frame", "leave_state_out_forest")
+    )
+    large = [state for state, size in women.index.value_counts().items() if 1000 <= size <= len(women) - 1000]
+    linear = [np.average(fitted(women.drop(state), women.loc[state]), weights=women.weight[state]) for state in large]
+    assert large and forest.from_women[large].tolist() == pytest.approx(linear, rel=0.25)
+
+
+def test_the_cross_validated_line_is_nearly_as_good_as_that_of_all_rows(results, large_dir):
+    women, scores = results.frames(large_dir, "care_model_frame", "care_hours_cross_validation")
+    validated = scores.set_index(["model", "evaluation"]).rmse["linear", "cv_mean"]
+    assert validated == pytest.approx(metrics(women.hours, fitted(women, women), women.weight)["rmse"], rel=0.1)
+
+
 def test_the_validation_table_agrees_with_the_separate_trials(results, sample_dir):
     names = (
         "care_hours_cross_validation", "leave_state_out_linear", "leave_state_out_forest", "forecast_method_selection"
