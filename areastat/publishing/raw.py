@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from areastat.concurrency import map_together
 from areastat.functions.expressions import literal, quoted
 from areastat.operators.reshape import stack, to_long
+from areastat.sources.files import replace_parquet
 from areastat.sources.tables import as_text
 
 PROVENANCE = {"_source_file": "input_file_name()", "_loaded_at": "current_timestamp()"}
@@ -20,8 +21,7 @@ def load_raw(spark: SparkSession, deliveries: Mapping[str, DataFrame], folder: s
         rows = as_text(deliveries[name]).selectExpr(
             "*", *(f"{value} AS {column}" for column, value in PROVENANCE.items())
         )
-        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        return replace_parquet(rows, f"{folder}/{name}")
 
     return dict(zip(deliveries, map_together(spark, load, deliveries), strict=True))
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from areastat.functions.text import column_name
+from areastat.sources.files import replace_folder
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -49,8 +50,8 @@ def write_csv(
     if byte_order_mark:
         first = next(name for name in frame.columns if name not in folders_by)
         frame = frame.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    options = {**CSV_DIALECT, "encoding": encoding, "maxRecordsPerFile": 0, "partitionOverwriteMode": "static"}
-    frame.write.mode("overwrite").options(**options).partitionBy(*folders_by).csv(path)
+    writer = frame.write.options(**CSV_DIALECT, encoding=encoding, maxRecordsPerFile=0).partitionBy(*folders_by)
+    replace_folder(frame.sparkSession, path, writer.csv)
 
 
 def write_download_files(frame: DataFrame, path: str, file_key: str, order: Sequence[str | Column]) -> None:

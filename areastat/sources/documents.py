@@ -4,17 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from areastat.sources.files import replace_folder
+
 
 def write_documents(frame: DataFrame, path: str, folders_by: Sequence[str] = ()) -> None:
     """Replace a folder of JSON documents, nulls spelled out.
 
     With ``folders_by``, a reader who filters on those columns opens only the matching folders.
     """
-    writer = frame.write.mode("overwrite").options(ignoreNullFields=False, partitionOverwriteMode="static")
-    writer.partitionBy(*folders_by).json(path)
+    replace_folder(frame.sparkSession, path, frame.write.options(ignoreNullFields=False).partitionBy(*folders_by).json)
 
 
-def store_documents(frame: DataFrame, path: str) -> DataFrame:
+def store_documents(frame: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Replace a folder of JSON documents and return what it now holds."""
-    write_documents(frame, path)
+    write_documents(frame, path, folders_by)
     return frame.sparkSession.read.schema(frame.schema).json(path)

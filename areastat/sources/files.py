@@ -1,6 +1,13 @@
-"""Looking at paths through the file system that Spark itself would use for them."""
+"""Looking at paths and replacing folders, through the file system that Spark itself would use for them."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The folder beside a table in which its earlier contents are kept. Spark's readers skip such names.
+EARLIER_VERSIONS = "_versions"
 
 
 def located(spark: SparkSession, path: str):
@@ -19,3 +26,34 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     """The sorted names of the folders directly inside ``parent`` that hold a file of the given name."""
     file_system, pattern = located(spark, f"{parent}/*/{file_name}")
     return sorted(match.getPath().getParent().getName() for match in file_system.globStatus(pattern) or ())
+
+
+def files_stamp(frame: DataFrame) -> int | None:
+    """A number that changes when a file behind the frame does; None if the frame reads no files."""
+    paths = frame.inputFiles()
+    if not paths:
+        return None
+    listed = frame.sparkSession.read.format("binaryFile").load(paths)
+    return listed.selectExpr("bit_xor(xxhash64(path, modificationTime, length))").first()[0]
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, and only then put that in the place of ``path``.
+
+    A failed write leaves the old contents where readers expect them. After a good one they are kept in
+    ``_versions`` beside the folder, to go back to or to be left to the retention rules of the storage.
+    """
+    file_system, current = located(spark, path)
+    version = f"{current.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    aside = f"{file_system.makeQualified(current).getParent().toString()}/{EARLIER_VERSIONS}/{version}"
+    write(f"{aside}-incoming")
+    if file_system.exists(current) and not file_system.rename(current, located(spark, aside)[1]):
+        raise OSError(f"{path} could not be set aside, and was left as it is.")
+    if not file_system.rename(located(spark, f"{aside}-incoming")[1], current):
+        raise OSError(f"{aside}-incoming could not take the place of {path}, whose earlier contents are in {aside}.")
+
+
+def replace_parquet(frame: DataFrame, path: str) -> DataFrame:
+    """Replace a Parquet table and return what it now holds."""
+    replace_folder(frame.sparkSession, path, frame.write.parquet)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
