@@ -17,6 +17,7 @@ Three ideas keep the work in proportion to the rows:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areastat.concurrency import map_together
 from areastat.functions.expressions import recode, sums
 from areastat.functions.territory import KEY_LENGTHS
 from areastat.marketplace import rules
@@ -25,7 +26,7 @@ from areastat.marketplace.rules import FULL, PARTIAL, PRICE_POINTS, SCORE, TYPE_
 from areastat.operators.blocks import Blocks
 from areastat.operators.joins import by_size
 from areastat.operators.ordered import Running, top_rows, with_running
-from areastat.operators.reshape import spread_out, to_rows
+from areastat.operators.reshape import spread_out, stack, to_rows
 from areastat.workspace import materialize
 
 DEFAULT_LIMIT = 10
@@ -36,6 +37,8 @@ _SEARCH = [*_POOL, "budget_min", "budget_max"]
 _SHELF_ORDER = ["tariff_min", "service_id"]
 # Lists are fetched in pages, so a request that has decided on very many services is shared between tasks.
 _PAGE = 16
+# Requests with more decisions than this are served apart, so that they do not deepen the lists of all others.
+_MANY_DECISIONS = 100
 
 _TRACT, _MUNICIPALITY, _NO_ZONE, _EVERYWHERE = range(4)
 
@@ -78,12 +81,19 @@ def _with_front(askers: DataFrame, lists: DataFrame, keys: list[str]) -> DataFra
     return fetched.where("position <= depth").drop("page", "position")
 
 
-def _shortlists(pooled_requests: DataFrame, services: DataFrame, deepest: int) -> DataFrame:
-    """The best services of a pool for a budget, found once for all requests that share both."""
+def _shortlists(pooled_requests: DataFrame, services: DataFrame, deepest: int, few: bool) -> DataFrame:
+    """The best services of a pool for a budget, found once for all requests that share both.
+
+    For ``few`` requests, only the shelves that they visit are ranked, each as deep as its own visitors look.
+    """
     tariffs = Blocks(services, "tariff_max")
-    shelves = top_rows(_shelved(services, tariffs), _SHELF, _SHELF_ORDER, deepest, "position")
     searches = spread_out(materialize(pooled_requests.groupBy(*_SEARCH).agg(F.expr("max(depth) AS depth"))), *_SEARCH)
-    found = _with_front(_visits(searches, tariffs), shelves, _SHELF).where("tariff_min <= budget_max")
+    visits, shelved = _visits(searches, tariffs), _shelved(services, tariffs)
+    if few:
+        shelved = shelved.join(materialize(visits.groupBy(*_SHELF).agg(F.expr("max(depth) AS needed"))), _SHELF)
+    shelves = top_rows(shelved, _SHELF, _SHELF_ORDER, deepest, "position")
+    fronts = shelves.where("position <= needed").drop("needed") if few else shelves
+    found = _with_front(visits, fronts, _SHELF).where("tariff_min <= budget_max")
     ranked = top_rows(found, _SEARCH, [F.expr(PRICE_POINTS).desc(), *_SHELF_ORDER], deepest, "position")
     return ranked.where("position <= depth").drop("depth", "block")
 
@@ -106,8 +116,17 @@ def top_services(
     # At worst every decided service stands at the front of a shelf, so a request looks that much deeper.
     depths = decided.groupBy("request_id").agg(F.expr(f"count(*) + {limit} AS depth"))
     searching = materialize(_open(requests).join(depths, "request_id", "left").fillna({"depth": limit}))
-    deepest = searching.agg(F.max("depth")).first()[0] or limit
-    shortlists = _shortlists(_pooled_requests(searching), services, deepest)
+    is_deep = F.expr(f"depth > {limit + _MANY_DECISIONS}")
+    deepest = dict(searching.groupBy(is_deep).agg(F.max("depth")).collect()) or {False: limit}
+
+    def served(deep: bool) -> DataFrame:
+        own = searching.where(is_deep == deep)
+        return _best_undecided(own, _shortlists(_pooled_requests(own), services, deepest[deep], deep), decided, limit)
+
+    return stack(map_together(requests.sparkSession, served, sorted(deepest)))
+
+
+def _best_undecided(searching: DataFrame, shortlists: DataFrame, decided: DataFrame, limit: int) -> DataFrame:
     # A service of the request's own tract also stands in the municipality's pool, and is taken only once.
     found_in_tract = f"reach = {_MUNICIPALITY} AND service_zone = request_zone"
     candidates = (
@@ -137,18 +156,31 @@ class ServiceFinder:
         rank = f"struct({', '.join(_SHELF_ORDER)})"
         shelved = _shelved(services, self._tariffs, "offered_at")
         so_far = with_running(shelved, _SHELF, ["offered_at", *_SHELF_ORDER], {"leader": Running("min", rank)})
-        leaders = materialize(so_far.where("leader.service_id = service_id").drop("leader"))
-        self._leaders = by_size(leaders, leaders.count())
+        offer = f"struct({', '.join(_SHELF_ORDER)}, tariff_max, service_zone) AS offer"
+        leaders = so_far.where("leader.service_id = service_id").selectExpr(*_SHELF, "offered_at AS moment", offer)
+        self._leaders = materialize(leaders)
+        self._shelves = by_size(self._leaders.select(*_SHELF).distinct(), self._leaders.count())
+
+    def leaders_for(self, requests: DataFrame) -> DataFrame:
+        """Per request and shelf that it visits, the one service that led the shelf when the request was made.
+
+        Visits and leaders are put on one timeline per shelf, along which a running minimum hands each visit its
+        leader. So a request costs the same however often the lead has changed.
+        """
+        visits = _pooled_requests(_visits(spread_out(requests, "request_id"), self._tariffs)).selectExpr(
+            *_SHELF, "requested_at AS moment", "request_id", "request_zone", "budget_min", "budget_max"
+        )
+        visits = materialize(visits.join(self._shelves, _SHELF, "semi"))
+        leaders = self._leaders.join(by_size(visits.select(*_SHELF).distinct(), visits.count()), _SHELF, "semi")
+        timeline = visits.unionByName(leaders, allowMissingColumns=True)
+        order = ["moment", F.asc_nulls_first("request_id")]
+        met = with_running(timeline, _SHELF, order, {"leader": Running("min", "offer")})
+        return met.where("request_id IS NOT NULL AND leader IS NOT NULL").select(*visits.columns, "leader.*")
 
     def best_for(self, requests: DataFrame) -> DataFrame:
         """One row per request with its best service and the score; both null if there is none."""
-        fits = "offered_at <= requested_at AND tariff_min <= budget_max"
-        candidates = (
-            _pooled_requests(_visits(spread_out(requests, "request_id"), self._tariffs))
-            .join(self._leaders, _SHELF)
-            .where(fits)
-            .selectExpr("request_id", *_SHELF_ORDER, f"{SCORE} AS score")
-        )
+        affordable = self.leaders_for(requests).where("tariff_min <= budget_max")
+        candidates = affordable.selectExpr("request_id", *_SHELF_ORDER, f"{SCORE} AS score")
         best = top_rows(candidates, ["request_id"], [F.desc("score"), *_SHELF_ORDER], 1, "position")
         return requests.join(best, "request_id", "left").select("request_id", "service_id", "score")
 

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastat.functions.expressions import sums
 from areastat.operators.reshape import small_table
 from areastat.sources import files
 from areastat.sources.typed import conform
@@ -53,8 +54,9 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The rows as of the newest complete version. Later commits do not change the frame."""
         paths = [f"{self.path}/{folder.name}" for folder in self._current_folders()]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
+        return self._merged(paths) if paths else small_table(self.spark, [], self.schema)
+
+    def _merged(self, paths: list[str]) -> DataFrame:
         if not self.key or len(paths) == 1:
             return self._rows(paths).drop("_version")
         # The first folder holds most of the table. Only what came after it is grouped by key.
@@ -81,3 +83,11 @@ class VersionedTable:
         stamped = conform(rows, self.schema, trim_text=False).withColumn("_version", F.expr(f"{version}L"))
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{version:012}-{kind}-{uuid.uuid4().hex}")
+
+
+class SummedTable(VersionedTable):
+    """A table of counts whose versions add to the rows of the same key, so that a change never reads the table."""
+
+    def _merged(self, paths: list[str]) -> DataFrame:
+        rows = self._rows(paths).drop("_version")
+        return rows.groupBy(*self.key).agg(*sums(*(name for name in rows.columns if name not in self.key)))

@@ -1,21 +1,26 @@
 """Hours, suggestions and problem reports of the marketplace, kept current as its rows arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from areastat.functions.expressions import sums
 from areastat.functions.periods import utc_week_start
 from areastat.marketplace import exports
 from areastat.marketplace.exports import ACCEPTED, IS_CHECK_IN, IS_RATING, PROBLEM
 from areastat.marketplace.matching import ServiceFinder
-from areastat.operators.joins import join_unskewed
-from areastat.sources.versioned import VersionedTable
+from areastat.operators.joins import by_size
+from areastat.plans.market import Market
+from areastat.sources.files import files_stamp
+from areastat.sources.versioned import SummedTable, VersionedTable
 from areastat.streaming.copies import without_nearby_copies
 from areastat.streaming.sink import keep_current
 from areastat.workspace import materialize
 
-# Spark does not split hot join keys in a stream. The links are copied this many times for every batch instead.
-_LINK_SALTS = 8
+# Opens the marketplace's stored tables as they are at that moment.
+OpenMarket = Callable[[], Market]
 
 
 def link_hours_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -45,36 +50,69 @@ def suggestions_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, "request_id bigint, service_id bigint, score int")
 
 
+class CurrentFinder:
+    """A ``ServiceFinder`` that is built anew whenever the files of services or users have changed."""
+
+    def __init__(self, open_market: OpenMarket):
+        self._open_market = open_market
+        self._stamp, self._finder = None, None
+
+    def best_for(self, requests: DataFrame) -> DataFrame:
+        services = self._open_market().zoned_services
+        stamp = files_stamp(services)
+        if stamp is None or stamp != self._stamp:
+            self._stamp, self._finder = stamp, ServiceFinder(services)
+        return self._finder.best_for(requests)
+
+
 def suggest_services(
-    care_requests: DataFrame, finder: ServiceFinder, path: str, every: str | None = None
+    care_requests: DataFrame, finder: ServiceFinder | CurrentFinder, path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the best service for each arriving request. To take in newer services, restart with a new finder."""
+    """Append the best service for each arriving request."""
     table = suggestions_table(care_requests.sparkSession, path)
     return keep_current(exports.requests(care_requests), table, every, finder.best_for)
 
 
-def problem_reports_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored weekly figures, one row per carer and week."""
-    schema = "carer_id bigint, week_start date, check_ins bigint, problems bigint, ratings bigint, mean_rating double"
-    return VersionedTable(spark, path, schema, key=("carer_id", "week_start"))
+def problem_reports_table(spark: SparkSession, path: str) -> SummedTable:
+    """The stored weekly counts and the sum of the ratings, one row per carer and week."""
+    schema = "carer_id bigint, week_start date, check_ins bigint, problems bigint, ratings bigint, points bigint"
+    return SummedTable(spark, path, schema, key=("carer_id", "week_start"))
+
+
+def weekly_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Every carer's weekly check-ins, problems, ratings and mean rating."""
+    weeks = problem_reports_table(spark, path).read()
+    return weeks.selectExpr("* EXCEPT (points)", "try_divide(points, ratings) AS mean_rating")
 
 
 def keep_problem_reports(
-    follow_ups: DataFrame, decisions: DataFrame, services: DataFrame, path: str, every: str | None = None
+    follow_ups: DataFrame, open_market: OpenMarket, path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each carer's weekly check-ins, problems and ratings by others, over the links accepted at the start."""
-    accepted = exports.links(decisions).where(f"link_state = '{ACCEPTED}'")
-    carers = materialize(accepted.join(services, "service_id").select("link_id", "carer_id"))
-    rating = f"IF({IS_RATING} AND author_id != carer_id, score, NULL)"
+    """Keep each carer's weekly check-ins, problems and ratings by others.
+
+    A follow-up counts if its link is accepted when it arrives, since the links are read anew for every batch.
+    """
     new_rows = exports.follow_ups(without_nearby_copies(follow_ups.drop("nota")))
-    weeks = (
-        join_unskewed(new_rows, carers, carers.count(), ["link_id"], "inner", _LINK_SALTS)
-        .groupBy("carer_id", utc_week_start("written_at").alias("week_start"))
-        .agg(
+    table = problem_reports_table(follow_ups.sparkSession, path)
+    return keep_current(new_rows, table, every, lambda batch: _weekly_additions(batch, open_market()))
+
+
+def _weekly_additions(batch: DataFrame, market: Market) -> DataFrame:
+    """What a batch adds to the weeks. It is reduced first, and then picks its own links and services out of a scan."""
+    reduced = materialize(
+        batch.groupBy("link_id", "author_id", utc_week_start("written_at").alias("week_start")).agg(
             F.expr(f"count_if({IS_CHECK_IN}) AS check_ins"),
             F.expr(f"count_if(kind = '{PROBLEM}') AS problems"),
-            F.expr(f"count({rating}) AS ratings"),
-            F.expr(f"avg({rating}) AS mean_rating"),
+            F.expr(f"count(IF({IS_RATING}, score, NULL)) AS ratings"),
+            F.expr(f"coalesce(sum(IF({IS_RATING}, score, NULL)), 0) AS points"),
         )
     )
-    return keep_current(weeks, problem_reports_table(follow_ups.sparkSession, path), every)
+    rows = reduced.count()
+    decisions, services = market.together("decisions", "services")
+    accepted = exports.links(decisions).where(f"link_state = '{ACCEPTED}'").select("link_id", "service_id")
+    by_others = (F.expr(f"sum(IF(author_id != carer_id, {name}, 0)) AS {name}") for name in ("ratings", "points"))
+    return (
+        services.join(by_size(accepted.join(by_size(reduced, rows), "link_id"), rows), "service_id")
+        .groupBy("carer_id", "week_start")
+        .agg(*sums("check_ins", "problems"), *by_others)
+    )

@@ -14,7 +14,7 @@ from areastat.sources.versioned import VersionedTable
 from areastat.streaming import facilities, marketplace
 from areastat.streaming.copies import without_nearby_copies
 from tests.support.results import settings
-from tests.support.tables import NEW_YEAR, arrow_table, by_key, source
+from tests.support.tables import NEW_YEAR, arrow_table, by_key, source, write_tables
 
 TRACT = "0900700010011"
 
@@ -24,12 +24,14 @@ class Feed:
 
     def __init__(self, spark, folder: Path, name: str):
         self._landing, self._name, self._numbers = folder / "landing", name, count()
-        self._landing.mkdir()
+        self._landing.mkdir(parents=True)
         self.table = str(folder / "table")
         self.rows = read_source_stream(spark, str(self._landing), name, files_per_batch=1)
 
     def deliver(self, *rows):
-        pq.write_table(arrow_table(self._name, rows), self._landing / f"{next(self._numbers)}.parquet")
+        unfinished = self._landing / ".arriving"
+        pq.write_table(arrow_table(self._name, rows), unfinished)
+        unfinished.rename(self._landing / f"{next(self._numbers)}.parquet")
 
 
 @pytest.fixture(autouse=True)
@@ -103,13 +105,55 @@ def test_weekly_reports_ignore_self_ratings_and_links_not_accepted(spark, tmp_pa
     feed.deliver(dict(id=1, tipo="problema"), dict(id=2, tipo="evaluacion", puntuacion=2), dict(id=3, vinculacion_id=2))
     feed.deliver(dict(id=1, tipo="problema"), dict(id=4, tipo="evaluacion", puntuacion=5), dict(id=5))
     feed.deliver(dict(id=6, tipo="evaluacion", puntuacion=5, usuario_id=1, creado_en=NEW_YEAR + timedelta(days=4)))
-    query = marketplace.keep_problem_reports(
-        feed.rows, market.decisions, market.services, feed.table, every="0 seconds"
-    )
+    query = marketplace.keep_problem_reports(feed.rows, lambda: market, feed.table, every="0 seconds")
     query.processAllAvailable()
     query.stop()
-    weeks = by_key(marketplace.problem_reports_table(spark, feed.table).read(), "week_start")
+    weeks = by_key(marketplace.weekly_reports(spark, feed.table), "week_start")
     assert {week: row[2:] for week, row in weeks.items()} == {
         date(2025, 12, 29): (2, 1, 2, 3.5),
         date(2026, 1, 5): (0, 0, 0, None),
     }
+
+
+def test_running_streams_see_links_and_services_stored_after_they_began(spark, tmp_path):
+    folder = write_tables(tmp_path / "market", care_services=[{}], match_decisions=[dict(estado="pendiente")])
+    notes, needs = Feed(spark, tmp_path / "notes", "follow_ups"), Feed(spark, tmp_path / "needs", "care_requests")
+    finder = marketplace.CurrentFinder(lambda: Market.open(spark, folder))
+    queries = [
+        marketplace.keep_problem_reports(notes.rows, lambda: Market.open(spark, folder), notes.table, "0 seconds"),
+        marketplace.suggest_services(needs.rows, finder, needs.table, "0 seconds"),
+    ]
+    for number in (1, 2):
+        notes.deliver(dict(id=number, tipo="problema"))
+        needs.deliver(dict(id=number))
+        for query in queries:
+            query.processAllAvailable()
+        write_tables(Path(folder), care_services=[{}, dict(tarifa_min=95)], match_decisions=[{}])
+    for query in queries:
+        query.stop()
+    assert marketplace.weekly_reports(spark, notes.table).select("carer_id", "problems").collect() == [(1, 1)]
+    assert sorted(marketplace.suggestions_table(spark, needs.table).read().drop("score").collect()) == [(1, 1), (2, 2)]
+
+
+def test_a_request_meets_one_leader_per_shelf_however_often_the_lead_changed(spark):
+    """Every service undercuts all before it, and a request follows each."""
+    numbers = spark.range(20_000)
+    services = numbers.selectExpr(
+        "id AS service_id",
+        "'comidas' AS offered_type",
+        "int(30000 - id) AS tariff_min",
+        "30000 AS tariff_max",
+        "string(NULL) AS service_zone",
+        "timestamp_seconds(id) AS offered_at",
+    )
+    requests = numbers.selectExpr(
+        "id AS request_id",
+        "'comidas' AS wanted_type",
+        "0 AS budget_min",
+        "40000 AS budget_max",
+        "string(NULL) AS request_zone",
+        "timestamp_seconds(id) AS requested_at",
+    )
+    finder = ServiceFinder(services)
+    assert finder.leaders_for(requests).count() == 20_000
+    assert finder.best_for(requests).where("service_id = request_id AND score = 70").count() == 20_000
