@@ -113,8 +113,8 @@ def load_spread(access: DataFrame) -> DataFrame:
     return spread.selectExpr("*", "try_divide(p90, p10) AS spread_ratio")
 
 
-def load_histogram(access: DataFrame) -> DataFrame:
-    """Tracts per whole point of care load. All areas of a state share its bins, so their charts compare."""
+def _binned_loads(access: DataFrame) -> DataFrame:
+    """Tracts per area and whole point of care load that has any, with the state's range of bins and threshold."""
     loads = access.withColumn("load", half_up("care_load", precision=24))
     states = loads.groupBy("state_key").agg(
         F.expr("bigint(floor(min(load))) AS first_bin"),
@@ -122,17 +122,28 @@ def load_histogram(access: DataFrame) -> DataFrame:
         F.expr("try_cast(min(IF(high_load, load, NULL)) AS DECIMAL(12, 1)) AS threshold"),
     )
     placed = loads.withColumns({"area_key": each_area(), "bin_start": F.expr("bigint(floor(load))")})
-    counts = placed.groupBy("area_key", "bin_start").agg(
+    counts = placed.groupBy("state_key", "area_key", "bin_start").agg(
         F.expr("count_if(high_load) AS high_load_tracts"), F.expr("count_if(NOT high_load) AS other_tracts")
     )
+    return counts.join(states, "state_key")
+
+
+def filled_bins(access: DataFrame) -> DataFrame:
+    """Per area, the ``histogram`` of the bins that hold a tract, beside the first and the last bin of its state."""
+    bins = F.expr("array_sort(collect_list(struct(bin_start, high_load_tracts, other_tracts))) AS histogram")
+    return _binned_loads(access).groupBy("area_key", "threshold", "first_bin", "last_bin").agg(bins)
+
+
+def load_histogram(access: DataFrame) -> DataFrame:
+    """Tracts per whole point of care load. All areas of a state share its bins, so their charts compare."""
+    counts = _binned_loads(access)
     bins = (
-        placed.select("state_key", "area_key")
+        counts.select("area_key", "first_bin", "last_bin", "threshold")
         .distinct()
-        .join(states, "state_key")
         .selectExpr("area_key", "explode(sequence(first_bin, last_bin)) AS bin_start", "threshold")
     )
     return (
-        bins.join(counts, ["area_key", "bin_start"], "left")
+        bins.join(counts.drop("threshold"), ["area_key", "bin_start"], "left")
         .fillna(0, ["high_load_tracts", "other_tracts"])
         .select("area_key", "bin_start", "high_load_tracts", "other_tracts", "threshold")
     )

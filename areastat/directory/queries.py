@@ -28,7 +28,7 @@ def municipality_facility_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tract_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of each tract, as the exact median position of all its establishments."""
-    return centroids.median_centres(Study.open(spark, data_dir).latest_listings)
+    return Study.open(spark, data_dir).centres
 
 
 def tract_centroids_approx(spark: SparkSession, data_dir: str) -> DataFrame:

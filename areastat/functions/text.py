@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from areastat.functions.expressions import literal, quoted
 
 # Spark's own cast also accepts 'NaN', 'Infinity', '1d' and hexadecimal floats, which are no data.
-# The limits on digits and exponent keep every number finite; the rest of the syntax is left to the cast.
-_DECIMAL_NUMBER = r"\A *+[+-]?+[0-9.]{1,200}+(?:[eE][+-]?+[0-9]{1,2}+)?+ *+\z"
+# The rest of the syntax is left to the cast.
+_DECIMAL_NUMBER = r"\A *+[+-]?+[0-9.]++(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _YEAR_MONTH = r"\A *(?!0000)[0-9]{4}-(0[1-9]|1[0-2]) *\z"
 
 # Code points of the Latin, Greek and Cyrillic blocks that hold letters with accents.
@@ -34,7 +34,10 @@ def _if_number(name: str, value: str) -> Column:
 
 def to_number(name: str) -> Column:
     """A finite double."""
-    return _if_number(name, f"try_cast({quoted(name)} AS DOUBLE)")
+    number = f"try_cast({quoted(name)} AS DOUBLE)"
+    # Only a text with an exponent or with hundreds of digits can overflow, so others are not parsed twice.
+    may_overflow = f"contains({quoted(name)}, 'e') OR contains({quoted(name)}, 'E') OR length({quoted(name)}) > 300"
+    return _if_number(name, f"IF(({may_overflow}) AND abs({number}) = double('inf'), NULL, {number})")
 
 
 def to_count(name: str, integer_type: str = "bigint") -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from areastat.functions.expressions import literal
@@ -22,10 +22,10 @@ class CompleteCases(NamedTuple):
 
 def complete_cases(frame: DataFrame, required: Sequence[str]) -> CompleteCases:
     """Drop the rows that lack a required value, counting the loss."""
-    stored = materialize(frame)
     complete = " AND ".join(f"{name} IS NOT NULL" for name in required)
-    before, after = stored.selectExpr("count(*)", f"count_if({complete})").first()
-    return CompleteCases(stored.where(complete), before, after)
+    counts = Observation()
+    stored = materialize(frame.observe(counts, F.expr("count(*) AS before"), F.expr(f"count_if({complete}) AS after")))
+    return CompleteCases(stored.where(complete), **counts.get)
 
 
 def violation_counts(frame: DataFrame, key: Sequence[str], rules: Mapping[str, str]) -> DataFrame:

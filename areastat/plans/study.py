@@ -43,11 +43,17 @@ class Study(Plan):
     def facilities(self) -> DataFrame:
         return facilities.distinct_facilities(self.latest_listings)
 
+    @derived
+    def stored_places(self) -> DataFrame:
+        """The trade and place of every current listing, parsed in one scan for both centres and facilities."""
+        columns = ("id", "activity_code", "state_key", "municipality_key", "tract_key", "lat", "lon")
+        return materialize(self.latest_listings.select(*columns))
+
     @derived
     def stored_facilities(self) -> DataFrame:
-        """What the access tables and reports need of the facilities, from one scan of the directory."""
+        """What the access tables and reports need of the facilities."""
         columns = ("state_key", "municipality_key", "facility_type", "sector", "is_support", "lat", "lon")
-        return materialize(self.facilities.select(*columns))
+        return materialize(facilities.distinct_facilities(self.stored_places).select(*columns))
 
     @derived
     def care_facilities(self) -> DataFrame:
@@ -59,7 +65,7 @@ class Study(Plan):
 
     @derived
     def centres(self) -> DataFrame:
-        return centroids.median_centres(self.latest_listings)
+        return centroids.median_centres(self.stored_places)
 
     # Census
 

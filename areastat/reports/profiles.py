@@ -100,12 +100,9 @@ def municipality_documents(
     )
 
 
-def territory_documents(spread: DataFrame, funnel: DataFrame, histogram: DataFrame) -> DataFrame:
-    """One nested document per state and municipality with its tracts' deciles, funnel and histogram."""
+def territory_documents(spread: DataFrame, funnel: DataFrame, bins: DataFrame) -> DataFrame:
+    """One nested document per state and municipality with its tracts' deciles, funnel and filled bins of load."""
     stages = _nested(funnel, "area_key", "stage_order", ("stage", "tracts", "women"), "funnel")
-    bins = histogram.groupBy("area_key", "threshold").agg(
-        F.expr("array_sort(collect_list(struct(bin_start, high_load_tracts, other_tracts))) AS histogram")
-    )
     return (
         spread.join(stages, "area_key")
         .join(bins, "area_key")
@@ -115,6 +112,8 @@ def territory_documents(spread: DataFrame, funnel: DataFrame, histogram: DataFra
             *spread.columns[1:],
             "threshold",
             "funnel",
+            "first_bin",
+            "last_bin",
             "histogram",
             F.expr("true AS exploratory"),
         )

@@ -68,7 +68,7 @@ def territory_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per state and municipality with its tracts' funnel, deciles and histogram of care load."""
     access = Study.open(spark, data_dir).tract_support_access
     return profiles.territory_documents(
-        summaries.load_spread(access), summaries.funnel(access), summaries.load_histogram(access)
+        summaries.load_spread(access), summaries.funnel(access), summaries.filled_bins(access)
     )
 
 

@@ -1,4 +1,4 @@
-"""The twelve input tables and how to read them from a folder."""
+"""The thirteen input tables and how to read them from a folder."""
 
 from dataclasses import dataclass
 
@@ -9,6 +9,9 @@ from areastat.sources import files
 from areastat.sources.delimited import LATIN_1, UTF_8, read_csv
 from areastat.sources.typed import conform, require_columns
 
+# A session setting that lists, with commas, the tables whose CSV values hold no line breaks. Their files are split.
+SINGLE_LINE_CSV_SETTING = "spark.areastat.singleLineCsv"
+
 
 @dataclass(frozen=True)
 class TextSource:
@@ -61,6 +64,9 @@ TYPED_SOURCES = {
     "scenarios": """id bigint, plan_id bigint, escenario string, probabilidad double, hogares_zona int,
         adopcion double, horas_semana_familia double, subsidio_hora double, meses_estado_estable int,
         copago_hora double, pago_cuidadora_hora double, tasa_descuento_anual double""",
+    "scenario_overrides": """id bigint, escenario_id bigint, adopcion double, horas_semana_familia double,
+        subsidio_hora double, pago_cuidadora_hora double, tasa_descuento_anual double, meses_estado_estable int,
+        con_revision boolean""",
     "app_users": "id bigint, email string, nombre string, perfil string, ageb string, creado_en timestamp",
     "care_services": """id bigint, cuidadora_id bigint, tipo_cuidado string, tarifa_min int, tarifa_max int,
         disponibilidad string, creado_en timestamp""",
@@ -86,7 +92,8 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if files.exists(spark, f"{folder}/{name}.parquet"):
         frame = spark.read.parquet(f"{folder}/{name}.parquet")
     elif files.exists(spark, f"{folder}/{name}.csv"):
-        frame = read_csv(spark, f"{folder}/{name}.csv", statistical.encoding if statistical else UTF_8)
+        line_breaks = name not in spark.conf.get(SINGLE_LINE_CSV_SETTING, "").split(",")
+        frame = read_csv(spark, f"{folder}/{name}.csv", statistical.encoding if statistical else UTF_8, line_breaks)
     else:
         raise FileNotFoundError(f"{folder} has neither {name}.parquet nor {name}.csv.")
     if statistical is None:

@@ -41,6 +41,7 @@ _DEFAULTS = {
         subsidio_hora=40.0,
         meses_estado_estable=18,
     ),
+    "scenario_overrides": dict(escenario_id=1),
     "app_users": dict(email="someone@example.org", nombre="Someone", perfil="puede_cuidar"),
     "care_services": dict(cuidadora_id=1, tipo_cuidado="comidas", tarifa_min=100, tarifa_max=130),
     "care_requests": dict(
@@ -70,7 +71,7 @@ def source(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all twelve input tables to a folder, empty unless given, and return its path."""
+    """Write all input tables to a folder, empty unless given, and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLE_NAMES:
         pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")

@@ -27,13 +27,14 @@ def test_clean_trims_spaces_only(check):
 
 def test_numbers_are_finite_decimals(check):
     numbers = {"07": 7.0, " -99.25  ": -99.25, "+.5": 0.5, "5.": 5.0, "1.0E-4": 0.0001}
+    numbers |= {"1.5e+003": 1500.0, "1e100": 1e100, "1.0E-100": 1e-100, "0" * 400 + "1": 1.0}
     check(text.to_number("v"), numbers | dict.fromkeys((*NOT_NUMBERS, "1e999", "9" * 400, "1.2.3", "5\n")))
 
 
 def test_counts_are_cut_toward_zero_and_null_beyond_their_type(check):
     largest = 2**63 - 1
     cut = {"1026.0": 1026, "1026.9": 1026, "-3.9": -3, " 07 ": 7, "1e3": 1000, str(largest): largest}
-    check(text.to_count("v"), cut | dict.fromkeys((*NOT_NUMBERS, str(largest + 1), "1e30")))
+    check(text.to_count("v"), cut | dict.fromkeys((*NOT_NUMBERS, str(largest + 1), "1e30", "1e999999999")))
     check(text.to_count("v", "int"), {"2147483647.5": 2147483647, "2147483648": None})
 
 

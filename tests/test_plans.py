@@ -1,6 +1,7 @@
 """What reaches the files, whether hot join keys are split, and what happens when shuffle files are lost."""
 
 import re
+from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -13,6 +14,7 @@ from areastat.plans.registry import all_queries
 from areastat.plans.study import Study
 from areastat.sources.tables import read_source
 from tests.support.results import physical_plan, settings
+from tests.support.tables import source
 
 # Limits scaled down until the test tables look like those of a cluster: nothing is broadcast, and kilobytes are large.
 AS_ON_A_CLUSTER = {
@@ -53,6 +55,43 @@ def test_survey_tables_take_one_scan_of_their_own_columns(spark, tiny_dir, scans
     assert [len(scans(table)) for table in tables] == [1, 1, 1, 1]
 
 
+@contextmanager
+def checkpointed_plans():
+    """The plans of all checkpoints taken inside a block, as they ran."""
+    executed, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def recorded(frame):
+        stored = checkpoint(frame)
+        executed.append(physical_plan(frame))
+        return stored
+
+    with patch.object(ClassicDataFrame, "checkpoint", recorded):
+        yield executed
+
+
+def test_centres_and_facilities_share_one_scan_of_the_directory(spark, tiny_dir, scans):
+    with checkpointed_plans() as executed:
+        assert not scans(Study.open(spark, tiny_dir).tract_support_access)
+    (plan,) = (plan for plan in executed if "establishments.parquet" in plan)
+    assert plan.count("FileScan") == 1
+
+
+def test_a_request_with_thousands_of_decisions_does_not_deepen_the_lists_of_others(spark):
+    tables = {
+        "app_users": [{}],
+        "care_services": [{}] * 5020,
+        "care_requests": [{}, {}],
+        "match_decisions": [dict(servicio_id=number) for number in range(1, 5001)],
+    }
+    market = Market(spark, lambda name: source(spark, name, *tables[name]))
+    with checkpointed_plans() as executed:
+        best = matching.top_services(market.requests, market.zoned_services, market.decisions)
+    assert sorted(best.select("request_id", "service_id", "list_order").collect()) == [
+        (request, skipped + place, place) for request, skipped in ((1, 5000), (2, 0)) for place in range(1, 11)
+    ]
+    assert any(re.search(r"WindowGroupLimit .*block#.*row_number\(\), 10, Partial", plan) for plan in executed)
+
+
 def with_hot_key(spark, folder, table, column):
     """A reader of the input tables in which half the rows of one table share the first row's value of a column."""
 
@@ -94,14 +133,8 @@ HOT_JOINS = {
 
 @pytest.mark.parametrize(("table", "column", "build"), HOT_JOINS.values(), ids=HOT_JOINS)
 def test_a_hot_join_key_is_split_between_tasks(spark, large_dir, table, column, build):
-    read, executed, checkpoint = with_hot_key(spark, large_dir, table, column), [], ClassicDataFrame.checkpoint
-
-    def recorded(frame):
-        stored = checkpoint(frame)
-        executed.append(physical_plan(frame))
-        return stored
-
-    with settings(spark, AS_ON_A_CLUSTER), patch.object(ClassicDataFrame, "checkpoint", recorded):
+    read = with_hot_key(spark, large_dir, table, column)
+    with settings(spark, AS_ON_A_CLUSTER), checkpointed_plans() as executed:
         build(Study(spark, read), Market(spark, read)).checkpoint()
     assert any("skew=true" in plan for plan in executed)
 
