@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areastat.concurrency import map_together, run_together
 from areastat.operators.reshape import small_table
+from areastat.plans.expectations import expected_rows
 from areastat.plans.study import Study
 from areastat.publishing import catalog, raw
 from areastat.publishing.store import as_curated, as_indicator
@@ -42,17 +43,18 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     stored = raw.load_raw(spark, inputs, f"{output_dir}/raw")
     study = Study(spark, lambda name: raw.without_provenance(stored[name]))
 
-    def load(spec: catalog.TableSpec) -> Control:
+    def load(spec: catalog.TableSpec) -> tuple[str, str, int]:
         layer, check = ("curated", as_curated) if spec in CURATED_TABLES else ("indicator", as_indicator)
-        table = check(getattr(study, spec.name), spec)
-        stored[spec.name] = table.write_parquet(f"{output_dir}/{layer}")
-        return layer, spec.name, table.rows, stored[spec.name].count()
+        stored[spec.name] = check(getattr(study, spec.name), spec).write_parquet(f"{output_dir}/{layer}")
+        return layer, spec.name, stored[spec.name].count()
 
-    raw_controls, table_controls = run_together(
+    raw_controls, expected, loaded = run_together(
         spark,
         lambda: [("raw", name, inputs[name].count(), stored[name].count()) for name in RAW_TABLES],
+        lambda: expected_rows(spark, stored),
         lambda: map_together(spark, load, (*CURATED_TABLES, *INDICATOR_TABLES)),
     )
+    table_controls = [(layer, name, expected[name], obtained) for layer, name, obtained in loaded]
     controls = [*raw_controls, *table_controls, *cross_checks(spark, stored)]
     report = small_table(spark, controls, "layer string, control string, expected bigint, obtained bigint")
     return report.selectExpr("*", "expected = obtained AS ok")
