@@ -11,7 +11,8 @@ class TableSpec:
     """A table as its readers may rely on it.
 
     ``level`` is the geographic level of all rows, or the column whose key or value gives each row's.
-    ``never_mixed`` names a column whose values are separate breakdowns of the same people.
+    ``never_mixed`` names a column whose values are separate breakdowns of the same people, and
+    ``listed_by`` one that orders the rows in place of the last key column.
     """
 
     name: str
@@ -21,6 +22,7 @@ class TableSpec:
     source: str | None
     required: tuple[str, ...] = ()
     never_mixed: str | None = None
+    listed_by: str | None = None
 
     @property
     def published_columns(self) -> str:
@@ -159,6 +161,7 @@ CARER_SURVEY_THEMES = TableSpec(
     key=("theme", "category"),
     level="geo_level",
     source="carer_survey",
+    listed_by="list_order",
 )
 HEADLINE_FIGURES = TableSpec(
     "headline_figures",

@@ -39,35 +39,41 @@ def read_published(
 ) -> Reading:
     """Read a table from the store that ``mode`` names; 'auto' tries the primary and falls back to the CSV copy.
 
-    An empty table is unusable, because it means that a load has failed or has not run.
+    An empty primary table is unusable, because it means that a load has failed or has not run. The CSV copy
+    is the last resort, and is served even without rows.
     """
     if mode not in READ_MODES:
         raise ValueError(f"The mode must be one of {READ_MODES}, not {mode!r}.")
     reason = None
     if mode != "csv":
         try:
-            return Reading(_usable(spark, spec, primary_dir, "primary"), "primary")
+            return Reading(_with_rows(spark, spec, primary_dir), "primary")
         except UnusableTableError as problem:
             if mode == "primary" or csv_dir is None:
                 raise
             log.warning("%s Reading its CSV copy instead.", problem)
             reason = problem.reason
-    return Reading(_usable(spark, spec, csv_dir, "csv"), "csv", reason)
+    return Reading(read_stored(spark, spec, csv_dir, "csv"), "csv", reason)
 
 
-def _usable(spark: SparkSession, spec: TableSpec, folder: str | None, store: Store) -> DataFrame:
+def read_stored(spark: SparkSession, spec: TableSpec, folder: str | None, store: Store = "primary") -> DataFrame:
+    """A table of one store in its declared columns, with or without rows."""
     path = f"{folder}/{spec.name}"
     if folder is None or not files.exists(spark, path):
         raise UnusableTableError(path, "absent")
     try:
         stored = spark.read.parquet(path) if store == "primary" else read_csv(spark, path)
-        frame = conform(stored, spec.published_columns)
+        return conform(stored, spec.published_columns)
     except MissingColumnsError as problem:
         raise UnusableTableError(path, "missing_column") from problem
     except AnalysisException as problem:
         if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         raise UnusableTableError(path, "empty") from problem
-    if stored.isEmpty():
-        raise UnusableTableError(path, "empty")
+
+
+def _with_rows(spark: SparkSession, spec: TableSpec, folder: str | None) -> DataFrame:
+    frame = read_stored(spark, spec, folder)
+    if frame.isEmpty():
+        raise UnusableTableError(f"{folder}/{spec.name}", "empty")
     return frame

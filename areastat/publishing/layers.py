@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 
 from areastat.concurrency import run_together
 from areastat.functions.expressions import literals
+from areastat.functions.territory import each_area, state_of
+from areastat.operators.ordered import with_row_number
 from areastat.operators.reshape import spread_out_in_order, to_long
 from areastat.publishing.catalog import FACILITY_MAP_LAYER, TRACT_LAYER, TRACT_SUPPORT_ACCESS
 from areastat.publishing.store import as_indicator, with_context
 from areastat.sources.documents import store_documents, write_documents
+from areastat.sources.files import replace_parquet
 from areastat.sources.typed import conform
 from areastat.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 LAYER_FILTERS = {"all": "true", "unsupported": "unsupported"}
+FACILITY_FILTERS = {"all": "true", "support": "is_support"}
 
 _NEEDED_ON_THE_MAP = ("tract_key", "lat", "lon")
+_POINT_COLUMNS = ("id", "name", "facility_type", "sector", "staff_band", "tract_key", "is_support", "lat", "lon")
 
 
 class PublishedFacilities(NamedTuple):
@@ -45,7 +50,7 @@ def publish_facilities(care_facilities: DataFrame, folder: str) -> PublishedFaci
     points, _, hidden = run_together(
         facilities.sparkSession,
         lambda: checked.write_parquet(folder),
-        lambda: rejects.write.mode("overwrite").parquet(f"{folder}/{FACILITY_MAP_LAYER.name}_rejects"),
+        lambda: replace_parquet(rejects, f"{folder}/{FACILITY_MAP_LAYER.name}_rejects"),
         checked.frame.where("tract_key IS NULL").count,
     )
     log.info("Published %d facilities and hid %d tract keys that the census lacks.", checked.rows, hidden)
@@ -89,3 +94,33 @@ def publish_tract_extracts(access: DataFrame, municipalities: DataFrame, folder:
     documents = spread_out_in_order(selected.drop("geo_level", "source"), *key, "tract_key")
     write_documents(documents, f"{folder}/tract_extracts", folders_by=key)
     return store_documents(index, f"{folder}/tract_extracts_index")
+
+
+def publish_facility_extracts(points: DataFrame, census_areas: DataFrame, folder: str) -> DataFrame:
+    """Write each state's and municipality's points as JSON, whole and support only, and return what the files hold.
+
+    The rows lie under ``facility_extracts/area_key=<key>/layer_filter=<filter>``, numbered by id; a large extract is
+    numbered and written by several tasks. Level and source are stated once per extract, in the index beside them.
+    An extract without facilities is returned as one row numbered 0.
+    """
+    key = ["area_key", "layer_filter"]
+    in_areas = points.withColumn("state_key", state_of("municipality_key")).withColumn("area_key", each_area())
+    filters = {name: [condition] for name, condition in FACILITY_FILTERS.items()}
+    selected = to_long(in_areas, ["*"], ("layer_filter", "selected"), filters).where("selected")
+    areas = census_areas.where("geo_level != 'tract'").select("area_key").union(in_areas.select("area_key"))
+    contents = (
+        areas.selectExpr("area_key", f"explode(array({literals(FACILITY_FILTERS)})) AS layer_filter")
+        .unionByName(selected, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.expr("count(id) AS facilities"),
+            *(F.expr(f"sort_array(collect_set({name})) AS {name}s") for name in ("source", "geo_level")),
+        )
+    )
+    numbered = with_row_number(selected.select(*key, *_POINT_COLUMNS), key, ["id"], "list_order")
+    documents, index = run_together(
+        points.sparkSession,
+        lambda: store_documents(spread_out_in_order(numbered, *key, "list_order"), f"{folder}/facility_extracts", key),
+        lambda: store_documents(contents, f"{folder}/facility_extracts_index"),
+    )
+    return index.join(documents, key, "left").selectExpr(*key, "coalesce(list_order, 0) AS list_order", *_POINT_COLUMNS)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.appraisal.zones import STANDARD_SCENARIOS
@@ -16,14 +16,13 @@ from areastat.publishing.catalog import TableSpec
 from areastat.publishing.fallback import ReadMode, read_published
 from areastat.supply.forecasts import METHODS
 from areastat.surveys.carers import THEME_BASES
-from areastat.surveys.microdata import ACTIVITY_STATUSES
 from areastat.surveys.time_use import AGE_GROUPS, UNPAID_ACTIVITIES
 
 # Key columns whose values are listed in an order of their own instead of the alphabet's.
 CATEGORY_ORDERS = {
     "sex": ("women", "men"),
     "activity": UNPAID_ACTIVITIES,
-    "group_label": (*AGE_GROUPS, *ACTIVITY_STATUSES.values()),
+    "group_label": (*AGE_GROUPS, "employed", "home", "student", "retired", "unemployed", "other"),
     "theme": tuple(THEME_BASES),
     "facility_type": tuple(FACILITY_TYPES.values()),
     "method": METHODS,
@@ -31,6 +30,10 @@ CATEGORY_ORDERS = {
 }
 
 
+class NoSuchRowsError(LookupError):
+    """A selection picks nothing where something was expected."""
+
+
 class Extract(NamedTuple):
     """Selected rows with their sources and levels stated once instead of on every row."""
 
@@ -81,25 +84,31 @@ class Indicators:
             rows = rows.where(condition)
         return rows
 
-    def find(self, spec: TableSpec, **equal: Scalar) -> DataFrame:
+    def find(self, spec: TableSpec, **conditions: Scalar | Mapping[str, str]) -> DataFrame:
         """As ``select``, for something that is expected to exist."""
-        rows = self.select(spec, **equal)
+        rows = self.select(spec, **conditions)
         if rows.isEmpty():
-            raise LookupError(f"{spec.name} has no row with {equal}.")
+            raise NoSuchRowsError(f"{spec.name} has no row with {conditions}.")
         return rows
 
 
-def in_reading_order(rows: DataFrame, spec: TableSpec, highest_first: str | None = None) -> DataFrame:
-    """Sort by the table's key, categories in their own order. A measure may come before the last key column."""
+def reading_order(spec: TableSpec, highest_first: str | None = None) -> list[Column]:
+    """The table's key, categories in their own order. A measure may come before the last key column."""
     order = []
     for name in spec.key:
-        if highest_first and name == spec.key[-1]:
-            order.append(F.desc_nulls_last(highest_first))
+        if name == spec.key[-1]:
+            order += [F.desc_nulls_last(highest_first)] if highest_first else []
+            order += [F.col(spec.listed_by)] if spec.listed_by else []
         if name in CATEGORY_ORDERS:
             position = f"nullif(array_position(array({literals(CATEGORY_ORDERS[name])}), {name}), 0)"
             order.append(F.expr(position).asc_nulls_last())
         order.append(F.col(name))
-    return rows.orderBy(*order)
+    return order
+
+
+def in_reading_order(rows: DataFrame, spec: TableSpec, highest_first: str | None = None) -> DataFrame:
+    """A selection sorted by ``reading_order``."""
+    return rows.orderBy(*reading_order(spec, highest_first))
 
 
 def extract(rows: DataFrame) -> Extract:

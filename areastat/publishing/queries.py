@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areastat.concurrency import map_together
 from areastat.plans.study import Study
-from areastat.publishing import downloads, layers, profile
+from areastat.publishing import downloads, layers, profile, selections
 from areastat.publishing.catalog import TRACT_DOWNLOAD
+from areastat.publishing.store import as_indicator
+from areastat.sources.documents import store_documents
 from areastat.sources.tables import STATISTICAL_SOURCES
 from areastat.workspace import scratch_folder
 
@@ -32,3 +35,21 @@ def indicator_csv_export(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_dir or scratch_folder(spark, "downloads")
     downloads.export_tract_loads(Study.open(spark, data_dir).tract_loads, folder)
     return downloads.read_downloads(spark, folder, TRACT_DOWNLOAD)
+
+
+def facility_layer_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each state's and municipality's facility points as JSON, whole and support only, and return them."""
+    study, folder = Study.open(spark, data_dir), output_dir or scratch_folder(spark, "layers")
+    points = layers.publish_facilities(study.care_facilities, folder).points
+    return layers.publish_facility_extracts(points, study.census_areas, folder)
+
+
+def indicator_selections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the survey tables, write the answer to every selection on them as JSON, and return the answers."""
+    study, folder = Study.open(spark, data_dir), output_dir or scratch_folder(spark, "selections")
+
+    def publish(table: selections.Selectable) -> tuple[str, DataFrame]:
+        return table.spec.name, as_indicator(getattr(study, table.spec.name), table.spec).write_parquet(folder)
+
+    answers = selections.answer_all(dict(map_together(spark, publish, selections.SURVEY_TABLES)))
+    return store_documents(answers, f"{folder}/selections").drop("sources", "geo_levels")
