@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from areastat.appraisal import what_if, zones
 from areastat.appraisal.cash_flow import assumptions, cash_flow
 from areastat.appraisal.outcomes import APPRAISAL_COLUMNS, RETURN_COLUMNS, REVIEW_COLUMNS, expected_values, outcomes
+from areastat.appraisal.scorecard import scorecard
+from areastat.model.small_area import valuation
 from areastat.plans.study import Study
 from areastat.sources.tables import read_source
+from areastat.supply.history import overall_change
+from areastat.workspace import materialize
 
 
 def _scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +53,15 @@ def break_even_subsidy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_setbacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key figures of every scenario as planned and under five setbacks, with the review applied."""
+    """The key figures of every scenario as planned and under six setbacks, with the review applied."""
     return what_if.with_overrides(_scenarios(spark, data_dir), what_if.SETBACKS)
 
 
+def scenario_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key figures of every stored what-if trial, with its own assumptions and with or without the review."""
+    return what_if.stored_trials(_scenarios(spark, data_dir), read_source(spark, data_dir, "scenario_overrides"))
+
+
 def zone_households_in_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many households need care in each municipality's unsupported tracts."""
     study = Study.open(spark, data_dir)
@@ -62,3 +71,9 @@ def zone_households_in_need(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_programme_appraisal(spark: SparkSession, data_dir: str) -> DataFrame:
     """A home-care programme in every unsupported zone under the three standard scenarios, as a long table."""
     return Study.open(spark, data_dir).zone_programme_appraisal
+
+
+def investment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unsupported zone's decision figures against their targets, from supply to subsidy and financing."""
+    places, supply, hours = Study.open(spark, data_dir).together("zones", "supply_history", "tract_care_hours")
+    return scorecard(places, overall_change(supply), materialize(valuation(hours)))

@@ -26,8 +26,12 @@ SETBACKS = {
     "late_ramp": {"steady_month": "steady_month + 6L"},
     "no_subsidy": {"subsidy": "0D"},
     "higher_wage": {"wage": "wage * 1.1D"},
+    "dearer_money": {"discount_rate": "discount_rate + 0.05D"},
 }
 
+# The assumptions that a stored trial may replace.
+TRIAL_ASSUMPTIONS = ("adoption", "family_hours", "subsidy", "wage", "discount_rate", "steady_month")
+
 
 def sensitivity(
     scenarios: DataFrame, rates: Sequence[float] = DISCOUNT_RATES, subsidies: Sequence[float] = SUBSIDIES
@@ -68,9 +72,33 @@ def with_overrides(
     kept = [name for name in scenarios.columns if name not in replaced]
     rows = {variant: [f"double({new.get(name, name)})" for name in replaced] for variant, new in variants.items()}
     changed = to_long(scenarios, kept, ("variant", *replaced), rows)
-    closes = "closes" if staged_review else "false"
-    return outcomes(changed.withColumn("scenario_id", F.struct("scenario_id", "variant"))).selectExpr(
+    identified = changed.withColumns({"scenario_id": F.struct("scenario_id", "variant"), "reviewed": F.lit(staged_review)})
+    return _key_figures(identified).drop("reviewed")
+
+
+def stored_trials(scenarios: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The key figures of every stored trial, which replaces some of a scenario's assumptions or drops its review.
+
+    A null keeps the scenario's own value, and the review. Repeated trials count once, and those of a missing
+    scenario are left out. Trials are dealt out by their own ids, so a much-tried scenario is shared between tasks.
+    """
+    replacements = (f"{SCENARIO_COLUMNS[name]} AS new_{name}" for name in TRIAL_ASSUMPTIONS)
+    trials = overrides.distinct().selectExpr(
+        "id AS trial_id", "escenario_id AS scenario_id", "con_revision IS NOT FALSE AS reviewed", *replacements
+    )
+    changed = trials.join(scenarios, "scenario_id").withColumns(
+        {name: F.coalesce(f"new_{name}", name) for name in TRIAL_ASSUMPTIONS}
+    )
+    identified = changed.withColumn("scenario_id", F.struct("trial_id", "scenario_id"))
+    return _key_figures(identified.select(*scenarios.columns, "reviewed"))
+
+
+def _key_figures(scenarios: DataFrame) -> DataFrame:
+    """Value, return and payback follow the review. The last three figures describe the scenario as if it ran on."""
+    closes = "(reviewed AND closes)"
+    return outcomes(scenarios).selectExpr(
         "scenario_id.*",
+        "reviewed",
         f"IF({closes}, npv_with_review, npv) AS npv",
         f"{closes} AS closes",
         f"IF({closes}, NULL, annual_irr_pct) AS annual_irr_pct",

@@ -1,4 +1,4 @@
-"""Calendar arithmetic for editions ('YYYY-MM'), semesters ('YYYY-S1') and weeks."""
+"""Calendar arithmetic for editions ('YYYY-MM'), semesters ('YYYY-S1'), months and weeks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +21,16 @@ def semesters_after(semester: str, steps: str) -> Column:
     return semester_label(f"2 * int(left({semester}, 4)) + int(right({semester}, 1)) - 1 + {steps}")
 
 
+def _utc_day(moment: str) -> str:
+    micros = f"unix_micros({moment})"
+    return f"date_from_unix_date(int(({micros} - pmod({micros}, {_MICROSECONDS_PER_DAY})) div {_MICROSECONDS_PER_DAY}))"
+
+
 def utc_week_start(moment: str) -> Column:
     """The Monday of a timestamp's week in UTC, whatever the time zone of the session."""
-    micros = f"unix_micros({moment})"
-    day = f"date_from_unix_date(int(({micros} - pmod({micros}, {_MICROSECONDS_PER_DAY})) div {_MICROSECONDS_PER_DAY}))"
-    return F.expr(f"date_sub({day}, weekday({day}))")
+    return F.expr(f"date_sub({_utc_day(moment)}, weekday({_utc_day(moment)}))")
+
+
+def utc_month_start(moment: str) -> Column:
+    """The first day of a timestamp's month in UTC, whatever the time zone of the session."""
+    return F.expr(f"trunc({_utc_day(moment)}, 'month')")

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areastat.marketplace import audit, confirmation, links, listings, matching
+from areastat.concurrency import run_together
+from areastat.marketplace import audit, confirmation, links, listings, matching, monitoring
 from areastat.plans.market import Market
 from areastat.plans.study import Study
 from areastat.workspace import scratch_folder
@@ -86,3 +87,14 @@ def marketplace_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketplace_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each export fail its constraints on ids, states, types and ranges."""
     return audit.constraint_report(Market.open(spark, data_dir).sources(*audit.CONSTRAINTS))
+
+
+def programme_monitoring(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every municipality's months: active families against break-even, care hours, link rate, carers and incidents."""
+    market, study = Market.open(spark, data_dir), Study.open(spark, data_dir)
+    requests = monitoring.in_municipalities(market.requests, study.populations("municipality"))
+    records = market.together("decisions", "services", "hours", "follow_ups")
+    months, appraisal = run_together(
+        spark, lambda: monitoring.monthly_figures(requests, *records, as_of), lambda: study.zone_programme_appraisal
+    )
+    return monitoring.against_break_even(months, appraisal)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from areastat.appraisal import what_if, zones
 from areastat.appraisal.cash_flow import Programme, assumptions, cash_flow
 from areastat.appraisal.outcomes import outcomes
+from areastat.appraisal.scorecard import scorecard
 from areastat.operators.rate_of_return import internal_rate_of_return
 from areastat.operators.reshape import small_table
 from tests.support.results import physical_plan
@@ -79,6 +80,41 @@ def test_setbacks_start_from_each_scenario_as_planned(results, data_dir):
     assert planned.npv.tolist() == pytest.approx(planned.npv_with_review.tolist())
 
 
+def test_each_setback_equals_its_scenario_written_out(spark, realistic):
+    written = {
+        "as_planned": {},
+        "half_adoption": dict(adopcion=0.01),
+        "fewer_hours": dict(horas_semana_familia=6.0),
+        "late_ramp": dict(meses_estado_estable=24),
+        "no_subsidy": dict(subsidio_hora=0.0),
+        "higher_wage": dict(pago_cuidadora_hora=60.5),
+        "dearer_money": dict(tasa_descuento_anual=0.15),
+    }
+    expected = outcomes(assumptions(source(spark, "scenarios", *written.values()))).orderBy("scenario_id").collect()
+    found = by_key(what_if.with_overrides(realistic, what_if.SETBACKS), "variant")
+    assert {name: (row.npv, row.closes) for name, row in found.items()} == {
+        name: (pytest.approx(row.npv_with_review), row.closes) for name, row in zip(written, expected, strict=True)
+    }
+    assert found["no_subsidy"].closes and found["no_subsidy"].break_even_families is None
+
+
+def test_the_published_zone_meets_the_targets_of_its_programme(spark):
+    places = small_table(spark, [("09007", 9415)], "municipality_key string, households_in_need bigint")
+    supply = small_table(spark, [("09", "total", 1337, 838)], "area_key string, series string, first_supply long, latest_supply long")
+    subsets = [("09", "all", 700, 100), ("09007", "unsupported", 90, 10), ("09007", "all", 1, 1)]
+    hours = small_table(spark, subsets, "area_key string, subset string, total_hours long, women long")
+    card = by_key(scorecard(places, supply, hours), "figure")
+    assert {figure: (row.headroom, row.met) for figure, row in card.items()} == {
+        "supply": (-499, False),
+        "care_hours": (-2, False),
+        "expected_value": (pytest.approx(1_083_760.32), True),
+        "families": (pytest.approx(188.3 - 137.557, abs=0.001), True),
+        "subsidy": (pytest.approx(40 - 38.0070047398), True),
+        "review": (pytest.approx((15 + 188.3 - 137.557) / 2, abs=0.001), True),
+        "financing": (pytest.approx(617_342 - 1.1 * 823_934.867), False),
+    }
+
+
 def test_the_programme_itself_can_be_changed(spark):
     shorter = assumptions(source(spark, "scenarios", {}), Programme(horizon_months=24, investment=1000, pilot_months=3))
     months = by_key(cash_flow(shorter), "month_number")
