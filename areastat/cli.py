@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, keep a stream, count new editions, or check control figures."""
+"""The command line: list the queries, run one, keep a stream, count new editions, or select and check figures."""
 
 import argparse
 import inspect
@@ -6,24 +6,29 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from areastat.marketplace.matching import ServiceFinder
-from areastat.plans import registry
+from areastat.plans import registry, release
 from areastat.plans.market import Market
+from areastat.plans.study import Study
+from areastat.publishing import catalog
 from areastat.publishing.controls import ControlFigure, check_figures
-from areastat.publishing.lookups import Indicators
+from areastat.publishing.fallback import UnusableTableError
+from areastat.publishing.lookups import Indicators, NoSuchRowsError, extract, in_reading_order
 from areastat.publishing.store import ConstraintError
+from areastat.reports.headlines import Origin, from_labelled_text
 from areastat.session import build_session
-from areastat.sources.delimited import write_csv
+from areastat.sources.delimited import read_csv, write_csv
 from areastat.sources.documents import write_documents
+from areastat.sources.files import replace_parquet
 from areastat.sources.tables import read_source, read_source_stream
 from areastat.sources.typed import MissingColumnsError
 from areastat.streaming import facilities, marketplace
-from areastat.supply.edition_counts import count_new_editions
+from areastat.supply.edition_counts import count_edition_files, count_new_editions
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +40,8 @@ STREAM_SOURCES = {
     "problem_reports": "follow_ups",
 }
 
-_WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
-    "parquet": lambda frame, path: frame.write.mode("overwrite").parquet(path),
+_WRITERS: dict[str, Callable[[DataFrame, str], object]] = {
+    "parquet": replace_parquet,
     "csv": write_csv,
     "json": write_documents,
 }
@@ -56,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.command(options)
     except UsageError as problem:
         parser.error(str(problem))
-    except (FileNotFoundError, MissingColumnsError, ConstraintError) as problem:
+    except (FileNotFoundError, MissingColumnsError, ConstraintError, UnusableTableError, NoSuchRowsError) as problem:
         log.error("%s", problem)
         return 1
 
@@ -71,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder of input tables")
     run.add_argument("--output", help="folder for the result and any files of the job; without it, rows are shown")
     run.add_argument("--format", choices=_WRITERS, default="parquet", help="format of the stored result")
-    run.add_argument("--as-of", type=date.fromisoformat, help="last day of work that hours_confirmation confirms")
+    run.add_argument("--as-of", type=date.fromisoformat, help="last day for hours_confirmation and programme_monitoring")
     run.add_argument("--limit", type=int, help="services per request for match_top_services")
     run.set_defaults(command=_run)
 
@@ -85,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(command=_stream)
 
     editions = commands.add_parser("count-editions", help="add the directory editions not yet counted to a table")
-    editions.add_argument("--input", required=True, help="folder of input tables")
+    delivered = editions.add_mutually_exclusive_group(required=True)
+    delivered.add_argument("--input", help="folder of input tables")
+    delivered.add_argument("--files", nargs="+", type=_pair, metavar="EDITION=FILE", help="CSV files of single editions")
     editions.add_argument("--table", required=True, help="folder of the table of counts")
     editions.set_defaults(command=_count_editions)
 
@@ -94,9 +101,40 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--csv", help="folder of CSV copies to fall back on")
     check.add_argument("--figures", required=True, type=Path, help="JSON list of label, table, expression, expected")
     check.set_defaults(command=_check)
+
+    for name, command, purpose in (
+        ("publish-release", _publish_release, "write the tables of a release"),
+        ("check-release", _check_release, "warn where a release no longer agrees with the sources and the model"),
+    ):
+        releases = commands.add_parser(name, help=purpose)
+        releases.add_argument("--input", required=True, help="folder of input tables")
+        releases.add_argument("--release", required=True, help="folder of the release")
+        releases.set_defaults(command=command)
+
+    select = commands.add_parser("select", help="show rows of a published table in reading order")
+    select.add_argument("table", choices=catalog.BY_NAME, metavar="TABLE")
+    select.add_argument("--tables", help="folder of typed tables")
+    select.add_argument("--csv", help="folder of CSV copies to fall back on")
+    for condition in ("equal", "starting", "containing"):
+        select.add_argument(f"--{condition}", nargs="+", type=_pair, default=[], metavar="COLUMN=TEXT")
+    select.add_argument("--only", help="a flag that must be true")
+    select.add_argument("--highest-first", help="a measure to order by before the last key column")
+    select.add_argument("--limit", type=int, default=100, help="rows to show")
+    select.set_defaults(command=_select)
+
+    figures = commands.add_parser("import-figures", help="type a hand-kept CSV list of key and value")
+    figures.add_argument("--list", required=True, help="the CSV file")
+    figures.add_argument("--legend", required=True, type=Path, help="JSON of origins (level, source) and units by phrase")
+    figures.add_argument("--table", required=True, help="folder of the typed table")
+    figures.set_defaults(command=_import_figures)
     return parser
 
 
+def _pair(option: str) -> tuple[str, str]:
+    name, value = option.split("=", 1)
+    return name, value
+
+
 def _list(_: argparse.Namespace) -> int:
     for topic in registry.TOPICS:
         print(f"{topic}:")
@@ -128,6 +166,36 @@ def _check(options: argparse.Namespace) -> int:
     return _verdict(check_figures(Indicators(build_session(), options.tables, options.csv), figures))
 
 
+def _publish_release(options: argparse.Namespace) -> int:
+    release.publish(Study.open(build_session(), options.input), options.release)
+    return 0
+
+
+def _check_release(options: argparse.Namespace) -> int:
+    return _verdict(release.ReleaseCheck(Study.open(build_session(), options.input)).report(options.release))
+
+
+def _select(options: argparse.Namespace) -> int:
+    spec, indicators = catalog.BY_NAME[options.table], Indicators(build_session(), options.tables, options.csv)
+    conditions = {"only": options.only, "starting": dict(options.starting), "containing": dict(options.containing)}
+    try:
+        rows = indicators.find(spec, **conditions, **dict(options.equal))
+    except ValueError as problem:
+        raise UsageError(problem) from problem
+    answer = extract(in_reading_order(rows, spec, options.highest_first))
+    print(f"Sources: {', '.join(answer.sources)}. Levels: {', '.join(answer.geo_levels)}.")
+    answer.rows.show(options.limit, truncate=False)
+    return 0
+
+
+def _import_figures(options: argparse.Namespace) -> int:
+    legend = json.loads(options.legend.read_text(encoding="utf-8"))
+    origins = {prefix: Origin(*context) for prefix, context in legend["origins"].items()}
+    typed = from_labelled_text(read_csv(build_session(), options.list), origins, list(legend["units"].items()))
+    replace_parquet(typed, options.table)
+    return 0
+
+
 def _verdict(controls: DataFrame) -> int:
     controls.show(controls.count(), truncate=False)
     return 0 if controls.where("NOT ok").isEmpty() else 1
@@ -143,23 +211,24 @@ def _stream(options: argparse.Namespace) -> int:
 def _start_stream(options: argparse.Namespace) -> StreamingQuery:
     spark = build_session()
     rows = read_source_stream(spark, options.landing, STREAM_SOURCES[options.stream], options.files_per_batch)
-    market = Market.open(spark, options.input)
+    open_market = partial(Market.open, spark, options.input)
     match options.stream:
         case "facility_register":
             return facilities.keep_register(rows, options.table, options.every)
         case "link_hours":
             return marketplace.keep_link_hours(rows, options.table, options.every)
         case "request_matches":
-            return marketplace.suggest_services(
-                rows, ServiceFinder(market.zoned_services), options.table, options.every
-            )
+            finder = marketplace.CurrentFinder(open_market)
+            return marketplace.suggest_services(rows, finder, options.table, options.every)
         case _:
-            return marketplace.keep_problem_reports(
-                rows, market.decisions, market.services, options.table, options.every
-            )
+            return marketplace.keep_problem_reports(rows, open_market, options.table, options.every)
 
 
 def _count_editions(options: argparse.Namespace) -> int:
-    added = count_new_editions(read_source(build_session(), options.input, "establishments"), options.table)
+    if options.files:
+        deliveries = {edition: [path for own, path in options.files if own == edition] for edition, _ in options.files}
+        added = count_edition_files(build_session(), deliveries, options.table)
+    else:
+        added = count_new_editions(read_source(build_session(), options.input, "establishments"), options.table)
     print(f"Editions added: {', '.join(added) or 'none'}")
     return 0

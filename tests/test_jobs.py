@@ -12,12 +12,15 @@ from areastat import cli
 from areastat.appraisal.cash_flow import assumptions
 from areastat.appraisal.what_if import break_even_subsidy
 from areastat.concurrency import map_together
-from areastat.plans import decision, diagnosis, exploration, warehouse
+from areastat.plans import decision, diagnosis, exploration, release, warehouse
 from areastat.plans.registry import all_queries
 from areastat.plans.statements import statements
 from areastat.plans.study import Study
 from areastat.publishing.store import ConstraintError
+from areastat.sources.files import replace_parquet
+from areastat.surveys import time_use
 from tests.support.compare import run_statement
+from tests.support.small_state import write_small_state
 from tests.support.tables import source, write_tables
 
 
@@ -90,6 +93,45 @@ def test_the_warehouse_load_exits_with_1_when_a_control_fails(spark, outputs):
     assert census.first()["_source_file"].endswith("census.parquet")
 
 
+def test_a_transformation_that_loses_rows_fails_its_control(spark, tmp_path, monkeypatch):
+    gender_gap = time_use.gender_gap
+    monkeypatch.setattr(time_use, "gender_gap", lambda respondents: gender_gap(respondents).limit(5))
+    folder = write_small_state(tmp_path / "in")
+    assert cli.main(["run", "warehouse_load_job", "--input", folder, "--output", str(tmp_path)]) == 1
+    failed = spark.read.parquet(f"{tmp_path}/results/warehouse_load_job").where("NOT ok")
+    assert failed.collect() == [("indicator", "time_use_gender_gap", 6, 5, False)]
+
+
+def test_a_release_is_checked_table_by_table_and_left_as_it_is(spark, tmp_path, caplog):
+    folder, published = write_small_state(tmp_path / "in"), tmp_path / "release"
+    assert cli.main(["publish-release", "--input", folder, "--release", str(published)]) == 0
+    appraisal, layer = f"{published}/zone_programme_appraisal", f"{published}/facility_map_layer"
+    drifted = F.expr("value + IF(municipality_key = '09001', 2, 0)")
+    replace_parquet(spark.read.parquet(appraisal).withColumn("value", drifted), appraisal)
+    replace_parquet(spark.read.parquet(layer).limit(0), layer)
+    for file in (published / "carer_survey_themes").glob("*.parquet"):
+        file.write_text("Deliberately corrupted for the test.")
+    before = {file: file.stat().st_mtime_ns for file in published.rglob("*")}
+    report = by_key(release.ReleaseCheck(Study.open(spark, folder)).report(str(published)), "scope", "control")
+    npv = report["09002", "realistic_npv"].expected
+    assert {key: row[2:] for key, row in report.items()} == {
+        ("09", "facilities"): (3, 0, False),
+        ("09", "support_facilities"): (2, 0, False),
+        ("09", "unsupported_tracts"): (2, 2, True),
+        ("09", "unsupported_women"): (200, 200, True),
+        ("09", "municipalities"): (3, 3, True),
+        ("09", "latest_supply"): (3, 3, True),
+        ("09", "unpaid_gap"): (None, None, False),
+        ("09", "workday_women"): (None, None, False),
+        ("09", "pct_women"): (50, 50, True),
+        ("national", "pct_prefers_home"): (100, None, False),
+        ("09001", "realistic_npv"): (npv, npv + 2, False),
+        ("09002", "realistic_npv"): (npv, npv, True),
+    }
+    assert caplog.text.count("but should be") == 6
+    assert before == {file: file.stat().st_mtime_ns for file in published.rglob("*")}
+
+
 def test_the_warehouse_load_checks_settings_and_inputs_before_it_writes(spark, tmp_path):
     source(spark, "census").write.parquet(f"{tmp_path}/in/census.parquet")
     with pytest.raises(ValueError, match="output_dir"):
@@ -178,3 +220,15 @@ def test_the_command_line_keeps_streams_and_edition_counts(spark, tmp_path, caps
     assert cli.main(["count-editions", "--input", folder, "--table", f"{tmp_path}/counts"]) == 0
     assert "Editions added: 2026-04" in capsys.readouterr().out
     assert any((tmp_path / "hours").glob("*/_SUCCESS"))
+
+
+def test_the_command_line_takes_in_edition_files_and_hand_kept_figures(spark, tmp_path, capsys):
+    (tmp_path / "old.csv").write_text("id,cve_ent,codigo_act\n1,09,624411\n")
+    assert cli.main(["count-editions", "--files", f"2016-01={tmp_path}/old.csv", "--table", f"{tmp_path}/counts"]) == 0
+    assert "Editions added: 2016-01" in capsys.readouterr().out
+    (tmp_path / "list.csv").write_text("key,value\nCensus · women,16.25\n", encoding="utf-8")
+    (tmp_path / "legend.json").write_text('{"origins": {"Census": ["state", "census"]}, "units": {"women": "people"}}')
+    paths = ["--list", f"{tmp_path}/list.csv", "--legend", f"{tmp_path}/legend.json", "--table", f"{tmp_path}/figures"]
+    assert cli.main(["import-figures", *paths]) == 0
+    (figure,) = spark.read.parquet(f"{tmp_path}/figures").collect()
+    assert (figure.label, float(figure.value_num), figure.unit, figure.source) == ("women", 16.3, "people", "census")

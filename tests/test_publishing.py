@@ -14,6 +14,7 @@ from areastat.publishing.fallback import UnusableTableError, read_published
 from areastat.publishing.store import ConstraintError, as_indicator
 from areastat.reports.headlines import described
 from areastat.sources.delimited import LATIN_1, read_csv
+from areastat.sources.files import EARLIER_VERSIONS, replace_parquet
 from areastat.sources.typed import MissingColumnsError
 from tests.support.tables import by_key, source
 
@@ -70,6 +71,17 @@ def test_a_table_that_breaks_its_constraints_is_refused(spark, change, problem):
         as_indicator(rows, catalog.HEADLINE_FIGURES)
 
 
+def test_a_failed_write_leaves_the_old_table_and_a_good_one_keeps_it_aside(spark, tmp_path):
+    path = f"{tmp_path}/numbers"
+    replace_parquet(spark.range(3), path)
+    with pytest.raises(PySparkException, match="disk full"):
+        replace_parquet(spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk full')) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+    assert replace_parquet(spark.read.parquet(path).where("id > 0"), path).count() == 2
+    (earlier,) = (folder for folder in (tmp_path / EARLIER_VERSIONS).iterdir() if "incoming" not in folder.name)
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
 def test_a_figure_with_no_known_source_fails(spark):
     figures = small_table(
         spark, [("09", "rumour", 1.0, None)], "scope string, figure string, value double, value_text string"
@@ -140,7 +152,7 @@ def test_downloads_are_one_ordered_file_per_state_and_replace_earlier_ones(spark
 
     export(("0", "01", "Gone", 1, 1.0))
     export(("1", "09", "Benito", 5, 1.0), ("2", "09", "Álamo, el", None, None), ("3", "09", "Álamo, el", 7, 16.25))
-    (file,) = tmp_path.rglob("*.csv")
+    (file,) = (tmp_path / catalog.TRACT_DOWNLOAD.name).rglob("*.csv")
     assert file.read_text(encoding="utf-8").splitlines() == [
         "\ufefftract_key,state_key,name,women_15_59,care_load,geo_level,source",
         '3,09,"Álamo, el",7,16.3,tract,census',
@@ -171,6 +183,14 @@ def test_an_unusable_primary_falls_back_to_an_equal_copy_unless_it_is_demanded(s
     assert failure.value.reason == reason
 
 
+def test_a_csv_copy_without_rows_is_no_error(spark, tmp_path):
+    nothing = as_indicator(table_of(spark, GROUPS), GROUPS)
+    nothing.write_parquet(f"{tmp_path}/primary")
+    nothing.write_csv(f"{tmp_path}/csv")
+    reading = read_published(spark, GROUPS, f"{tmp_path}/primary", f"{tmp_path}/csv")
+    assert (reading.frame.count(), *reading[1:]) == (0, "csv", "empty")
+
+
 def test_selections_apply_only_the_conditions_given(spark, stores):
     indicators = lookups.Indicators(spark, f"{stores}/healthy")
 
@@ -178,7 +198,7 @@ def test_selections_apply_only_the_conditions_given(spark, stores):
         rows = indicators.select(GROUPS, **conditions)
         return [row.group_label for row in lookups.in_reading_order(rows, GROUPS).collect()]
 
-    assert labels(breakdown="status", state_key=None) == ["retired", "home"]
+    assert labels(breakdown="status", state_key=None) == ["home", "retired"]
     assert labels(breakdown="status", only="reliable") == []
     assert labels(breakdown="status", starting={"group_label": "re"}) == ["retired"]
     assert labels(breakdown="status", containing={"group_label": "om"}) == ["home"]
@@ -199,6 +219,16 @@ def test_selections_are_guarded(spark, stores):
     assert extract.rows.count() == 1 and "source" not in extract.rows.columns
 
 
+def test_the_command_line_answers_a_selection_with_its_context(spark, stores, capsys):
+    select = ["select", GROUPS.name, "--tables", f"{stores}/healthy"]
+    assert cli.main([*select, "--equal", "breakdown=status", "--containing", "group_label=tir"]) == 0
+    shown = capsys.readouterr().out
+    assert "Sources: time_use. Levels: state." in shown and "retired" in shown and "home" not in shown
+    assert cli.main([*select, "--equal", "breakdown=age", "state_key=10"]) == 1
+    with pytest.raises(SystemExit):
+        cli.main(select)
+
+
 def test_control_figures_report_agreement_and_decide_the_exit_code(spark, stores, tmp_path):
     figures = [
         ControlFigure("rows", GROUPS.name, "count(*)", 3),
