@@ -8,6 +8,8 @@ ids, languages and sources are carried along, long texts are processed whole, fu
 whatever their names, and an empty table gives empty tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from areastat.llm.substrings import remove_repeated_passages
 from areastat.llm.tables import read_table, training_labels
 from areastat.llm.tokens import tokenizer_file
 from areastat.llm.toxicity import fit_toxicity_model, score_toxicity
+from areastat.session import build_session
 from areastat.workspace import scratch_folder
 
 
@@ -74,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
         docs = read_table(spark, output, name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages, and beside their tables write ``sequences.parquet`` with one training sequence per row."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session(), options.input, options.output)
+    packing.assemble(pieces).write.parquet(f"{options.output}/sequences.parquet")
+
+
+if __name__ == "__main__":
+    main()
