@@ -39,7 +39,7 @@ def count_vector(hashes: Column, groups: int = GROUPS) -> Column:
 
 
 def surviving_pairs(points: DataFrame, percent: int, probes: int | None = None, fan_out: int = FAN_OUT) -> DataFrame:
-    """The distinct ids ``first`` and ``second`` that share a bucket but no class, and may be ``percent`` similar.
+    """The pairs of ids ``first < second`` that share a bucket but no class, and may be ``percent`` similar.
 
     ``points`` has ``bucket`` with its number of ``members``, ``id``, ``size``, ``reach``, ``counts`` and the class
     ``component``, null while there is none. With ``probes``, only so many points of each bucket look for partners,
@@ -54,10 +54,11 @@ def surviving_pairs(points: DataFrame, percent: int, probes: int | None = None,
             for side in ("first", "second"):
                 pairs = pairs.join(inner.toDF("bucket", side, f"{side}s"), ["bucket", side])
             opened = opened.union(pairs.select(*opened.columns))
-        probing = F.col("firsts") if probes is None else F.expr(f"filter(firsts, e -> e.place * {fan_out**level} < {probes})")
+        has_probe = "true" if probes is None else f"entry.place * {fan_out**level} < {probes}"
+        probing = F.expr(f"filter(firsts, entry -> {has_probe})")
         survivors = _pairs(probing, F.col("seconds"), percent, "place" if level else "id")
         pairs = opened.select("bucket", F.inline(survivors)).hint("merge")
-    return pairs.select("first", "second").distinct()
+    return pairs.selectExpr("least(first, second) AS first", "greatest(first, second) AS second").distinct()
 
 
 def _build(points: DataFrame, fan_out: int) -> list[DataFrame]:
@@ -85,7 +86,7 @@ def _build(points: DataFrame, fan_out: int) -> list[DataFrame]:
             "array_max(entries.reach) AS reach",
             "array_min(entries.low) AS low",
             "array_max(entries.high) AS high",
-            "aggregate(entries.counts, entries[0].counts, (a, b) -> zip_with(a, b, (x, y) -> greatest(x, y))) AS counts",
+            "reduce(entries.counts, entries[0].counts, (a, b) -> zip_with(a, b, (x, y) -> greatest(x, y))) AS counts",
         )
     return levels
 

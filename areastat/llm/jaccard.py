@@ -1,4 +1,4 @@
-"""Classes of near-duplicate documents, by an exact Jaccard join on word shingles through count-vector R-trees.
+"""An exact Jaccard join on word shingles through count-vector R-trees, and the classes of near copies it gives.
 
 One R-tree over a whole corpus would still meet nearly every pair of texts of similar length. So the points are
 spread over many small trees, in a way that loses no link:
@@ -8,9 +8,7 @@ spread over many small trees, in a way that loses no link:
 3. With shingles ordered from rare to common, two linked sets share one of their first few. Each such shingle names
    a bucket, and every bucket gets a tree (:mod:`areastat.llm.count_tree`).
 
-The pairs that survive the trees are verified on the shingles themselves. The trees are joined twice. First a few
-central points of each bucket look for partners, which connects most of a large family of copies at linear cost.
-Then all points do, but only among other classes than their own, since further links inside one would change nothing.
+The pairs that survive the trees are verified on the shingles themselves.
 """
 
 import hashlib
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 
 from areastat.llm.components import connected_components
 from areastat.llm.count_tree import FAN_OUT, count_vector, surviving_pairs
-from areastat.llm.frames import boxed, lists, stored, unboxed, with_computed
+from areastat.llm.frames import boxed, lists, stored, unboxed, with_computed, with_fields
 from areastat.llm.words import Words, bounds_of, chain, ranges, slide
 
 SHINGLE_WORDS = 5
@@ -33,40 +31,63 @@ _CENTRAL_POINTS = 2
 _SCREENING_MARGIN = 1.5
 
 
-def near_duplicate_classes(
-    documents: DataFrame, percent: int = SIMILAR_PERCENT, width: int = SHINGLE_WORDS, fan_out: int = FAN_OUT
-) -> DataFrame:
-    """One row per ``doc_id``, with ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+class JaccardJoin:
+    """A corpus indexed for joining with itself. Two documents link if they share ``percent`` of their union, or more.
 
     A document's set holds its distinct runs of ``width`` words, split at ASCII white space and with A to Z in lower
-    case; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Two documents link if they share at
-    least ``percent`` of their union, ties included. Null and empty texts have no shingles and link with nothing,
-    and long ones are compared whole. Rows that repeat an id are one document, whose text is that with the most
-    shingles. Rows without an id are ignored, as are other columns. An empty table gives an empty result.
+    case; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Null and empty texts have no shingles
+    and link with nothing, and long ones are compared whole. Rows that repeat an id are one document, whose text is
+    that with the most shingles. Rows without an id are ignored, as are other columns. An empty table gives empty
+    results.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("The similarity must be a percentage above 0.")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    screened_share = min(1.0, _SCREENING_MARGIN * (100 - percent) / 100)
-    outlines = stored(_with_shingles(texts, width, screened_share).drop("text"), "outlines")
-    own_set = F.max(F.struct("size", "digest")).alias("own")
-    members = stored(outlines.groupBy("doc_id").agg(own_set).select("doc_id", "own.*"), "members")
-    sets = stored(members.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")), "sets")
-
-    shared = _shared_shingles(texts, _screen(sets, outlines, percent), width, percent)
-    points = _points(shared, percent)
-    unclassed = points.withColumn("component", F.lit(None).cast("long"))
-    links = _verify(surviving_pairs(unclassed, percent, _CENTRAL_POINTS, fan_out), shared, percent)
-    known = connected_components(links)
-    unfinished = stored(points.where(f"members > {_CENTRAL_POINTS + 1}").join(known, "id", "left"), "points")
-    links = _verify(surviving_pairs(unfinished, percent, None, fan_out), shared, percent)
-    classes = stored(connected_components(known.union(links)), "classes")
-    return (
-        members.join(sets.selectExpr("digest", "doc_id AS id"), "digest", "left")
-        .withColumn("id", F.coalesce("id", "doc_id"))
-        .join(classes, "id", "left")
-        .selectExpr("doc_id", "size AS n_shingles", "coalesce(component, id) AS component_id")
-    )
+
+    def __init__(
+        self, documents: DataFrame, percent: int = SIMILAR_PERCENT, width: int = SHINGLE_WORDS, fan_out: int = FAN_OUT
+    ):
+        if not 0 < percent <= 100:
+            raise ValueError("The similarity must be a percentage above 0.")
+        self._percent, self._fan_out = percent, fan_out
+        texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+        screened_share = min(1.0, _SCREENING_MARGIN * (100 - percent) / 100)
+        outlines = stored(_with_shingles(texts, width, screened_share).drop("text"), "outlines")
+        own_set = F.max(F.struct("size", "digest")).alias("own")
+        self._members = stored(outlines.groupBy("doc_id").agg(own_set).select("doc_id", "own.*"), "members")
+        equal_sets = self._members.where("size > 0").groupBy("digest", "size")
+        self._sets = stored(equal_sets.agg(F.min("doc_id").alias("doc_id")), "sets")
+        self._shared = _shared_shingles(texts, _screen(self._sets, outlines, percent), width, percent)
+        self._points = _points(self._shared, percent)
+
+    def membership(self) -> DataFrame:
+        """Per ``doc_id``, its ``n_shingles`` and its ``representative``, the smallest id with the same set."""
+        named = self._members.join(self._sets.selectExpr("digest", "doc_id AS smallest"), "digest", "left")
+        return named.selectExpr("doc_id", "size AS n_shingles", "coalesce(smallest, doc_id) AS representative")
+
+    def links(self) -> DataFrame:
+        """Every link between two representatives, as the smaller id ``first``, ``second`` and their ``jaccard``.
+
+        A family of near copies has links in the square of its size. Where only its members matter, use ``classes``.
+        """
+        return self._linked(self._points)
+
+    def classes(self) -> DataFrame:
+        """Per ``doc_id``, its ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+
+        First a few central points of each bucket look for partners, which connects most of a large family at linear
+        cost. Then all points do, but only in other classes than their own, since more links in one change nothing.
+        """
+        known = connected_components(self._linked(self._points, _CENTRAL_POINTS))
+        unfinished = stored(self._points.where(f"members > {_CENTRAL_POINTS + 1}").join(known, "id", "left"), "points")
+        components = connected_components(known.union(self._linked(unfinished).drop("jaccard")))
+        return (
+            self.membership()
+            .join(stored(components, "classes"), F.col("representative") == F.col("id"), "left")
+            .selectExpr("doc_id", "n_shingles", "coalesce(component, representative) AS component_id")
+        )
+
+    def _linked(self, points: DataFrame, probes: int | None = None) -> DataFrame:
+        if "component" not in points.columns:
+            points = points.withColumn("component", F.lit(None).cast("long"))
+        return _verify(surviving_pairs(points, self._percent, probes, self._fan_out), self._shared, self._percent)
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -74,7 +95,7 @@ def drop_near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT, w
 
     Rows without an id belong to no class and all stay. The columns are unchanged.
     """
-    leaders = near_duplicate_classes(documents, percent, width).where("doc_id = component_id").select("doc_id")
+    leaders = JaccardJoin(documents, percent, width).classes().where("doc_id = component_id").select("doc_id")
     rows = boxed(documents, doc_id=F.col("doc_id"), rank=F.struct(F.octet_length("text"), F.xxhash64("text")))
     kept = rows.join(leaders, "doc_id", "semi").groupBy("doc_id").agg(F.max_by("row", "rank").alias("row"))
     return unboxed(kept).union(documents.where("doc_id IS NULL"))
@@ -144,12 +165,13 @@ def _points(shared: DataFrame, percent: int) -> DataFrame:
     It could then share only the ``rest`` from that shingle on, which limits the partner's size to its ``reach``.
     Of buckets with the same members only the earliest is needed.
     """
+    least_overlap = f"int(({percent} * size + 99) div 100)"
     postings = (
         shared.selectExpr(
             "id",
             "size",
             "size(shared) AS n_shared",
-            f"posexplode(slice(shared, 1, size(shared) + 1 - int(({percent} * size + 99) div 100))) AS (skipped, bucket)",
+            f"posexplode(slice(shared, 1, size(shared) + 1 - {least_overlap})) AS (skipped, bucket)",
         )
         .selectExpr("bucket", "id", "size", "bigint(n_shared - skipped) AS rest")
         .hint("merge")
@@ -172,5 +194,8 @@ def _verify(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     for side in ("first", "second"):
         pairs = pairs.join(shared.toDF(side, f"{side}_size", f"{side}_shared"), side)
     overlap = F.size(F.array_intersect("first_shared", "second_shared")).cast("long")
-    is_link = (100 + percent) * overlap >= percent * (F.col("first_size") + F.col("second_size"))
-    return pairs.where(is_link).select("first", "second")
+    return (
+        with_fields(pairs, F.struct(overlap.alias("overlap")))
+        .where(f"100 * overlap >= {percent} * (first_size + second_size - overlap)")
+        .selectExpr("first", "second", "overlap / (first_size + second_size - overlap) AS jaccard")
+    )

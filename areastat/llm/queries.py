@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.llm import byte_bpe, packing
-from areastat.llm.jaccard import near_duplicate_classes
+from areastat.llm.jaccard import JaccardJoin
 from areastat.llm.quality import assess_quality, fit_line_model
 from areastat.llm.sharding import shuffle_into_shards
 from areastat.llm.substrings import remove_repeated_passages
@@ -62,7 +62,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

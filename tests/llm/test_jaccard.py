@@ -7,22 +7,24 @@ import pytest
 from areastat.llm import jaccard, queries
 from areastat.llm.components import connected_components
 from areastat.llm.count_tree import surviving_pairs
-from areastat.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from areastat.llm.jaccard import JaccardJoin, drop_near_duplicates
 from areastat.operators.reshape import small_table
 from areastat.plans.statements import statements
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, in_order, prose, with_clashes, words
 from tests.support.compare import assert_same_rows, run_statement
 
 
-def brute_force(texts, percent=80, width=5):
+def assert_as_by_brute_force(join, texts, percent=80, width=5):
     split = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1))} - {()} for own in split]
-    classes = list(range(len(texts)))
+    classes, links = list(range(len(texts))), []
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and 100 * (shared := len(a & b)) >= percent * (len(a) + len(b) - shared):
             low, high = sorted((classes[i], classes[j]))
             classes = [low if own == high else own for own in classes]
-    return list(zip(range(len(texts)), map(len, sets), classes))
+            links += [(i, j, shared / len(a | b))] if (sets.index(a), sets.index(b)) == (i, j) else []
+    assert sorted(join.classes().collect()) == list(zip(range(len(texts)), map(len, sets), classes))
+    assert sorted(join.links().collect()) == links
 
 
 def edited(original, edits, draw):
@@ -33,7 +35,7 @@ def edited(original, edits, draw):
     return changed
 
 
-def test_classes_are_those_of_comparing_every_pair(spark):
+def test_links_and_classes_are_those_of_comparing_every_pair(spark):
     draw, banner, long = random.Random(1), words(30, seed=0), words(30_000, seed=9)
     families = [edited(words(size, size), draw.randint(0, 5), draw) for size in (20, 60, 150) for _ in range(60)]
     sharing_a_banner = [banner + words(draw.randint(0, 12), 1000 + seed) for seed in range(60)]
@@ -42,22 +44,21 @@ def test_classes_are_those_of_comparing_every_pair(spark):
     lists = [*families, *sharing_a_banner, *chain, *at_and_below_the_limit, long, edited(long, 50, draw)]
     texts = [*map(" ".join, lists), *ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "one one"]
     draw.shuffle(texts)
-    assert sorted(near_duplicate_classes(documents(spark, texts), fan_out=4).collect()) == brute_force(texts)
+    assert_as_by_brute_force(JaccardJoin(documents(spark, texts), fan_out=4), texts)
 
 
 @pytest.mark.parametrize(("percent", "width"), [(60, 1), (100, 2)])
 def test_other_limits_on_texts_of_few_different_words(spark, percent, width):
     draw = random.Random(2)
     texts = [" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123", k=draw.randint(1, 12))) for _ in range(150)]
-    found = near_duplicate_classes(documents(spark, texts), percent, width)
-    assert sorted(found.collect()) == brute_force(texts, percent, width)
+    assert_as_by_brute_force(JaccardJoin(documents(spark, texts), percent, width), texts, percent, width)
 
 
 def test_a_large_family_is_connected_without_trying_its_pairs(spark, monkeypatch):
     tried, verify = [], jaccard._verify
     monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: tried.append(pairs.count()) or verify(pairs, *rest))
     texts = [f"{prose(40, seed=1)} number{n % 2000}" for n in range(3000)]
-    assert near_duplicate_classes(documents(spark, texts)).where("component_id = 0").count() == 3000
+    assert JaccardJoin(documents(spark, texts)).classes().where("component_id = 0").count() == 3000
     assert sum(tried) < 2 * 2000
 
 
@@ -89,9 +90,9 @@ def test_one_row_of_each_class_stays(spark):
 
 
 def test_an_empty_table_and_a_meaningless_limit(spark):
-    assert near_duplicate_classes(documents(spark, [])).collect() == []
+    assert JaccardJoin(documents(spark, [])).classes().collect() == []
     with pytest.raises(ValueError):
-        near_duplicate_classes(documents(spark, []), percent=0)
+        JaccardJoin(documents(spark, []), percent=0)
 
 
 def test_the_query_returns_what_its_statement_says(spark, sample_dir):
