@@ -114,7 +114,9 @@ class _Codec:
 
     def _pre_tokens(self, word: bytes) -> tuple[bytes, ...]:
         text = word.decode(errors="replace")
-        return (word,) if is_one_word(text) else tuple(match.encode() for match, _ in self._splitter.pre_tokenize_str(text))
+        if is_one_word(text):
+            return (word,)
+        return tuple(match.encode() for match, _ in self._splitter.pre_tokenize_str(text))
 
     def decode(self, rows: Sequence[bytes]) -> list[bytes | None]:
         ids = [np.frombuffer(row, ID_TYPE, len(row) // ID_TYPE.itemsize) for row in rows]

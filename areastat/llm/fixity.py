@@ -56,7 +56,8 @@ def locate_damage(expected: MerkleTree, found: MerkleTree) -> DataFrame:
     suspects = None
     for depth, levels in enumerate(zip(expected.levels, found.levels, strict=True)):
         if suspects is not None:
-            levels = [level.join(suspects, F.slice("path", 1, depth - 1) == F.col("parent"), "semi") for level in levels]
+            is_child = F.slice("path", 1, depth - 1) == F.col("parent")
+            levels = [level.join(suspects, is_child, "semi") for level in levels]
         if depth == len(expected.levels) - 1:
             return _findings(*levels)
         agreeing = F.expr("count(*) = 2 AND min(digest) = max(digest) AS agrees")
@@ -75,7 +76,7 @@ def _findings(expected: DataFrame, found: DataFrame) -> DataFrame:
 
     before, after = side(expected, "expected"), side(found, "found")
     # A record is intact, wherever it lies, if its file holds it equally often on both sides.
-    tally = before.selectExpr("file", "expected_sha256", "1 AS vote").union(after.selectExpr("file", "found_sha256", "-1"))
+    tally = before.withColumn("vote", F.lit(1)).union(after.withColumn("vote", F.lit(-1)))
     intact = stored(tally.groupBy("file", "expected_sha256").agg(F.expr("sum(vote) = 0 AS intact")), "intact")
 
     def flagged(records: DataFrame, name: str) -> DataFrame:

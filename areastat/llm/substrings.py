@@ -56,10 +56,10 @@ def _references(texts: DataFrame, width: int) -> DataFrame:
     outlined = with_computed(texts, outline, "blocks array<struct<anchor: long, digest: long>>")
     occurrences = stored(outlined.select("doc_id", F.inline("blocks")), "occurrences")
     anchors = occurrences.groupBy("anchor").agg(
-        F.expr("min(doc_id) < max(doc_id) AS is_shared"), F.expr("min(digest) < max(digest) AS has_variants")
+        F.expr("min(doc_id) < max(doc_id) AS is_shared"), F.expr("min(digest) < max(digest) AS varies")
     )
     shared_anchors = stored(anchors.where("is_shared"), "anchors")
-    holders = stored(occurrences.join(shared_anchors, "anchor").select("doc_id", "digest", "has_variants"), "holders")
+    holders = stored(occurrences.join(shared_anchors, "anchor").select("doc_id", "digest", "varies"), "holders")
     blocks = _cut_blocks(texts, holders, width)
 
     # A later holder of a block needs just that block. Its first holder may still share windows with a different
@@ -82,10 +82,10 @@ def _references(texts: DataFrame, width: int) -> DataFrame:
 def _cut_blocks(texts: DataFrame, holders: DataFrame, width: int) -> DataFrame:
     """Every distinct block of ``holders``, cut from its earliest document; with its windows if it has variants."""
     wanted = (
-        holders.groupBy("digest", "has_variants")
+        holders.groupBy("digest", "varies")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
-        .agg(F.collect_list("digest").alias("digests"), F.expr("collect_list(if(has_variants, digest, NULL)) AS varied"))
+        .agg(F.expr("collect_list(digest) AS digests"), F.expr("collect_list(digest) FILTER (WHERE varies) AS varied"))
     )
 
     def cut(batch: Sequence[bytes], digests: pa.ListArray, varied: pa.ListArray) -> dict:
@@ -108,7 +108,8 @@ def _cut_blocks(texts: DataFrame, holders: DataFrame, width: int) -> DataFrame:
     blocks = with_computed(texts.join(wanted, "doc_id"), cut, schema, "text", "digests", "varied")
     # The version tells apart different texts under one id, whose blocks must not be spliced together.
     listed = blocks.selectExpr("doc_id AS source", "xxhash64(text) AS version", "blocks")
-    return stored(listed.selectExpr("source", "version", "inline(blocks)").dropDuplicates(["source", "digest"]), "blocks")
+    distinct = listed.selectExpr("source", "version", "inline(blocks)").dropDuplicates(["source", "digest"])
+    return stored(distinct, "blocks")
 
 
 class _Blocks:

@@ -49,7 +49,8 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, bound: SampleBou
     training = np.setdiff1d(distinct, [member for group in groups.values() for member in group])
     network = fit_text_cnn([texts[member] for member in training], toxic[training])
     scores = {language: network.scores([texts[member] for member in group]) for language, group in groups.items()}
-    return ToxicityModel(network, {language: calibrate(scores[language], toxic[groups[language]]) for language in groups})
+    thresholds = {language: calibrate(scores[language], toxic[group]) for language, group in groups.items()}
+    return ToxicityModel(network, thresholds)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

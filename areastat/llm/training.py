@@ -34,7 +34,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound:
         .agg(F.max(F.col(label).cast("boolean")).alias("label"))
         .withColumn("draw", F.xxhash64("doc_id"))
     )
-    first, second = (known.where(F.col("label") == value).orderBy("draw").limit(bound.documents) for value in (True, False))
+    first, second = (known.where(side).orderBy("draw").limit(bound.documents) for side in ("label", "NOT label"))
     content = F.struct(F.coalesce("text", F.lit("")).cast("binary").alias("text"), *columns)
     drawn = stored(
         documents.select("doc_id", content.alias("content"))

@@ -84,4 +84,5 @@ def test_the_query_digests_every_document(spark, tiny_dir, ranks):
     assert len(rows) == len(texts)
     for doc_id, *found in rows:
         ids = expected.encode_ordinary(texts[doc_id])
-        assert found == [len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), texts[doc_id].encode()))]
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed(ids), texts[doc_id].encode())]
+        assert found == [len(ids), *digests]

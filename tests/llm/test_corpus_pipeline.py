@@ -41,7 +41,7 @@ def folder(spark, tmp_path_factory):
     rows += [(1000, ORIGINAL, None, None), (None, prose(70, seed=1010), None, None)]
     labels = [(n, int(n % 3 != 1), int(n % 3 == 2)) for n in range(300)]
     written = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, labels)
-    corpus_pipeline.run(spark, written, output=written)
+    corpus_pipeline.main(["--input", written, "--output", written])
     return written
 
 
@@ -64,6 +64,8 @@ def test_the_sequences_hold_exactly_the_clean_text(spark, folder):
     for row in read_table(spark, folder, "best_fit_packing").orderBy("piece").collect():
         found[row.doc_id] += row.ids
     assert found == {doc_id: packed([*tokenizer.encode(text).ids, 0]) for doc_id, text in clean.items()}
+    sizes = [len(row.ids) for row in read_table(spark, folder, "sequences").collect()]
+    assert sum(sizes) == sum(map(len, found.values())) and max(sizes) == 4 * 2048
 
 
 def test_an_empty_corpus(spark, tmp_path):

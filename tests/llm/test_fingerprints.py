@@ -52,7 +52,7 @@ def test_fingerprints_ignore_order_repetition_and_blank_lines(spark):
 def test_stored_fingerprints_alone_tell_a_small_difference(spark):
     pairs = [(lines(range(500)), lines(range(2, 500))), (None, ""), (lines(range(500)), "")]
     old, new = fingerprint(F.col("old")), fingerprint(F.col("new"))
-    stored = versions(spark, pairs).select(old.alias("old"), new.alias("new"), fingerprint(F.col("new"), 9).alias("tiny"))
+    stored = versions(spark, pairs).select(old, new, fingerprint(F.col("new"), 9)).toDF("old", "new", "tiny")
     found = stored.select(*(compare_fingerprints(F.col("old"), F.col(other)) for other in ("new", "tiny"))).collect()
     assert [row[0] for row in found] == [(sorted(digests(lines([0, 1]))), [], 0.996, CELLS), ([], [], 1, CELLS), None]
     assert [row[1] for row in found] == [None] * 3

@@ -38,7 +38,8 @@ def test_written_records_hold_every_page_and_are_found_where_the_index_says(spar
     stored = [(folder / entry.file).read_bytes()[entry.offset :][: entry.length] for entry in index]
     parts = [gzip.decompress(member).split(b"\r\n\r\n", 1) for member in stored]
     assert [body for _, body in parts] == [f"{html or ''}\r\n\r\n".encode() for *_, html in rows]
-    assert all(header.endswith(b"Length: %d" % (len(body) - 4)) and b"\nInjected" not in header for header, body in parts)
+    assert all(header.endswith(b"Length: %d" % (len(body) - 4)) for header, body in parts)
+    assert not any(b"\nInjected" in header for header, _ in parts)
     assert len({entry.file for entry in index}) > 2
     expected = [(*entry, True, hashlib.sha256(member).digest()) for entry, member in zip(index, stored)]
     assert sorted(hash_records(spark, str(folder)).collect()) == sorted(expected)
@@ -47,7 +48,7 @@ def test_written_records_hold_every_page_and_are_found_where_the_index_says(spar
 
 
 def test_every_byte_is_hashed_once_however_the_files_are_split(spark, tmp_path):
-    plain = [b"junk", record(1), record(2, b"WARC/ is only mentioned\r\n\r\n"), b"\0" * 40_000, record(3), record(4)[:-9]]
+    plain = [b"junk", record(1), record(2, b"WARC/ in passing\r\n\r\n"), b"\0" * 40_000, record(3), record(4)[:-9]]
     packed = [gzip.compress(record(5)), b"\x1f\x8b\x08 junk", gzip.compress(record(6))]
     folder = archive(tmp_path, {"a.warc": plain, "b.warc.gz": packed, "empty.warc": [], "notes.txt": [b"x"]})
     whole, split = (sorted(hash_records(spark, folder, size).collect()) for size in (1 << 20, 1500))

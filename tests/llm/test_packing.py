@@ -78,7 +78,7 @@ def test_underfull_bins_merge_up_the_tree_whatever_the_layout(spark):
 
 def test_bins_that_cannot_merge_stay_whole_and_never_crowd_one_task(spark, monkeypatch):
     tasks, best_fit = [], packing._best_fit
-    monkeypatch.setattr(packing, "_best_fit", lambda items, count, room: tasks.append(count) or best_fit(items, count, room))
+    monkeypatch.setattr(packing, "_best_fit", lambda *given: tasks.append(given[1]) or best_fit(*given))
     rows = packing.pack(pieces(spark, [60] * 160), 100, partition_pieces=10, fan_in=2).collect()
     assert sequences(rows, 100) == [[60]] * 160 and min(tasks) == 8
 

@@ -92,5 +92,6 @@ def test_the_training_sample_keeps_to_its_bound(spark):
 
 def test_held_out_documents_are_judged_as_labelled(spark, large_dir):
     judged = queries.document_quality(spark, large_dir).join(read_table(spark, large_dir, "labels"), "doc_id")
-    kept = dict(judged.where(held_out()).where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    unseen = judged.where(held_out()).where("NOT base_failed")
+    kept = dict(unseen.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

@@ -31,7 +31,8 @@ def test_draws_follow_the_hypergeometric_law(spark):
 
 
 def test_draws_hold_at_the_extremes(spark):
-    assert [set(draws(spark, 5, *case)) for case in ((0, 0, 0), (9, 9, 4), (9, 4, 9), (9, 0, 4))] == [{0}, {4}, {4}, {0}]
+    certain = {(0, 0, 0): 0, (9, 9, 4): 4, (9, 4, 9): 4, (9, 0, 4): 0}
+    assert all(set(draws(spark, 5, *case)) == {outcome} for case, outcome in certain.items())
     huge = (draws(spark, 16, 4 * 10**10, 10**9, 10**9) - 2.5e7) / (2.5e7 * 0.975**2) ** 0.5
     assert abs(huge.mean()) < 1 and 0.5 < huge.std() < 1.6
 

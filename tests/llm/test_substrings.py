@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -47,7 +48,7 @@ def test_a_match_across_the_end_of_a_factor_is_found():
 
 def test_copied_edited_and_quoted_passages_go_and_the_first_stays(spark):
     draw, passage, long = random.Random(1), words(200, seed=1), words(60_000, seed=2)
-    quotes = [[f"open{size}", *passage[at : at + size], f"close{size}"] for size in (49, 50, 51, 80) for at in (0, 33, 120)]
+    quotes = [[f"open{n}", *passage[at : at + n], f"close{n}"] for n in (49, 50, 51, 80) for at in (0, 33, 120)]
     edits = [[word if draw.random() > 0.015 else "edit" for word in words(300, seed=3)] for _ in range(40)]
     banners = [words(20, 100 + seed) + words(40, seed=4) + words(20, 200 + seed % 7) for seed in range(40)]
     lists = [*quotes, passage, *edits, *banners, long, long[9000:] + long[:500], words(60, 5) * 3, ["a", "b"] * 400]
@@ -76,7 +77,7 @@ def test_what_stays_keeps_its_white_space_and_odd_rows_have_their_own_results(sp
     ids, texts, expected = zip(*rows)
     result = remove_repeated_passages(with_clashes(documents(spark, texts, ids), "n_words", "N_Removed"), width=3)
     assert_passed_through(result)
-    assert sorted(map(str, map(tuple, result.select("doc_id", "text").collect()))) == sorted(map(str, zip(ids, expected)))
+    assert Counter(result.select("doc_id", "text").collect()) == Counter(zip(ids, expected))
 
 
 def test_an_empty_table(spark):
