@@ -51,7 +51,10 @@ def scorecard(zones: DataFrame, supply_change: DataFrame, valuation: DataFrame)
         .join(hours("all", "state_key", "state_hours"), "state_key", "left")
         .join(supply, "state_key", "left")
     )
-    rows = {name: (f"double({value})", f"double({target})", literal(kind)) for name, (value, target, kind) in FIGURES.items()}
+    rows = {
+        name: (f"double({value})", f"double({target})", literal(simulated))
+        for name, (value, target, simulated) in FIGURES.items()
+    }
     return to_long(wide, ["municipality_key"], ("figure", "value", "target", "simulated"), rows).selectExpr(
         "* EXCEPT (simulated)",
         "IF(figure = 'care_hours', target - value, value - target) AS headroom",

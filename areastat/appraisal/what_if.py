@@ -72,8 +72,8 @@ def with_overrides(
     kept = [name for name in scenarios.columns if name not in replaced]
     rows = {variant: [f"double({new.get(name, name)})" for name in replaced] for variant, new in variants.items()}
     changed = to_long(scenarios, kept, ("variant", *replaced), rows)
-    identified = changed.withColumns({"scenario_id": F.struct("scenario_id", "variant"), "reviewed": F.lit(staged_review)})
-    return _key_figures(identified).drop("reviewed")
+    identified = changed.withColumn("scenario_id", F.struct("scenario_id", "variant"))
+    return _key_figures(identified.withColumn("reviewed", F.lit(staged_review))).drop("reviewed")
 
 
 def stored_trials(scenarios: DataFrame, overrides: DataFrame) -> DataFrame:

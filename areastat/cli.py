@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder of input tables")
     run.add_argument("--output", help="folder for the result and any files of the job; without it, rows are shown")
     run.add_argument("--format", choices=_WRITERS, default="parquet", help="format of the stored result")
-    run.add_argument("--as-of", type=date.fromisoformat, help="last day for hours_confirmation and programme_monitoring")
+    run.add_argument("--as-of", type=date.fromisoformat, help="last day that is confirmed or monitored")
     run.add_argument("--limit", type=int, help="services per request for match_top_services")
     run.set_defaults(command=_run)
 
@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     editions = commands.add_parser("count-editions", help="add the directory editions not yet counted to a table")
     delivered = editions.add_mutually_exclusive_group(required=True)
     delivered.add_argument("--input", help="folder of input tables")
-    delivered.add_argument("--files", nargs="+", type=_pair, metavar="EDITION=FILE", help="CSV files of single editions")
+    delivered.add_argument("--files", nargs="+", type=_pair, metavar="EDITION=FILE", help="CSV files by edition")
     editions.add_argument("--table", required=True, help="folder of the table of counts")
     editions.set_defaults(command=_count_editions)
 
@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     figures = commands.add_parser("import-figures", help="type a hand-kept CSV list of key and value")
     figures.add_argument("--list", required=True, help="the CSV file")
-    figures.add_argument("--legend", required=True, type=Path, help="JSON of origins (level, source) and units by phrase")
+    figures.add_argument("--legend", required=True, type=Path, help="JSON of origins and units")
     figures.add_argument("--table", required=True, help="folder of the typed table")
     figures.set_defaults(command=_import_figures)
     return parser

@@ -52,7 +52,9 @@ def monthly_figures(
         F.expr("1 AS requests"),
         F.expr("int(is_linked) AS linked"),
     )
-    families = worked.groupBy(*_KEY, "requester_id").agg(F.expr("sum(hours) AS care_hours"), F.expr("1 AS active_families"))
+    families = worked.groupBy(*_KEY, "requester_id").agg(
+        F.expr("sum(hours) AS care_hours"), F.expr("1 AS active_families")
+    )
     this_and_next = [("month_start", "1"), ("add_months(month_start, 1)", "0")]
     carers = (
         to_rows(worked, ["municipality_key", "carer_id"], ("month_start", "active"), this_and_next)
@@ -65,8 +67,9 @@ def monthly_figures(
         .agg(F.expr("count(*) AS incidents"))
         .join(links, "link_id")
     )
+    parts = (demand, families, carers, incidents)
     return (
-        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), (demand, families, carers, incidents))
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
         .where(F.col("month_start") <= as_of)
         .groupBy(*_KEY)
         .agg(*sums(*_COUNTS, "linked"))

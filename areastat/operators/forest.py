@@ -70,7 +70,8 @@ class Forests:
         mean = F.least(F.greatest(F.expr("round(sum(total) / sum(trees), 10)"), lowest), highest)
         votes = _votes(entries, max(row.entries for row in forests), self.settings)
         predictions = materialize(votes.groupBy("forest", "features").agg(mean.alias(name)))
-        return cases.selectExpr("*", vector).join(predictions, ["forest", "features"], "left").select(*cases.columns, name)
+        answered = cases.selectExpr("*", vector).join(predictions, ["forest", "features"], "left")
+        return answered.select(*cases.columns, name)
 
     def _entries(self, cases: DataFrame, vector: str, group: str, unseen: Unseen) -> DataFrame:
         """Every forest's training rows, with the ``dice`` that decide their draws, and its distinct patterns."""

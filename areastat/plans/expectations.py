@@ -63,7 +63,8 @@ def _tracts(census: DataFrame, current: DataFrame) -> DataFrame:
     dependants = F.try_add(F.try_add(to_count("p_0a2"), to_count("p_3a5")), to_count("pcdisc_mot2"))
     totalled = areas.where(F.col("nom_loc") == LEVEL_LABELS["municipality"]).selectExpr("municipality", "true AS known")
     return (
-        areas.where((F.col("nom_loc") == LEVEL_LABELS["tract"]) & (women >= MIN_WOMEN_ANALYSED) & dependants.isNotNull())
+        areas.where(F.col("nom_loc") == LEVEL_LABELS["tract"])
+        .where((women >= MIN_WOMEN_ANALYSED) & dependants.isNotNull())
         .join(current.where("on_the_globe").select("municipality", "tract").distinct(), ["municipality", "tract"])
         .join(totalled, "municipality", "left")
         .selectExpr(

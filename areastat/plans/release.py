@@ -47,7 +47,9 @@ _CONTROLS = (
         {"unsupported_tracts": "count_if(unsupported)", "unsupported_women": "sum(IF(unsupported, women_15_59, 0))"},
     ),
     _Controls(catalog.MUNICIPALITY_SUMMARY, "state", "state_key", {"municipalities": "count(municipality_key)"}),
-    _Controls(catalog.SUPPLY_HISTORY, "state", "area_key", {"latest_supply": "sum(IF(edition = latest, facilities, 0))"}),
+    _Controls(
+        catalog.SUPPLY_HISTORY, "state", "area_key", {"latest_supply": "sum(IF(edition = latest, facilities, 0))"}
+    ),
     _Controls(
         catalog.DOUBLE_WORKDAY,
         "state",
@@ -126,7 +128,8 @@ class ReleaseCheck:
             .groupBy("scope")
             .agg(*(F.expr(f"double({figure}) AS {name}") for name, figure in controls.figures.items()))
         )
-        return materialize(to_long(totals, ["scope"], ("control", "figure"), {name: [name] for name in controls.figures}))
+        by_control = {name: [name] for name in controls.figures}
+        return materialize(to_long(totals, ["scope"], ("control", "figure"), by_control))
 
     def _stored_figures(self, controls: _Controls, folder: str) -> DataFrame:
         try:

@@ -25,7 +25,8 @@ def write_small_state(folder: Path) -> str:
 
 
 def _area(level, mun, name, ageb, people, women, children, elders="5"):
-    counts = dict(pobtot=people, p_15ymas_f=women + 20, p_60ymas_f=20, p_0a2=children, p_3a5=0, pcdisc_mot2=0, tothog=10)
+    counts = dict(pobtot=people, p_15ymas_f=women + 20, p_60ymas_f=20, p_0a2=children)
+    counts |= dict(p_3a5=0, pcdisc_mot2=0, tothog=10)
     place = dict(nom_loc=LEVEL_LABELS[level], mun=mun, nom_mun=name, ageb=ageb, p_60ymas=elders)
     return place | {column: str(count) for column, count in counts.items()}
 
@@ -65,7 +66,8 @@ def _places():
 
 
 def _surveys():
-    young = dict(edad="20", cond_aee="1", niv="03", gra="3", tloc="1", cuid_int_0a5_sin_cp="6", cuid_int_60mas_sin_cp="6")
+    young = dict(edad="20", cond_aee="1", niv="03", gra="3", tloc="1")
+    young |= dict(cuid_int_0a5_sin_cp="6", cuid_int_60mas_sin_cp="6")
     return {
         "carer_survey": [
             dict(fac_cui="2", edad="30", p5_6="1", p6_42="2", p6_45_01="1", p6_45_02="1", p6_46="1", p6_47="1"),

@@ -100,7 +100,8 @@ def test_each_setback_equals_its_scenario_written_out(spark, realistic):
 
 def test_the_published_zone_meets_the_targets_of_its_programme(spark):
     places = small_table(spark, [("09007", 9415)], "municipality_key string, households_in_need bigint")
-    supply = small_table(spark, [("09", "total", 1337, 838)], "area_key string, series string, first_supply long, latest_supply long")
+    columns = "area_key string, series string, first_supply long, latest_supply long"
+    supply = small_table(spark, [("09", "total", 1337, 838)], columns)
     subsets = [("09", "all", 700, 100), ("09007", "unsupported", 90, 10), ("09007", "all", 1, 1)]
     hours = small_table(spark, subsets, "area_key string, subset string, total_hours long, women long")
     card = by_key(scorecard(places, supply, hours), "figure")

@@ -97,9 +97,8 @@ def test_each_state_is_predicted_by_models_of_the_others(results, data_dir):
 
 
 def test_the_forest_of_other_states_stays_near_their_line(results, large_dir):
-    women, forest = (
-        frame.set_index("state_key") for frame in results.frames(large_dir, "care_model_frame", "leave_state_out_forest")
-    )
+    names = ("care_model_frame", "leave_state_out_forest")
+    women, forest = (frame.set_index("state_key") for frame in results.frames(large_dir, *names))
     large = [state for state, size in women.index.value_counts().items() if 1000 <= size <= len(women) - 1000]
     linear = [np.average(fitted(women.drop(state), women.loc[state]), weights=women.weight[state]) for state in large]
     assert large and forest.from_women[large].tolist() == pytest.approx(linear, rel=0.25)
