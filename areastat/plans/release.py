@@ -123,10 +123,13 @@ class ReleaseCheck:
     def _figures(self, controls: _Controls, table: DataFrame) -> DataFrame:
         """Every scope gets an empty row beside its own, so that without any its counts are 0 and its values null."""
         rows = table.selectExpr("*", f"{controls.scope} AS scope", f"string({literal(self._latest)}) AS latest")
+        scopes = self._scopes[controls.geo_level].withColumn("is_checked", F.lit(True))
+        figures = (F.expr(f"double({figure}) AS {name}") for name, figure in controls.figures.items())
         totals = (
-            rows.unionByName(self._scopes[controls.geo_level], allowMissingColumns=True)
+            rows.unionByName(scopes, allowMissingColumns=True)
             .groupBy("scope")
-            .agg(*(F.expr(f"double({figure}) AS {name}") for name, figure in controls.figures.items()))
+            .agg(F.expr("any(is_checked) AS is_checked"), *figures)
+            .where("is_checked")
         )
         by_control = {name: [name] for name in controls.figures}
         return materialize(to_long(totals, ["scope"], ("control", "figure"), by_control))
