@@ -159,7 +159,8 @@ class ServiceFinder:
         offer = f"struct({', '.join(_SHELF_ORDER)}, tariff_max, service_zone) AS offer"
         leaders = so_far.where("leader.service_id = service_id").selectExpr(*_SHELF, "offered_at AS moment", offer)
         self._leaders = materialize(leaders)
-        self._shelves = by_size(self._leaders.select(*_SHELF).distinct(), self._leaders.count())
+        shelves = materialize(self._leaders.select(*_SHELF).distinct())
+        self._shelves = by_size(shelves, shelves.count())
 
     def leaders_for(self, requests: DataFrame) -> DataFrame:
         """Per request and shelf that it visits, the one service that led the shelf when the request was made.

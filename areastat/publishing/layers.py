@@ -123,4 +123,5 @@ def publish_facility_extracts(points: DataFrame, census_areas: DataFrame, folder
         lambda: store_documents(spread_out_in_order(numbered, *key, "list_order"), f"{folder}/facility_extracts", key),
         lambda: store_documents(contents, f"{folder}/facility_extracts_index"),
     )
-    return index.join(documents, key, "left").selectExpr(*key, "coalesce(list_order, 0) AS list_order", *_POINT_COLUMNS)
+    empty = index.where("facilities = 0").selectExpr(*key, "0L AS list_order")
+    return documents.unionByName(empty, allowMissingColumns=True).select(*key, "list_order", *_POINT_COLUMNS)

@@ -116,6 +116,23 @@ def test_the_published_zone_meets_the_targets_of_its_programme(spark):
     }
 
 
+def test_the_scorecard_agrees_with_the_tables_that_it_draws_on(results, sample_dir):
+    names = ("investment_scorecard", "zone_programme_appraisal", "supply_change", "care_hours_valuation")
+    card, appraisal, supply, valued = results.frames(sample_dir, *names)
+    supply = supply[supply.series == "total"].set_index("area_key")
+    hours = valued.set_index(["area_key", "subset"]).eval("total_hours / women")
+    assert len(card) == 7 * appraisal.municipality_key.nunique() > 0
+    for zone, rows in appraisal.groupby("municipality_key"):
+        values = rows.set_index(["scenario", "indicator"]).value
+        own, state = values["realistic"], zone[:2]
+        found = {row.figure: [row.value, row.target] for row in card[card.municipality_key == zone].itertuples()}
+        assert found["supply"] == [supply.latest_supply[state], supply.first_supply[state]]
+        assert found["care_hours"] == pytest.approx([hours[zone, "unsupported"], hours[state, "all"]])
+        assert found["expected_value"] == pytest.approx([values["expected", "npv_with_review"], 0])
+        assert found["families"] == pytest.approx([own.steady_families, own.break_even_families])
+        assert found["financing"] == pytest.approx([own.capital_total, 1.1 * own.max_deficit])
+
+
 def test_the_programme_itself_can_be_changed(spark):
     shorter = assumptions(source(spark, "scenarios", {}), Programme(horizon_months=24, investment=1000, pilot_months=3))
     months = by_key(cash_flow(shorter), "month_number")

@@ -120,3 +120,11 @@ def test_hand_kept_figures_are_split_typed_and_given_their_context(spark):
     ]
     with pytest.raises(PySparkException, match="No source is known for Census"):
         from_labelled_text(rows, {"Directory": Origin("state", "establishments")}, units).collect()
+
+
+def test_one_absurd_load_leaves_the_documents_of_its_state_small(spark):
+    tracts = [("09", "09001", 12.0, False), ("09", "09002", 4e9, True)]
+    rows = small_table(spark, tracts, "state_key string, municipality_key string, care_load double, high_load boolean")
+    bins = by_key(summaries.filled_bins(rows), "area_key")
+    assert {area: len(row.histogram) for area, row in bins.items()} == {"09": 2, "09001": 1, "09002": 1}
+    assert (bins["09001"].first_bin, bins["09001"].last_bin) == (12, 4_000_000_000)

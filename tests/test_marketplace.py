@@ -127,3 +127,13 @@ def test_confirmation_runs_can_be_repeated_and_keep_earlier_dates(spark, market,
         confirmation.confirm_done_work(table, town.decisions, as_of)
     stored = {entry: (row.confirmed, row.confirmed_on) for entry, row in by_key(table.read(), "entry_id").items()}
     assert stored == {1: (True, days[0]), 2: (True, days[1]), 3: (False, None), 4: (False, None), 5: (True, None)}
+
+
+def test_monitoring_counts_as_its_statement_says_and_takes_each_zones_break_even(results, data_dir):
+    months, appraisal = results.frames(data_dir, "programme_monitoring", "zone_programme_appraisal")
+    expected = run_statement(statements()["programme_months"], data_dir)
+    assert_same_rows(results.table(data_dir, "programme_monitoring").select(expected.column_names), expected)
+    realistic = appraisal.query("scenario == 'realistic' and indicator == 'break_even_families'")
+    needed = months.municipality_key.map(realistic.set_index("municipality_key").value)
+    assert months.break_even_families.tolist() == pytest.approx(needed.tolist(), nan_ok=True)
+    assert months.at_break_even.tolist() == (months.active_families >= needed).where(needed.notna(), None).tolist()

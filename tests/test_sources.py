@@ -9,7 +9,7 @@ from areastat import workspace
 from areastat.concurrency import map_together
 from areastat.operators.reshape import small_table
 from areastat.sources.delimited import LATIN_1, UTF_8, read_csv, write_csv
-from areastat.sources.tables import read_source
+from areastat.sources.tables import SINGLE_LINE_CSV_SETTING, read_source
 from areastat.sources.typed import MissingColumnsError, conform
 from areastat.sources.versioned import VersionedTable
 from areastat.supply.edition_counts import count_edition_files, count_new_editions, stored_counts
@@ -135,3 +135,14 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     seen = map_together(spark, lambda number: (number, context.getLocalProperty("spark.scheduler.pool")), range(20))
     context.setLocalProperty("spark.scheduler.pool", None)
     assert seen == [(number, "reports") for number in range(20)]
+
+
+def test_a_csv_table_declared_free_of_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    write_csv(source(spark, "household_members", *[{}] * 500).coalesce(1), f"{tmp_path}/household_members.csv")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    whole = read_source(session, str(tmp_path), "household_members")
+    session.conf.set(SINGLE_LINE_CSV_SETTING, "census,household_members")
+    split = read_source(session, str(tmp_path), "household_members")
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert set(whole.collect()) == set(split.collect())
