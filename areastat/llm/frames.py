@@ -4,6 +4,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ SLICE_BYTES = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def names_except(frame: DataFrame, replaced: Iterable[str]) -> list[str]:
     """The frame's column names without the given ones, in whatever case they are written."""
@@ -110,7 +113,7 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write a step to the shared folder and read it back, so that it is computed once and outlives executors.
 
     Unlike a checkpoint, the table can be read column by column and tells the planner its true size. The shuffle
-    files behind it are released as soon as it is written, and the table itself when the application ends.
+    files behind it are released as soon as it is written, and the table by :func:`discard` or at the end.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
@@ -122,4 +125,13 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     file_system, location = files.located(spark, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _own_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` has made, once everything that reads them is stored in its turn."""
+    for table in tables:
+        file_system, location = files.located(table.sparkSession, _own_folders.pop(table))
+        file_system.delete(location, True)

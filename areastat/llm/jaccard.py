@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from areastat.llm.components import connected_components
 from areastat.llm.count_tree import FAN_OUT, count_vector, surviving_pairs
-from areastat.llm.frames import boxed, lists, stored, unboxed, with_computed, with_fields
+from areastat.llm.frames import boxed, discard, lists, stored, unboxed, with_computed, with_fields
 from areastat.llm.words import Words, bounds_of, chain, ranges, slide
 
 SHINGLE_WORDS = 5
@@ -54,7 +54,9 @@ class JaccardJoin:
         self._members = stored(outlines.groupBy("doc_id").agg(own_set).select("doc_id", "own.*"), "members")
         equal_sets = self._members.where("size > 0").groupBy("digest", "size")
         self._sets = stored(equal_sets.agg(F.min("doc_id").alias("doc_id")), "sets")
-        self._shared = _shared_shingles(texts, _screen(self._sets, outlines, percent), width, percent)
+        screened = _screen(self._sets, outlines, percent)
+        discard(outlines)
+        self._shared = _shared_shingles(texts, screened, width, percent)
         self._points = _points(self._shared, percent)
 
     def membership(self) -> DataFrame:
@@ -156,7 +158,9 @@ def _shared_shingles(texts: DataFrame, screened: DataFrame, width: int, percent:
     frequencies = stored(held.groupBy("shingle").count().where("count > 1"), "frequencies")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     shared = held.join(frequencies, "shingle").groupBy("id", "size").agg(rarest_first.alias("shared"))
-    return stored(shared.where(f"100L * size(shared) >= {percent} * size"), "shared")
+    enough = stored(shared.where(f"100L * size(shared) >= {percent} * size"), "shared")
+    discard(sets, frequencies)
+    return enough
 
 
 def _points(shared: DataFrame, percent: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastat.llm import rlz
-from areastat.llm.frames import boxed, lists, stored, unboxed, with_computed
+from areastat.llm.frames import boxed, discard, lists, stored, unboxed, with_computed
 from areastat.llm.words import Words, bounds_of, chain, owners, ranges, slide, totals
 
 WINDOW_WORDS = 50
@@ -60,6 +60,7 @@ def _references(texts: DataFrame, width: int) -> DataFrame:
     )
     shared_anchors = stored(anchors.where("is_shared"), "anchors")
     holders = stored(occurrences.join(shared_anchors, "anchor").select("doc_id", "digest", "varies"), "holders")
+    discard(occurrences, shared_anchors)
     blocks = _cut_blocks(texts, holders, width)
 
     # A later holder of a block needs just that block. Its first holder may still share windows with a different
@@ -68,11 +69,12 @@ def _references(texts: DataFrame, width: int) -> DataFrame:
     earliest = windows.groupBy("window").agg(
         F.min("source").alias("first"), F.max("source").alias("last"), F.min_by("digest", "source").alias("needed")
     )
-    overlaps = windows.join(stored(earliest.where("first < last"), "windows"), "window").where("first < source")
-    needs = holders.select("doc_id", "digest").union(overlaps.select("source", "needed")).distinct()
+    repeated = stored(earliest.where("first < last"), "windows")
+    overlaps = windows.join(repeated, "window").where("first < source")
+    needs = stored(holders.select("doc_id", "digest").union(overlaps.select("source", "needed")).distinct(), "needs")
+    discard(holders, repeated)
     return (
-        stored(needs, "needs")
-        .join(blocks, "digest")
+        needs.join(blocks, "digest")
         .where("source < doc_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("source", "version", "start", "length", "words"))).alias("blocks"))

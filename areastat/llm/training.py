@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areastat.llm.frames import stored
+from areastat.llm.frames import discard, stored
 
 
 class SampleBound(NamedTuple):
@@ -49,7 +49,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound:
         if size <= room[value]:
             room[value] -= size
             chosen.append(f"{draw}L")
-    return drawn.where(f"draw IN ({', '.join(chosen)})").toArrow().sort_by("draw")
+    sample = drawn.where(f"draw IN ({', '.join(chosen)})").orderBy("draw").toArrow()
+    discard(drawn)
+    return sample
 
 
 class Adam:
