@@ -26,6 +26,7 @@ Shared = TypeVar("Shared")
 SLICE_BYTES = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -70,6 +71,7 @@ def with_computed(
     ``compute`` gets the texts as a list of bytes, nulls being empty, and an Arrow array for each of the
     ``further`` columns. It returns one value per row for every new column. Other columns stay in the JVM.
     """
+    prefer_small_batches(frame.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -84,6 +86,12 @@ def with_computed(
     return with_fields(frame, F.arrow_udf(over_batches, added)(F.struct(content, *further)))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few slices at a time. More would only wait in memory."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def _slices(batch: pa.StructArray, slice_bytes: int) -> Iterator[pa.StructArray]:
     filled = np.cumsum(pc.binary_length(batch.field(0)).to_numpy()) // slice_bytes
     cuts = np.flatnonzero(np.diff(filled, prepend=-1))

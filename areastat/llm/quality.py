@@ -7,6 +7,7 @@ content lines, and if it passes two base rules: it has ten words, and at most a
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import batched
 from string import ascii_uppercase, digits
 
 import numpy as np
@@ -36,6 +37,7 @@ MIN_CONTENT_SHARE = 0.5
 TRAINING_BOUND = SampleBound(documents=1500, text_bytes=8 << 20)
 
 _TEMPLATE_DOCUMENTS = 5
+_TEXTS_AT_A_TIME = 256
 _SYMBOLS = byte_class(b"#*$%&|<>")
 _EXCLAMATIONS = byte_class(b"!")
 _CAPITALS = byte_class(ascii_uppercase.encode())
@@ -56,11 +58,15 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, bound: SampleBound =
     """
     sample = labelled_sample(documents, labels, "quality", bound)
     is_good = dict(zip(sample["text"].to_pylist(), sample["label"].to_pylist()))
-    lines = _Lines(list(is_good))
-    spread = Counter(line for line, is_repeat in zip(lines.texts, lines.is_repeat) if not is_repeat)
-    is_template = np.array([spread[line] >= _TEMPLATE_DOCUMENTS for line in lines.texts], bool)
-    is_content = np.repeat(np.array(list(is_good.values()), bool), lines.counts) & ~lines.is_repeat & ~is_template
-    return fit_chain_model(lines.features(), np.where(is_content, CONTENT, BOILERPLATE), lines.counts)
+    parts = [
+        (lines.features(), lines.counts, lines.is_repeat, np.array(lines.texts, object))
+        for lines in map(_Lines, list(batched(is_good, _TEXTS_AT_A_TIME)) or [()])
+    ]
+    features, counts, is_repeat, texts = map(np.concatenate, zip(*parts))
+    spread = Counter(texts[~is_repeat])
+    is_template = np.array([spread[line] >= _TEMPLATE_DOCUMENTS for line in texts], bool)
+    is_content = np.repeat(np.array(list(is_good.values()), bool), counts) & ~is_repeat & ~is_template
+    return fit_chain_model(features, np.where(is_content, CONTENT, BOILERPLATE), counts)
 
 
 def assess_quality(documents: DataFrame, model: ChainModel, min_content_share: float = MIN_CONTENT_SHARE) -> DataFrame:
