@@ -93,6 +93,7 @@ def _cut_blocks(texts: DataFrame, holders: DataFrame, width: int) -> DataFrame:
     def cut(batch: Sequence[bytes], digests: pa.ListArray, varied: pa.ListArray) -> dict:
         blocks = _Blocks(batch, width)
         chosen = np.flatnonzero(blocks.listed_in(digests))
+        chosen = np.sort(chosen[np.unique(blocks.keys[chosen], return_index=True)[1]])
         first_window, n_windows = blocks.first_windows[chosen], blocks.n_windows[chosen]
         first_word, length, words = blocks.first_words[chosen], n_windows + width - 1, blocks.words
         extents = zip(words.starts[first_word].tolist(), words.ends[first_word + length - 1].tolist())
@@ -107,15 +108,15 @@ def _cut_blocks(texts: DataFrame, holders: DataFrame, width: int) -> DataFrame:
         return {"blocks": lists(np.searchsorted(chosen, blocks.text_bounds()), fields)}
 
     schema = "blocks array<struct<digest: long, start: long, length: long, words: binary, windows: array<long>>>"
-    blocks = with_computed(texts.join(wanted, "doc_id"), cut, schema, "text", "digests", "varied")
+    sources = texts.join(wanted, "doc_id").dropDuplicates(["doc_id", "text"])
+    blocks = with_computed(sources, cut, schema, "text", "digests", "varied")
     # The version tells apart different texts under one id, whose blocks must not be spliced together.
     listed = blocks.selectExpr("doc_id AS source", "xxhash64(text) AS version", "blocks")
-    distinct = listed.selectExpr("source", "version", "inline(blocks)").dropDuplicates(["source", "digest"])
-    return stored(distinct, "blocks")
+    return stored(listed.selectExpr("source", "version", "inline(blocks)"), "blocks")
 
 
 class _Blocks:
-    """The blocks of a list of texts. A block's digest is the sum of the hashes of its windows."""
+    """The blocks of some texts. A block's digest is the sum of the hashes of its windows; its key adds its text."""
 
     def __init__(self, texts: Sequence[bytes], width: int):
         self.words = Words(texts)
@@ -132,6 +133,7 @@ class _Blocks:
         self.first_words, self.texts = starts[self.first_windows], text[self.first_windows]
         self.anchors = anchors[self.first_windows]
         self.digests = totals(self.windows, bounds_of(self.n_windows))
+        self.keys = self.digests + self.texts
 
     def text_bounds(self) -> np.ndarray:
         """Where the blocks of each text begin, and where the last end."""
@@ -140,7 +142,7 @@ class _Blocks:
     def listed_in(self, digests: pa.ListArray) -> np.ndarray:
         """For every block, whether its digest is in the list of its own text."""
         listed = digests.flatten().to_numpy() + owners(digests.value_lengths().to_numpy())
-        return np.isin(self.digests + self.texts, listed)
+        return np.isin(self.keys, listed)
 
 
 class _Passage(NamedTuple):
