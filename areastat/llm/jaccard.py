@@ -22,6 +22,7 @@ from areastat.llm.components import connected_components
 from areastat.llm.count_tree import FAN_OUT, count_vector, surviving_pairs
 from areastat.llm.frames import boxed, discard, lists, stored, unboxed, with_computed, with_fields
 from areastat.llm.words import Words, bounds_of, chain, ranges, slide
+from areastat.operators.joins import by_size
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -152,7 +153,7 @@ def _screen(sets: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
 
 def _shared_shingles(texts: DataFrame, screened: DataFrame, width: int, percent: int) -> DataFrame:
     """``id``, ``size`` and the shingles ``shared`` with other sets, rarest first, of sets that have enough of them."""
-    fetched = _with_shingles(texts.join(screened, "doc_id").distinct(), width).where("digest = wanted")
+    fetched = _with_shingles(texts.join(by_size(screened, screened.count()), "doc_id"), width).where("digest = wanted")
     sets = stored(fetched.selectExpr("doc_id AS id", "size", "shingles").dropDuplicates(["id"]), "shingles")
     held = sets.select("id", "size", F.explode("shingles").alias("shingle")).hint("merge")
     frequencies = stored(held.groupBy("shingle").count().where("count > 1"), "frequencies")
