@@ -31,7 +31,7 @@ def shuffle_into_shards(
     The result depends on the keys and the seed, not on the layout of the input or on any other column, so equal
     or long texts and a dominant source do not matter. Rows with equal or null keys each get a slot of their own,
     in any order among themselves. An empty table stays empty. Other columns pass through unless they bear the
-    name of a result. A task holds a few times ``partition_rows`` rows, however large the shards are.
+    name of a result. No group that is sorted has much more than ``partition_rows`` rows, however large the shards.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -45,23 +45,21 @@ def shuffle_into_shards(
     dealt = boxed(rows, partition=F.pmod(hashed("partition", key), F.lit(partitions)), draw=hashed("leave", key))
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
     matrix = stored(communication_matrix(dealt.groupBy("partition").count(), depth, quotas, seed), "matrix")
+    # A shard is permuted in as many tasks as its size needs: its rows fall into random runs, each then shuffled.
+    runs_per_shard = math.ceil(partitions / shards)
+    run = F.col("shard") * runs_per_shard + F.pmod(hashed("run", "partition", "place"), F.lit(runs_per_shard))
     sent = (
-        dealt.withColumn("place", F.row_number().over(Window.partitionBy("partition").orderBy("draw")) - 1)
+        _permuted(dealt, "partition", partitions)
         .join(by_size(matrix, partitions * shards), "partition")
-        .select(
-            "row",
-            (count_at_most(F.col("bounds"), F.col("place"), 2 * shards) - 1).alias("shard"),
-            # A shard is permuted in as many tasks as its size needs: rows fall into random runs, each then shuffled.
-            F.pmod(hashed("run", "partition", "place"), F.lit(math.ceil(partitions / shards))).alias("run"),
-            hashed("arrive", "partition", "place").alias("draw"),
-        )
+        .withColumn("shard", count_at_most(F.col("bounds"), F.col("place"), 2 * shards) - 1)
+        .select("row", "shard", run.alias("run"), hashed("arrive", "partition", "place").alias("draw"))
     )
-    run_end = F.sum("count").over(Window.partitionBy("shard").orderBy("run"))
-    runs = stored(sent.groupBy("shard", "run").count().select("shard", "run", run_end.alias("run_end")), "runs")
+    first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
+    runs = stored(sent.groupBy("shard", "run").count().select("run", first_slot.alias("first_slot")), "runs")
     received = (
-        sent.withColumn("place", F.row_number().over(Window.partitionBy("shard", "run").orderBy("draw")))
-        .join(by_size(runs, partitions + shards), ["shard", "run"])
-        .withColumn("slot", F.col("run_end") - F.col("place"))
+        _permuted(sent, "run", shards * runs_per_shard)
+        .join(by_size(runs, shards * runs_per_shard), "run")
+        .withColumn("slot", F.col("first_slot") + F.col("place"))
     )
     return unboxed(received, "shard", "slot")
 
@@ -114,6 +112,13 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
     return F.aggregate(F.sequence(lowest, highest), start, consider)["value"]
 
 
+def _permuted(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Add each row's ``place`` in its group by its ``draw``. Groups go to the tasks in turn, so all get as many."""
+    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    together = rows.withColumn(group, F.col(group).cast("int")).repartitionById(tasks, group)
+    return together.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy("draw")) - 1)
+
+
 def _draw_from_shards(bounds: Column, draws: Column, levels: int, seed: Column) -> Column:
     """A multivariate hypergeometric draw, by halving the shards. Both it and ``bounds`` are running totals."""
 
