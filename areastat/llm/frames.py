@@ -25,6 +25,8 @@ Shared = TypeVar("Shared")
 # Texts are worked on about this many bytes at a time, which bounds the arrays derived from them.
 SLICE_BYTES = 1 << 20
 
+# Chance alone can put this many rows too many even into a very small partition.
+_CHANCE_EXCESS = 32
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -138,6 +140,16 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def numbered(frame: DataFrame, label: str, **working: Column) -> DataFrame:
+    """Box the rows and give each a ``number`` of its own. They are stored, so that it never passes to another row."""
+    return stored(boxed(frame, **working, number=F.monotonically_increasing_id()), label)
+
+
+def is_crowded(sizes: DataFrame, expected: int) -> bool:
+    """Whether a ``count`` of rows dealt by hash is so far above the expected one that they must share a key."""
+    return not sizes.where(F.col("count") > 2 * expected + _CHANCE_EXCESS).isEmpty()
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that :func:`stored` has made, once everything that reads them is stored in its turn."""
     for table in tables:

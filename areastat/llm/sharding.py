@@ -13,8 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastat.llm.columns import count_at_most, let, uniform
-from areastat.llm.frames import boxed, stored, unboxed
+from areastat.llm.columns import count_at_most, indexes, let, uniform
+from areastat.llm.frames import boxed, is_crowded, numbered, stored, unboxed
 from areastat.operators.joins import by_size
 
 PARTITION_ROWS = 20_000
@@ -29,35 +29,52 @@ def shuffle_into_shards(
     """Add ``shard`` and the gapless ``slot`` in it. Shard sizes differ by at most one row; the first are larger.
 
     The result depends on the keys and the seed, not on the layout of the input or on any other column, so equal
-    or long texts and a dominant source do not matter. Rows with equal or null keys each get a slot of their own,
-    in any order among themselves. An empty table stays empty. Other columns pass through unless they bear the
-    name of a result. No group that is sorted has much more than ``partition_rows`` rows, however large the shards.
+    or long texts and a dominant source do not matter. Rows with equal or null keys each get a slot of their own and
+    are told apart by their content. If so many share a key that they would crowd a partition, all rows are numbered
+    and dealt by that number instead; the shuffle is as uniform, but then follows the layout of the input too.
+
+    An empty table stays empty. Other columns pass through unless they bear the name of a result. No group that is
+    sorted has much more than twice ``partition_rows`` rows, however large the shards.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     total = rows.count()
     depth = max(math.ceil(total / partition_rows) - 1, 0).bit_length()
     partitions = 1 << depth
+    # A shard is permuted in as many tasks as its size needs: its rows fall into random runs, each then shuffled.
+    runs_per_shard = math.ceil(partitions / shards)
 
     def hashed(purpose: str, *columns: Column | str) -> Column:
         return F.xxhash64(F.lit(seed), F.lit(purpose), *columns)
 
-    dealt = boxed(rows, partition=F.pmod(hashed("partition", key), F.lit(partitions)), draw=hashed("leave", key))
+    def deal(keyed: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+        partition = F.pmod(hashed("partition", by), F.lit(partitions)).alias("partition")
+        dealt = keyed.select("row", partition, hashed("leave", by).alias("draw"))
+        return dealt, stored(dealt.groupBy("partition").count(), "sizes")
+
+    def addressed(places: DataFrame) -> DataFrame:
+        origin = [F.col(name).cast("int") for name in ("partition", "place")]
+        run = F.col("shard") * runs_per_shard + F.pmod(hashed("run", *origin), F.lit(runs_per_shard))
+        with_shard = places.withColumn("shard", count_at_most(F.col("bounds"), F.col("place"), 2 * shards) - 1)
+        return with_shard.withColumns({"run": run, "draw": hashed("arrive", *origin)})
+
+    dealt, sizes = deal(boxed(rows, key=F.col(key)), "key")
+    if is_crowded(sizes, partition_rows):
+        dealt, sizes = deal(numbered(rows, "rows"), "number")
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
-    matrix = stored(communication_matrix(dealt.groupBy("partition").count(), depth, quotas, seed), "matrix")
-    # A shard is permuted in as many tasks as its size needs: its rows fall into random runs, each then shuffled.
-    runs_per_shard = math.ceil(partitions / shards)
-    run = F.col("shard") * runs_per_shard + F.pmod(hashed("run", "partition", "place"), F.lit(runs_per_shard))
-    sent = (
-        _permuted(dealt, "partition", partitions)
-        .join(by_size(matrix, partitions * shards), "partition")
-        .withColumn("shard", count_at_most(F.col("bounds"), F.col("place"), 2 * shards) - 1)
-        .select("row", "shard", run.alias("run"), hashed("arrive", "partition", "place").alias("draw"))
-    )
+    matrix = stored(communication_matrix(sizes, depth, quotas, seed), "matrix")
+
+    # Where a place is sent does not depend on the row in it, so the matrix alone gives the length of every run.
+    place = F.explode(indexes(F.element_at("bounds", -1).cast("int")))
+    lengths = addressed(_together(matrix, "partition", partitions).withColumn("place", place)).groupBy("shard", "run")
     first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
-    runs = stored(sent.groupBy("shard", "run").count().select("run", first_slot.alias("first_slot")), "runs")
+    runs = stored(lengths.count().select("run", first_slot.alias("first_slot")), "runs")
+
+    # Were ties left open, a task that runs again could swap two rows after one of their shards has been read.
+    leaving = _permuted(dealt, "partition", partitions, F.xxhash64(F.to_json("row")))
+    sent = addressed(leaving.join(by_size(matrix, partitions * shards), "partition"))
     received = (
-        _permuted(sent, "run", shards * runs_per_shard)
+        _permuted(sent.select("row", "shard", "run", "draw"), "run", shards * runs_per_shard)
         .join(by_size(runs, shards * runs_per_shard), "run")
         .withColumn("slot", F.col("first_slot") + F.col("place"))
     )
@@ -112,11 +129,16 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
     return F.aggregate(F.sequence(lowest, highest), start, consider)["value"]
 
 
-def _permuted(rows: DataFrame, group: str, groups: int) -> DataFrame:
-    """Add each row's ``place`` in its group by its ``draw``. Groups go to the tasks in turn, so all get as many."""
+def _permuted(rows: DataFrame, group: str, groups: int, *tie_breakers: Column) -> DataFrame:
+    """Add each row's ``place`` in its group by its ``draw``."""
+    order = Window.partitionBy(group).orderBy("draw", *tie_breakers)
+    return _together(rows, group, groups).withColumn("place", F.row_number().over(order) - 1)
+
+
+def _together(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Gather the rows of each group. Groups go to the tasks in turn, so all get as many."""
     tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    together = rows.withColumn(group, F.col(group).cast("int")).repartitionById(tasks, group)
-    return together.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy("draw")) - 1)
+    return rows.withColumn(group, F.col(group).cast("int")).repartitionById(tasks, group)
 
 
 def _draw_from_shards(bounds: Column, draws: Column, levels: int, seed: Column) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from areastat.llm import queries
+from areastat.llm import queries, sharding
 from areastat.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
 from areastat.llm.tables import read_table
 from areastat.operators.reshape import small_table
@@ -66,6 +66,25 @@ def test_odd_rows_each_get_a_slot(spark):
     assert Counter(row.text for row in result.collect()) == Counter(ODD_TEXTS * 2)
 
 
+def test_rows_with_one_key_get_the_same_places_in_whatever_order_they_arrive(spark):
+    """A task that is run again may well read its rows in another order."""
+    texts = [f"text {number}" for number in range(24)]
+    first, second = (
+        sorted(shuffle_into_shards(documents(spark, order, [7] * 24), 4).collect()) for order in (texts, texts[::-1])
+    )
+    assert first == second and shard_sizes(first) == [6] * 4
+
+
+def test_a_key_with_a_third_of_the_rows_crowds_no_partition(spark, monkeypatch):
+    sizes, draw = [], communication_matrix
+    monkeypatch.setattr(sharding, draw.__name__, lambda *given: sizes.extend(given[0].collect()) or draw(*given))
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "map('same', 'text') AS notes")
+    shuffled = shuffle_into_shards(rows, 4, partition_rows=200).collect()
+    assert shard_sizes(shuffled) == [750] * 4 and max(size["count"] for size in sizes) < 300
+    assert Counter(row.doc_id for row in shuffled) == Counter(row.doc_id for row in rows.collect())
+    assert all(200 < count < 300 for count in Counter(row.shard for row in shuffled if row.doc_id is None).values())
+
+
 def test_few_rows_and_few_shards(spark):
     assert shuffle_into_shards(documents(spark, []), 8).collect() == []
     assert shard_sizes(shuffle_into_shards(documents(spark, "abc"), 8).collect()) == [1, 1, 1]
