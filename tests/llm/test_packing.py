@@ -83,6 +83,15 @@ def test_bins_that_cannot_merge_stay_whole_and_never_crowd_one_task(spark, monke
     assert sequences(rows, 100) == [[60]] * 160 and min(tasks) == 8
 
 
+def test_an_id_with_a_third_of_the_pieces_crowds_no_partition(spark, monkeypatch):
+    dealt, best_fit = [], packing._best_fit
+    monkeypatch.setattr(packing, "_best_fit", lambda *given: dealt.append(given[0]) or best_fit(*given))
+    ids = [number if number % 3 else None for number in range(1200)]
+    rows = packing.pack(pieces(spark, [50] * 1200, ids), 100, partition_pieces=100, fan_in=12).collect()
+    assert sequences(rows, 100) == [[50, 50]] * 600
+    assert max(row["count"] for row in dealt[0].groupBy("partition").count().collect()) < 150
+
+
 def test_odd_rows_are_all_placed(spark):
     rows = with_clashes(pieces(spark, [6, 6, 4, 4, None], [1, 1, None, None, 2]), "offset", "Sequence_Id", "bin")
     result = packing.pack(rows, 10)
