@@ -7,6 +7,7 @@ and each level is a table, so neither a huge file nor a great many files come to
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from areastat.operators.joins import by_size
 # Offsets are grouped into ranges of 1 GiB, 8 MiB and 64 KiB.
 _RANGE_BITS = (30, 23, 16)
 _FILE_GROUP_DIGITS = 3
+_LEVELS = ("replica", "file_groups", "files", *(f"ranges_{bits}" for bits in _RANGE_BITS), "records")
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,19 @@ class MerkleTree:
         top = self.levels[0].first()
         return top and top["digest"].hex()
 
+    def save(self, folder: str) -> None:
+        """Write the tree as a manifest, so that later audits need not read this replica again, or even have it.
+
+        A manifest that exists is never written over. The root comes last, so an unfinished one cannot be loaded.
+        """
+        for name, level in reversed(list(zip(_LEVELS, self.levels, strict=True))):
+            level.write.parquet(f"{folder}/{name}.parquet")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The tree of a saved manifest."""
+        return cls(tuple(spark.read.parquet(f"{folder}/{name}.parquet") for name in _LEVELS))
+
 
 def merkle_tree(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> MerkleTree:
     """Read a replica's WARC files once and build their tree, which depends on their names and bytes alone."""

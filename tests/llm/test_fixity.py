@@ -5,8 +5,9 @@ import hashlib
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from areastat.llm.fixity import locate_damage, merkle_tree
+from areastat.llm.fixity import MerkleTree, locate_damage, merkle_tree
 from areastat.llm.warc import hash_records, write_warc
 from areastat.operators.reshape import small_table
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
@@ -92,6 +93,18 @@ def test_branches_that_agree_are_not_opened(spark, tmp_path):
     assert locate_damage(one, withheld).select("file", "finding").collect() == [("b.warc", "altered")]
 
 
+def test_an_only_copy_is_audited_against_its_saved_manifest(spark, tmp_path):
+    folder, manifest = archive(tmp_path / "only", {"a.warc": [record(1), record(2)]}), str(tmp_path / "manifest")
+    tree = merkle_tree(spark, folder)
+    tree.save(manifest)
+    archive(tmp_path / "only", {"a.warc": [record(1), record(2).replace(b"ba", b"BA")]})
+    saved, decayed = MerkleTree.load(spark, manifest), merkle_tree(spark, folder)
+    assert saved.root == tree.root != decayed.root
+    assert locate_damage(saved, decayed).select("offset", "finding").collect() == [(len(record(1)), "altered")]
+    with pytest.raises(AnalysisException, match="already exists"):
+        decayed.save(manifest)
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert write_warc(pages(spark, []), f"{tmp_path}/none", DATE).collect() == []
     tree = merkle_tree(spark, f"{tmp_path}/none")
