@@ -22,29 +22,45 @@ from areastat.llm.substrings import remove_repeated_passages
 from areastat.llm.tables import read_table, training_labels
 from areastat.llm.tokens import tokenizer_file
 from areastat.llm.toxicity import fit_toxicity_model, score_toxicity
+from areastat.operators.reshape import stack
 from areastat.session import build_session
+from areastat.sources import files
 from areastat.workspace import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or mostly boilerplate."""
+    """Drop documents that are too short, too repetitive or mostly boilerplate.
+
+    Null and empty texts go. Each row is judged on its whole text alone, so repeated rows share their fate.
+    """
     model = fit_line_model(docs, training_labels(spark, sf_dir))
     return unboxed(assess_quality(boxed(docs, text=F.col("text")), model).where("kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose toxicity reaches the threshold of their language."""
+    """Drop documents whose toxicity reaches the threshold of their language.
+
+    A null language has the default threshold, and a null text is scored as the empty one. Each row is judged on its
+    whole text alone, so repeated rows share their fate.
+    """
     model = fit_toxicity_model(docs, training_labels(spark, sf_dir))
     return unboxed(score_toxicity(boxed(docs, text=F.col("text"), lang=F.col("lang")), model).where("NOT flagged"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every class of exact and near copies, keep the document with the smallest id."""
+    """Of every class of exact and near copies, keep the document with the smallest id.
+
+    Of rows with one id, that with the longest text stays. Texts without words and rows without an id link with
+    nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, correct ``n_chars`` and drop documents that lose every word."""
+    """Cut out passages that an earlier document has, correct ``n_chars`` and drop documents that lose every word.
+
+    Null, empty and short texts and rows without an id stay as they are. Rows with one id do not cut each other.
+    """
     cut = remove_repeated_passages(boxed(docs, without=["text"], doc_id=F.col("doc_id"), text=F.col("text")))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     left = cut.where("n_removed = 0 OR n_removed < n_words").withColumn("n_chars", n_chars)
@@ -52,7 +68,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is one piece with the closing id. Repeated rows and rows without an id are each packed.
+    """
     pieces = packing.cut_pieces(packing.tokenize(docs, tokenizer_file(TOKENIZER_FILE)))
     return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -66,27 +85,55 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the packed pieces.
 
     Each stage is written to a new Parquet table under ``output``, by default in the shared folder, and read again.
+    With ``resume``, a run on the same input goes on at the first stage whose table was not written to its end.
     """
     output = output or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, finished = read_table(spark, sf_dir, "documents"), resume
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
+        finished = finished and files.exists(spark, f"{output}/{name}.parquet/_SUCCESS")
+        if not finished:
+            _write(stage(spark, docs, sf_dir), f"{output}/{name}.parquet", resume)
         docs = read_table(spark, output, name)
     return docs
 
 
+def yields(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Per ``lang``, the ``documents`` and ``characters`` of the input (``step`` 0) and after each stage but the last.
+
+    It shows at a glance where a filter is harder on one language than on the others. No text is read.
+    """
+    tables = [(sf_dir, "documents"), *((output, name) for name, _ in STAGES[:-1])]
+    rows = stack([
+        read_table(spark, folder, name).selectExpr(f"{step} AS step", f"'{name}' AS stage", "lang", "n_chars")
+        for step, (folder, name) in enumerate(tables)
+    ])
+    return rows.groupBy("step", "stage", "lang").agg(
+        F.expr("count(*) AS documents"), F.expr("coalesce(sum(n_chars), 0) AS characters")
+    )
+
+
+def _write(table: DataFrame, path: str, resume: bool) -> None:
+    """What an interrupted run left at the path is set aside, never removed. A new run refuses a path in use."""
+    if resume and files.exists(table.sparkSession, path):
+        files.replace_parquet(table, path)
+    else:
+        table.write.parquet(path)
+
+
 def main(arguments: list[str] | None = None) -> None:
-    """Run the stages, and beside their tables write ``sequences.parquet`` with one training sequence per row."""
+    """Run the stages, and beside their tables write ``sequences``, one training sequence per row, and ``yields``."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="folder for the table of each stage")
-    options = parser.parse_args(arguments)
-    pieces = run(build_session(), options.input, options.output)
-    packing.assemble(pieces).write.parquet(f"{options.output}/sequences.parquet")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an interrupted run finished")
+    options, spark = parser.parse_args(arguments), build_session()
+    pieces = run(spark, options.input, options.output, options.resume)
+    _write(packing.assemble(pieces), f"{options.output}/sequences.parquet", options.resume)
+    _write(yields(spark, options.input, options.output), f"{options.output}/yields.parquet", options.resume)
 
 
 if __name__ == "__main__":

@@ -1,4 +1,7 @@
+import shutil
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -68,5 +71,26 @@ def test_the_sequences_hold_exactly_the_clean_text(spark, folder):
     assert sum(sizes) == sum(map(len, found.values())) and max(sizes) == 4 * 2048
 
 
+def test_the_yields_count_what_each_stage_left(spark, folder):
+    rows = read_table(spark, folder, "yields").orderBy("step").collect()
+    assert [row.documents for row in rows if row.lang == "en"] == [300, 200, 100, 100, 100]
+    assert [row.documents for row in rows if row.lang is None] == [12, 9, 8, 5, 4]
+    assert [row.characters for row in rows if row.lang == "en"][-1] == sum(len(prose(80, n)) for n in range(0, 300, 3))
+
+
+def test_a_resumed_run_goes_on_at_the_first_unfinished_stage(spark, folder, tmp_path, monkeypatch):
+    output, ran = shutil.copytree(folder, tmp_path / "interrupted"), []
+    shutil.copytree(output / "toxicity.parquet", output / "broken.parquet", ignore=shutil.ignore_patterns("*_SUCCESS*"))
+
+    def noted(name):
+        return name, lambda spark, docs, sf_dir: ran.append(name) or docs.where("doc_id < 9")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(noted, ["toxicity", "broken", "substring_dedup", "new"])))
+    left = corpus_pipeline.run(spark, folder, str(output), resume=True)
+    assert ran == ["broken", "substring_dedup", "new"] and sorted(row.doc_id for row in left.collect()) == [0, 3, 6]
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, folder, str(output))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
