@@ -2,7 +2,11 @@
 
 A word's embedding is the sum of three rows of a hashed table: one for the word and two for its beginnings, so that
 inflected forms share most of their meaning and no single collision decides. Filters of several widths slide over
-the whole text, each keeps its strongest response, and a logistic unit weighs those.
+the whole text and are max-pooled, and a logistic unit weighs the pooled responses.
+
+A maximum cannot tell one stray word from a stream of abuse. So of each width, some filters keep their strongest
+response and others their second or third strongest (k-max pooling; Kalchbrenner et al., "A convolutional neural
+network for modelling sentences", 2014).
 """
 
 from collections.abc import Sequence
@@ -20,6 +24,7 @@ BUCKETS = 1 << 19
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
+POOLED_RANKS = 3
 
 _WORD_PARTS = (None, 6, 4)
 _SPAN = max(WIDTHS)
@@ -33,7 +38,7 @@ _WITHIN_WIDTH = np.arange(_SPAN * DIMENSIONS) // DIMENSIONS < np.repeat(WIDTHS,
 def embedding_rows(texts: Sequence[bytes]) -> list[np.ndarray]:
     """Per text, the table rows of every word, in lower case and without punctuation, followed by padding."""
     words = Words([text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE) for text in texts])
-    bounds = bounds_of(words.counts + _SPAN)
+    bounds = bounds_of(words.counts + _SPAN + POOLED_RANKS - 1)
     rows = np.full((len(_WORD_PARTS), bounds[-1]), _PADDING, np.int32)
     places = ranges(bounds[:-1], words.counts)
     for part, most_bytes in enumerate(_WORD_PARTS):
@@ -70,16 +75,19 @@ class TextCnn:
         return dense, rows, np.broadcast_to(by_rows, (*rows.shape, DIMENSIONS))
 
     def _strongest(self, rows: np.ndarray, stride: int = 1 << 14) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest response over a text and where it lies, taking a long text a stretch at a time."""
-        peaks, places = np.full(len(self.filters), -np.inf), np.zeros(len(self.filters), np.intp)
+        """The response that each filter keeps of a text and where it lies, taking a long text a stretch at a time."""
+        every, peaks, places = np.arange(len(self.filters)), [], []
         for start in range(0, rows.shape[1] - _SPAN + 1, stride):
             vectors = self.embeddings.take(rows[:, start : start + stride + _SPAN - 1], axis=0).sum(axis=0)
             windows = sliding_window_view(vectors.ravel(), _SPAN * DIMENSIONS)[::DIMENSIONS]
             responses = self.filters @ np.ascontiguousarray(windows).T
-            at = responses.argmax(axis=1)
-            found = responses[np.arange(len(at)), at]
-            peaks, places = np.maximum(peaks, found), np.where(found > peaks, start + at, places)
-        return peaks, places
+            for _ in range(POOLED_RANKS):
+                at = responses.argmax(axis=1)
+                peaks.append(responses[every, at])
+                places.append(start + at)
+                responses[every, at] = -np.inf
+        kept = np.argsort(np.negative(peaks), axis=0, kind="stable")[every % POOLED_RANKS, every]
+        return np.array(peaks)[kept, every], np.array(places)[kept, every]
 
     def _pooled(self, peaks: np.ndarray) -> np.ndarray:
         return np.maximum(peaks + self.filter_biases, 0)

@@ -1,7 +1,8 @@
 """Flagging toxic documents with a convolutional classifier and a threshold for each language.
 
 The score depends on the text alone. A classifier seldom knows all languages equally well, so the score at which a
-document is flagged is calibrated per language, on labelled documents that the network was not trained on.
+document is flagged is calibrated per language. The network learns from a bounded sample; the thresholds come from a
+fixed fifth of all labelled documents, however many, which the network was not trained on.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ TRAINING_BOUND = SampleBound(documents=4000, text_bytes=16 << 20)
 CALIBRATION_DOCUMENTS = 10
 
 _CALIBRATION_EVERY = 5
+_SCORE_DECIMALS = 2
 
 
 @dataclass(frozen=True)
@@ -35,22 +37,18 @@ class ToxicityModel:
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, bound: SampleBound = TRAINING_BOUND) -> ToxicityModel:
     """Train on a sample, within ``bound``, of the documents whose ``toxic`` is 0 or 1 in ``labels``.
 
-    Near copies count once, or their every word would seem to tell. A fifth of the sample is set aside to calibrate
-    the thresholds by ``lang``, unless that would be too few for any language. Without labels nothing is flagged.
+    A fifth of the ids are set aside to calibrate the thresholds by ``lang``, unless they have too few labels for even
+    one language. The language has no part in training. Null ids and labels are left out, and an id with several
+    labels has the greatest. Without labels nothing is flagged.
     """
-    sample = labelled_sample(documents, labels, "toxic", bound, "lang")
-    texts = [rows for part in sample.to_batches(256) for rows in embedding_rows(part["text"].to_pylist())]
-    toxic, languages = np.array(sample["label"].to_pylist(), bool), np.array(sample["lang"].to_pylist(), object)
-    distinct = np.array(list({(_least_phrase(rows), toxic[n]): n for n, rows in enumerate(texts)}.values()), int)
-
-    aside = distinct[::_CALIBRATION_EVERY]
-    groups = {language: aside[languages[aside] == language] for language in set(languages[aside]) - {None}}
-    groups = {language: group for language, group in groups.items() if _fewest(toxic[group]) >= CALIBRATION_DOCUMENTS}
-    training = np.setdiff1d(distinct, [member for group in groups.values() for member in group])
-    network = fit_text_cnn([texts[member] for member in training], toxic[training])
-    scores = {language: network.scores([texts[member] for member in group]) for language, group in groups.items()}
-    thresholds = {language: calibrate(scores[language], toxic[group]) for language, group in groups.items()}
-    return ToxicityModel(network, thresholds)
+    is_aside = F.pmod(F.xxhash64(F.lit("calibration"), F.col("doc_id").cast("long")), F.lit(_CALIBRATION_EVERY)) == 0
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    aside = known.where(is_aside).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    if min(aside.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()) < CALIBRATION_DOCUMENTS:
+        return ToxicityModel(_fit_network(documents, known, bound), {})
+    network = _fit_network(documents, known.where(~is_aside), bound)
+    scored = score_toxicity(documents.where(is_aside), ToxicityModel(network, {})).select("doc_id", "lang", "score")
+    return ToxicityModel(network, language_thresholds(scored.join(aside, "doc_id")))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -73,16 +71,32 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def calibrate(scores: np.ndarray, toxic: np.ndarray) -> float:
+def language_thresholds(scored: DataFrame) -> dict[str, float]:
+    """The threshold of every ``lang`` with enough rows of each class, from their ``score`` and the flag ``toxic``.
+
+    All rows count. Only a histogram of each such language leaves the executors, about two hundred counts at most.
+    """
+    bins = scored.groupBy("lang", F.round("score", _SCORE_DECIMALS).alias("score"), "toxic").count()
+    fewest = F.expr("least(sum(if(toxic, count, 0)), sum(if(toxic, 0, count))) AS fewest")
+    histograms = bins.groupBy("lang").agg(F.collect_list(F.struct("score", "toxic", "count")), fewest)
+    enough = histograms.where(f"lang IS NOT NULL AND fewest >= {CALIBRATION_DOCUMENTS}")
+    return {language: calibrate(*map(np.array, zip(*own))) for language, own, _ in sorted(enough.collect())}
+
+
+def calibrate(scores: np.ndarray, toxic: np.ndarray, counts: np.ndarray | int = 1) -> float:
     """The threshold that misjudges the fewest documents; of equally good ones, that nearest the default."""
     ordered = np.unique(scores)
     candidates = np.append((ordered[1:] + ordered[:-1]) / 2, DEFAULT_THRESHOLD)
-    mistakes = ((scores >= candidates[:, None]) != toxic).sum(axis=1)
+    mistakes = (((scores >= candidates[:, None]) != toxic) * counts).sum(axis=1)
     return float(candidates[np.lexsort([abs(candidates - DEFAULT_THRESHOLD), mistakes])[0]])
 
 
-def _fewest(flags: np.ndarray) -> int:
-    return min(flags.sum(), (~flags).sum())
+def _fit_network(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> TextCnn:
+    """Near copies count once, or their every word would seem to tell."""
+    sample = labelled_sample(documents, labels, "toxic", bound)
+    texts = [rows for part in sample.to_batches(256) for rows in embedding_rows(part["text"].to_pylist())]
+    distinct = {(_least_phrase(rows), toxic): rows for rows, toxic in zip(texts, sample["label"].to_pylist())}
+    return fit_text_cnn(list(distinct.values()), np.array([toxic for _, toxic in distinct], bool))
 
 
 def _least_phrase(rows: np.ndarray) -> int:

@@ -23,8 +23,8 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound, *columns: str) -> pa.Table:
-    """A repeatable random sample with ``text`` as bytes, ``label`` as a flag and the named ``columns``.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> pa.Table:
+    """A repeatable random sample with ``text`` as bytes and ``label`` as a flag.
 
     Null ids and labels are left out. An id counts once, with its greatest label and text.
     """
@@ -35,13 +35,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound:
         .withColumn("draw", F.xxhash64("doc_id"))
     )
     first, second = (known.where(side).orderBy("draw").limit(bound.documents) for side in ("label", "NOT label"))
-    content = F.struct(F.coalesce("text", F.lit("")).cast("binary").alias("text"), *columns)
     drawn = stored(
-        documents.select("doc_id", content.alias("content"))
+        documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
         .join(F.broadcast(first.union(second)), "doc_id")
         .groupBy("draw", "label")
-        .agg(F.max("content").alias("content"))
-        .select("draw", "label", "content.*", F.octet_length("content.text").alias("size")),
+        .agg(F.max("text").alias("text"))
+        .withColumn("size", F.octet_length("text")),
         "sample",
     )
     room, chosen = {True: bound.text_bytes, False: bound.text_bytes}, ["NULL"]

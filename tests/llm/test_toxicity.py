@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from areastat.llm import queries
 from areastat.llm.tables import read_table
 from areastat.llm.text_cnn import embedding_rows, fit_text_cnn
-from areastat.llm.toxicity import calibrate, fit_toxicity_model, score_toxicity
-from areastat.llm.training import held_out
+from areastat.llm.toxicity import calibrate, fit_toxicity_model, language_thresholds, score_toxicity
+from areastat.llm.training import SampleBound, held_out
 from areastat.operators.reshape import small_table
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, in_order, insulting, prose, with_clashes
 
@@ -48,6 +48,22 @@ def test_gradients_are_the_slopes_of_the_loss():
     assert by_rows[rows == rows.flat[0]].sum(axis=0)[2] == slope(network.embeddings, (rows.flat[0], 2))
 
 
+def test_pooling_finds_the_same_responses_however_a_text_is_taken_apart(model):
+    for rows in embedding_rows([insulting(prose(50, seed=1), seed=1).encode(), b"dimwit", b""]):
+        whole = model.network._strongest(rows)[0]
+        assert all(model.network._strongest(rows, stride)[0] == pytest.approx(whole, abs=1e-5) for stride in (1, 7))
+
+
+def test_the_network_can_tell_a_stray_word_from_a_stream_of_them():
+    def texts(seeds):
+        parts = ([prose(15, 9 * seed + n) for n in range(4 if seed % 2 else 2)] for seed in seeds)
+        return embedding_rows([" dimwit ".join(own).encode() for own in parts])
+
+    clean = embedding_rows([prose(60, seed).encode() for seed in range(-400, 0)])
+    network = fit_text_cnn(texts(range(200)) + clean, np.array([False, True] * 100 + [False] * 400))
+    assert ((network.scores(texts(range(200, 300))) >= 0.5) == [False, True] * 50).mean() >= 0.95
+
+
 def test_unseen_documents_are_told_apart_in_each_language(spark, model):
     assert set(model.thresholds) == {"en", "es"}
     assert score_toxicity(corpus(spark, range(1000, 1200)), model).where("flagged != (toxic = 1)").count() == 0
@@ -75,6 +91,25 @@ def test_calibration_leaves_the_default_only_for_fewer_mistakes():
     assert calibrate(np.full(4, 0.7), toxic) == 0.5
 
 
+def test_thresholds_weigh_every_row_and_need_both_classes(spark):
+    rows = [("es", 0.1, False)] * 30 + [("es", 0.3, True)] * 12 + [("es", 0.3, False)] * 11
+    rows += [("en", 0.7, False)] * 12 + [("en", 0.7, True)] * 11 + [("en", 0.9, True)]
+    rows += [("fr", 0.1, False)] * 50 + [("fr", 0.2, True)] * 9 + [(None, 0.1, False), (None, 0.2, True)] * 20
+    scored = small_table(spark, rows, "lang string, score double, toxic boolean")
+    assert language_thresholds(scored) == pytest.approx({"es": 0.2, "en": 0.8})
+    assert language_thresholds(scored.limit(0)) == {}
+
+
+def test_the_bound_on_training_does_not_limit_calibration(spark):
+    rows = corpus(spark, range(600))
+    assert set(fit_toxicity_model(rows, rows, SampleBound(8, 1 << 20)).thresholds) == {"en", "es"}
+
+
+def test_the_language_has_no_part_in_training(spark, model):
+    unknown = fit_toxicity_model(in_language(corpus(spark, range(600)), None), corpus(spark, range(600)))
+    assert unknown.thresholds == {} and np.array_equal(unknown.network.embeddings, model.network.embeddings)
+
+
 def test_without_labels_nothing_is_flagged(spark):
     rows = with_clashes(in_language(documents(spark, ["dimwit"] * 2, [None, None]), "en"), "Score", "flagged", "label")
     untrained = fit_toxicity_model(rows, corpus(spark, []))
