@@ -1,10 +1,12 @@
 from dataclasses import replace
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from areastat.operators import forest as operator
+from areastat.operators import subtrees
 from areastat.operators.forest import Forests, ForestSettings
 from areastat.operators.reshape import small_table
 
@@ -81,3 +83,54 @@ def test_nodes_too_large_for_a_task_get_the_same_splits(rows):
     unseen, whole = {0: {2}, 1: {1, 2}}, ForestSettings(trees=3)
     in_parts = predict(crowded, cases, unseen, replace(whole, rows_per_task=1000))
     assert in_parts == pytest.approx(predict(crowded, cases, unseen, whole), abs=1e-9)
+
+
+def test_many_rows_of_few_patterns_are_drawn_once_in_small_blocks(rows, monkeypatch):
+    """The rows are twelve times what a task may hold, and half of them are alike in all features."""
+    dealt, by_tree = [], operator._votes_by_tree
+    monkeypatch.setattr(operator, "_votes_by_tree", lambda *given: dealt.append(given[0]) or by_tree(*given))
+    monkeypatch.setattr(operator, "_split_large_nodes", lambda *_: pytest.fail("Rows were copied for every tree."))
+    crowded = rows.withColumns({name: F.expr(f"IF(id % 2 = 0, 9D, {name})") for name in "abcy"})
+    cases = [(forest, value, value, value) for forest in (0, 1) for value in (5.0, 9.0)]
+    predicted = predict(crowded, cases, {0: {2}, 1: {1, 2}}, replace(FEW_TREES, rows_per_task=500))
+    assert predicted == pytest.approx([10.5, 9, 10.5, 9], abs=0.3)
+    blocks = [row["count"] for row in dealt[0].where("target IS NOT NULL").groupBy("block").count().collect()]
+    assert sum(blocks) == 6000 and max(blocks) <= 1000
+
+
+def test_patterns_too_many_for_a_task_get_the_same_splits(rows):
+    """Half the rows end in one leaf that is too large for a task, and the others all differ."""
+    varied = rows.withColumn("c", F.expr("id / 1000"))
+    crowded = varied.withColumns({name: F.expr(f"IF(id % 2 = 0, 9D, {name})") for name in "abcy"})
+    cases = [(forest, float(a), float(b), 9.0) for forest in (0, 1) for a in (0, 2.5, 4, 9) for b in (1, 5, 9)]
+    unseen, whole = {0: {2}, 1: {1, 2}}, ForestSettings(trees=3)
+    in_parts = predict(crowded, cases, unseen, replace(whole, rows_per_task=1000))
+    assert in_parts == pytest.approx(predict(crowded, cases, unseen, whole), abs=1e-9)
+
+
+def tree_by_trial(features, counts, sums, case, min_rows):
+    """The prediction of one tree, found by trying every cut of every node on the way."""
+    cuts = []
+    for feature, column in enumerate(features.T):
+        for low, high in pairwise(np.unique(column)):
+            sides = (column <= low, column > low)
+            if min(counts[side].sum() for side in sides) >= min_rows:
+                fit = sum(sums[side].sum().imag ** 2 / sums[side].sum().real for side in sides)
+                cuts.append((-fit, feature, (low + high) / 2))
+    if not cuts:
+        return sums.sum().imag / sums.sum().real
+    _, feature, threshold = min(cuts)
+    side = (features[:, feature] > threshold) == (case[feature] > threshold)
+    return tree_by_trial(features[side], counts[side], sums[side], case, min_rows)
+
+
+@pytest.mark.parametrize("lookup_bins", [0, 10**6])
+def test_trees_are_those_found_by_trying_every_cut(monkeypatch, lookup_bins):
+    monkeypatch.setattr(subtrees, "_LOOKUP_BINS", lookup_bins)
+    draw, ranges = np.random.default_rng(5), np.array([2, 5, 12, 40])
+    features, cases = draw.integers(0, ranges, (300, 4)).astype(float), draw.random((15, 4)) * ranges
+    counts = draw.integers(0, 4, (2, 300), dtype=np.int32)
+    sums = counts * draw.uniform(1, 9, counts.shape) * (1 + 1j * draw.normal(features[:, 1], 3, counts.shape))
+    trees = [(features[rows > 0], rows[rows > 0], own[rows > 0]) for rows, own in zip(counts, sums, strict=True)]
+    expected = [sum(tree_by_trial(*tree, case, 5) for tree in trees) for case in cases]
+    assert subtrees._Pools(features, 5).predict(counts, sums, cases) == pytest.approx(expected, abs=1e-9)
