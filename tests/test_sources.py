@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areastat import workspace
 from areastat.concurrency import map_together
 from areastat.operators.reshape import small_table
-from areastat.sources.delimited import LATIN_1, UTF_8, read_csv, write_csv
+from areastat.sources.delimited import LATIN_1, UTF_8, read_csv, write_csv, write_download_files
 from areastat.sources.tables import SINGLE_LINE_CSV_SETTING, read_source
 from areastat.sources.typed import MissingColumnsError, conform
 from areastat.sources.versioned import VersionedTable
@@ -146,3 +146,18 @@ def test_a_csv_table_declared_free_of_line_breaks_is_read_by_several_tasks(spark
     split = read_source(session, str(tmp_path), "household_members")
     assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
     assert set(whole.collect()) == set(split.collect())
+
+
+@pytest.mark.parametrize("encoding", [UTF_8, LATIN_1])
+def test_a_large_partition_becomes_several_csv_files_that_read_back_whole(spark, tmp_path, encoding):
+    table = spark.range(450_000, numPartitions=1).selectExpr("string(id) AS id", "'ñ\\n' || id AS note")
+    write_csv(table, f"{tmp_path}/table", encoding, byte_order_mark=encoding == UTF_8)
+    loaded = read_csv(spark, f"{tmp_path}/table", encoding)
+    sizes = sorted(row["count"] for row in loaded.groupBy(F.input_file_name()).count().collect())
+    assert sizes == [50_000, 200_000, 200_000]
+    assert table.subtract(loaded).isEmpty()
+
+
+def test_a_download_stays_one_file_however_long(spark, tmp_path):
+    write_download_files(spark.range(250_000), f"{tmp_path}/downloads", "id div 250000", ["id"])
+    assert len(list(tmp_path.glob("downloads/file=0/*.csv"))) == 1
