@@ -15,7 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -92,7 +92,7 @@ def pack(
     placed = stored(_best_fit(dealt, partitions, capacity), "placed")
 
     bins = placed.groupBy("partition", F.col("bin").alias("home")).agg(F.sum("size").alias("size"))
-    moves = _merge_upwards(bins, partitions, capacity, nearly_full * capacity, fan_in, partition_pieces)
+    moves = _merge_upwards(bins, partitions, capacity, nearly_full * capacity, fan_in)
     places = placed.join(by_size(moves, partitions), F.col("bin") == F.col("home"), "left").selectExpr(
         "number", "coalesce(target, bin) AS sequence_id", "offset + coalesce(shift, 0) AS offset"
     )
@@ -114,23 +114,22 @@ def assemble(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _merge_upwards(
-    bins: DataFrame, partitions: int, capacity: int, full: float, fan_in: int, partition_items: int
-) -> DataFrame:
+def _merge_upwards(bins: DataFrame, partitions: int, capacity: int, full: float, fan_in: int) -> DataFrame:
     """For every bin that joins another (``home``), the bin it ends up in (``target``) and its ``shift`` there.
 
     A merged bin keeps the id of its first item. Best fit leaves at most one bin of a partition half empty, and
-    every merger needs such a bin, so there are at most as many moves as partitions. For the same reason the tree
-    ends early where underfull bins are too many to meet in bounded partitions: hardly any of them could merge.
+    every merger needs such a bin, so there are at most as many moves as partitions, and at most ``fan_in`` in one
+    meeting. Of equal bins best fit takes the first, so only the first ``fan_in`` of each size need attend, and the
+    others rise unchanged. That gives the result of a meeting of all, from at most ``fan_in * capacity`` bins.
     """
     moves = bins.limit(0).selectExpr("home", "home AS target", "size AS shift")
     items = bins.withColumnRenamed("home", "item")
+    turn = F.row_number().over(Window.partitionBy("partition", "size").orderBy("item"))
     while partitions > 1:
-        items = stored(items.where(F.col("size") < full), "underfull")
-        if items.count() > partitions * partition_items:
-            break
         partitions = math.ceil(partitions / fan_in)
-        met = items.withColumn("partition", F.expr(f"partition div {fan_in}"))
+        risen = items.where(F.col("size") < full).withColumn("partition", F.expr(f"partition div {fan_in}"))
+        items = stored(risen, "underfull")
+        met = items.withColumn("turn", turn).where(F.col("turn") <= fan_in).drop("turn")
         placed = stored(_best_fit(met, partitions, capacity), "merged")
         merged = placed.groupBy("partition", "bin").agg(
             F.min_by("item", F.struct("offset", "item")).alias("item"), F.sum("size").alias("size")
@@ -144,7 +143,10 @@ def _merge_upwards(
             "home", "coalesce(host, target) AS target", "shift + coalesce(offset, 0) AS shift"
         )
         moves = stored(carried.union(step.select("mover", "host", "offset")), "moves")
-        items = merged.drop("bin")
+        # Once every bin is more than half full, no two fit together at any level.
+        if partitions == 1 or merged.where(2 * F.col("size") <= capacity).isEmpty():
+            break
+        items = merged.drop("bin").unionByName(items.join(placed, "item", "anti"))
     return moves
 
 

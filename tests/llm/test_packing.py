@@ -83,6 +83,15 @@ def test_bins_that_cannot_merge_stay_whole_and_never_crowd_one_task(spark, monke
     assert sequences(rows, 100) == [[60]] * 160 and min(tasks) == 8
 
 
+def test_short_pieces_meet_however_many_underfull_bins_lie_between(spark, monkeypatch):
+    met, best_fit = [], packing._best_fit
+    monkeypatch.setattr(packing, "_best_fit", lambda *given: met.append(given[0]) or best_fit(*given))
+    lengths = [*[90] * 155, *[20] * 5]
+    rows = packing.pack(pieces(spark, lengths), 100, partition_pieces=10, fan_in=2).collect()
+    assert sequences(rows, 100) == best_fit_decreasing(lengths, 100)
+    assert max(row["count"] for level in met[1:] for row in level.groupBy("partition").count().collect()) <= 4
+
+
 def test_an_id_with_a_third_of_the_pieces_crowds_no_partition(spark, monkeypatch):
     dealt, best_fit = [], packing._best_fit
     monkeypatch.setattr(packing, "_best_fit", lambda *given: dealt.append(given[0]) or best_fit(*given))
