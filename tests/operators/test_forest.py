@@ -9,6 +9,7 @@ from areastat.operators import forest as operator
 from areastat.operators import subtrees
 from areastat.operators.forest import Forests, ForestSettings
 from areastat.operators.reshape import small_table
+from areastat.workspace import materialize
 
 FEW_TREES = ForestSettings(trees=30)
 
@@ -134,3 +135,20 @@ def test_trees_are_those_found_by_trying_every_cut(monkeypatch, lookup_bins):
     trees = [(features[rows > 0], rows[rows > 0], own[rows > 0]) for rows, own in zip(counts, sums, strict=True)]
     expected = [sum(tree_by_trial(*tree, case, 5) for tree in trees) for case in cases]
     assert subtrees._Pools(features, 5).predict(counts, sums, cases) == pytest.approx(expected, abs=1e-9)
+
+
+def constraint_counts(plan):
+    """How many facts the optimizer keeps about each step of a plan."""
+    children = plan.children()
+    below = (count for n in range(children.size()) for count in constraint_counts(children.apply(n)))
+    return [plan.constraints().size(), *below]
+
+
+def test_planning_does_not_double_with_every_feature(spark):
+    features = [f"x{n}" for n in range(9)]
+    values = (f"double(pmod(hash(id, '{name}'), 2)) AS {name}" for name in features)
+    rows = spark.range(400).selectExpr("id", "0 AS part", "0 AS forest", "1D AS weight", *values)
+    rows = materialize(rows.withColumn("y", F.expr("10 * x8")))
+    predicted = Forests(rows, features, "y", "id", ForestSettings(trees=2)).predict(rows, "part", {0: {9}}, "found")
+    assert max(constraint_counts(predicted._jdf.queryExecution().optimizedPlan())) < 10 * len(features)
+    assert [row.found - row.y for row in predicted.collect()] == [0] * 400

@@ -14,7 +14,7 @@ from areastat.plans.registry import all_queries
 from areastat.plans.study import Study
 from areastat.sources.tables import read_source
 from tests.support.results import physical_plan, settings
-from tests.support.tables import source
+from tests.support.tables import source, write_tables
 
 # Limits scaled down until the test tables look like those of a cluster: nothing is broadcast, and kilobytes are large.
 AS_ON_A_CLUSTER = {
@@ -76,6 +76,17 @@ def test_centres_and_facilities_share_one_scan_of_the_directory(spark, tiny_dir,
     assert plan.count("FileScan") == 1
 
 
+def test_the_scan_for_women_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    """The JVM only interprets a method of more than 8,000 bytes."""
+    woman = dict(niv="09", gra="9", trab_no_rem_cuid_hog="3")
+    study = Study.open(spark, write_tables(tmp_path, time_use=[woman], household_members=[{}]))
+    with patch.object(ClassicDataFrame, "checkpoint", autospec=True, side_effect=ClassicDataFrame.checkpoint) as stored:
+        assert study.women.select("school_years").collect() == [(22,)]
+    for call in stored.call_args_list:
+        call.args[0].explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_request_with_thousands_of_decisions_does_not_deepen_the_lists_of_others(spark):
     tables = {
         "app_users": [{}],
