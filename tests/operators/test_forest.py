@@ -2,6 +2,7 @@ from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +153,21 @@ def test_planning_does_not_double_with_every_feature(spark):
     predicted = Forests(rows, features, "y", "id", ForestSettings(trees=2)).predict(rows, "part", {0: {9}}, "found")
     assert max(constraint_counts(predicted._jdf.queryExecution().optimizedPlan())) < 10 * len(features)
     assert [row.found - row.y for row in predicted.collect()] == [0] * 400
+
+
+def test_rows_that_no_forest_learns_from_are_not_drawn(rows, monkeypatch):
+    dealt, by_tree = [], operator._votes_by_tree
+    monkeypatch.setattr(operator, "_votes_by_tree", lambda *given: dealt.append(given[0]) or by_tree(*given))
+    predicted = predict(rows, [(0, 5.0, 5.0, 0.0), (1, 5.0, 5.0, 0.0)], {0: {2}, 1: {1, 2}})
+    assert predicted == pytest.approx([10.5, 10.5], abs=0.3)
+    assert dealt[0].where("target IS NOT NULL").count() == 4000
+
+
+@pytest.mark.parametrize("tree", [0, 1, 299, 10**6])
+def test_a_row_is_drawn_once_for_every_step_that_its_luck_reaches(tree):
+    dice = [*np.random.default_rng(3).integers(0, subtrees.MODULUS, (500, 3)).tolist(), [subtrees.MODULUS - 1] * 3]
+    table = pa.table({"dice": dice, "weight": [2.0] * len(dice), "target": [3.0] * len(dice)})
+    lucks = [(a * tree**2 + b * tree + c) % subtrees.MODULUS for a, b, c in dice]
+    draws = [sum(luck >= step for step in subtrees.DRAW_STEPS) for luck in lucks]
+    counts, sums = subtrees._Bootstrap(table, np.arange(len(dice))).draw(tree)
+    assert counts.tolist() == [min(n, 1) for n in draws] and sums.tolist() == [n * (2 + 6j) for n in draws]
