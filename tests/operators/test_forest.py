@@ -171,3 +171,26 @@ def test_a_row_is_drawn_once_for_every_step_that_its_luck_reaches(tree):
     draws = [sum(luck >= step for step in subtrees.DRAW_STEPS) for luck in lucks]
     counts, sums = subtrees._Bootstrap(table, np.arange(len(dice))).draw(tree)
     assert counts.tolist() == [min(n, 1) for n in draws] and sums.tolist() == [n * (2 + 6j) for n in draws]
+
+
+def test_large_nodes_are_counted_in_a_few_bundles_and_get_the_same_splits(monkeypatch):
+    draw, ranges = np.random.default_rng(8), np.array([2, 2, 300, 2, 3, 2, 9, 4, 20])
+    features = draw.integers(0, ranges, (8000, len(ranges))).astype(float)
+    counts = draw.integers(0, 4, (2, len(features)), dtype=np.int32)
+    sums = counts * draw.uniform(1, 9, counts.shape) * (1 + 1j * draw.normal(features @ (3 / ranges), 1, counts.shape))
+    pools, nodes = subtrees._Pools(features, 20), []
+    by_bundle = pools._by_bundle
+    monkeypatch.setattr(pools, "_by_bundle", lambda *given: nodes.append(len(set(given[0]))) or by_bundle(*given))
+    bundled = pools.predict(counts, sums, features)
+    assert len(pools._bundles) == 3 and nodes[:6] == [2, 2, 4, 8, 16, 32]
+    monkeypatch.setattr(subtrees, "_COMBINATIONS_PER_POOL", 0)
+    assert bundled.tolist() == pools.predict(counts, sums, features).tolist()
+
+
+def test_forests_share_their_sums_without_a_trace_of_what_they_leave_out():
+    """Group 0 is so large that adding and subtracting it would wipe out all others."""
+    values = np.array([1e30, *range(1, 7)])
+    groups = {number: [np.array([1]), np.array([value])] for number, value in enumerate(values)}
+    learns = ~np.eye(len(values), dtype=bool)
+    seen = dict(subtrees._seen_by(list(groups), learns, groups, [np.zeros((1, 2))]))
+    assert [seen[forest][0].tolist() for forest in groups] == [[[0, 21]], *[[[0, 1e30]]] * 6]
