@@ -27,7 +27,9 @@ TABLES = (
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write six tables under ``csv``, load those files into typed tables under ``indicator``, and summarise them."""
     study = Study.open(spark, input_dir)
-    require_current_history(study.supply_history, study.facilities)
+    # The forests take longest and wait for the women, so the survey is read alongside the directory.
+    supply, facilities, _ = study.together("supply_history", "stored_facilities", "women")
+    require_current_history(supply, facilities)
 
     def publish(spec: catalog.TableSpec) -> DataFrame:
         table = as_indicator(getattr(study, spec.name), spec)

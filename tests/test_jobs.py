@@ -170,6 +170,19 @@ def test_the_decision_summary_agrees_with_the_stored_tables(spark, outputs, tiny
         assert figures == pytest.approx(expected, nan_ok=True)
 
 
+def test_the_history_is_checked_before_any_writing_and_without_a_scan_of_its_own(spark, tmp_path, monkeypatch):
+    def refuse(supply, facilities):
+        assert facilities.where("is_support").count() == 2
+        assert not supply.inputFiles() and not facilities.inputFiles()
+        raise ConstraintError
+
+    monkeypatch.setattr(decision, "require_current_history", refuse)
+    rows = [dict(id=key, codigo_act="624411") for key in ("1", "1", "2")]
+    with pytest.raises(ConstraintError):
+        decision.run(spark, write_tables(tmp_path / "in", establishments=rows), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_history_that_does_not_end_in_todays_supply_is_refused(spark):
     rows = [dict(codigo_act="624411"), dict(codigo_act="623312", edicion="2020-03")]
     study = Study(spark, lambda name: source(spark, name, *rows))
