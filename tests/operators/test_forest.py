@@ -156,11 +156,11 @@ def test_planning_does_not_double_with_every_feature(spark):
 
 
 def test_rows_that_no_forest_learns_from_are_not_drawn(rows, monkeypatch):
-    dealt, by_tree = [], operator._votes_by_tree
-    monkeypatch.setattr(operator, "_votes_by_tree", lambda *given: dealt.append(given[0]) or by_tree(*given))
+    drawn, needed = [], operator._needed
+    monkeypatch.setattr(operator, "_needed", lambda *given: drawn.append(needed(*given)) or drawn[-1])
     predicted = predict(rows, [(0, 5.0, 5.0, 0.0), (1, 5.0, 5.0, 0.0)], {0: {2}, 1: {1, 2}})
     assert predicted == pytest.approx([10.5, 10.5], abs=0.3)
-    assert dealt[0].where("target IS NOT NULL").count() == 4000
+    assert drawn[0].where("target IS NOT NULL").count() == 4000
 
 
 @pytest.mark.parametrize("tree", [0, 1, 299, 10**6])
