Shelve only crowded pools in stream_request_matches

Symptom: stream_request_matches wrote 207 MB and read 209 MB of shuffle for 6 MB of input with 80,000 requests.
Evidence: 60,000 services became 1,352,802 shelf rows that were shuffled twice, and each batch sent 463,000 more the same way, although most pools hold only a few services.
Fix: Compare a request with the services of a small pool in place, and send through the shelves only the services and requests of crowded pools that can still change a suggestion.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 980 -> 489 s, shuffle 4.30 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.11 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 268 -> 140 MB; at 6 GB of input CPU 3746 -> 990 s, shuffle 26.70 -> 1.68 GB, spill 2.44 -> 0.00 GB, read 0.83 -> 0.64 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 1007 -> 185 MB; with hot keys, at 1 GB of input CPU 942 -> 476 s, shuffle 4.05 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.11 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 268 -> 140 MB.

@@ -12,9 +12,12 @@ Three ideas keep the work in proportion to the rows:
   tariff can be among the request's best, and only those are fetched.
 * **Shortlists** hold the best services of a pool for one budget. Requests that share both share
   the work, so the busier a pool is, the less each of its requests costs.
+
+Shelves repeat every service and request many times, which pays only in a crowded pool. ``_Pools``
+tells those from the small ones, whose few services are simply compared with each request.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastat.concurrency import map_together
@@ -34,11 +37,18 @@ DEFAULT_LIMIT = 10
 _POOL = ["care_type", "reach", "area"]
 _SHELF = [*_POOL, "block"]
 _SEARCH = [*_POOL, "budget_min", "budget_max"]
+_SHARE = ["pool_id", "share"]
 _SHELF_ORDER = ["tariff_min", "service_id"]
+_OFFER = [*_SHELF_ORDER, "tariff_max", "service_zone"]
+_NEED = ["request_id", "request_zone", "budget_min", "budget_max"]
 # Lists are fetched in pages, so a request that has decided on very many services is shared between tasks.
 _PAGE = 16
 # Requests with more decisions than this are served apart, so that they do not deepen the lists of all others.
 _MANY_DECISIONS = 100
+# Picking the best of up to this many services one by one costs a request less than its visits to their shelves.
+_MOST_COMPARED = 1000
+# A small pool's requests are dealt into shares of about this many, which bounds the pairs of any one join key.
+_REQUESTS_PER_SHARE = 1000
 
 _TRACT, _MUNICIPALITY, _NO_ZONE, _EVERYWHERE = range(4)
 
@@ -47,9 +57,12 @@ def _pool(reach: int, area: str = "''") -> str:
     return f"struct({reach} AS reach, {area} AS area)"
 
 
+def _municipality(zone: str) -> str:
+    return f"left({zone}, {KEY_LENGTHS['municipality']})"
+
+
 def _local_pools(zone: str) -> str:
-    municipality = f"left({zone}, {KEY_LENGTHS['municipality']})"
-    return f"{_pool(_TRACT, zone)}, {_pool(_MUNICIPALITY, municipality)}"
+    return f"{_pool(_TRACT, zone)}, {_pool(_MUNICIPALITY, _municipality(zone))}"
 
 
 def _pooled_services(services: DataFrame) -> DataFrame:
@@ -64,9 +77,78 @@ def _pooled_requests(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("*", "wanted_type AS care_type", f"inline({pools})")
 
 
-def _shelved(services: DataFrame, tariffs: Blocks, *further: str) -> DataFrame:
-    filed = _pooled_services(tariffs.holding(spread_out(services, "service_id")))
-    return filed.selectExpr(*_SHELF, *_SHELF_ORDER, "tariff_max", "service_zone", *further)
+class _Pools:
+    """The pools of some services: small ones of up to ``most`` services, and crowded ones, which need shelves.
+
+    The pools of unknown zones and of all serve requests from anywhere, and always count as crowded.
+    A pool in which a service lacks its id or lowest tariff is left to the shelves as well.
+    """
+
+    def __init__(self, services: DataFrame, most: int, *further: str):
+        self._offer = [*_OFFER, *further]
+        self.services = materialize(services.select("offered_type", *self._offer))
+        is_crowded = f"""count(*) > {most} OR reach IN ({_NO_ZONE}, {_EVERYWHERE})
+                         OR any(service_id IS NULL OR tariff_min IS NULL) AS is_crowded"""
+        pools = _pooled_services(self.services).groupBy(*_POOL).agg(F.expr(is_crowded))
+        crowded = materialize(pools.where("is_crowded").select(*_POOL))
+        self._crowded = by_size(crowded, crowded.count())
+
+    def pairs(self, requests: DataFrame, *further: str) -> DataFrame:
+        """Each request with the affordable services of its small pool, which have their ``place`` in shelf order.
+
+        The pairs are partitioned by ``_SHARE``. Group by that too, and they are reduced without being shuffled.
+        """
+        pooled = _pooled_requests(requests)
+        asked = self._asked(pooled)
+        share = "pmod(xxhash64(request_id), shares) AS share"
+        needs = pooled.join(asked, _POOL).selectExpr("pool_id", share, *_NEED, *further)
+        offers = (
+            _pooled_services(self.services)
+            .join(asked, _POOL)
+            .selectExpr("pool_id", "explode(sequence(0L, shares - 1)) AS share", *self._offer)
+            .withColumn("place", F.row_number().over(Window.partitionBy(*_SHARE).orderBy(*_SHELF_ORDER)))
+        )
+        paired = spread_out(needs, *_SHARE).join(offers.hint("merge"), _SHARE)
+        ends_within_or_above = "tariff_max >= budget_min OR tariff_max > budget_max"
+        return paired.where(f"tariff_min <= budget_max AND ({ends_within_or_above})")
+
+    def to_shelve(self) -> DataFrame:
+        """The services, once for each crowded pool that lists them. In the pool of all, their zone plays no part."""
+        listed = _pooled_services(self.services).join(self._crowded, _POOL, "semi").select(*_POOL, *self._offer)
+        return listed.withColumn("service_zone", F.expr(f"IF(reach = {_EVERYWHERE}, NULL, service_zone)"))
+
+    def still_searching(self, requests: DataFrame, assured: DataFrame) -> DataFrame:
+        """The requests, once for each crowded pool that might equal the ``score`` they are ``assured`` of."""
+        reached = assured.groupBy("request_id").agg(F.expr("max(score) AS reached"))
+        zone_points = f"CASE reach WHEN {_TRACT} THEN {FULL} WHEN {_MUNICIPALITY} THEN {PARTIAL} ELSE {UNKNOWN} END"
+        return (
+            _pooled_requests(spread_out(requests, "request_id").join(reached, "request_id", "left"))
+            .where(f"reached IS NULL OR reached <= {TYPE_POINTS} + {zone_points} + {FULL}")
+            .join(self._crowded, _POOL, "semi")
+        )
+
+    def _asked(self, pooled_requests: DataFrame) -> DataFrame:
+        """The small pools that have requests, with a ``pool_id`` and their number of ``shares``.
+
+        A small municipality's pool stands for its tracts, so a request has one small pool at most.
+        """
+        divided = self._crowded.where(f"reach = {_MUNICIPALITY}").selectExpr(
+            "care_type", "area AS municipality", "true AS divided"
+        )
+        asked = materialize(
+            pooled_requests.join(self._crowded, _POOL, "anti")
+            .withColumn("municipality", F.expr(_municipality("area")))
+            .join(divided, ["care_type", "municipality"], "left")
+            .where(f"reach = IF(divided, {_TRACT}, {_MUNICIPALITY})")
+            .groupBy(*_POOL)
+            .agg(F.expr(f"ceil(count(*) / {_REQUESTS_PER_SHARE}) AS shares"))
+            .withColumn("pool_id", F.monotonically_increasing_id())
+        )
+        return by_size(asked, asked.count())
+
+
+def _shelved(pooled_services: DataFrame, tariffs: Blocks, *further: str) -> DataFrame:
+    return tariffs.holding(pooled_services).select(*_SHELF, *_OFFER, *further)
 
 
 def _visits(budgets: DataFrame, tariffs: Blocks) -> DataFrame:
@@ -88,7 +170,8 @@ def _shortlists(pooled_requests: DataFrame, services: DataFrame, deepest: int, f
     """
     tariffs = Blocks(services, "tariff_max")
     searches = spread_out(materialize(pooled_requests.groupBy(*_SEARCH).agg(F.expr("max(depth) AS depth"))), *_SEARCH)
-    visits, shelved = _visits(searches, tariffs), _shelved(services, tariffs)
+    pooled_services = _pooled_services(spread_out(services, "service_id"))
+    visits, shelved = _visits(searches, tariffs), _shelved(pooled_services, tariffs)
     if few:
         shelved = shelved.join(materialize(visits.groupBy(*_SHELF).agg(F.expr("max(depth) AS needed"))), _SHELF)
     shelves = top_rows(shelved, _SHELF, _SHELF_ORDER, deepest, "position")
@@ -147,30 +230,55 @@ def _best_undecided(searching: DataFrame, shortlists: DataFrame, decided: DataFr
     )
 
 
+def _leading(services: DataFrame, keys: list[str]) -> DataFrame:
+    """The services that led their group on the day they appeared. No other can ever be first in it."""
+    rank = f"struct({', '.join(_SHELF_ORDER)})"
+    so_far = with_running(services, keys, ["offered_at", *_SHELF_ORDER], {"leader": Running("min", rank)})
+    return so_far.where("leader.service_id <=> service_id").drop("leader")
+
+
 class ServiceFinder:
     """Finds the best service that existed when a request was made, for batch after batch of requests."""
 
     def __init__(self, services: DataFrame):
-        self._tariffs = Blocks(services, "tariff_max")
-        # Only a service that led its shelf on the day it appeared can ever be first on it.
-        rank = f"struct({', '.join(_SHELF_ORDER)})"
-        shelved = _shelved(services, self._tariffs, "offered_at")
-        so_far = with_running(shelved, _SHELF, ["offered_at", *_SHELF_ORDER], {"leader": Running("min", rank)})
-        offer = f"struct({', '.join(_SHELF_ORDER)}, tariff_max, service_zone) AS offer"
-        leaders = so_far.where("leader.service_id = service_id").selectExpr(*_SHELF, "offered_at AS moment", offer)
-        self._leaders = materialize(leaders)
+        self._pools = _Pools(services, _MOST_COMPARED, "offered_at")
+        self._tariffs = Blocks(self._pools.services, "tariff_max")
+        # Services with the same highest tariff share all their shelves, so only their leaders need to be filed.
+        contenders = spread_out(_leading(self._pools.to_shelve(), [*_POOL, "tariff_max"]), "service_id")
+        leaders = _leading(_shelved(contenders, self._tariffs, "offered_at"), _SHELF).where("service_id IS NOT NULL")
+        offer = f"struct({', '.join(_OFFER)}) AS offer"
+        self._leaders = materialize(leaders.selectExpr(*_SHELF, "offered_at AS moment", offer))
         shelves = materialize(self._leaders.select(*_SHELF).distinct())
         self._shelves = by_size(shelves, shelves.count())
 
     def leaders_for(self, requests: DataFrame) -> DataFrame:
+        """The few services among which each request's best is found, with their scores.
+
+        These led, when the request was made, a shelf that it visits or the services of one score in its small pool.
+        """
+        nearby = materialize(
+            self._pools.pairs(requests, "requested_at")
+            .where("offered_at IS NULL OR offered_at <= requested_at")
+            .groupBy(*_SHARE, "request_id", F.expr(f"{SCORE} AS score"))
+            .agg(F.expr("min(tariff_min) AS tariff_min"), F.expr("min_by(service_id, place) AS service_id"))
+            .drop(*_SHARE)
+        )
+        met = self._shelf_leaders(self._pools.still_searching(requests, nearby)).where("tariff_min <= budget_max")
+        return nearby.unionByName(met.selectExpr("request_id", *_SHELF_ORDER, f"{SCORE} AS score"))
+
+    def best_for(self, requests: DataFrame) -> DataFrame:
+        """One row per request with its best service and the score; both null if there is none."""
+        requests = materialize(requests.select(*_NEED, "wanted_type", "requested_at"))
+        best = top_rows(self.leaders_for(requests), ["request_id"], [F.desc("score"), *_SHELF_ORDER], 1, "position")
+        return requests.join(best, "request_id", "left").select("request_id", "service_id", "score")
+
+    def _shelf_leaders(self, pooled_requests: DataFrame) -> DataFrame:
         """Per request and shelf that it visits, the one service that led the shelf when the request was made.
 
         Visits and leaders are put on one timeline per shelf, along which a running minimum hands each visit its
         leader. So a request costs the same however often the lead has changed.
         """
-        visits = _pooled_requests(_visits(spread_out(requests, "request_id"), self._tariffs)).selectExpr(
-            *_SHELF, "requested_at AS moment", "request_id", "request_zone", "budget_min", "budget_max"
-        )
+        visits = _visits(pooled_requests, self._tariffs).selectExpr(*_SHELF, "requested_at AS moment", *_NEED)
         visits = materialize(visits.join(self._shelves, _SHELF, "semi"))
         leaders = self._leaders.join(by_size(visits.select(*_SHELF).distinct(), visits.count()), _SHELF, "semi")
         timeline = visits.unionByName(leaders, allowMissingColumns=True)
@@ -178,13 +286,6 @@ class ServiceFinder:
         met = with_running(timeline, _SHELF, order, {"leader": Running("min", "offer")})
         return met.where("request_id IS NOT NULL AND leader IS NOT NULL").select(*visits.columns, "leader.*")
 
-    def best_for(self, requests: DataFrame) -> DataFrame:
-        """One row per request with its best service and the score; both null if there is none."""
-        affordable = self.leaders_for(requests).where("tariff_min <= budget_max")
-        candidates = affordable.selectExpr("request_id", *_SHELF_ORDER, f"{SCORE} AS score")
-        best = top_rows(candidates, ["request_id"], [F.desc("score"), *_SHELF_ORDER], 1, "position")
-        return requests.join(best, "request_id", "left").select("request_id", "service_id", "score")
-
 
 def candidate_counts(requests: DataFrame, services: DataFrame, decisions: DataFrame) -> DataFrame:
     """How many undecided services fit each open request, by zone and by price, and the best score among them."""
