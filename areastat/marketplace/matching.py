Move fewer candidate rows in match_top_services

Symptom: match_top_services wrote and read 79 MB of shuffle for 9 MB of input, and broadcast a table of 237 MB.
Evidence: Every pool was put on price shelves (1,175,640 rows, 29 MB), and about 1.2 million candidates were shuffled twice, to drop decided pairs and to rank them (16 and 15 MB).
Fix: Rank small pools in place, shelve only what can still reach a list from crowded ones, and drop decided pairs within the ranking's shuffle. Lists of over 250,000 rows are no longer broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 575 s, shuffle 1.86 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.04 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 470 -> 147 MB; at 6 GB of input CPU 2091 -> 1236 s, shuffle 12.40 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.25 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 872 -> 419 MB; with hot keys, at 1 GB of input CPU 611 -> 586 s, shuffle 1.71 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.04 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 453 -> 112 MB.

@@ -27,7 +27,7 @@ from areastat.marketplace import rules
 from areastat.marketplace.exports import OPEN
 from areastat.marketplace.rules import FULL, PARTIAL, PRICE_POINTS, SCORE, TYPE_POINTS, UNKNOWN, ZONE_POINTS
 from areastat.operators.blocks import Blocks
-from areastat.operators.joins import by_size
+from areastat.operators.joins import by_size, flag_known
 from areastat.operators.ordered import Running, top_rows, with_running
 from areastat.operators.reshape import spread_out, stack, to_rows
 from areastat.workspace import materialize
@@ -38,15 +38,22 @@ _POOL = ["care_type", "reach", "area"]
 _SHELF = [*_POOL, "block"]
 _SEARCH = [*_POOL, "budget_min", "budget_max"]
 _SHARE = ["pool_id", "share"]
+_PAIR = ["request_id", "service_id"]
 _SHELF_ORDER = ["tariff_min", "service_id"]
 _OFFER = [*_SHELF_ORDER, "tariff_max", "service_zone"]
 _NEED = ["request_id", "request_zone", "budget_min", "budget_max"]
+_POINTS = [f"{ZONE_POINTS} AS zone_points", f"{PRICE_POINTS} AS price_points"]
+_TOTAL = f"{TYPE_POINTS} + zone_points + price_points"
 # Lists are fetched in pages, so a request that has decided on very many services is shared between tasks.
 _PAGE = 16
+# A row with the keys of a pool counts as this many narrow ones, which keeps a broadcast to some tens of megabytes.
+_ROW_WIDTH = 4
 # Requests with more decisions than this are served apart, so that they do not deepen the lists of all others.
 _MANY_DECISIONS = 100
 # Picking the best of up to this many services one by one costs a request less than its visits to their shelves.
 _MOST_COMPARED = 1000
+# To list several of them, all the pairs must be sorted, so the bound is lower.
+_MOST_RANKED = 250
 # A small pool's requests are dealt into shares of about this many, which bounds the pairs of any one join key.
 _REQUESTS_PER_SHARE = 1000
 
@@ -81,15 +88,17 @@ class _Pools:
     """The pools of some services: small ones of up to ``most`` services, and crowded ones, which need shelves.
 
     The pools of unknown zones and of all serve requests from anywhere, and always count as crowded.
-    A pool in which a service lacks its id or lowest tariff is left to the shelves as well.
+    A pool in which a service lacks an id of its own or its lowest tariff is left to the shelves as well.
     """
 
     def __init__(self, services: DataFrame, most: int, *further: str):
         self._offer = [*_OFFER, *further]
         self.services = materialize(services.select("offered_type", *self._offer))
+        repeated = materialize(self.services.groupBy("service_id").count().where("count > 1"))
+        flagged = flag_known(self.services, by_size(repeated, repeated.count()), "service_id", "is_repeated")
         is_crowded = f"""count(*) > {most} OR reach IN ({_NO_ZONE}, {_EVERYWHERE})
-                         OR any(service_id IS NULL OR tariff_min IS NULL) AS is_crowded"""
-        pools = _pooled_services(self.services).groupBy(*_POOL).agg(F.expr(is_crowded))
+                         OR any(is_repeated OR service_id IS NULL OR tariff_min IS NULL) AS is_crowded"""
+        pools = _pooled_services(flagged).groupBy(*_POOL).agg(F.expr(is_crowded))
         crowded = materialize(pools.where("is_crowded").select(*_POOL))
         self._crowded = by_size(crowded, crowded.count())
 
@@ -144,7 +153,7 @@ class _Pools:
             .agg(F.expr(f"ceil(count(*) / {_REQUESTS_PER_SHARE}) AS shares"))
             .withColumn("pool_id", F.monotonically_increasing_id())
         )
-        return by_size(asked, asked.count())
+        return by_size(asked, asked.count() * _ROW_WIDTH)
 
 
 def _shelved(pooled_services: DataFrame, tariffs: Blocks, *further: str) -> DataFrame:
@@ -159,19 +168,20 @@ def _with_front(askers: DataFrame, lists: DataFrame, keys: list[str]) -> DataFra
     """Join each row to the entries of its list whose ``position`` is within the row's ``depth``."""
     pages = askers.selectExpr("*", f"explode(sequence(0L, (depth - 1) div {_PAGE})) AS page")
     entries = materialize(lists.selectExpr("*", f"(position - 1) div {_PAGE} AS page"))
-    fetched = pages.join(by_size(entries, entries.count()), [*keys, "page"])
+    fetched = pages.join(by_size(entries, entries.count() * _ROW_WIDTH), [*keys, "page"])
     return fetched.where("position <= depth").drop("page", "position")
 
 
-def _shortlists(pooled_requests: DataFrame, services: DataFrame, deepest: int, few: bool) -> DataFrame:
+def _shortlists(pooled_requests: DataFrame, pools: _Pools, deepest: int, few: bool) -> DataFrame:
     """The best services of a pool for a budget, found once for all requests that share both.
 
     For ``few`` requests, only the shelves that they visit are ranked, each as deep as its own visitors look.
     """
-    tariffs = Blocks(services, "tariff_max")
+    tariffs = Blocks(pools.services, "tariff_max")
     searches = spread_out(materialize(pooled_requests.groupBy(*_SEARCH).agg(F.expr("max(depth) AS depth"))), *_SEARCH)
-    pooled_services = _pooled_services(spread_out(services, "service_id"))
-    visits, shelved = _visits(searches, tariffs), _shelved(pooled_services, tariffs)
+    # Services with the same highest tariff share all their shelves, so only the first of them need to be filed.
+    contenders = top_rows(pools.to_shelve(), [*_POOL, "tariff_max"], _SHELF_ORDER, deepest, "position")
+    visits, shelved = _visits(searches, tariffs), _shelved(spread_out(contenders, "service_id"), tariffs)
     if few:
         shelved = shelved.join(materialize(visits.groupBy(*_SHELF).agg(F.expr("max(depth) AS needed"))), _SHELF)
     shelves = top_rows(shelved, _SHELF, _SHELF_ORDER, deepest, "position")
@@ -195,36 +205,58 @@ def top_services(
     """The ``limit`` best services that each open request has not decided on: by score, lowest tariff and id."""
     if limit < 1:
         raise ValueError(f"The limit must be at least 1, not {limit}.")
-    decided = _decided_pairs(decisions)
+    decided = materialize(_decided_pairs(decisions))
     # At worst every decided service stands at the front of a shelf, so a request looks that much deeper.
     depths = decided.groupBy("request_id").agg(F.expr(f"count(*) + {limit} AS depth"))
-    searching = materialize(_open(requests).join(depths, "request_id", "left").fillna({"depth": limit}))
+    needs = _open(requests).dropna(subset=["budget_min", "budget_max"]).select(*_NEED, "wanted_type")
+    searching = needs.join(depths, "request_id", "left").fillna({"depth": limit})
+    # Should an id be repeated, each of its rows looks to the full depth.
+    searching = materialize(searching.withColumn("row_id", F.monotonically_increasing_id()))
     is_deep = F.expr(f"depth > {limit + _MANY_DECISIONS}")
     deepest = dict(searching.groupBy(is_deep).agg(F.max("depth")).collect()) or {False: limit}
+    pools = _Pools(services, _MOST_RANKED)
 
     def served(deep: bool) -> DataFrame:
         own = searching.where(is_deep == deep)
-        return _best_undecided(own, _shortlists(_pooled_requests(own), services, deepest[deep], deep), decided, limit)
+        nearby = _from_small_pools(own, pools, deepest[deep])
+        filled = nearby.where("is_last").selectExpr("request_id", f"{_TOTAL} AS score")
+        pooled = materialize(pools.still_searching(own, filled).select(*_POOL, *_NEED, "depth"))
+        listed = _from_shortlists(pooled, _shortlists(pooled, pools, deepest[deep], deep))
+        return _best_undecided(own, nearby.drop("is_last").unionByName(listed), decided, limit, deep)
 
     return stack(map_together(requests.sparkSession, served, sorted(deepest)))
 
 
-def _best_undecided(searching: DataFrame, shortlists: DataFrame, decided: DataFrame, limit: int) -> DataFrame:
+def _from_small_pools(searching: DataFrame, pools: _Pools, deepest: int) -> DataFrame:
+    """The best services of each request's small pool, down to its ``depth``. The one at that depth ``is_last``."""
+    pairs = pools.pairs(searching, "row_id", "depth")
+    scored = pairs.selectExpr(*_SHARE, "row_id", "request_id", "depth", *_SHELF_ORDER, *_POINTS)
+    ranked = top_rows(scored, ["row_id", *_SHARE], [F.expr(_TOTAL).desc(), *_SHELF_ORDER], deepest, "position")
+    front = ranked.where("position <= depth").withColumn("is_last", F.expr("position = depth"))
+    return materialize(front.drop(*_SHARE, "row_id", "depth", "position"))
+
+
+def _from_shortlists(pooled_requests: DataFrame, shortlists: DataFrame) -> DataFrame:
     # A service of the request's own tract also stands in the municipality's pool, and is taken only once.
     found_in_tract = f"reach = {_MUNICIPALITY} AND service_zone = request_zone"
-    candidates = (
-        _with_front(_pooled_requests(spread_out(searching, "request_id")), shortlists, _SEARCH)
-        .where(f"NOT ({found_in_tract})")
-        .selectExpr(
-            "request_id",
-            *_SHELF_ORDER,
-            f"{SCORE} AS score",
-            f"{ZONE_POINTS} AS zone_points",
-            f"{PRICE_POINTS} AS price_points",
-        )
-        .join(decided, ["request_id", "service_id"], "left_anti")
-    )
-    best = top_rows(candidates, ["request_id"], [F.desc("score"), *_SHELF_ORDER], limit, "position")
+    found = _with_front(pooled_requests, shortlists, _SEARCH).where(f"NOT ({found_in_tract})")
+    return found.selectExpr("request_id", *_SHELF_ORDER, *_POINTS)
+
+
+def _best_undecided(
+    searching: DataFrame, candidates: DataFrame, decided: DataFrame, limit: int, deep: bool
+) -> DataFrame:
+    if deep:
+        # Joined by pair, the very many decisions of one request are shared between tasks.
+        undecided = candidates.join(decided, _PAIR, "left_anti")
+    else:
+        # A few decisions can travel with the request's candidates, so that one shuffle serves the ranking too.
+        marks = decided.dropna().join(searching, "request_id", "semi").withColumn("decided", F.lit(True))
+        both = spread_out(candidates.unionByName(marks, allowMissingColumns=True), "request_id")
+        marked = both.withColumn("decided", F.bool_or("decided").over(Window.partitionBy(*_PAIR)))
+        undecided = marked.where("decided IS NULL")
+    scored = undecided.withColumn("score", F.expr(_TOTAL))
+    best = top_rows(scored, ["request_id"], [F.desc("score"), *_SHELF_ORDER], limit, "position")
     return best.selectExpr(
         "request_id", "service_id", "int(position) AS list_order", "score", "zone_points", "price_points"
     )

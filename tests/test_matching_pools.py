@@ -10,7 +10,7 @@ from areastat.operators import joins
 from areastat.plans.market import Market
 from areastat.plans.statements import statements
 from tests.support.compare import assert_same_rows, run_statement
-from tests.support.results import rows_shuffled
+from tests.support.results import rows_shuffled, settings
 from tests.support.tables import NEW_YEAR, source, write_tables
 
 TRACT, NEXT_TRACT, FAR_TRACT = "0900700010011", "090070001002A", "0901500010011"
@@ -51,13 +51,15 @@ def mixed_dir(request, tmp_path, monkeypatch):
     """A crowded municipality with a crowded and a small tract, a small municipality, and unknown zones."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", request.param)
     monkeypatch.setattr(matching, "_MOST_COMPARED", 90)
+    monkeypatch.setattr(matching, "_MOST_RANKED", 90)
+    monkeypatch.setattr(matching, "_MANY_DECISIONS", 12)
     monkeypatch.setattr(matching, "_REQUESTS_PER_SHARE", 10)
     return write_tables(tmp_path, **drawn_tables([*[TRACT] * 5, NEXT_TRACT, FAR_TRACT, "09015", "09", "", None], 330))
 
 
 @pytest.fixture
 def odd_market(spark):
-    """Missing and repeated ids, and missing zones, types, owners and times."""
+    """Missing and repeated ids, and missing zones, types, owners, budgets and times."""
     later = NEW_YEAR + timedelta(days=1)
     services = [dict(id=1), dict(id=1), dict(id=2, cuidadora_id=2, tarifa_max=140), dict(id=3, tipo_cuidado=None)]
     services += [dict(id=4, cuidadora_id=None, tarifa_min=110), dict(id=5, cuidadora_id=3, creado_en=None)]
@@ -65,6 +67,7 @@ def odd_market(spark):
     requests = [dict(id=1, ageb=TRACT), dict(id=1, ageb=FAR_TRACT), dict(id=2, ageb=""), dict(id=None, ageb=TRACT)]
     requests += [dict(id=3, ageb=TRACT, tipo_cuidado=None), dict(id=4, ageb=FAR_TRACT, creado_en=None)]
     requests += [dict(id=5, ageb=NEXT_TRACT), dict(id=6, ageb=TRACT, presupuesto_max=None)]
+    requests += [dict(id=7, ageb=TRACT, presupuesto_min=None, presupuesto_max=120)]
     return market_of(
         spark,
         app_users=[dict(ageb=zone) for zone in (TRACT, "", FAR_TRACT)],
@@ -113,7 +116,46 @@ def test_suggestions_for_odd_rows_and_for_none(odd_market):
         (4, 5, 100),
         (5, 1, 85),
         (6, None, None),
+        (7, 1, None),
     ]
     assert finder.best_for(requests.limit(0)).collect() == []
     unserved = matching.ServiceFinder(services.limit(0)).best_for(requests)
-    assert unserved.select("service_id", "score").collect() == [(None, None)] * 8
+    assert unserved.select("service_id", "score").collect() == [(None, None)] * 9
+
+
+def test_top_services_from_small_pools_shuffle_little_more_than_their_lists(spark, scattered):
+    def rank():
+        matching.top_services(scattered.requests, scattered.zoned_services, scattered.decisions).collect()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(spark, rank) < 30 * SCATTERED_ROWS
+
+
+def test_top_services_from_small_and_crowded_pools_are_the_best_of_all_pairs(results, mixed_dir):
+    expected = run_statement(statements()["match_top_services"], mixed_dir)
+    assert_same_rows(results.table(mixed_dir, "match_top_services"), expected)
+
+
+@pytest.mark.parametrize(
+    ("decided_rows", "request_copies"), [([dict(id=1), dict(id=1, tarifa_min=105)], 1), ([dict(id=1)], 2)]
+)
+def test_repeated_ids_of_a_decided_pair_do_not_crowd_out_the_next_best(spark, decided_rows, request_copies):
+    market = market_of(
+        spark,
+        app_users=[dict(ageb=TRACT), dict(ageb=NEXT_TRACT)],
+        care_services=[*decided_rows, dict(id=2, cuidadora_id=2, tarifa_min=95)],
+        care_requests=[dict(id=1, ageb=TRACT)] * request_copies,
+        match_decisions=[{}],
+    )
+    best = matching.top_services(market.requests, market.zoned_services, market.decisions, limit=1)
+    assert best.collect() == [(1, 2, 1, 85, 25, 40)]
+
+
+def test_top_services_for_odd_rows_and_for_none(odd_market):
+    requests, services, decisions = odd_market.requests, odd_market.zoned_services, odd_market.decisions
+    lists = {}
+    for row in matching.top_services(requests, services, decisions, limit=4).orderBy("list_order").collect():
+        lists.setdefault(row.request_id, []).append(row.service_id)
+    assert lists == {None: [6, 1, 1, 4], 1: [6, 1, 1, 5], 2: [6, 1, 1, 5], 4: [5, 4, 2], 5: [6, 4, 2]}
+    assert matching.top_services(requests.limit(0), services, decisions).collect() == []
+    assert matching.top_services(requests, services.limit(0), decisions).collect() == []
